@@ -107,6 +107,7 @@ def top_ranked(df: DataFrame, value: str, group_by: Sequence[str], limit: int) -
         .where(f"_place <= {limit}")
         .withColumn("_through", F.sum("count").over(largest_first))
         .selectExpr(*group_by, value, "_through - count + 1 AS rank")
+        .where(f"rank <= {limit}")
     )
     return lookup_join(df, leaders, [*group_by, value], null_safe=True)
 
