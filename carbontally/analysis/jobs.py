@@ -123,6 +123,11 @@ def project_emission_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.spikes(Ledger.read(spark, data_dir).dated)
 
 
+def idle_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find projects whose emissions have been flat for months, as those of unused ones are."""
+    return trends.idle_projects(Ledger.read(spark, data_dir).dated)
+
+
 def zone_emissions_as_of(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -158,6 +163,11 @@ def suggest_sku_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.suggest_matches(ledger.raw_usage, ledger.raw_bills)
 
 
+def recover_misspelt_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate the usage that a clear misspelling kept from its bill, project by project."""
+    return spelling.recover_misspelt_usage(Ledger.read(spark, data_dir))
+
+
 def sku_spelling_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -23,7 +23,7 @@ def compare_with_region(customer: DataFrame) -> DataFrame:
     footprints = sum_emissions(customer.where("region IS NOT NULL"), [*peers, "project_id"])
     ranked = rank(footprints, "co2_mg", tiebreak=["project_id"], group_by=peers)
     middle = ranked.where("position IN ((group_rows + 1) div 2, (group_rows + 2) div 2)")
-    medians = checkpoint(middle.groupBy(*peers).agg(F.expr("avg(co2_mg) AS median_mg")))
+    medians = middle.groupBy(*peers).agg(F.expr("avg(co2_mg) AS median_mg"))
     return lookup_join(ranked, medians, peers, null_safe=True).select(
         *peers,
         "project_id",

@@ -77,10 +77,13 @@ def heavy_skus(clean_usage: DataFrame, min_weight_pct: float = 0.5) -> DataFrame
     """
     usage = drop_incomplete_rows(clean_usage, SKU).where("emissions_pct > 0")
     usage = usage.withColumn("counter", F.pmod(F.xxhash64(*SKU), F.lit(_WEIGHT_COUNTERS)))
-    counters = dict(usage.groupBy("counter").agg(F.sum("emissions_pct")).collect())
-    total = sum(counters.values()) or 1.0
+    counters = usage.groupBy("counter").agg(F.expr("sum(emissions_pct) AS weight"))
+    # The grand total comes first, and only so many counters can hold the wanted part of it.
+    with_total = counters.rollup("counter").agg(F.expr("sum(weight) AS weight"))
+    heaviest = dict(with_total.orderBy(F.desc("weight")).take(int(100 / min_weight_pct) + 2))
+    total = heaviest.pop(None, 1.0)
     bar = total * min_weight_pct / 100 * (1 - 1e-9)
-    heavy = [counter for counter, weight in counters.items() if weight >= bar]
+    heavy = [counter for counter, weight in heaviest.items() if weight >= bar]
     return (
         usage.where(F.col("counter").isin(heavy))
         .groupBy(*SKU)

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.functions.amounts import to_kg
 from carbontally.functions.text import fold_spelling
+from carbontally.models.allocation import allocate
+from carbontally.models.ledger import Ledger
 from carbontally.models.staging import drop_incomplete_rows
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.components import connected_components
@@ -33,7 +36,7 @@ def suggest_matches(raw_usage: DataFrame, raw_bills: DataFrame, max_distance: in
         .groupBy(*_FOLDED)
         .agg(F.expr("min(struct(distance, as_billed)) AS best"), F.expr("sum(spellings) AS found"))
     )
-    return lookup_join(unmatched, checkpoint(nearest), _FOLDED, "left").selectExpr(
+    return lookup_join(unmatched, nearest, _FOLDED, "left").selectExpr(
         *SKU,
         "usage_rows",
         "best.as_billed AS suggested_description",
@@ -42,6 +45,30 @@ def suggest_matches(raw_usage: DataFrame, raw_bills: DataFrame, max_distance: in
     )
 
 
+def recover_misspelt_usage(ledger: Ledger) -> DataFrame:
+    """The kilograms that each project's footprint lacks because usage was misspelt.
+
+    Only a description with exactly one candidate is corrected. Its rows are then allocated like
+    any others.
+    """
+    suggestions = suggest_matches(ledger.raw_usage, ledger.raw_bills)
+    certain = suggestions.where("candidate_count = 1").select(*SKU, "suggested_description")
+    corrected = lookup_join(ledger.staged_usage, certain, SKU, "left").withColumn(
+        "sku_description", F.coalesce("suggested_description", "sku_description")
+    )
+    return (
+        allocate(corrected, ledger.staged_bills)
+        .groupBy("project_id")
+        .agg(
+            F.expr("count(suggested_description) AS recovered_rows"),
+            to_kg("sum(IF(suggested_description IS NULL, co2_mg, 0))").alias("reported_kg"),
+            to_kg("sum(IF(suggested_description IS NULL, 0, co2_mg))").alias("recovered_kg"),
+            to_kg("sum(co2_mg)").alias("corrected_kg"),
+        )
+        .where("recovered_rows > 0")
+    )
+
+
 def spelling_groups(raw_usage: DataFrame, raw_bills: DataFrame) -> DataFrame:
     """Gather a provider's descriptions that are chained by single edits under their commonest."""
     spellings = _spellings(raw_usage, raw_bills)
@@ -57,7 +84,7 @@ def spelling_groups(raw_usage: DataFrame, raw_bills: DataFrame) -> DataFrame:
     groups = members.groupBy("provider", "root").agg(
         F.expr(f"{commonest} AS canonical_description"), F.expr("count(*) AS group_size")
     )
-    return lookup_join(members, checkpoint(groups), ["provider", "root"]).select(
+    return lookup_join(members, groups, ["provider", "root"]).select(
         *SKU, "canonical_description", "group_size"
     )
 

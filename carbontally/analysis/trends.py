@@ -109,6 +109,30 @@ def spikes(
     )
 
 
+def idle_projects(dated: DataFrame, min_months: int = 3) -> DataFrame:
+    """Projects whose emissions have not changed at all over their latest billed months.
+
+    Real use varies from month to month. A flat line is what provisioned but unused resources
+    leave, so these projects are the first to ask about shutting down.
+    """
+    newest_first = Window.partitionBy("project_id").orderBy(F.desc("billing_month"))
+    unchanged_since = F.min("co2_mg").over(newest_first) == F.max("co2_mg").over(newest_first)
+    return (
+        sum_emissions(dated, ["project_id", "billing_month"])
+        .withColumn("is_flat", unchanged_since)
+        .where("is_flat AND co2_mg > 0")
+        .groupBy("project_id")
+        .agg(
+            F.expr("min(billing_month) AS idle_since"),
+            F.expr("max(billing_month) AS last_month"),
+            F.expr("count(*) AS idle_months"),
+            to_kg("max(co2_mg)").alias("monthly_kg"),
+            to_kg("sum(co2_mg)").alias("idle_kg"),
+        )
+        .where(f"idle_months >= {min_months}")
+    )
+
+
 def zones_as_of(dated: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly emissions under the zone and timezone that the region had when the month began.
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carbontally.analysis.migration import SITE, rated_sites, site_footprints
 from carbontally.functions.amounts import pct, to_kg
-from carbontally.learning.substitutes import learn_substitutes, project_sku_use
-from carbontally.models.allocation import in_public_region, sum_emissions
+from carbontally.learning.substitutes import learn_substitutes, use_and_work
+from carbontally.models.allocation import in_public_region
 from carbontally.models.ledger import Ledger
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
@@ -70,35 +70,29 @@ def action_plan(ledger: Ledger) -> DataFrame:
 
 def _items_with_fractions(ledger: Ledger) -> DataFrame:
     """Positive emissions per project, site and SKU, with the fraction that each action removes."""
-    spark = ledger.customer.sparkSession
-    grain = ["project_id", "is_admin_project", *SITE, *SKU]
-    items, use = run_together(
-        spark,
-        lambda: checkpoint(sum_emissions(ledger.customer, grain)),
-        lambda: checkpoint(project_sku_use(ledger.customer)),
+    use, work = use_and_work(ledger.customer, ledger.staged_bills)
+    public = use.where(in_public_region(ledger.hosts))
+    sites, norms, substitutes = run_together(
+        use.sparkSession,
+        lambda: checkpoint(rated_sites(site_footprints(public))),
+        lambda: checkpoint(_size_norms(use)),
+        lambda: checkpoint(learn_substitutes(use, work)),
     )
-    sites, oversized, substitutes = run_together(
-        spark,
-        lambda: checkpoint(rated_sites(site_footprints(items.where(in_public_region(ledger.hosts))))),
-        lambda: checkpoint(_oversized(use)),
-        lambda: checkpoint(learn_substitutes(use, ledger.staged_bills)),
-    )
-    items = lookup_join(items.where("co2_mg > 0"), sites, SITE, "left")
-    items = lookup_join(items, oversized, ["project_id", *SKU], "left")
-    items = lookup_join(items, substitutes, SKU, "left")
+    items = use.where("co2_mg > 0")
+    for lookup, keys in ((sites, SITE), (norms, SKU), (substitutes, SKU)):
+        items = lookup_join(items, lookup, keys, "left")
     return items.withColumns(
         {action: F.expr(f"coalesce({fraction}, 0)") for action, (fraction, _) in _ACTIONS.items()}
     )
 
 
-def _oversized(use: DataFrame) -> DataFrame:
-    """The uses whose ``log_share`` exceeds what is ``ample`` for the SKU's other users."""
+def _size_norms(use: DataFrame) -> DataFrame:
+    """The ``log_share`` that is ``ample`` for nearly all users of a SKU."""
     norms = use.groupBy(*SKU).agg(
         F.expr(f"percentile_approx(log_share, {OVERSIZED_QUANTILE}, 1000) AS ample"),
-        F.expr("count(*) AS users"),
+        F.expr("count(log_share) AS users"),
     )
-    compared = lookup_join(use, norms.where(f"users >= {MIN_COMPARABLE_USERS}"), SKU)
-    return compared.where("log_share > ample").select("project_id", *SKU, "log_share", "ample")
+    return norms.where(f"users >= {MIN_COMPARABLE_USERS}").drop("users")
 
 
 def _saved_by(*actions: str) -> str:

@@ -47,13 +47,15 @@ def classify_descriptions(labelled: DataFrame) -> DataFrame:
     The model is naive Bayes over words. Words that occur in only one description, such as
     catalogue codes, teach it nothing and are ignored. Without examples, predictions are null.
     """
-    rows = checkpoint(labelled.selectExpr("*", f"{_HELD_OUT} AS held_out"))
-    worded = rows.withColumn("words", F.array_append(words(), "<any>"))
+    rows = spread_if_small(labelled, labelled, "sku_description")
+    rows = rows.selectExpr("*", f"{_HELD_OUT} AS held_out")
+    # One word that every description has keeps the vocabulary from being empty.
+    worded = checkpoint(rows.withColumn("words", F.array_append(words(), "<any>")))
     examples = worded.where("known_category IS NOT NULL AND NOT held_out")
     classes = sorted(row[0] for row in examples.select("known_category").distinct().collect())
     if len(classes) < 2:
         only_class = F.lit(classes[0] if classes else None).cast("string")
-        return rows.withColumn("predicted_category", only_class)
+        return worded.select(*rows.columns, only_class.alias("predicted_category"))
 
     counter = CountVectorizer(
         inputCol="words", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE

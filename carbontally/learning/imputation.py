@@ -9,6 +9,7 @@ from carbontally.functions.periods import month_number
 from carbontally.learning.regression import fit_correction
 from carbontally.models.staging import BILL_GRAIN, drop_incomplete_rows
 from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import lookup_join
 from carbontally.settings import SKU
 
@@ -17,22 +18,23 @@ _SERIES = (*BILL_GRAIN, "product_category")
 _LINE = (*_SERIES, "billing_month")
 
 
-def impute_emissions(raw_bills: DataFrame, held_out_month: date = date(2025, 6, 1)) -> DataFrame:
+def impute_emissions(
+    raw_bills: DataFrame, raw_usage: DataFrame, held_out_month: date = date(2025, 6, 1)
+) -> DataFrame:
     """Estimate the lines without a figure, and those of one month whose figures are hidden.
 
     Figures are modelled as logarithms. A line's estimate is the mean of its series over the three
     months on either side, with a learned correction from the adjacent months and the long run. A
-    series without figures takes its SKU's mean or else its usage category's, or else zero.
+    series without any figure takes the level of its SKU. With nothing to go by, the estimate is 0.
     """
     lines = checkpoint(_with_neighbours(_lines(raw_bills, held_out_month)))
-    correction = fit_correction(lines, ["adjacent_gap", "long_run_gap"], "own_gap")
-    wanted = lines.where("held_out OR reported_kg IS NULL")
-    fallbacks = {"sku_mean": SKU, "category_mean": ("usage_category",)}
-    for name, keys in fallbacks.items():
-        means = lines.groupBy(*keys).agg(F.expr(f"avg(seen) AS {name}"))
-        wanted = lookup_join(wanted, means, keys, "left", null_safe=True)
-    estimate = F.exp(F.coalesce(F.col("nearby") + correction, *fallbacks))
-    return wanted.select(
+    correction, levels = run_together(
+        lines.sparkSession,
+        lambda: fit_correction(lines, ["adjacent_gap", "long_run_gap"], "own_gap"),
+        lambda: checkpoint(_sku_levels(lines, raw_usage)),
+    )
+    estimate = F.exp(F.coalesce(F.col("nearby") + correction, "level"))
+    return lookup_join(lines.where("held_out OR reported_kg IS NULL"), levels, SKU).select(
         *_LINE, "reported_kg", "held_out", F.coalesce(estimate, F.lit(0.0)).alias("estimated_kg")
     )
 
@@ -57,6 +59,27 @@ def _lines(raw_bills: DataFrame, held_out_month: date) -> DataFrame:
     )
 
 
+def _sku_levels(lines: DataFrame, raw_usage: DataFrame) -> DataFrame:
+    """The typical logarithm of each SKU's lines.
+
+    A SKU that never had a figure is judged by how much it is used, at the rate that holds for its
+    provider's other SKUs. If it is not used either, it gets that provider's mean.
+    """
+    usage = raw_usage.groupBy(*SKU).agg(F.expr("sum(emissions_pct) AS used_pct"))
+    skus = checkpoint(
+        lines.groupBy(*SKU)
+        .agg(F.expr("avg(seen) AS own_level"), F.expr("count(*) AS lines"))
+        .join(usage, list(SKU), "left")
+        .selectExpr(*SKU, "own_level", "ln(used_pct / lines) AS log_use")
+    )
+    providers = skus.groupBy("provider").agg(
+        F.expr("avg(own_level - log_use) AS log_rate"), F.expr("avg(own_level) AS usual_level")
+    )
+    return lookup_join(skus, providers, ["provider"]).selectExpr(
+        *SKU, "coalesce(own_level, log_use + log_rate, usual_level) AS level"
+    )
+
+
 def _with_neighbours(lines: DataFrame) -> DataFrame:
     timeline = Window.partitionBy(*_SERIES).orderBy("month_no")
 

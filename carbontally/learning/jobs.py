@@ -40,7 +40,8 @@ def impute_missing_emissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the bill lines that have no figure, and report the error on a hidden month."""
-    estimates = imputation.impute_emissions(Ledger.read(spark, data_dir).raw_bills)
+    ledger = Ledger.read(spark, data_dir)
+    estimates = imputation.impute_emissions(ledger.raw_bills, ledger.raw_usage)
     return _publish("imputed_emissions", estimates, imputation.held_out_error, output_dir)
 
 

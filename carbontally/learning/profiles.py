@@ -41,7 +41,7 @@ def cluster_projects(customer: DataFrame, clusters: int = 5) -> DataFrame:
             F.expr("count(*) AS projects"), *[F.expr(f"avg({name}) AS {name}") for name in SHARES]
         )
     )
-    if pooled.isEmpty():
+    if pooled.count() < 2:
         return mixes.withColumn("cluster_id", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
     points = assembler.transform(pooled)

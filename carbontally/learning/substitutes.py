@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carbontally.functions.amounts import to_kg
 from carbontally.functions.text import fold_spelling
+from carbontally.models.allocation import PLACEMENT, sum_emissions
 from carbontally.operators.alternating import Factor, alternate
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import checkpoint, numbered
 from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import lookup_join
 from carbontally.settings import SKU, USAGE_CATEGORIES
@@ -16,120 +17,132 @@ MIN_USERS = 3
 MIN_REDUCTION = 0.1
 # This many projects must run two sizes of one service before they count as interchangeable.
 MIN_SHARED_USERS = 2
+# A phrase describes work if its mix of usage categories is this far from the whole catalogue's.
+MIN_CATEGORY_SKEW = 0.3
 
 _PHRASE = r"[^,;()]+"
-_CANDIDATE = "struct(intensity, sku_description)"
+_SWEEPS = 5
+_CLEANEST = f"min(IF(users >= {MIN_USERS}, struct(intensity, sku_description), NULL)) AS best"
 
 
-def project_sku_use(customer: DataFrame) -> DataFrame:
-    """One row per project and SKU with positive emissions, with its typical logarithmic share."""
-    return (
-        customer.groupBy("project_id", *SKU)
-        .agg(
-            F.expr("sum(co2_mg) AS co2_mg"),
-            F.expr("avg(ln(usage_pct_of_total)) AS log_share"),
-        )
-        .where("co2_mg > 0 AND log_share IS NOT NULL")
+def sku_use(customer: DataFrame) -> DataFrame:
+    """Each project's ``co2_mg`` per place and SKU, and its typical monthly ``log_share`` there."""
+    return customer.groupBy(*PLACEMENT, *SKU).agg(
+        F.expr("sum(co2_mg) AS co2_mg"), F.expr("avg(ln(usage_pct_of_total)) AS log_share")
     )
 
 
 def describe_work(staged_bills: DataFrame) -> DataFrame:
-    """Each billed SKU's ``service`` and ``specification``, as hashes of its description's phrases.
+    """Number the billed SKUs, and hash their phrases into a ``service`` and a ``specification``.
 
     The first phrase names the service. Of the others, the data tells which do not describe work:
     a phrase that only one description has is a catalogue code, and one that is spread over the
     usage categories like the catalogue as a whole is a purchase term, such as "on demand".
     """
-    indicators = [f"int(usage_category <=> '{category}')" for category in USAGE_CATEGORIES]
-    overall = staged_bills.selectExpr(*[f"coalesce(avg({i}), 0)" for i in indicators]).first()
-    skew = " + ".join(f"abs(avg({i}) - {share!r}D)" for i, share in zip(indicators, overall))
-    parts = F.regexp_extract_all(fold_spelling(), F.lit(_PHRASE), 0)
-    phrases = staged_bills.select(
-        *SKU, "usage_category", F.posexplode(parts).alias("place", "phrase")
-    )
+    parts = F.posexplode(F.regexp_extract_all(fold_spelling(), F.lit(_PHRASE), 0))
+    phrases = checkpoint(staged_bills.select(*SKU, "usage_category", parts.alias("place", "phrase")))
+    mix = [f"coalesce(avg(int(usage_category <=> '{name}')), 0)" for name in USAGE_CATEGORIES]
+    overall = phrases.where("place = 0").selectExpr(*mix).first()
+    skew = " + ".join(f"abs({own} - {share!r}D) / 2" for own, share in zip(mix, overall))
     telling = phrases.groupBy("phrase").agg(
-        F.expr(f"count(DISTINCT sku_description) > 1 AND ({skew}) / 2 > 0.3 AS describes_work")
+        F.expr(f"count(DISTINCT sku_description) > 1 AND {skew} > {MIN_CATEGORY_SKEW} AS is_work")
     )
     part = "xxhash64(provider, usage_category, place, phrase)"
+    work = lookup_join(phrases, telling.where("is_work"), ["phrase"], "left").groupBy(*SKU)
+    return numbered(
+        work.agg(
+            F.expr(f"bit_xor(IF(place = 0, {part}, 0)) AS service"),
+            F.expr(f"bit_xor(IF(place = 0 OR is_work, {part}, 0)) AS specification"),
+        ),
+        "sku_id",
+    )
+
+
+def learn_substitutes(use: DataFrame, work: DataFrame) -> DataFrame:
+    """For each SKU that has one, its best ``substitute``, the ``reduction`` and the ``evidence``.
+
+    A SKU can stand in for another with the same specification, or for another size of the same
+    service that several projects run beside it. A SKU is set only against the cleanest of each
+    such group, never against all of them.
+    """
+    observed = checkpoint(
+        lookup_join(use.where("log_share IS NOT NULL"), work, SKU)
+        .groupBy("project_id", "service", "sku_id")
+        .agg(F.expr("avg(log_share) AS log_share"))
+    )
+    skus = checkpoint(work.drop("service").join(_intensities(observed), "sku_id"))
+    cleanest = skus.groupBy("specification").agg(F.expr(_CLEANEST))
+    alike = lookup_join(skus, cleanest, ["specification"])
     return (
-        lookup_join(phrases, telling, ["phrase"])
+        _offers(alike, "same_specification")
+        .union(_offers(_run_side_by_side(observed, skus), "shared_users"))
+        .where(f"offer.reduction >= {MIN_REDUCTION}")
         .groupBy(*SKU)
-        .agg(
-            F.expr(f"bit_xor(IF(place = 0, {part}, 0)) AS service"),
-            F.expr(f"bit_xor(IF(place = 0 OR describes_work, {part}, 0)) AS specification"),
+        .agg(F.expr("max(offer) AS offer"))
+        .select(*SKU, "offer.*")
+    )
+
+
+def use_and_work(customer: DataFrame, staged_bills: DataFrame) -> list[DataFrame]:
+    """Store :func:`sku_use` and :func:`describe_work`, the inputs of all advice."""
+    return run_together(
+        customer.sparkSession,
+        lambda: checkpoint(sku_use(customer)),
+        lambda: describe_work(staged_bills),
+    )
+
+
+def recommend_substitutes(customer: DataFrame, staged_bills: DataFrame) -> DataFrame:
+    """One row per project and SKU that it could replace, with the kilograms that would save."""
+    use, work = use_and_work(customer, staged_bills)
+    substitutes = learn_substitutes(use, work)
+    replaceable = lookup_join(use, substitutes, SKU)
+    return (
+        sum_emissions(replaceable, ["project_id", *substitutes.columns])
+        .where("co2_mg > 0")
+        .select(
+            "project_id",
+            *SKU,
+            F.expr("substitute AS substitute_description"),
+            "evidence",
+            to_kg("co2_mg").alias("co2_kg"),
+            F.expr("100 * reduction AS reduction_pct"),
+            to_kg("co2_mg * reduction").alias("saving_kg"),
         )
     )
 
 
-def sku_intensities(use: DataFrame) -> DataFrame:
+def _intensities(observed: DataFrame) -> DataFrame:
     """Each SKU's ``users`` and logarithmic ``intensity``, net of how large those projects are.
 
     Projects that run several SKUs tie them together, as in a model with two fixed effects.
     """
     _, intensities = alternate(
-        use,
+        observed,
         Factor("project_size", ("project_id",), "avg(log_share - intensity)"),
-        Factor("intensity", SKU, "avg(log_share - project_size)"),
+        Factor("intensity", ("sku_id",), "avg(log_share - project_size)"),
         start=0,
-        sweeps=2,
-    )
-    return intensities.join(use.groupBy(*SKU).agg(F.expr("count(*) AS users")), list(SKU))
-
-
-def learn_substitutes(use: DataFrame, staged_bills: DataFrame) -> DataFrame:
-    """For each SKU that has one, its best ``substitute``, the ``reduction`` and the ``evidence``.
-
-    A SKU can stand in for another with the same specification, or for another size of the same
-    service that several projects run beside it. A SKU is set only against the cleanest of each
-    such group, never against all of them. ``use`` should be a checkpoint.
-    """
-    work, intensities = run_together(
-        use.sparkSession,
-        lambda: checkpoint(describe_work(staged_bills)),
-        lambda: checkpoint(sku_intensities(use)),
+        sweeps=_SWEEPS,
     )
-    skus = checkpoint(work.join(intensities, list(SKU)))
-    cleanest = F.expr(f"min(IF(users >= {MIN_USERS}, {_CANDIDATE}, NULL)) AS best")
+    return intensities.join(observed.groupBy("sku_id").agg(F.expr("count(*) AS users")), "sku_id")
 
-    by_specification = skus.groupBy("specification").agg(cleanest)
-    alike = lookup_join(skus, by_specification, ["specification"])
 
-    project_service = ["project_id", "service"]
-    in_use = checkpoint(lookup_join(use.select("project_id", *SKU), skus, SKU))
-    several = in_use.groupBy(*project_service).agg(cleanest, F.expr("count(*) AS sizes"))
-    side_by_side = (
-        lookup_join(in_use, several.where("sizes > 1"), project_service)
+def _run_side_by_side(observed: DataFrame, skus: DataFrame) -> DataFrame:
+    """Pair SKUs with the ``best`` of the same service that enough of their users also run."""
+    keys = ["project_id", "service"]
+    several = observed.groupBy(*keys).count().where("count > 1").drop("count")
+    together = checkpoint(lookup_join(lookup_join(observed, several, keys), skus, ["sku_id"]))
+    return (
+        lookup_join(together, together.groupBy(*keys).agg(F.expr(_CLEANEST)), keys)
         .groupBy(*SKU, "intensity", "best")
         .count()
         .where(f"count >= {MIN_SHARED_USERS}")
     )
 
-    def offers(candidates: DataFrame, evidence: str) -> DataFrame:
-        return candidates.selectExpr(
-            *SKU,
-            f"""struct(1 - exp(best.intensity - intensity) AS reduction,
-                       best.sku_description AS substitute, '{evidence}' AS evidence) AS offer""",
-        )
-
-    return (
-        offers(alike, "same_specification")
-        .union(offers(side_by_side, "shared_users"))
-        .where(f"offer.reduction >= {MIN_REDUCTION}")
-        .groupBy(*SKU)
-        .agg(F.expr("max(offer) AS offer"))
-        .select(*SKU, "offer.*")
-    )
 
-
-def recommend_substitutes(customer: DataFrame, staged_bills: DataFrame) -> DataFrame:
-    """One row per project and SKU that it could replace, with the kilograms that would save."""
-    use = checkpoint(project_sku_use(customer))
-    return lookup_join(use, checkpoint(learn_substitutes(use, staged_bills)), SKU).select(
-        "project_id",
+def _offers(candidates: DataFrame, evidence: str) -> DataFrame:
+    return candidates.selectExpr(
         *SKU,
-        F.expr("substitute AS substitute_description"),
-        "evidence",
-        to_kg("co2_mg").alias("co2_kg"),
-        F.expr("100 * reduction AS reduction_pct"),
-        to_kg("co2_mg * reduction").alias("saving_kg"),
+        f"""struct(1 - exp(best.intensity - intensity) AS reduction,
+                   best.sku_description AS substitute, '{evidence}' AS evidence) AS offer""",
     )

@@ -22,7 +22,7 @@ _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
 class ModelBuild:
-    """The models of one warehouse, over the Parquet sources at ``locations``.
+    """The models of one warehouse, over the sources at ``locations``.
 
     Views are session objects in Spark, so the warehouse only records that one was published. Any
     session can then :meth:`read` it, and gets it over the sources as they are at that moment.
@@ -36,9 +36,9 @@ class ModelBuild:
         self.parallel = parallel
 
     @classmethod
-    def from_folder(cls, warehouse: Warehouse, data_dir: str, parallel: bool = True) -> "ModelBuild":
-        locations = {source.name: source.location(data_dir) for source in SOURCES}
-        return cls(warehouse, locations, parallel)
+    def from_folder(cls, warehouse: Warehouse, data_dir: str) -> "ModelBuild":
+        locations = {source.name: source.locate(warehouse.spark, data_dir) for source in SOURCES}
+        return cls(warehouse, locations)
 
     def run(self, layers: Collection[str] = tuple(LAYERS), resume: bool = False) -> list[str]:
         """Build these layers and return the names of the relations that were published.
@@ -104,7 +104,7 @@ class ModelBuild:
 
     def _open_sources(self) -> Ledger:
         def load(source: Source) -> DataFrame:
-            return source.conform(self.spark.read.parquet(self.locations[source.name]))
+            return source.read_location(self.spark, self.locations[source.name])
 
         return Ledger(load, Hosts.from_session(self.spark))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carbontally.operators.blocking import BLOCK_LIMIT, crowded_blocks
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.joins import lookup_join, union_all
+from carbontally.operators.sizing import spread_if_small
 
 # One bit per class of characters, set if the text has an odd number of them. An edit flips at
 # most two bits, which rules out most of a block's pairs before any distance is computed.
@@ -53,15 +54,13 @@ def one_edit_links(texts: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFram
 
 def _start(texts: DataFrame, gaps: range) -> DataFrame:
     """A row per text and ``width``: a length that the uncut ``rest`` of its targets may have."""
-    return texts.selectExpr(
-        "scope",
-        "text",
-        f"{_PARITY} AS parity",
-        "xxhash64(scope) AS block",
-        "text AS rest",
-    ).selectExpr(
-        "*", f"explode(sequence(length(text) + {gaps[0]}, length(text) + {gaps[-1]})) AS width"
-    ).where("width >= 0")
+    widths = f"sequence(length(text) + {gaps[0]}, length(text) + {gaps[-1]})"
+    return (
+        spread_if_small(texts, texts, "text")
+        .selectExpr("*", f"{_PARITY} AS parity", "xxhash64(scope) AS block", "text AS rest")
+        .selectExpr("*", f"explode({widths}) AS width")
+        .where("width >= 0")
+    )
 
 
 def _blocks(
@@ -113,16 +112,15 @@ def _cut(rows: DataFrame, k: int, shifted: bool) -> DataFrame:
 
 
 def _compare(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    others = targets.selectExpr("block", "struct(scope, text, parity) AS target")
-    plausible = F.expr(f"bit_count(parity ^ target.parity) <= {2 * k}")
+    others = targets.selectExpr(
+        "block", "scope AS target_scope", "text AS target", "parity AS target_parity"
+    )
+    plausible = F.expr(f"bit_count(parity ^ target_parity) <= {2 * k}")
+    distance = f"IF(text = target, 0, levenshtein(text, target, {k}))"
     return (
         lookup_join(probes, others, ["block"], condition=plausible)
-        .where("scope = target.scope")
         .selectExpr(
-            "scope",
-            "text AS probe",
-            "target.text AS target",
-            f"levenshtein(text, target.text, {k}) AS distance",
+            "scope", "text AS probe", "target", f"IF(scope = target_scope, {distance}, -1) AS distance"
         )
         .where("distance >= 0")
     )

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.operators.checkpoints import checkpoint
-from carbontally.operators.sizing import measured_bytes, spark_would_broadcast
+from carbontally.operators.sizing import is_plain_scan, measured_bytes, spark_would_broadcast
 
 BROADCAST_LIMIT_SETTING = "spark.carbontally.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 # The sample only decides where rows are sent; every row is joined.
 _SAMPLE_FRACTION = 0.01
@@ -87,10 +87,13 @@ def lookup_join(
     """Join on equal ``keys`` and an optional ``condition``, keeping the facts' key columns.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
-    A lookup that Spark broadcasts by itself is left to Spark. For any other, planning may read
-    either side once more, so checkpoint a side that is costly to compute.
+    A lookup that Spark broadcasts by itself is left to Spark. Any other is computed right away, to
+    be measured. If it is too large, the facts' keys are read once more to find the hot ones.
     """
     tiny = spark_would_broadcast(lookup)
+    if not tiny and not is_plain_scan(lookup):
+        lookup = checkpoint(lookup)
+        tiny = spark_would_broadcast(lookup)
     plan = LookupPlan(tuple(keys)) if tiny else LookupPlan.measure(facts, lookup, keys)
     return plan.join(facts, lookup, how, null_safe, condition)
 

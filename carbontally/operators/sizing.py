@@ -25,6 +25,14 @@ def spark_would_broadcast(df: DataFrame) -> bool:
     return planned_bytes(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether the rows come straight from storage, so that reading them twice is cheap."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def spread_if_small(df: DataFrame, source: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows over all cores if their ``source`` has too few file splits to occupy them.
 

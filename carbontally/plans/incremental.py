@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.models.allocation import PLACEMENT, allocate, condense
@@ -98,14 +98,16 @@ class IncrementalProjectMart:
 
     def _reallocate(self, load: _Load) -> None:
         bills, usage = self.bills.read(), self.usage.read()
-        parts = [allocate(usage.where(load.covers()), bills)]
-        if not load.is_first:
-            rebilled = bills.where(load.covers("last_loaded_at")).select(*SKU).distinct()
-            parts += [
-                allocate(usage.where(~load.covers()), bills.join(rebilled, list(SKU), "semi")),
-                lookup_join(self.allocation.read(), rebilled, SKU, "anti"),
-            ]
-        self.allocation.replace(condense(union_all(parts)), load.notes)
+        if load.is_first:
+            rows = allocate(usage, bills)
+        else:
+            # The window sees one row per usage category of a SKU.
+            any_new = F.bool_or(load.covers("last_loaded_at")).over(Window.partitionBy(*SKU))
+            bills = bills.withColumn("rebilled", any_new)
+            redone = allocate(usage, bills).where(F.col("rebilled") | load.covers())
+            outdated = bills.where("rebilled").select(*SKU)
+            rows = union_all([redone, lookup_join(self.allocation.read(), outdated, SKU, "anti")])
+        self.allocation.replace(condense(rows), load.notes)
 
     def _rerank(self, load: _Load) -> None:
         current = project_report(self.allocation.read())

@@ -40,7 +40,7 @@ def exports_to_reports(
 ) -> DataFrame:
     """Turn a delivery of CSV exports into raw tables, tested reports and a project ranking."""
     warehouse = Warehouse(spark, output_dir)
-    run_delivery(read_deliveries(spark, data_dir), DIM_REGIONS.location(data_dir), warehouse)
+    run_delivery(read_deliveries(spark, data_dir), DIM_REGIONS.locate(spark, data_dir), warehouse)
     return largest_emitters_first(warehouse.table(PROJECT_MART).read())
 
 

@@ -66,8 +66,9 @@ EXPORTS = (BILL_EXPORT, USAGE_EXPORT)
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``export_files`` table of a data folder or, without one, its ``exports`` subfolder."""
-    if Location(spark, EXPORT_FILES.location(data_dir)).exists():
-        return EXPORT_FILES.read(spark, data_dir)
+    table = EXPORT_FILES.locate(spark, data_dir)
+    if Location(spark, table).exists():
+        return EXPORT_FILES.read_location(spark, table)
     return read_export_folder(spark, f"{data_dir}/exports")
 
 

@@ -1,6 +1,6 @@
 """The region dimension: its hand-kept seed file, and the records of the regions API."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.functions.records import json_object
@@ -14,16 +14,9 @@ _ATTRIBUTES = ("provider", "geographic_zone", "timezone", "status")
 _ATTRIBUTE_STRUCT = f"struct({', '.join(_ATTRIBUTES)})"
 
 
-def read_region_seed(spark: SparkSession, path: str) -> DataFrame:
-    """The region CSV as four text columns, found by header name. Empty fields become null."""
-    # Given a schema, Spark would match the columns by position and could swap them unnoticed.
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
-    return DIM_REGIONS.conform(text)
-
-
 def load_region_seed(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace the stored dimension with the seed file's rows, and return it."""
-    return warehouse.publish(DIM_REGIONS.name, read_region_seed(warehouse.spark, path))
+    """Replace the stored dimension with the seed file's four text columns, and return it."""
+    return warehouse.publish(DIM_REGIONS.name, DIM_REGIONS.read_csv(warehouse.spark, path))
 
 
 def parse_updates(updates: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbontally.filesystem import Location
+
 
 class MissingColumnsError(ValueError):
     """A source lacks a column that the jobs need."""
@@ -27,12 +29,25 @@ class Source:
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
-    def location(self, data_dir: str) -> str:
-        """Where a data folder keeps this table: one Parquet file, or a folder of them."""
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+    def locate(self, spark: SparkSession, data_dir: str) -> str:
+        """The file or folder ``<name>.parquet`` of a data folder, or else its ``<name>.csv``."""
+        parquet, csv = (f"{data_dir.rstrip('/')}/{self.name}.{kind}" for kind in ("parquet", "csv"))
+        only_csv = not Location(spark, parquet).exists() and Location(spark, csv).exists()
+        return csv if only_csv else parquet
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.conform(spark.read.parquet(self.location(data_dir)))
+        return self.read_location(spark, self.locate(spark, data_dir))
+
+    def read_location(self, spark: SparkSession, path: str) -> DataFrame:
+        if path.endswith(".csv"):
+            return self.read_csv(spark, path)
+        return self.conform(spark.read.parquet(path))
+
+    def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read hand-kept CSV by header name. Empty fields become null, and a bad line is fatal."""
+        # Given a schema, Spark would match the columns by position and could swap them unnoticed.
+        reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+        return self.conform(reader.csv(path, multiLine=True, escape='"'))
 
     def read_stream(
         self, spark: SparkSession, data_dir: str, batch_bytes: int = 256 * 1024**3

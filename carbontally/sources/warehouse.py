@@ -94,6 +94,10 @@ class Table:
         version = self._current()
         self._write(df, version, version.folders, notes)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small appends in one go, keeping the writer's notes."""
+        self.replace(self.read(), self.notes())
+
     def replace_partitions(
         self, df: DataFrame, values: Collection, notes: Mapping | None = None
     ) -> None:
@@ -136,8 +140,7 @@ class Table:
         version = _Version(
             base.number + 1, self.file_format, df.schema.jsonValue(), folders, dict(notes or {})
         )
-        record = Location(self.spark, f"{self.path}/_versions/{version.number:08}.json")
-        record.create_text(json.dumps(asdict(version)))
+        self._record(version.number).create_text(json.dumps(asdict(version)))
 
     def _write_files(self, df: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
@@ -152,11 +155,17 @@ class Table:
         return [f"{folder}/{name}" for name in self._children(folder) if name.startswith(prefix)]
 
     def _current(self) -> _Version:
-        records = [name for name in self._children("_versions") if name.endswith(".json")]
-        if not records:
-            return _Version()
-        latest = Location(self.spark, f"{self.path}/_versions/{records[-1]}")
-        return _Version(**json.loads(latest.read_text()))
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+        number, stride = 0, 1
+        while stride:
+            if self._record(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return _Version(**json.loads(self._record(number).read_text())) if number else _Version()
+
+    def _record(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:08}.json")
 
     def _children(self, folder: str = "") -> list[str]:
         return Location(self.spark, f"{self.path}/{folder}").children()

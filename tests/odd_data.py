@@ -101,7 +101,8 @@ def _usage(rng: random.Random) -> list[tuple]:
             use(project, rng.choice(skus), rng.choice(shares), host, rng.choice(PROVIDERS), **_stamps(rng))
         )
     tied = [use(f"idle{number}", "vm huge", 0.25, "us-2.paas.example") for number in range(25)]
-    return rows + rows[:40] + tied + [use("lost", "no such sku", 1.0)] * 2
+    flat = [use("flat", "vm huge", 0.25 if n == 4 else 0.5, month=m) for n, m in enumerate(MONTHS)]
+    return rows + rows[:40] + tied + flat + [use("lost", "no such sku", 1.0)] * 2
 
 
 def _export_files(rng: random.Random) -> list[tuple]:

@@ -8,7 +8,7 @@ import pytest
 
 from carbontally import Ledger
 from carbontally.learning import categories, imputation, jobs, outlook
-from tests.builders import bill, frame, use, write_tables
+from tests.builders import bill, frame, ledger_of, use, write_tables
 from tests.comparison import assert_same_rows, assert_same_table
 
 LABELLED = "sku_description string, known_category string"
@@ -81,14 +81,26 @@ def test_imputation_meets_the_bar_without_seeing_held_out_amounts(spark, medium_
     assert len(held_out) >= 200
     assert np.median([abs(row.estimated_kg / row.reported_kg - 1) for row in held_out]) <= 0.25
 
-    tampered = Ledger.read(spark, medium_dir).raw_bills.selectExpr(
+    ledger = Ledger.read(spark, medium_dir)
+    tampered = ledger.raw_bills.selectExpr(
         "* EXCEPT (total_emissions_kgco2)",
         "total_emissions_kgco2 * IF(billing_month = '2025-06-01', 64, 1) AS total_emissions_kgco2",
     )
-    again = imputation.impute_emissions(tampered)
+    again = imputation.impute_emissions(tampered, ledger.raw_usage)
     assert_same_table(again.drop("reported_kg"), estimates.drop("reported_kg"))
 
 
+def test_lines_without_any_history_are_estimated_from_usage(spark):
+    bills = [bill("priced", 10.0), bill("priced", None, variant=None)]
+    bills += [bill("busy", None), bill("unused", None), bill("alone", None, provider="GCP")]
+    ledger = ledger_of(spark, bills, [use("p", "priced", 1.0), use("p", "busy", 3.0)])
+    estimates = imputation.impute_emissions(ledger.raw_bills, ledger.raw_usage)
+    assert_same_rows(
+        estimates.select("sku_description", "estimated_kg"),
+        [("priced", 10), ("busy", 30), ("unused", 10), ("alone", 0)],
+    )
+
+
 def test_prediction_beats_repeating_the_last_month_without_seeing_the_next(spark, medium_dir):
     predictions = jobs.predict_project_emissions(spark, medium_dir)
     last, actual, predicted = np.log([row[1:] for row in predictions.where("actual_kg > 0").collect()]).T

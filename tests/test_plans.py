@@ -12,7 +12,16 @@ from carbontally.plans import jobs
 from carbontally.plans.backfill import HISTORY_TABLE, backfill
 from carbontally.plans.delivery import MERGED_BILLS_TABLE, merge_bills
 from carbontally.plans.incremental import IncrementalProjectMart
-from tests.builders import BILL_HEADER, LOADED, MONTH, bill, delivery, frame, write_tables
+from tests.builders import (
+    BILL_HEADER,
+    LOADED,
+    MONTH,
+    USAGE_HEADER,
+    bill,
+    delivery,
+    frame,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.faults import Stopped, stop_before_publishing
 from tests.odd_data import REGIONS, odd_tables
@@ -41,6 +50,21 @@ def test_delivery_gives_the_mart_of_its_accepted_lines(spark, warehouse, odd_dir
     assert all(warehouse.table(name).exists() for name in stored)
 
 
+def test_csv_files_alone_are_enough_for_the_reports(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    files = {
+        "exports/sku_bills_2026-01.csv": f"{BILL_HEADER}\nAWS,vm,Compute,grid,50",
+        "exports/project_usage_2026-01.csv": f"{USAGE_HEADER}\nAWS,vm,p1,eu.paas.example,100",
+        "dim_regions.csv": "region_id,provider,geographic_zone,timezone\neu,AWS,Europe,UTC",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert_same_rows(
+        jobs.exports_to_reports(spark, str(tmp_path)),
+        [("p1", "eu", False, "AWS", 50, 50, 0, 0, 0, 1, False, 100, 1)],
+    )
+
+
 def test_incremental_mart_equals_a_full_build_despite_stops_and_replays(
     spark, warehouse, odd_dir, tmp_path
 ):

@@ -7,10 +7,11 @@ from itertools import combinations, product
 import pytest
 
 from carbontally.analysis import jobs
+from carbontally.analysis.spelling import recover_misspelt_usage
 from carbontally.operators.components import connected_components
 from carbontally.operators.edit_distance import close_pairs, one_edit_links
 from tests.brute_force import components, fold, levenshtein
-from tests.builders import bill, frame, use, write_tables
+from tests.builders import bill, frame, ledger_of, use, write_tables
 from tests.comparison import assert_same_rows
 
 LETTERS = "abé監\N{SEEDLING}"
@@ -108,6 +109,14 @@ def test_suggestions(spark, catalogue):
     assert_same_rows(jobs.suggest_sku_matches(spark, folder), expected)
 
 
+def test_only_unambiguous_misspellings_are_recovered(spark):
+    bills = [bill("block volume", 100.0), bill("tier 1", 100.0), bill("tier 2", 100.0)]
+    usage = [use("a", "block volume", 1.0), use("a", "Block Volum", 2.0), use("a", "tier 3", 4.0)]
+    usage += [use("b", "BLOCK VOLUME", 8.0)] * 2 + [use("c", "tier 1", 1.0), use("c", None, 1.0)]
+    recovered = recover_misspelt_usage(ledger_of(spark, bills, usage))
+    assert_same_rows(recovered, [("a", 1, 1, 2, 3), ("b", 2, 0, 16, 16)])
+
+
 def test_spelling_groups(spark, catalogue):
     folder, bills, usage = catalogue
     billed, used = (Counter(row[:2] for row in rows) for rows in (bills, usage))

@@ -39,6 +39,14 @@ def test_a_reader_keeps_its_version(spark, warehouse):
     assert (opened.count(), table.read().count()) == (3, 5)
 
 
+def test_compaction_keeps_rows_and_notes(spark, warehouse):
+    table = warehouse.table("numbers")
+    for load in range(5):
+        table.append(spark.range(2), {"load": load})
+    table.compact()
+    assert (table.read().count(), table.notes(), len(table.folders())) == (10, {"load": 4}, 1)
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     table = warehouse.table("values", partition_by="month")
     stored = [(MAY, "a", 1), (JUNE, "a", 2), (None, None, 3), (None, None, 4), (None, "b", 5)]
