@@ -42,9 +42,10 @@ def statements(customer: DataFrame) -> DataFrame:
     A statement is one document, so its lines do meet in one row, but only after being summed.
     """
     # A row per project and SKU, and a row with a null provider per project and region.
+    keys = ["project_id", *SKU, "region"]
     parts = (
-        sum_emissions(customer, ["project_id", *SKU, "region"])
-        .groupingSets([["project_id", *SKU], ["project_id", "region"]], "project_id", *SKU, "region")
+        sum_emissions(customer, keys)
+        .groupingSets([["project_id", *SKU], ["project_id", "region"]], *keys)
         .agg(F.expr("sum(co2_mg) AS co2_mg"))
     )
     gathered = parts.groupBy("project_id").agg(

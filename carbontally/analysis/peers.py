@@ -7,7 +7,7 @@ from carbontally.functions.amounts import pct, ratio_to_positive, to_kg
 from carbontally.models.allocation import customer_rows, sum_emissions
 from carbontally.models.ledger import Ledger
 from carbontally.operators.checkpoints import checkpoint, numbered
-from carbontally.operators.concurrency import run_together
+from carbontally.operators.concurrency import checkpoint_together
 from carbontally.operators.joins import lookup_join
 from carbontally.operators.ordering import rank
 from carbontally.operators.set_similarity import lighter_similar_sets
@@ -47,9 +47,7 @@ def similar_greener_projects(ledger: Ledger, min_skus: int = 3) -> DataFrame:
     monthly = ledger.dated.groupBy(F.expr("project_id AS id")).agg(
         F.expr("sum(co2_mg) / count(DISTINCT billing_month) AS weight")
     )
-    items, weights = run_together(
-        usage.sparkSession, lambda: checkpoint(used), lambda: checkpoint(monthly.where("weight > 0"))
-    )
+    items, weights = checkpoint_together(used, monthly.where("weight > 0"))
     return lighter_similar_sets(items, weights, min_skus).select(
         F.expr("id AS project_id"),
         to_kg("weight").alias("monthly_kg"),

@@ -38,7 +38,11 @@ def regional_targets(regional: DataFrame, scenario: Scenario = Scenario()) -> Da
     greenest = F.min("intensity_mg").over(Window.partitionBy())
     regions = with_scenarios(region_totals(regional).withColumn("best_mg", greenest), [scenario])
     assumed_mg = "intensity_mg * (1 - gain)"
-    intensities = {"linear": "intensity_mg", "optimistic": assumed_mg, "greenest_routing": "best_mg"}
+    intensities = {
+        "linear": "intensity_mg",
+        "optimistic": assumed_mg,
+        "greenest_routing": "best_mg",
+    }
     return regions.withColumn("new_projects", F.expr("double(project_count * growth)")).select(
         *REGION_GRAIN,
         "new_projects",

@@ -1,6 +1,7 @@
 WITH projects AS (
     SELECT project_id, sum(kg)::DOUBLE AS own_kg,
-           (SELECT ifnull(sum(kg), 0)::DOUBLE FROM allocated_rows WHERE is_admin_project) AS admin_kg
+           (SELECT ifnull(sum(kg), 0)::DOUBLE FROM allocated_rows WHERE is_admin_project)
+               AS admin_kg
     FROM customer_rows
     GROUP BY project_id
 )

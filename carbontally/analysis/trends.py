@@ -6,11 +6,11 @@ more rows than there are months, however much usage it has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.analysis.hotspots import largest
-from carbontally.functions.amounts import ratio_to_positive, to_kg
+from carbontally.functions.amounts import median_of, ratio_to_positive, to_kg
 from carbontally.functions.periods import billed_in, month_number, utc_midnight
 from carbontally.functions.text import or_unknown
 from carbontally.models.allocation import sum_emissions
@@ -19,12 +19,6 @@ from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.joins import lookup_join
 
 
-def median_of(values: str) -> Column:
-    """The median of a short array: the mean of its middle values, or null if it is empty."""
-    low, high = (f"get(sort_array({values}), (size({values}) - {k}) div 2)" for k in (1, 0))
-    return F.expr(f"({low} + {high}) / 2")
-
-
 def region_trend(dated: DataFrame) -> DataFrame:
     """Each region's monthly emissions, against the month and the year before and year to date."""
     months = (
@@ -88,11 +82,13 @@ def spikes(
 ) -> DataFrame:
     """The months in which a project emitted over ``factor`` times its recent median."""
     project_month = ["project_id", "billing_month"]
-    recent = Window.partitionBy("project_id").orderBy(month_number())
+    timeline = Window.partitionBy("project_id").orderBy(month_number())
+    recent = timeline.rangeBetween(-lookback_months, -1)
     flagged = checkpoint(
         sum_emissions(dated, project_month)
-        .withColumn("past", F.collect_list("co2_mg").over(recent.rangeBetween(-lookback_months, -1)))
-        .withColumns({"history_months": F.expr("bigint(size(past))"), "usual_mg": median_of("past")})
+        .withColumn("past", F.collect_list("co2_mg").over(recent))
+        .withColumn("history_months", F.size("past").cast("long"))
+        .withColumn("usual_mg", median_of("past"))
         .where(f"history_months >= {min_history} AND usual_mg > 0 AND co2_mg > {factor} * usual_mg")
         .drop("past")
     )

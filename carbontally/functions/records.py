@@ -28,8 +28,8 @@ def quoting_is_intact(line: str, fields: str) -> Column:
 
 def csv_value(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), unquoted).otherwise(field)
     return F.when(~field.isin("", '""'), value)
 
 

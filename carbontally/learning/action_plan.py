@@ -105,6 +105,7 @@ def _summary(action: str) -> Column:
     _, advice = _ACTIONS[action]
     others = [other for other in _ACTIONS if other != action]
     return F.expr(
-        f"""struct({_saved_by(action)} AS alone, '{action}' AS action, {_saved_by(*others)} AS others,
+        f"""struct({_saved_by(action)} AS alone, '{action}' AS action,
+                   {_saved_by(*others)} AS others,
                    max(struct(co2_mg * {action}, {advice} AS advice)).advice AS start_with)"""
     )

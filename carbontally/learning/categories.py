@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carbontally.functions.text import words
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.joins import union_all
+from carbontally.operators.sizing import spread_if_small
 from carbontally.settings import USAGE_CATEGORIES
 
 # A fixed fifth of the labelled descriptions is kept from the model, to measure it on.
@@ -20,9 +21,9 @@ _VOCABULARY_SIZE = 2**16
 def known_usage_categories(raw_bills: DataFrame, raw_usage: DataFrame) -> DataFrame:
     """Every description, with its ``known_category`` if its bills name exactly one listed class."""
     listed = f"IF(usage_category IN {USAGE_CATEGORIES}, usage_category, NULL) AS category"
-    mentions = [raw_bills.selectExpr("sku_description", listed), raw_usage.select("sku_description")]
+    billed = raw_bills.selectExpr("sku_description", listed)
     return (
-        union_all(mentions)
+        union_all([billed, raw_usage.select("sku_description")])
         .where("sku_description IS NOT NULL")
         .distinct()
         .groupBy("sku_description")

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbontally.analysis.trends import median_of
-from carbontally.functions.amounts import to_kg
+from carbontally.functions.amounts import median_of, to_kg
 from carbontally.functions.periods import month_number
 from carbontally.learning.regression import fit_correction
 from carbontally.models.allocation import sum_emissions

@@ -39,8 +39,10 @@ def describe_work(staged_bills: DataFrame) -> DataFrame:
     a phrase that only one description has is a catalogue code, and one that is spread over the
     usage categories like the catalogue as a whole is a purchase term, such as "on demand".
     """
-    parts = F.posexplode(F.regexp_extract_all(fold_spelling(), F.lit(_PHRASE), 0))
-    phrases = checkpoint(staged_bills.select(*SKU, "usage_category", parts.alias("place", "phrase")))
+    parts = F.regexp_extract_all(fold_spelling(), F.lit(_PHRASE), 0)
+    phrases = checkpoint(
+        staged_bills.select(*SKU, "usage_category", F.posexplode(parts).alias("place", "phrase"))
+    )
     mix = [f"coalesce(avg(int(usage_category <=> '{name}')), 0)" for name in USAGE_CATEGORIES]
     overall = phrases.where("place = 0").selectExpr(*mix).first()
     skew = " + ".join(f"abs({own} - {share!r}D) / 2" for own, share in zip(mix, overall))

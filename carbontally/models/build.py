@@ -122,7 +122,8 @@ class ModelBuild:
 
     def _require_view(self, name: str) -> None:
         if not self._view_record(name).exists():
-            raise MissingRelationError(f"{name} is missing: build the {_LAYER_OF[name]} layer first")
+            layer = _LAYER_OF[name]
+            raise MissingRelationError(f"{name} is missing: build the {layer} layer first")
 
     def _view_record(self, name: str) -> Location:
         return Location(self.spark, f"{self.warehouse.root}/_views/{name}")

@@ -3,9 +3,12 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from carbontally.operators.checkpoints import checkpoint
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -17,3 +20,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def checkpoint_together(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent results at once."""
+    return run_together(frames[0].sparkSession, *[partial(checkpoint, df) for df in frames])

@@ -75,9 +75,9 @@ def _blocks(
             yield probes, targets
             return
         yield probes, lookup_join(targets, crowded, ["block"], "anti")
-        probes, targets = (
-            checkpoint(_cut(lookup_join(rows, crowded, ["block"], "semi"), k, shifted).distinct())
-            for rows, shifted in ((probes, True), (targets, False))
+        probes, targets = (lookup_join(s, crowded, ["block"], "semi") for s in (probes, targets))
+        probes, targets = checkpoint_together(
+            _cut(probes, k, shifted=True).distinct(), _cut(targets, k, shifted=False)
         )
 
 
@@ -97,9 +97,8 @@ def _cut(rows: DataFrame, k: int, shifted: bool) -> DataFrame:
         rows.selectExpr("*", "length(rest) AS letters")
         .selectExpr("*", f"inline(array({cuts}))")
         .selectExpr("*", f"{begin} + shift AS skipped", f"{end} - {begin} AS size")
-        .where(
-            f"abs(letters - width - shift) <= {k} - segment AND skipped BETWEEN 0 AND letters - size"
-        )
+        .where(f"abs(letters - width - shift) <= {k} - segment")
+        .where("skipped BETWEEN 0 AND letters - size")
         .selectExpr(
             "scope",
             "text",
@@ -116,11 +115,11 @@ def _compare(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
         "block", "scope AS target_scope", "text AS target", "parity AS target_parity"
     )
     plausible = F.expr(f"bit_count(parity ^ target_parity) <= {2 * k}")
-    distance = f"IF(text = target, 0, levenshtein(text, target, {k}))"
+    distance = f"""CASE WHEN scope <> target_scope THEN -1
+                        WHEN text = target THEN 0
+                        ELSE levenshtein(text, target, {k}) END AS distance"""
     return (
         lookup_join(probes, others, ["block"], condition=plausible)
-        .selectExpr(
-            "scope", "text AS probe", "target", f"IF(scope = target_scope, {distance}, -1) AS distance"
-        )
+        .selectExpr("scope", "text AS probe", "target", distance)
         .where("distance >= 0")
     )

@@ -3,11 +3,12 @@
 Similar means a Jaccard similarity of at least one half, that is 3 * overlap >= size + size. The
 search is exact. With every set's items ordered rarest first, two similar sets have their first d
 shared items among the first size / 2 + d of each (Wang et al., "Can We Beat the Prefix
-Filtering?", 2012). Sets with the same such run of items form a block.
+Filtering?", 2012). Sets with the same such run of items form a block, in which each is both a
+*seeker* of a peer and a *member* that others may find.
 
-Most sets find a peer among their blocks' lightest members. The others are compared with the whole
-block if it is small, and a crowded block is split by the next shared item. Sets stay one row per
-item throughout, so no task has to hold a large one.
+Most seekers find a peer among their blocks' lightest members. The others are compared with the
+whole block if it is small, and a crowded block is split by the next shared item. Sets stay one row
+per item throughout, so no task has to hold a large one.
 """
 
 from itertools import count
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carbontally.operators.blocking import BLOCK_LIMIT, crowded_blocks
 from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.concurrency import checkpoint_together, run_together
 from carbontally.operators.joins import lookup_join, union_all
 from carbontally.operators.ordering import running_totals
 
@@ -32,43 +34,43 @@ def lighter_similar_sets(
 ) -> DataFrame:
     """At most one row per set: ``id``, ``weight``, ``peer_id``, ``peer_weight``, ``similarity``.
 
-    ``items`` has distinct rows of ``id`` and ``item``, and ``weights`` a positive ``weight`` for
-    each ``id`` that takes part. Both are read more than once.
+    ``items`` has distinct rows of ``id`` and ``item``, and is read more than once. ``weights``
+    has a positive ``weight`` for each ``id`` that takes part.
     """
     elements = _ordered_elements(items, weights, min_size)
     seekers = members = _entries(elements.withColumn("block", F.lit(0)), depth=1)
     matches = []
     for depth in count(1):
+        # One member per size is enough to tell whether a block can serve a seeker at all.
         lightest = members.groupBy("block", "size").agg(F.expr(f"min({_AS_PEER}) AS peer"))
         lightest = checkpoint(lightest.drop("size"))
         matches.append(checkpoint(_match(seekers, lightest, elements)))
-        unmatched = lookup_join(seekers, union_all(matches).select("id"), ["id"], "anti")
-        hopeful = lookup_join(unmatched, lightest, ["block"], "semi", condition=F.expr(_MAY_QUALIFY))
-        seekers = checkpoint(hopeful)
-        members = lookup_join(members, seekers.select("block").distinct(), ["block"], "semi")
+        seekers = checkpoint(_still_hopeful(seekers, union_all(matches), lightest))
+        members = _still_wanted(members, seekers)
 
         crowded = crowded_blocks(seekers, members, block_limit)
         few = members if crowded is None else lookup_join(members, crowded, ["block"], "anti")
         found = _match(seekers, few.selectExpr("block", f"{_AS_PEER} AS peer"), elements)
         if crowded is None:
             return _best_peers(union_all([*matches, found]))
-        matches.append(checkpoint(found))
-        seekers, members = (
-            checkpoint(_split(lookup_join(side, crowded, ["block"], "semi"), elements, depth + 1))
-            for side in (seekers, members)
+        crowds = (lookup_join(side, crowded, ["block"], "semi") for side in (seekers, members))
+        found, seekers, members = checkpoint_together(
+            found, *[_split(crowd, elements, depth + 1) for crowd in crowds]
         )
+        matches.append(found)
 
 
 def _ordered_elements(items: DataFrame, weights: DataFrame, min_size: int) -> DataFrame:
     """Each set's items with their ``position``, rarest first, and the set's own figures."""
-    frequency = items.groupBy("item").agg(F.expr("count(*) AS frequency"))
-    ordered = running_totals(
-        lookup_join(items, frequency, ["item"]), [], ["frequency", "item"], group_by=["id"]
-    )
-    sets = items.groupBy("id").agg(
+    counted = lookup_join(items, items.groupBy("item").count(), ["item"])
+    figures = items.groupBy("id").agg(
         F.expr("count(*) AS size"), F.expr("bit_xor(shiftleft(1L, hash(item))) AS parity")
     )
-    sets = sets.where(f"size >= {min_size}").join(weights, "id")
+    ordered, sets = run_together(
+        items.sparkSession,
+        lambda: running_totals(counted, [], order_by=["count", "item"], group_by=["id"]),
+        lambda: checkpoint(figures.where(f"size >= {min_size}").join(weights, "id")),
+    )
     return checkpoint(lookup_join(ordered.select("id", "item", "position"), sets, ["id"]))
 
 
@@ -90,29 +92,44 @@ def _split(entries: DataFrame, elements: DataFrame, depth: int) -> DataFrame:
     return _entries(elements.join(so_far, "id").where("position > last_position"), depth)
 
 
+def _still_hopeful(seekers: DataFrame, matches: DataFrame, lightest: DataFrame) -> DataFrame:
+    unmatched = lookup_join(seekers, matches.select("id"), ["id"], "anti")
+    return lookup_join(unmatched, lightest, ["block"], "semi", condition=F.expr(_MAY_QUALIFY))
+
+
+def _still_wanted(members: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Drop the members that are too heavy or too large for every seeker of their block."""
+    demand = seekers.groupBy("block").agg(
+        F.expr("max(weight) / 2 AS max_weight"), F.expr("max(3 * reach - size) AS max_size")
+    )
+    suits = F.expr("weight <= max_weight AND size <= max_size")
+    return lookup_join(members, demand, ["block"], "semi", condition=suits)
+
+
 def _match(seekers: DataFrame, peers: DataFrame, elements: DataFrame) -> DataFrame:
     """Count the shared items of each block's plausible pairs, and keep the similar ones."""
-    pairs = (
-        lookup_join(seekers, peers, ["block"], condition=F.expr(_WORTH_CHECKING))
-        .selectExpr(
-            "id", "weight", "peer.id AS peer_id", "peer.weight AS peer_weight",
-            "size + peer.size AS sizes",
-        )
-        .distinct()
+    plausible = lookup_join(seekers, peers, ["block"], condition=F.expr(_WORTH_CHECKING))
+    pairs = plausible.selectExpr(
+        "id",
+        "weight",
+        "peer.id AS peer_id",
+        "peer.weight AS peer_weight",
+        "size + peer.size AS sizes",
     )
-    own, theirs = elements.select("id", "item"), elements.selectExpr("id AS peer_id", "item")
     return (
-        pairs.join(own, "id")
-        .join(theirs, ["peer_id", "item"])
+        pairs.distinct()
+        .join(elements.select("id", "item"), "id")
+        .join(elements.selectExpr("id AS peer_id", "item"), ["peer_id", "item"])
         .groupBy(*pairs.columns)
         .count()
         .where("3 * count >= sizes")
-        .selectExpr("id", "weight", "peer_id", "peer_weight", "count / (sizes - count) AS similarity")
+        .selectExpr("* EXCEPT (sizes, count)", "count / (sizes - count) AS similarity")
     )
 
 
 def _best_peers(matches: DataFrame) -> DataFrame:
-    best = F.expr("max(struct(similarity, -peer_weight, peer_id, peer_weight)) AS best")
-    return matches.groupBy("id", "weight").agg(best).select(
-        "id", "weight", "best.peer_id", "best.peer_weight", "best.similarity"
+    return (
+        matches.groupBy("id", "weight")
+        .agg(F.expr("max(struct(similarity, -peer_weight, peer_id, peer_weight)) AS best"))
+        .select("id", "weight", "best.peer_id", "best.peer_weight", "best.similarity")
     )

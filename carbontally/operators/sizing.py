@@ -1,7 +1,6 @@
 """How large a DataFrame is, for choosing between broadcasting and shuffling it."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 # What a row and each of its fields occupy in a hash table, beyond the text that they hold.

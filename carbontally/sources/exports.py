@@ -157,14 +157,16 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Find, once per file, the ``positions`` of the required fields and the header's ``width``."""
     required = [F.when(e.matches(), F.lit(list(e.source.headers.values()))) for e in EXPORTS]
     each_once = "forall(required_names, name -> size(filter(names, n -> n = name)) = 1)"
+    positions = "transform(required_names, name -> int(array_position(names, name)))"
     return (
-        files.withColumn("header", F.regexp_extract("csv_text", _HEADER_LINE, 1))
-        .withColumns({"quoted_names": csv_fields("header"), "required_names": F.coalesce(*required)})
+        files.withColumn("required_names", F.coalesce(*required))
+        .withColumn("header", F.regexp_extract("csv_text", _HEADER_LINE, 1))
+        .withColumn("quoted_names", csv_fields("header"))
         .withColumn("names", F.transform("quoted_names", csv_value))
         .withColumns(
             {
                 "width": F.size("names"),
-                "positions": F.expr("transform(required_names, n -> int(array_position(names, n)))"),
+                "positions": F.expr(positions),
                 "header_is_good": quoting_is_intact("header", "quoted_names") & F.expr(each_once),
             }
         )
@@ -173,7 +175,8 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _split_lines(headed: DataFrame, files: DataFrame) -> DataFrame:
     numbered = F.posexplode_outer(F.split("csv_text", _LINE_END)).alias("index", "line")
-    lines = spread_if_small(headed.select("*", numbered), files, "file_id", F.expr("index div 1000"))
+    stretch_of_lines = F.expr("index div 1000")
+    lines = spread_if_small(headed.select("*", numbered), files, "file_id", stretch_of_lines)
     return lines.selectExpr("*", "index + 1L AS line_no", "index > 0 AND line <> '' AS is_data")
 
 

@@ -46,7 +46,9 @@ class UsageAllocator(AllocatingJob):
         super().__init__(warehouse, ledger)
         self.rows = Sink(warehouse, "live_allocation")
         self.unbilled = Sink(warehouse, "live_unbilled_usage")
-        self.totals = Sink(warehouse, "live_project_totals", PROJECT_GRAIN, bucket_by=["project_id"])
+        self.totals = Sink(
+            warehouse, "live_project_totals", PROJECT_GRAIN, bucket_by=["project_id"]
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         allocated = self.allocate(batch)

@@ -75,9 +75,8 @@ def _bills(rng: random.Random) -> list[tuple]:
         index = rng.randrange(len(SKUS))
         category = categories[(index + (rng.random() < 0.1)) % len(categories)]
         kg = rng.choice([0.5, 2.0, 12.25, 64.0, 0.0, -0.5, None])
-        rows.append(
-            bill(SKUS[index], kg, category, rng.choice(variants), rng.choice(PROVIDERS), **_stamps(rng))
-        )
+        variant, provider = rng.choice(variants), rng.choice(PROVIDERS)
+        rows.append(bill(SKUS[index], kg, category, variant, provider, **_stamps(rng)))
     special = [
         bill("never priced", None),
         bill("cancelled", 8.0),
@@ -90,16 +89,16 @@ def _bills(rng: random.Random) -> list[tuple]:
 
 
 def _usage(rng: random.Random) -> list[tuple]:
-    skus = [*SKUS, *["vm small"] * 6, "Vm huge", "never priced", "cancelled", "credit", "billed late"]
+    skus = [*SKUS, *["vm small"] * 6, "Vm huge"]
+    skus += ["never priced", "cancelled", "credit", "billed late"]
     shares = [0.0625, 0.125, 0.125, 0.25, 0.5, 8.0, 2**-16, 0.0, -0.125, None]
     homes = {project: rng.choice(HOSTS) for project in PROJECTS}
     rows = []
     for _ in range(1100):
         project = "p00" if rng.random() < 0.3 else rng.choice(PROJECTS)
         host = rng.choice(HOSTS) if rng.random() < 0.3 else homes[project]
-        rows.append(
-            use(project, rng.choice(skus), rng.choice(shares), host, rng.choice(PROVIDERS), **_stamps(rng))
-        )
+        sku, share, provider = rng.choice(skus), rng.choice(shares), rng.choice(PROVIDERS)
+        rows.append(use(project, sku, share, host, provider, **_stamps(rng)))
     tied = [use(f"idle{number}", "vm huge", 0.25, "us-2.paas.example") for number in range(25)]
     flat = [use("flat", "vm huge", 0.25 if n == 4 else 0.5, month=m) for n, m in enumerate(MONTHS)]
     return rows + rows[:40] + tied + flat + [use("lost", "no such sku", 1.0)] * 2

@@ -42,7 +42,8 @@ def test_layers_need_their_upstream_and_leave_the_others_alone(spark, build, dat
         build.run([layer])
     write_tables(data, raw_project_usage=[use("new", "vm", 1.0)])
     build.run(["staging"])
-    assert sizes(build, [ALLOCATION, PROJECT_MART]) == {ALLOCATION: (9, 510), PROJECT_MART: (6, 500)}
+    fresh_view_and_old_mart = {ALLOCATION: (9, 510), PROJECT_MART: (6, 500)}
+    assert sizes(build, [ALLOCATION, PROJECT_MART]) == fresh_view_and_old_mart
     assert spark.table(ALLOCATION).count() == 9
 
 
@@ -111,7 +112,8 @@ def test_clean_and_quarantined_rows_make_up_the_input(spark, warehouse, odd_dir)
     tables = {s.name: s.read(spark, odd_dir) for s in (RAW_SKU_BILLS, RAW_PROJECT_USAGE)}
     quarantine_sources(tables, warehouse)
     for name, rows in tables.items():
-        clean, faulty = (warehouse.table(f"{part}_{name}").read() for part in ("clean", "quarantined"))
+        clean = warehouse.table(f"clean_{name}").read()
+        faulty = warehouse.table(f"quarantined_{name}").read()
         assert_same_table(clean.union(faulty.drop("reasons")), rows)
 
 

@@ -103,7 +103,8 @@ def test_lines_without_any_history_are_estimated_from_usage(spark):
 
 def test_prediction_beats_repeating_the_last_month_without_seeing_the_next(spark, medium_dir):
     predictions = jobs.predict_project_emissions(spark, medium_dir)
-    last, actual, predicted = np.log([row[1:] for row in predictions.where("actual_kg > 0").collect()]).T
+    scored = predictions.where("actual_kg > 0").collect()
+    last, actual, predicted = np.log([row[1:] for row in scored]).T
     assert len(actual) >= 300
     assert np.abs(predicted - actual).mean() < np.abs(last - actual).mean()
 

@@ -56,7 +56,8 @@ def test_region_report_comes_greenest_first_and_a_tie_skips_a_tier(spark, exampl
 
 
 def test_forecast_and_headline_figures(spark, example):
-    assert rows(jobs.mart_co2_forecast(spark, example)) == [(5, 400, 80, 6, 1, 480, 80, 20, 456, 24)]
+    forecast = jobs.mart_co2_forecast(spark, example)
+    assert rows(forecast) == [(5, 400, 80, 6, 1, 480, 80, 20, 456, 24)]
     assert rows(jobs.region_intensity_gap(spark, example)) == [("north", 10, "eu", 165, 16.5)]
     assert_same_rows(
         jobs.category_share(spark, example),

@@ -57,7 +57,8 @@ def test_quantiles(spark, data_dir):
         n = len(values)
         assert (row.project_count, row.mean_kg) == (n, pytest.approx(sum(values) / n))
         for q, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            assert estimate in [v for i, v in enumerate(values, 1) if abs(i - q * n) <= 0.002 * n + 1]
+            near = [kg for i, kg in enumerate(values, 1) if abs(i - q * n) <= 0.002 * n + 1]
+            assert estimate in near
 
 
 def test_rolling_projects_and_other_ranges_come_from_stored_sketches(spark, data_dir, tmp_path):

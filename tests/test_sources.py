@@ -70,7 +70,8 @@ def test_bad_lines_are_quarantined_with_a_reason_and_a_rerun_adds_nothing(spark,
         load(spark, warehouse, files).select("line_no", *FIELDS),
         [(2, "AWS", "vm", "Compute", "grid", 100.0), (9, None, None, None, None, None)],
     )
-    rejected = [(2, "a.csv", n, lines[line], line) for n, line in enumerate(lines, 2) if lines[line]]
+    numbered = enumerate(lines.items(), 2)
+    rejected = [(2, "a.csv", n, reason, line) for n, (line, reason) in numbered if reason]
     assert_same_rows(
         warehouse.table(BILL_EXPORT.quarantine_table).read(),
         [*rejected, (3, "file-3.csv", 2, "bad_header", "AWS")],
@@ -89,7 +90,8 @@ def test_a_folder_of_csv_files_is_a_delivery_too(spark, tmp_path):
 
 @pytest.mark.parametrize(("encoding", "line_end"), [("utf-8", "\n"), ("utf-8-sig", "\r\n")])
 def test_seed_is_read_by_name_and_as_text(warehouse, tmp_path, encoding, line_end):
-    rows = [("007", " AWS ", 'Île, "Nord"', "a\\b\nc"), ("#1", "null", "1.50", None), (None,) * 4] * 2
+    rows = [("007", " AWS ", 'Île, "Nord"', "a\\b\nc"), ("#1", "null", "1.50", None)] * 2
+    rows.append((None, None, None, None))
     with open(tmp_path / "seed.csv", "w", encoding=encoding, newline="") as file:
         header = ("region_id", "provider", "geographic_zone", "timezone")
         csv.writer(file, lineterminator=line_end).writerows(row[::-1] for row in [header, *rows])

@@ -60,7 +60,8 @@ def test_long_texts_are_compared_to_their_ends(spark):
 def test_links_connect_what_all_close_pairs_would_without_listing_them(spark):
     clique = {("z", f"tier{chr(0x4E00 + n)}x") for n in range(200)}
     nodes = texts_for(3, 120) | clique
-    close = [(a, b) for a, b in combinations(nodes, 2) if a[0] == b[0] and levenshtein(a[1], b[1]) < 2]
+    same_scope = [(a, b) for a, b in combinations(nodes, 2) if a[0] == b[0]]
+    close = [(a, b) for a, b in same_scope if levenshtein(a[1], b[1]) == 1]
     links = one_edit_links(texts(spark, nodes), block_limit=3).collect()
     found = [((scope, a), (scope, b)) for scope, a, b in links]
     assert components(nodes, found) == components(nodes, close)

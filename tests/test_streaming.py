@@ -45,7 +45,8 @@ def in_two_parts(name, rows):
 def test_stream_loses_and_doubles_nothing(spark, warehouse, tmp_path, job, streamed, stopped_at):
     tables, folder = odd_tables(), tmp_path / "data"
     parts = {name: in_two_parts(name, tables[name]) for name in streamed}
-    data_dir = write_tables(folder, **(tables | {name: first for name, (first, _) in parts.items()}))
+    at_first = tables | {name: first for name, (first, _) in parts.items()}
+    data_dir = write_tables(folder, **at_first)
     JOBS[job](spark, data_dir, warehouse.root)
     write_tables(folder, **{name: second for name, (_, second) in parts.items()})
     with stop_before_publishing(stopped_at), pytest.raises(StreamingQueryException):

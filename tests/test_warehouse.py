@@ -72,7 +72,8 @@ def test_statements_are_json_lines_and_a_rerun_replaces_them(spark, warehouse, t
         project_carbon_statements(spark, data_dir, warehouse.root)
     [folder] = warehouse.table("project_carbon_statements").folders()
     lines = [line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
-    assert sorted(json.loads(line)["project_id"] for line in lines) == ["p1", "p2", "p3", "p4", "p5"]
+    projects = sorted(json.loads(line)["project_id"] for line in lines)
+    assert projects == ["p1", "p2", "p3", "p4", "p5"]
 
 
 def test_checkpoints_go_to_the_shared_folder_and_tidy_only_themselves(spark, tmp_path):
