@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carbontally.functions.amounts import pct, ratio_to_positive, to_kg
 from carbontally.models.allocation import customer_rows, sum_emissions
 from carbontally.models.ledger import Ledger
-from carbontally.operators.checkpoints import checkpoint, numbered
+from carbontally.operators.checkpoints import numbered
 from carbontally.operators.concurrency import checkpoint_together
 from carbontally.operators.joins import lookup_join
 from carbontally.operators.ordering import rank
