@@ -9,28 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One RFC 4180 field and its comma, directly after the previous one. Quantifiers are possessive,
-# so that long lines cost neither backtracking nor stack.
-_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# One RFC 4180 field and its comma, directly after the previous one: an optional quote, the text
+# that is allowed with or without it, and the quote again. Quantifiers are possessive, so that long
+# lines cost neither backtracking nor stack.
+_CSV_FIELD = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^",]*+)\1,'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def text_lines(text: str) -> Column:
+    """The lines of a text, which may end in LF or CRLF."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def csv_fields(line: Column | str) -> Column:
-    """The fields of a line, still quoted, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    """The fields of a line, and then a line end as one more. Broken quoting cuts them short."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",\n,")), F.lit(_CSV_FIELD), 2)
 
 
-def quoting_is_intact(line: str, fields: str) -> Column:
-    """Whether the line's :func:`csv_fields` cover all of it."""
-    return F.expr(f"array_join({fields}, ',') = {line}")
+def quoting_is_intact(fields: str) -> Column:
+    """Whether :func:`csv_fields` got to the end of the line."""
+    return F.expr(f"try_element_at({fields}, -1) <=> chr(10)")
 
 
-def csv_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return F.when(~field.isin("", '""'), value)
+def csv_value(fields: str, position: str) -> Column:
+    """The text of the field at a position counted from 1; null if it is empty or absent."""
+    field = f"try_element_at({fields}, {position})"
+    return F.expr(f"""replace(nullif({field}, ''), '""', '"')""")
 
 
 def finite_decimal(text: str) -> Column:

@@ -48,7 +48,7 @@ def classify_descriptions(labelled: DataFrame) -> DataFrame:
     The model is naive Bayes over words. Words that occur in only one description, such as
     catalogue codes, teach it nothing and are ignored. Without examples, predictions are null.
     """
-    rows = spread_if_small(labelled, labelled, "sku_description")
+    rows = spread_if_small(labelled, "sku_description")
     rows = rows.selectExpr("*", f"{_HELD_OUT} AS held_out")
     # One word that every description has keeps the vocabulary from being empty.
     worded = checkpoint(rows.withColumn("words", F.array_append(words(), "<any>")))

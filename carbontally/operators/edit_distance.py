@@ -56,7 +56,7 @@ def _start(texts: DataFrame, gaps: range) -> DataFrame:
     """A row per text and ``width``: a length that the uncut ``rest`` of its targets may have."""
     widths = f"sequence(length(text) + {gaps[0]}, length(text) + {gaps[-1]})"
     return (
-        spread_if_small(texts, texts, "text")
+        spread_if_small(texts, "text")
         .selectExpr("*", f"{_PARITY} AS parity", "xxhash64(scope) AS block", "text AS rest")
         .selectExpr("*", f"explode({widths}) AS width")
         .where("width >= 0")

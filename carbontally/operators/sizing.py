@@ -8,11 +8,6 @@ _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate, derived from file sizes. It runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def measured_bytes(df: DataFrame) -> int:
     """The size of the rows in memory, found by a pass over them."""
     sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in df.schema]
@@ -21,28 +16,39 @@ def measured_bytes(df: DataFrame) -> int:
 
 def spark_would_broadcast(df: DataFrame) -> bool:
     """Whether the estimate is within the session's own ``autoBroadcastJoinThreshold``."""
-    return planned_bytes(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
+    return _estimated_bytes(_optimized_plan(df)) <= _sql_conf(df).autoBroadcastJoinThreshold()
 
 
 def is_plain_scan(df: DataFrame) -> bool:
     """Whether the rows come straight from storage, so that reading them twice is cheap."""
-    plan = df._jdf.queryExecution().optimizedPlan()
+    plan = _optimized_plan(df)
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
     return plan.children().isEmpty()
 
 
-def spread_if_small(df: DataFrame, source: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread rows over all cores if their ``source`` has too few file splits to occupy them.
+def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows over all cores if they come from too few file splits to occupy them.
 
-    Meant for costly per-row work. A large source is left alone, so the shuffle is always small.
+    Meant for costly per-row work. Large inputs are left alone, so the shuffle is always small.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if planned_bytes(source) >= cores * _sql_conf(df).filesMaxPartitionBytes():
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    largest = max(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    if largest >= cores * _sql_conf(df).filesMaxPartitionBytes():
         return df
     return df.repartition(cores, *keys)
 
 
+def _optimized_plan(df: DataFrame):
+    return df._jdf.queryExecution().optimizedPlan()
+
+
+def _estimated_bytes(plan) -> int:
+    """The figure that ``explain("cost")`` prints. It comes from file sizes and runs no job."""
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _sql_conf(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
 

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.filesystem import Location
-from carbontally.functions.records import csv_fields, csv_value, finite_decimal, quoting_is_intact
+from carbontally.functions.records import (
+    csv_fields,
+    csv_value,
+    finite_decimal,
+    quoting_is_intact,
+    text_lines,
+)
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import lookup_join
@@ -19,7 +25,6 @@ from carbontally.operators.sizing import spread_if_small
 from carbontally.sources.schemas import EXPORT_FILES, RAW_PROJECT_USAGE, RAW_SKU_BILLS, Source
 from carbontally.sources.warehouse import Warehouse
 
-_LINE_END = r"\r?\n"
 _HEADER_LINE = r"\A\x{FEFF}?+([^\n]*?)(?:\r?\n|\z)"
 _FILE_NAME = r"\A(\w+?)_(\d{4}-\d{2})"
 _FILE_COLUMNS = ("file_id", "file_name", "export_kind", "billing_month", "delivered_at")
@@ -110,7 +115,7 @@ def mark_superseded(files: DataFrame) -> DataFrame:
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per data line: its fields if it is good, or else the ``line`` and a ``reason``."""
-    lines = _split_lines(_with_header(files), files).where("is_data")
+    lines = _split_lines(_with_header(files)).where("is_data")
     return _with_verdict(lines).selectExpr(
         *_FILE_COLUMNS,
         "line_no",
@@ -143,7 +148,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
     graded = _with_header(mark_superseded(files)).withColumn("status", status)
     rejected = "status IN ('loaded', 'bad_header') AND reason IS NOT NULL"
     return (
-        _with_verdict(_split_lines(graded, files))
+        _with_verdict(_split_lines(graded))
         .groupBy("file_id", "file_name", "export_kind", "status")
         .agg(
             F.expr("count_if(is_data) AS data_lines"),
@@ -157,36 +162,28 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Find, once per file, the ``positions`` of the required fields and the header's ``width``."""
     required = [F.when(e.matches(), F.lit(list(e.source.headers.values()))) for e in EXPORTS]
     each_once = "forall(required_names, name -> size(filter(names, n -> n = name)) = 1)"
-    positions = "transform(required_names, name -> int(array_position(names, name)))"
-    return (
-        files.withColumn("required_names", F.coalesce(*required))
-        .withColumn("header", F.regexp_extract("csv_text", _HEADER_LINE, 1))
-        .withColumn("quoted_names", csv_fields("header"))
-        .withColumn("names", F.transform("quoted_names", csv_value))
-        .withColumns(
-            {
-                "width": F.size("names"),
-                "positions": F.expr(positions),
-                "header_is_good": quoting_is_intact("header", "quoted_names") & F.expr(each_once),
-            }
-        )
+    positions = "transform(required_names, name -> int(nullif(array_position(names, name), 0)))"
+    names = csv_fields(F.regexp_extract("csv_text", _HEADER_LINE, 1))
+    return files.withColumns({"required_names": F.coalesce(*required), "names": names}).withColumns(
+        {
+            "width": F.size("names"),
+            "positions": F.expr(positions),
+            "header_is_good": quoting_is_intact("names") & F.expr(each_once),
+        }
     )
 
 
-def _split_lines(headed: DataFrame, files: DataFrame) -> DataFrame:
-    numbered = F.posexplode_outer(F.split("csv_text", _LINE_END)).alias("index", "line")
+def _split_lines(files: DataFrame) -> DataFrame:
+    numbered = F.posexplode_outer(text_lines("csv_text")).alias("index", "line")
     stretch_of_lines = F.expr("index div 1000")
-    lines = spread_if_small(headed.select("*", numbered), files, "file_id", stretch_of_lines)
+    lines = spread_if_small(files.select("*", numbered), "file_id", stretch_of_lines)
     return lines.selectExpr("*", "index + 1L AS line_no", "index > 0 AND line <> '' AS is_data")
 
 
 def _with_verdict(lines: DataFrame) -> DataFrame:
     """Add each line's fields and the ``reason`` to reject it, which is null for a good line."""
     names = [*(f"text_{index}" for index in range(_TEXT_FIELDS)), "figure_text"]
-    values = {
-        name: csv_value(F.expr(f"get(fields, positions[{index}] - 1)"))
-        for index, name in enumerate(names)
-    }
+    values = {name: csv_value("fields", f"positions[{i}]") for i, name in enumerate(names)}
     reason = F.expr(
         """CASE WHEN NOT header_is_good THEN 'bad_header'
                 WHEN NOT is_intact THEN 'broken_quoting'
@@ -195,7 +192,7 @@ def _with_verdict(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("fields", csv_fields("line"))
-        .withColumns({**values, "is_intact": quoting_is_intact("line", "fields")})
+        .withColumns({**values, "is_intact": quoting_is_intact("fields")})
         .withColumn("figure", finite_decimal("figure_text"))
         .withColumn("reason", reason)
     )
