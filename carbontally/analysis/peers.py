@@ -1,13 +1,12 @@
 """Comparing a project with others like it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.functions.amounts import pct, ratio_to_positive, to_kg
-from carbontally.models.allocation import customer_rows, sum_emissions
+from carbontally.models.allocation import allocate, customer_rows, sum_emissions
 from carbontally.models.ledger import Ledger
-from carbontally.operators.checkpoints import numbered
-from carbontally.operators.concurrency import checkpoint_together
+from carbontally.operators.checkpoints import checkpoint, numbered
 from carbontally.operators.joins import lookup_join
 from carbontally.operators.ordering import rank
 from carbontally.operators.set_similarity import lighter_similar_sets
@@ -41,14 +40,19 @@ def similar_greener_projects(ledger: Ledger, min_skus: int = 3) -> DataFrame:
     Similar means that at least half of the SKUs of either are used by both. Every project that
     has such a peer gets one.
     """
-    sku_ids = numbered(ledger.staged_bills.select(*SKU).distinct(), "item")
-    usage = customer_rows(ledger.clean_usage).where("billing_month IS NOT NULL")
-    used = lookup_join(usage, sku_ids, SKU).selectExpr("project_id AS id", "item").distinct()
-    monthly = ledger.dated.groupBy(F.expr("project_id AS id")).agg(
-        F.expr("sum(co2_mg) / count(DISTINCT billing_month) AS weight")
+    bills = numbered(ledger.staged_bills, "item")
+    # A SKU has a bill row per usage category, and all of them must stand for the same item.
+    bills = bills.withColumn("item", F.min("item").over(Window.partitionBy(*SKU)))
+    usage = customer_rows(ledger.staged_usage).where("billing_month IS NOT NULL")
+    # A row per project and SKU, and a row with a null item per project and month.
+    parts = checkpoint(
+        allocate(usage.withColumnRenamed("project_id", "id"), bills)
+        .groupingSets([["id", "item"], ["id", "billing_month"]], "id", "item", "billing_month")
+        .agg(F.expr("sum(co2_mg) AS co2_mg"))
     )
-    items, weights = checkpoint_together(used, monthly.where("weight > 0"))
-    return lighter_similar_sets(items, weights, min_skus).select(
+    items = parts.where("item IS NOT NULL").select("id", "item")
+    monthly = parts.where("item IS NULL").groupBy("id").agg(F.expr("avg(co2_mg) AS weight"))
+    return lighter_similar_sets(items, monthly.where("weight > 0"), min_skus).select(
         F.expr("id AS project_id"),
         to_kg("weight").alias("monthly_kg"),
         F.expr("peer_id AS peer_project_id"),

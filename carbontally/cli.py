@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.models.build import ModelBuild
 from carbontally.models.catalog import LAYERS
+from carbontally.operators.sizing import is_plain_scan
 from carbontally.quality.checks import has_errors
 from carbontally.quality.jobs import check_source_freshness, quality_report
 from carbontally.registry import JOBS
@@ -68,10 +69,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the result as ``results/<job>``, unless it is simply a table that the job stored."""
     job = JOBS[args.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, args.data, output_dir=args.output)
-    return Warehouse(spark, args.output).publish(args.job, job(spark, args.data))
+    stores_tables = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, args.data, args.output) if stores_tables else job(spark, args.data)
+    if stores_tables and is_plain_scan(result):
+        return result
+    return Warehouse(spark, args.output).publish(f"results/{args.job}", result)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

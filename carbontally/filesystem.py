@@ -24,7 +24,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or rewritten here."""
+        """A text that changes with the number of files here, their size or the time of change."""
         summary = self._fs.getContentSummary(self._path)
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{self.uri}:{summary.getFileCount()}:{summary.getLength()}:{modified}"

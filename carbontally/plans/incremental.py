@@ -1,24 +1,23 @@
 """Keeping the project report current without reading old raw rows again."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
-from pyspark.sql import Column, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.models.allocation import PLACEMENT, allocate, condense
 from carbontally.models.catalog import PROJECT_MART
 from carbontally.models.ledger import Ledger
 from carbontally.models.reports import PROJECT_GRAIN, project_report
-from carbontally.models.staging import BILL_GRAIN, stage_bills
+from carbontally.models.staging import BILL_GRAIN, STAGED_BILL_COLUMNS, stage_bills, stage_usage
 from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import lookup_join, null_safe_join, union_all
 from carbontally.settings import SKU
 from carbontally.sources.warehouse import Table, Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_PROGRESS = "applied_until"
 
 
 @dataclass(frozen=True)
@@ -28,17 +27,25 @@ class _Load:
     since: int | None
     until: int
 
+    @classmethod
+    def missing_from(cls, table: Table, until: int) -> "_Load | None":
+        since = table.notes().get(_PROGRESS)
+        return cls(since, until) if since is None or since < until else None
+
     @property
     def is_first(self) -> bool:
         return self.since is None
 
     @property
     def notes(self) -> dict:
-        return {"applied_until": self.until}
+        return {_PROGRESS: self.until}
+
+    def rows_of(self, raw: DataFrame) -> DataFrame:
+        start = "" if self.is_first else f"loaded_at >= timestamp_micros({self.since}) AND "
+        return raw.where(f"{start}loaded_at < timestamp_micros({self.until})")
 
-    def covers(self, instant: str = "loaded_at") -> Column:
-        start = "" if self.is_first else f"{instant} >= timestamp_micros({self.since}) AND "
-        return F.expr(f"{start}{instant} < timestamp_micros({self.until})")
+    def stamped(self, df: DataFrame, *columns: str) -> DataFrame:
+        return df.selectExpr(*columns, f"{self.until}L AS load_end")
 
 
 class IncrementalProjectMart:
@@ -61,24 +68,18 @@ class IncrementalProjectMart:
     def apply(self, ledger: Ledger, until: datetime | None = None) -> None:
         """Take in the rows not yet applied that were loaded before ``until``, or all of them."""
         end = _after_last_load(ledger) if until is None else _epoch_micros(until)
-
-        def advance(table: Table, step: Callable[[_Load], None]) -> None:
-            since = table.notes().get("applied_until")
-            if since is None or since < end:
-                step(_Load(since, end))
-
-        # A stopped run may have carried the first tables further than this one asks for.
-        end = max(end, *(t.notes().get("applied_until", end) for t in (self.bills, self.usage)))
+        # A stopped run may have carried one of the first tables further than this run asks for.
+        end = max(end, *(table.notes().get(_PROGRESS, end) for table in (self.bills, self.usage)))
         run_together(
-            self.spark,
-            partial(advance, self.bills, partial(self._add_bills, ledger)),
-            partial(advance, self.usage, partial(self._add_usage, ledger)),
+            self.spark, lambda: self._add_bills(ledger, end), lambda: self._add_usage(ledger, end)
         )
-        advance(self.allocation, self._reallocate)
-        advance(self.mart, self._rerank)
+        self._reallocate(end)
+        self._rerank(end)
 
-    def _add_bills(self, ledger: Ledger, load: _Load) -> None:
-        totals = stage_bills(ledger.raw_bills.where(load.covers()))
+    def _add_bills(self, ledger: Ledger, end: int) -> None:
+        if not (load := _Load.missing_from(self.bills, end)):
+            return
+        totals = load.stamped(stage_bills(load.rows_of(ledger.raw_bills)), *STAGED_BILL_COLUMNS)
         if not load.is_first:
             totals = (
                 totals.unionByName(self.bills.read())
@@ -87,29 +88,36 @@ class IncrementalProjectMart:
                     F.expr("sum(total_emissions_kgco2) AS total_emissions_kgco2"),
                     F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
                     F.expr("sum(product_category_variants) AS product_category_variants"),
-                    F.expr("max(last_loaded_at) AS last_loaded_at"),
+                    F.expr("max(load_end) AS load_end"),
                 )
             )
         self.bills.replace(totals, load.notes)
 
-    def _add_usage(self, ledger: Ledger, load: _Load) -> None:
-        staged = ledger.staged_usage.select(*PLACEMENT, *SKU, "usage_pct_of_total", "loaded_at")
-        self.usage.append(staged.where(load.covers()), load.notes)
+    def _add_usage(self, ledger: Ledger, end: int) -> None:
+        if not (load := _Load.missing_from(self.usage, end)):
+            return
+        staged = stage_usage(load.rows_of(ledger.raw_usage), ledger.regions, ledger.hosts)
+        self.usage.append(load.stamped(staged, *PLACEMENT, *SKU, "usage_pct_of_total"), load.notes)
 
-    def _reallocate(self, load: _Load) -> None:
+    def _reallocate(self, end: int) -> None:
+        if not (load := _Load.missing_from(self.allocation, end)):
+            return
         bills, usage = self.bills.read(), self.usage.read()
         if load.is_first:
-            rows = allocate(usage, bills)
+            parts = [allocate(usage, bills)]
         else:
-            # The window sees one row per usage category of a SKU.
-            any_new = F.bool_or(load.covers("last_loaded_at")).over(Window.partitionBy(*SKU))
-            bills = bills.withColumn("rebilled", any_new)
-            redone = allocate(usage, bills).where(F.col("rebilled") | load.covers())
-            outdated = bills.where("rebilled").select(*SKU)
-            rows = union_all([redone, lookup_join(self.allocation.read(), outdated, SKU, "anti")])
-        self.allocation.replace(condense(rows), load.notes)
-
-    def _rerank(self, load: _Load) -> None:
+            is_new = F.expr(f"load_end > {load.since}")
+            rebilled = bills.where(is_new).select(*SKU)
+            parts = [
+                allocate(usage.where(is_new), bills),
+                allocate(usage.where(~is_new), bills.join(rebilled, list(SKU), "semi")),
+                lookup_join(self.allocation.read(), rebilled, SKU, "anti"),
+            ]
+        self.allocation.replace(condense(union_all(parts)), load.notes)
+
+    def _rerank(self, end: int) -> None:
+        if not (load := _Load.missing_from(self.mart, end)):
+            return
         current = project_report(self.allocation.read())
         stored = self.mart.read() if self.mart.exists() else current.limit(0)
         previous = stored.selectExpr(

@@ -44,19 +44,26 @@ class Sink:
         touched = self.table.partitions_of(self._placed(rows))
         return self.table.read_partitions(touched).drop("bucket")
 
+    def awaits(self, batch_id: int) -> bool:
+        """Whether this batch has yet to be applied."""
+        last = self.table.notes().get("batch_id", -1)
+        if last > batch_id:
+            raise RuntimeError(f"{self.table.path} is ahead of its stream's checkpoint")
+        return last < batch_id
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        if self._awaits(batch_id):
+        if self.awaits(batch_id):
             self.table.append(self._placed(rows), {"batch_id": batch_id})
 
     def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Put rows in place of the stored ones with their keys, or with those of ``replacing``."""
-        if self._awaits(batch_id):
+        if self.awaits(batch_id):
             cleared = None if replacing is None else self._placed(replacing)
             self.table.upsert(self._placed(rows), self.keys, {"batch_id": batch_id}, cleared)
 
     def accumulate(self, batch_id: int, subtotals: DataFrame, combine: Mapping[str, str]) -> None:
         """Fold one row per key into the stored one, with the SQL aggregate given per column."""
-        if not self._awaits(batch_id):
+        if not self.awaits(batch_id):
             return
         notes = {"batch_id": batch_id}
 
@@ -80,12 +87,6 @@ class Sink:
             return rows
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.bucket_by), F.lit(BUCKETS)))
 
-    def _awaits(self, batch_id: int) -> bool:
-        last = self.table.notes().get("batch_id", -1)
-        if last > batch_id:
-            raise RuntimeError(f"{self.table.path} is ahead of its stream's checkpoint")
-        return last < batch_id
-
 
 class StreamJob(ABC):
     """A stream into a warehouse, which also holds the stream's checkpoint."""
@@ -129,3 +130,21 @@ class StreamJob(ABC):
         """Take in everything that has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()
         return self.result()
+
+
+class AggregatingJob(StreamJob):
+    """A job whose transformation aggregates in Spark's state store. Changed rows are upserted."""
+
+    def __init__(self, warehouse: Warehouse, sink: Sink):
+        super().__init__(warehouse)
+        self.sink = sink
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sink.awaits(batch_id):
+            self.sink.upsert(batch_id, batch)
+        else:
+            # The table has this batch already, but the state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    def result(self) -> DataFrame:
+        return self.sink.read()

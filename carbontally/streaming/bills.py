@@ -1,4 +1,4 @@
-"""Streams of bills. Spark's state store holds the totals, and changed ones are upserted."""
+"""Streams that follow the bills as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +13,24 @@ from carbontally.models.staging import (
 from carbontally.operators.joins import union_all
 from carbontally.settings import SKU
 from carbontally.sources.warehouse import Warehouse
-from carbontally.streaming.base import Sink, StreamJob
+from carbontally.streaming.base import AggregatingJob, Sink
 
 _SKU_MONTH = (*SKU, "billing_month")
 
 
-class SkuTotals(StreamJob):
+class SkuTotals(AggregatingJob):
     """Keeps the staged bills current, with the very aggregation that the batch model uses."""
 
     name = "sku_totals"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.totals = Sink(warehouse, "live_sku_totals", BILL_GRAIN, bucket_by=SKU)
+        super().__init__(warehouse, Sink(warehouse, "live_sku_totals", BILL_GRAIN, bucket_by=SKU))
 
     def transform(self, bills: DataFrame) -> DataFrame:
         return stage_bills(bills)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch_id, batch)
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
-
-class BillArrivalMatch(StreamJob):
+class BillArrivalMatch(AggregatingJob):
     """Matches a usage stream with a bill stream, per SKU and month.
 
     A stream-stream join would keep every row and pair each usage row with each bill row. The two
@@ -48,9 +41,9 @@ class BillArrivalMatch(StreamJob):
     name = "bill_arrival_match"
 
     def __init__(self, warehouse: Warehouse, patience_hours: int = 720):
-        super().__init__(warehouse)
+        matches = Sink(warehouse, "bill_arrivals", _SKU_MONTH, partition_by="billing_month")
+        super().__init__(warehouse, matches)
         self.patience_hours = patience_hours
-        self.matches = Sink(warehouse, "bill_arrivals", _SKU_MONTH, partition_by="billing_month")
 
     def transform(self, usage: DataFrame, bills: DataFrame) -> DataFrame:
         sides = [
@@ -76,9 +69,3 @@ class BillArrivalMatch(StreamJob):
             )
             .where("usage_rows > 0")
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.upsert(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self.matches.read()

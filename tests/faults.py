@@ -1,7 +1,6 @@
 """Stopping a job at the worst moment, to test that it can be restarted."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from unittest.mock import patch
 
 from carbontally.filesystem import Location
@@ -11,15 +10,24 @@ class Stopped(Exception):
     """Stands in for a killed process."""
 
 
-@contextmanager
-def stop_before_publishing(table: str) -> Iterator[None]:
+def stop_before_publishing(table: str) -> AbstractContextManager:
     """Fail when the table's new files have been written but are not yet visible."""
+    return _stop_at(table, published=False)
+
+
+def stop_after_publishing(table: str) -> AbstractContextManager:
+    """Fail when the table has changed but its writer has not yet moved on."""
+    return _stop_at(table, published=True)
+
+
+def _stop_at(table: str, published: bool) -> AbstractContextManager:
     create_text = Location.create_text
 
     def failing(location: Location, text: str) -> None:
-        if f"/{table}/" in location.uri:
+        is_target = f"/{table}/" in location.uri
+        if published or not is_target:
+            create_text(location, text)
+        if is_target:
             raise Stopped(table)
-        create_text(location, text)
 
-    with patch.object(Location, "create_text", failing):
-        yield
+    return patch.object(Location, "create_text", failing)

@@ -100,7 +100,7 @@ def test_command_line_fails_on_errors_but_not_on_warnings(configure, warehouse,
     assert cli.main(["test", *folders]) == 1
     assert cli.main(["freshness", "--data", str(data)]) == 1
     assert cli.main(["run", "category_share", *folders]) == 0
-    assert warehouse.table("category_share").read().count() == 4
+    assert warehouse.table("results/category_share").read().count() == 4
 
 
 def test_command_line_lists_every_job(capsys):

@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from carbontally.crosscheck import sql_for
 from carbontally.registry import JOBS
+from carbontally.session import RECOMMENDED_SETTINGS
 from carbontally.sources.schemas import RAW_SKU_BILLS
 from carbontally.streaming.base import Sink
 from carbontally.streaming.bills import SkuTotals
 from tests.builders import bill, write_tables
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
-from tests.faults import stop_before_publishing
+from tests.faults import stop_after_publishing, stop_before_publishing
 from tests.odd_data import odd_tables
 
 USAGE, BILLS, FILES = "raw_project_usage", "raw_sku_bills", "export_files"
@@ -63,6 +64,20 @@ def test_stream_loses_and_doubles_nothing(spark, warehouse, tmp_path, job, strea
         assert warehouse.table(stopped_at).read().count() == sum(unmatched.to_pylist())
 
 
+@pytest.mark.parametrize("settings", [{}, RECOMMENDED_SETTINGS], ids=["default", "recommended"])
+def test_state_survives_a_batch_that_was_stored_but_not_acknowledged(
+    spark, configure, warehouse, tmp_path, settings
+):
+    configure(settings)
+    folder = tmp_path / "data"
+    data_dir = write_tables(folder, raw_sku_bills=[bill("vm", 1.0)])
+    with stop_after_publishing("live_sku_totals"), pytest.raises(StreamingQueryException):
+        JOBS["stream_sku_totals"](spark, data_dir, warehouse.root)
+    write_tables(folder, raw_sku_bills=[bill("vm", 2.0)])
+    totals = JOBS["stream_sku_totals"](spark, data_dir, warehouse.root)
+    assert_same_rows(totals.select("total_emissions_kgco2", "product_category_variants"), [(3, 2)])
+
+
 def test_a_running_stream_follows_new_files(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "data", raw_sku_bills=[bill(None, 1.0)])
     job = SkuTotals(warehouse)
