@@ -15,14 +15,16 @@ from carbontally.settings import SKU, USAGE_CATEGORIES
 # A replacement needs this many users for its intensity to be believed, and this much of a gain.
 MIN_USERS = 3
 MIN_REDUCTION = 0.1
-# This many projects must run two sizes of one service before they count as interchangeable.
+# Another size of a service counts as interchangeable if this many of a SKU's users, and this part
+# of them, run it too. A popular SKU shares a few users with nearly everything by chance.
 MIN_SHARED_USERS = 2
+MIN_SHARED_FRACTION = 0.1
 # A phrase describes work if its mix of usage categories is this far from the whole catalogue's.
 MIN_CATEGORY_SKEW = 0.3
 
 _PHRASE = r"[^,;()]+"
 _SWEEPS = 5
-_CLEANEST = f"min(IF(users >= {MIN_USERS}, struct(intensity, sku_description), NULL)) AS best"
+_CLEANEST = f"min(IF(users >= {MIN_USERS}, struct(at_most, sku_description), NULL)) AS best"
 
 
 def sku_use(customer: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def learn_substitutes(use: DataFrame, work: DataFrame) -> DataFrame:
 
     A SKU can stand in for another with the same specification, or for another size of the same
     service that several projects run beside it. A SKU is set only against the cleanest of each
-    such group, never against all of them.
+    such group, never against all of them. The reduction is what remains if the SKU is a standard
+    error cleaner than it seems and its substitute a standard error dirtier.
     """
     observed = checkpoint(
         lookup_join(use.where("log_share IS NOT NULL"), work, SKU)
@@ -115,18 +118,33 @@ def recommend_substitutes(customer: DataFrame, staged_bills: DataFrame) -> DataF
 
 
 def _intensities(observed: DataFrame) -> DataFrame:
-    """Each SKU's ``users`` and logarithmic ``intensity``, net of how large those projects are.
+    """Each SKU's ``users``, and what its logarithmic intensity is ``at_least`` and ``at_most``.
 
-    Projects that run several SKUs tie them together, as in a model with two fixed effects.
+    Intensity is net of how large the users are. Projects that run several SKUs tie those together,
+    as in a model with two fixed effects.
     """
-    _, intensities = alternate(
+    residual = "log_share - project_size"
+    project_sizes, _ = alternate(
         observed,
         Factor("project_size", ("project_id",), "avg(log_share - intensity)"),
-        Factor("intensity", ("sku_id",), "avg(log_share - project_size)"),
+        Factor("intensity", ("sku_id",), f"avg({residual})"),
         start=0,
         sweeps=_SWEEPS,
     )
-    return intensities.join(observed.groupBy("sku_id").agg(F.expr("count(*) AS users")), "sku_id")
+    skus = checkpoint(
+        lookup_join(observed, project_sizes, ["project_id"])
+        .groupBy("sku_id")
+        .agg(
+            F.expr("count(*) AS users"),
+            F.expr(f"avg({residual}) AS intensity"),
+            F.expr(f"var_samp({residual}) AS variance"),
+        )
+    )
+    pooled = "try_divide(sum(variance * (users - 1)), sum(users - 1))"
+    error = f"sqrt({skus.selectExpr(pooled).first()[0] or 0.0!r}D / users)"
+    return skus.selectExpr(
+        "sku_id", "users", f"intensity - {error} AS at_least", f"intensity + {error} AS at_most"
+    )
 
 
 def _run_side_by_side(observed: DataFrame, skus: DataFrame) -> DataFrame:
@@ -136,15 +154,15 @@ def _run_side_by_side(observed: DataFrame, skus: DataFrame) -> DataFrame:
     together = checkpoint(lookup_join(lookup_join(observed, several, keys), skus, ["sku_id"]))
     return (
         lookup_join(together, together.groupBy(*keys).agg(F.expr(_CLEANEST)), keys)
-        .groupBy(*SKU, "intensity", "best")
+        .groupBy(*SKU, "users", "at_least", "best")
         .count()
-        .where(f"count >= {MIN_SHARED_USERS}")
+        .where(f"count >= greatest({MIN_SHARED_USERS}, {MIN_SHARED_FRACTION} * users)")
     )
 
 
 def _offers(candidates: DataFrame, evidence: str) -> DataFrame:
     return candidates.selectExpr(
         *SKU,
-        f"""struct(1 - exp(best.intensity - intensity) AS reduction,
+        f"""struct(1 - exp(best.at_most - at_least) AS reduction,
                    best.sku_description AS substitute, '{evidence}' AS evidence) AS offer""",
     )

@@ -114,12 +114,13 @@ def _compare(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     others = targets.selectExpr(
         "block", "scope AS target_scope", "text AS target", "parity AS target_parity"
     )
-    plausible = F.expr(f"bit_count(parity ^ target_parity) <= {2 * k}")
-    distance = f"""CASE WHEN scope <> target_scope THEN -1
+    # One CASE keeps the cheap tests ahead of the costly one; separate filters may be reordered.
+    distance = f"""CASE WHEN bit_count(parity ^ target_parity) > {2 * k} THEN -1
+                        WHEN scope <> target_scope THEN -1
                         WHEN text = target THEN 0
                         ELSE levenshtein(text, target, {k}) END AS distance"""
     return (
-        lookup_join(probes, others, ["block"], condition=plausible)
+        lookup_join(probes, others, ["block"])
         .selectExpr("scope", "text AS probe", "target", distance)
         .where("distance >= 0")
     )

@@ -87,14 +87,19 @@ def lookup_join(
     """Join on equal ``keys`` and an optional ``condition``, keeping the facts' key columns.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
-    A lookup that Spark broadcasts by itself is left to Spark. Any other is computed right away, to
-    be measured. If it is too large, the facts' keys are read once more to find the hot ones.
+    A lookup whose files put it within Spark's own broadcast threshold needs no further check. Any
+    other is computed right away, to be measured. If it is too large, the facts' keys are read once
+    more to find the hot ones.
     """
     tiny = spark_would_broadcast(lookup)
     if not tiny and not is_plain_scan(lookup):
         lookup = checkpoint(lookup)
         tiny = spark_would_broadcast(lookup)
-    plan = LookupPlan(tuple(keys)) if tiny else LookupPlan.measure(facts, lookup, keys)
+    if tiny:
+        # Without the hint, Spark could pick the facts as the side to broadcast.
+        plan = LookupPlan(tuple(keys), broadcast=True)
+    else:
+        plan = LookupPlan.measure(facts, lookup, keys)
     return plan.join(facts, lookup, how, null_safe, condition)
 
 

@@ -1,5 +1,6 @@
 """Keeping the project report current without reading old raw rows again."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -65,9 +66,17 @@ class IncrementalProjectMart:
         self.allocation = warehouse.table("applied_allocation")
         self.mart = warehouse.table(PROJECT_MART)
 
-    def apply(self, ledger: Ledger, until: datetime | None = None) -> None:
-        """Take in the rows not yet applied that were loaded before ``until``, or all of them."""
-        end = _after_last_load(ledger) if until is None else _epoch_micros(until)
+    def apply(self, ledger: Ledger, until: datetime) -> None:
+        """Take in, as one load, the rows not yet applied that were loaded before ``until``."""
+        self._apply(ledger, _epoch_micros(until))
+
+    def catch_up(self, ledger: Ledger, cutoffs: Sequence[datetime] = ()) -> None:
+        """Take in a load up to each cut-off, and then one with the rest, even if it is empty."""
+        ends = sorted(map(_epoch_micros, cutoffs))
+        for end in [*ends, max([*ends, _last_load(ledger)]) + 1]:
+            self._apply(ledger, end)
+
+    def _apply(self, ledger: Ledger, end: int) -> None:
         # A stopped run may have carried one of the first tables further than this run asks for.
         end = max(end, *(table.notes().get(_PROGRESS, end) for table in (self.bills, self.usage)))
         run_together(
@@ -102,12 +111,12 @@ class IncrementalProjectMart:
     def _reallocate(self, end: int) -> None:
         if not (load := _Load.missing_from(self.allocation, end)):
             return
-        bills, usage = self.bills.read(), self.usage.read()
+        bills, usage = self.bills.read().drop("load_end"), self.usage.read()
         if load.is_first:
             parts = [allocate(usage, bills)]
         else:
             is_new = F.expr(f"load_end > {load.since}")
-            rebilled = bills.where(is_new).select(*SKU)
+            rebilled = self.bills.read().where(is_new).select(*SKU)
             parts = [
                 allocate(usage.where(is_new), bills),
                 allocate(usage.where(~is_new), bills.join(rebilled, list(SKU), "semi")),
@@ -130,6 +139,6 @@ def _epoch_micros(moment: datetime) -> int:
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
-def _after_last_load(ledger: Ledger) -> int:
+def _last_load(ledger: Ledger) -> int:
     loads = ledger.raw_bills.select("loaded_at").union(ledger.raw_usage.select("loaded_at"))
-    return loads.selectExpr("coalesce(unix_micros(max(loaded_at)) + 1, 0)").first()[0]
+    return loads.selectExpr("coalesce(unix_micros(max(loaded_at)), 0)").first()[0]

@@ -69,10 +69,8 @@ def incremental_project_mart(
 
     Rows are applied up to each cut-off that has not been passed yet, and then up to the present.
     """
-    ledger = Ledger.read(spark, data_dir)
     incremental = IncrementalProjectMart(Warehouse(spark, output_dir))
-    for until in (*cutoffs, None):
-        incremental.apply(ledger, until)
+    incremental.catch_up(Ledger.read(spark, data_dir), cutoffs)
     return incremental.mart.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
+from carbontally.operators.joins import union_all
 from carbontally.sources.warehouse import Warehouse
 
 # A batch rewrites only the buckets that it touches. Many tasks share a large bucket, so this does
@@ -141,7 +142,10 @@ class AggregatingJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.sink.awaits(batch_id):
-            self.sink.upsert(batch_id, batch)
+            # A stateful stream's own session has adaptive execution off, so it could not split a
+            # large partition. Adding the batch to no rows moves it to the warehouse's session.
+            no_rows = self.warehouse.spark.range(0).select()
+            self.sink.upsert(batch_id, union_all([no_rows, batch]))
         else:
             # The table has this batch already, but the state advances only if it is computed.
             batch.write.format("noop").mode("append").save()

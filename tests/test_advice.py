@@ -6,7 +6,8 @@ import pytest
 
 from carbontally.crosscheck import sql_for
 from carbontally.learning import jobs
-from tests.builders import bill, region, use, write_tables
+from carbontally.learning.substitutes import recommend_substitutes
+from tests.builders import bill, ledger_of, region, use, write_tables
 from tests.comparison import run_sql
 
 SERVICES = {"Compute": ("Runner", "2 cores", "8 cores"), "Storage": ("Vault", "1 TB", "9 TB")}
@@ -55,6 +56,13 @@ def test_substitutes_do_the_same_work_and_are_cleaner_for_the_same_size(spark, p
         assert row.saving_kg == pytest.approx(row.co2_kg * row.reduction_pct / 100)
 
 
+def test_a_few_shared_users_of_a_popular_sku_prove_nothing(spark):
+    usage = [use(f"p{n}", LARGE_VAULT, 5.0) for n in range(60)]
+    usage += [use(f"p{n}", VAULT, 1.0) for n in range(3)]
+    ledger = ledger_of(spark, [bill(text, 1.0, kind) for text, kind in CATALOGUE.values()], usage)
+    assert recommend_substitutes(ledger.customer, ledger.staged_bills).isEmpty()
+
+
 def test_plan_gives_each_project_the_actions_that_apply_to_it(spark, planted):
     rows = jobs.reduction_action_plan(spark, planted).collect()
 

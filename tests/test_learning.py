@@ -95,9 +95,10 @@ def test_lines_without_any_history_are_estimated_from_usage(spark):
     bills += [bill("busy", None), bill("unused", None), bill("alone", None, provider="GCP")]
     ledger = ledger_of(spark, bills, [use("p", "priced", 1.0), use("p", "busy", 3.0)])
     estimates = imputation.impute_emissions(ledger.raw_bills, ledger.raw_usage)
+    # The priced SKU's two lines come to 20 kg, and the busy one's only line has thrice the use.
     assert_same_rows(
         estimates.select("sku_description", "estimated_kg"),
-        [("priced", 10), ("busy", 30), ("unused", 10), ("alone", 0)],
+        [("priced", 10), ("busy", 60), ("unused", 10), ("alone", 0)],
     )
 
 

@@ -20,6 +20,8 @@ from tests.builders import (
     bill,
     delivery,
     frame,
+    ledger_of,
+    use,
     write_tables,
 )
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
@@ -94,6 +96,14 @@ def test_incremental_mart_equals_a_full_build_despite_stops_and_replays(
     assert incremental.mart.folders() == folders
 
 
+def test_an_empty_last_load_leaves_previous_figures_equal_to_current_ones(spark, warehouse):
+    incremental = IncrementalProjectMart(warehouse)
+    ledger = ledger_of(spark, [bill("vm", 100.0)], [use("p", "vm", 5.0)])
+    incremental.catch_up(ledger, [datetime(2026, 1, 1, tzinfo=UTC)])
+    previous = incremental.mart.read().select("previous_total_co2_kg", "previous_co2_rank")
+    assert_same_rows(previous, [(5, 1)])
+
+
 def test_merge_survives_a_stop_and_leaves_other_months_alone(spark, warehouse):
     old_month = date(2024, 12, 1)
     history = [bill("vm", 1.0), bill("vm", 2.0), bill(None, 3.0), bill("disk", 4.0)]
