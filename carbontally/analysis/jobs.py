@@ -100,7 +100,8 @@ def regional_growth_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
     """Check the targets that one year would have set against what the next year emitted."""
-    return scenarios.backtest(Ledger.read(spark, data_dir).customer, base_year)
+    two_years = Ledger.read(spark, data_dir).customer_in(base_year, base_year + 1)
+    return scenarios.backtest(two_years, base_year)
 
 
 def project_cohort_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def monthly_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emission_change_drivers(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
     """Attribute each region's yearly change to projects that arrived, left, grew or shrank."""
-    return trends.explain_change(Ledger.read(spark, data_dir).customer, base_year)
+    two_years = Ledger.read(spark, data_dir).customer_in(base_year, base_year + 1)
+    return trends.explain_change(two_years, base_year)
 
 
 def project_emission_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

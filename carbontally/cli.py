@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", parents=[data, output], help="build the models")
     build.add_argument("--layer", choices=LAYERS, action="append", help="default: all layers")
     build.add_argument("--resume", action="store_true", help="keep tables that are finished")
+    build.add_argument("--database", help="catalog database in which to list the marts")
     build.set_defaults(action=_build)
 
     test = commands.add_parser("test", parents=[data, output], help="test the models")
@@ -82,4 +83,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     build = ModelBuild.from_folder(Warehouse(spark, args.output), args.data)
     layers = args.layer or list(LAYERS)
     build.run(layers, args.resume)
+    if args.database and "marts" in layers:
+        for mart in LAYERS["marts"]:
+            build.warehouse.table(mart).register(f"{args.database}.{mart}")
     return build.describe([name for layer in layers for name in LAYERS[layer]])

@@ -54,11 +54,9 @@ class ModelBuild:
             record = self._view_record(name)
             if not record.exists():
                 record.create_text("")
-        tables = [
-            name
-            for name in (_TABLES if "marts" in layers else ())
-            if not (resume and self.warehouse.table(name).notes().get("inputs") == inputs)
-        ]
+        tables = list(_TABLES) if "marts" in layers else []
+        if resume:
+            tables = [t for t in tables if self.warehouse.table(t).notes().get("inputs") != inputs]
         self._store(tables, ledger, {"inputs": inputs})
         return views + tables
 
@@ -116,8 +114,9 @@ class ModelBuild:
         order = list(LAYERS)
         if not layers or not set(layers) <= set(order):
             raise ValueError(f"Choose layers among {', '.join(order)}; got {layers!r}")
-        for layer in order[: max(map(order.index, layers))]:
-            for name in () if layer in layers else LAYERS[layer]:
+        upstream = set(order[: max(map(order.index, layers))]) - set(layers)
+        for name in VIEWS:
+            if _LAYER_OF[name] in upstream:
                 self._require_view(name)
 
     def _require_view(self, name: str) -> None:

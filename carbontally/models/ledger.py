@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbontally.functions.periods import billed_in
 from carbontally.models.allocation import allocate, customer_rows, in_public_region
 from carbontally.models.staging import clean_usage, stage_bills, stage_usage
 from carbontally.settings import Hosts
@@ -67,17 +68,23 @@ class Ledger:
     def allocated(self) -> DataFrame:
         return allocate(self.staged_usage, self.staged_bills)
 
-    @property
+    @cached_property
     def customer(self) -> DataFrame:
         """The allocation without admin projects."""
-        return customer_rows(self.allocated)
+        return allocate(customer_rows(self.staged_usage), self.staged_bills)
 
-    @property
+    @cached_property
     def dated(self) -> DataFrame:
         """The customer allocation that has a billing month."""
-        return self.customer.where("billing_month IS NOT NULL")
+        usage = customer_rows(self.staged_usage).where("billing_month IS NOT NULL")
+        return allocate(usage, self.staged_bills)
 
-    @property
+    @cached_property
     def regional(self) -> DataFrame:
         """The customer allocation in public regions, which the region report covers."""
-        return self.allocated.where(in_public_region(self.hosts))
+        return allocate(self.staged_usage.where(in_public_region(self.hosts)), self.staged_bills)
+
+    def customer_in(self, first_year: int, last_year: int) -> DataFrame:
+        """The customer allocation of these years. Usage of other years is skipped at the scan."""
+        usage = customer_rows(self.staged_usage).where(billed_in(first_year, last_year))
+        return allocate(usage, self.staged_bills)

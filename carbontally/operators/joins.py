@@ -89,7 +89,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
     A lookup whose files put it within Spark's own broadcast threshold needs no further check. Any
     other is computed right away, to be measured. If it is too large, the facts' keys are read once
-    more to find the hot ones.
+    more to find the hot ones. Filter the facts first: Spark moves no filter below a salt.
     """
     tiny = spark_would_broadcast(lookup)
     if not tiny and not is_plain_scan(lookup):

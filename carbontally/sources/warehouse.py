@@ -35,6 +35,7 @@ class MissingRelationError(LookupError):
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    partition_by: str | None = None
     file_format: str = "parquet"
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
@@ -54,7 +55,7 @@ class Table:
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self._record(1).exists()
 
     def notes(self) -> dict:
         """What the last write recorded; empty before the first."""
@@ -80,6 +81,17 @@ class Table:
         folders = [f"{self.path}/{folder}" for folder in version.folders]
         return reader.option("basePath", self.path).load(folders).select(*schema.names)
 
+    def register(self, name: str) -> None:
+        """Point a lasting catalog view at the current rows, for dashboards and other SQL readers.
+
+        The table must have been written in one piece. Register it again after each write.
+        """
+        folders = self.folders()
+        if len(folders) != 1 or self._current().partition_by:
+            raise ValueError(f"{self.path} is not stored in one piece")
+        files = f"{self._current().file_format}.`{Location(self.spark, folders[0]).absolute()}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {files}")
+
     def read_partitions(self, values: Collection) -> DataFrame:
         return self.read().where(is_one_of(self.partition_by, values))
 
@@ -96,7 +108,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the rows of many small appends in one go, keeping the writer's notes."""
-        self.replace(self.read(), self.notes())
+        version = self._current()
+        as_written = Table(self.spark, self.path, version.partition_by, version.file_format)
+        as_written.replace(self.read(), version.notes)
 
     def replace_partitions(
         self, df: DataFrame, values: Collection, notes: Mapping | None = None
@@ -136,10 +150,12 @@ class Table:
             self.replace_partitions(merged(self.read_partitions(touched)), touched, notes)
 
     def _write(self, df: DataFrame, base: _Version, kept: list[str], notes: Mapping | None) -> None:
+        layout = (self.partition_by, self.file_format)
+        if kept and layout != (base.partition_by, base.file_format):
+            raise ValueError(f"{self.path} is stored in another layout than {layout}")
         folders = kept + self._write_files(df)
-        version = _Version(
-            base.number + 1, self.file_format, df.schema.jsonValue(), folders, dict(notes or {})
-        )
+        schema = df.schema.jsonValue()
+        version = _Version(base.number + 1, *layout, schema, folders, dict(notes or {}))
         self._record(version.number).create_text(json.dumps(asdict(version)))
 
     def _write_files(self, df: DataFrame) -> list[str]:

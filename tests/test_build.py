@@ -86,9 +86,10 @@ def test_a_failing_mart_is_held_back_and_keeps_its_earlier_version(warehouse, da
     )
 
 
-def test_command_line_fails_on_errors_but_not_on_warnings(configure, warehouse, data):
+def test_command_line_fails_on_errors_but_not_on_warnings(spark, configure, warehouse, data):
     folders = ["--data", str(data), "--output", warehouse.root]
-    assert cli.main(["build", *folders]) == 0
+    assert cli.main(["build", *folders, "--database", "default"]) == 0
+    assert spark.newSession().table(f"default.{PROJECT_MART}").count() == 6
     assert cli.main(["test", *folders]) == 0
     report = warehouse.table("quality_report").read()
     assert report.count() == 36

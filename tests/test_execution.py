@@ -6,8 +6,9 @@ import pytest
 
 from carbontally import Ledger
 from carbontally.models.reports import project_report
+from carbontally.operators.joins import BROADCAST_LIMIT_SETTING
 from carbontally.registry import JOBS
-from tests.conftest import MANY_SLICES
+from tests.conftest import LIKE_A_CLUSTER, MANY_SLICES
 
 
 @pytest.fixture
@@ -28,6 +29,15 @@ def test_scans_read_only_the_needed_columns_and_skip_incomplete_rows(spark, smal
         assert f"IsNotNull({column})" in pushed
 
 
+def test_filters_still_reach_the_scan_when_the_bills_are_too_large_to_broadcast(
+    spark, configure, medium_dir, explain
+):
+    configure(LIKE_A_CLUSTER | {BROADCAST_LIMIT_SETTING: 10_000})
+    plan = explain(JOBS["emission_change_drivers"](spark, medium_dir))
+    assert plan.count("SortMergeJoin Inner") == 1
+    assert "GreaterThanOrEqual(billing_month,2024-01-01)" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     ["int_co2_allocated", "growth_scenario_grid", "zone_emissions_as_of", "assurance_sample"],

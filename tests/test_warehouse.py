@@ -58,6 +58,14 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert [Path(folder).name for folder in before if folder in table.folders()] == [f"month={MAY}"]
 
 
+def test_rows_cannot_be_added_in_another_layout(spark, warehouse):
+    rows = frame(spark, COLUMNS, [(MAY, "a", 1)])
+    warehouse.table("values", partition_by="month").replace(rows)
+    warehouse.table("values").compact()
+    with pytest.raises(ValueError, match="another layout"):
+        warehouse.table("values").append(rows)
+
+
 def test_two_writers_cannot_both_create_a_version(spark, tmp_path):
     record = Location(spark, str(tmp_path / "1.json"))
     record.create_text("first")
