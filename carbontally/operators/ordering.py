@@ -27,20 +27,38 @@ def running_totals(
     """
 
     def within_slice(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        sums = {f"running_{value}": F.sum(value).over(so_far) for value in values}
-        return {"position": F.row_number().over(so_far), **sums}
+        in_order = window.orderBy(*order_by)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            "position": F.row_number().over(so_far),
+            "group_rows": F.count("*").over(whole),
+            **{f"running_{value}": F.sum(value).over(so_far) for value in values},
+            **{f"group_{value}": F.sum(value).over(whole) for value in values},
+        }
 
     sliced = _slice(df, group_by, order_by, within_slice)
-    sizes = sliced.groupBy("_slice", *group_by).agg(
-        F.count("*").alias("rows"), *[F.sum(value).alias(value) for value in values]
+    running = {"rows": "position"} | {value: f"running_{value}" for value in values}
+
+    # Only a slice's first and last group can reach beyond it, however many groups it holds.
+    part = f"struct({', '.join([*group_by, *(f'group_{name} AS {name}' for name in running)])})"
+    edges = (
+        sliced.where("position = 1")
+        .groupBy("_slice")
+        .agg(F.expr(f"array_distinct(array(min({part}), max({part}))) AS edges"))
+        .selectExpr("_slice", "inline(edges)")
     )
-    summary = _with_carry(sizes, ["rows", *values], group_by).drop("rows", *values)
-    carried = {"position": "_before_rows"} | {f"running_{v}": f"_before_{v}" for v in values}
+    summary = _with_carry(edges, list(running), group_by).drop(*running)
+    summary = summary.withColumnsRenamed({f"group_{name}": f"_all_{name}" for name in running})
+
+    overall = {}
+    for name, so_far in running.items():
+        overall[so_far] = F.expr(f"{so_far} + coalesce(_before_{name}, 0)")
+        overall[f"group_{name}"] = F.expr(f"coalesce(_all_{name}, group_{name})")
     return (
-        lookup_join(sliced, summary, ["_slice", *group_by], null_safe=True)
-        .withColumns({name: F.expr(f"{name} + {before}") for name, before in carried.items()})
-        .drop("_slice", *carried.values())
+        lookup_join(sliced, summary, ["_slice", *group_by], "left", null_safe=True)
+        .withColumns(overall)
+        .select(*[column for column in sliced.columns if column != "_slice"])
     )
 
 

@@ -31,16 +31,18 @@ def _release(mart: str, candidates: Warehouse, published: Warehouse) -> DataFram
     models = {mart: candidate}
     checks = {(check.name, check.column): check for check in CHECKS if check.model == mart}
     errors = run_checks(models, checks.values()).where("status = 'error'").collect()
-    if errors:
-        failed = [checks[error.check_name, error.column_name] for error in errors]
-        candidates.table(f"{mart}_failing_rows").replace(
-            union_all(
-                check.failing_rows(models).withColumns(
-                    {"check_name": F.lit(check.name), "column_name": F.lit(check.column)}
-                )
-                for check in failed
-            )
+    failed = [checks[error.check_name, error.column_name] for error in errors]
+    failing_rows = [
+        check.failing_rows(models).withColumns(
+            {"check_name": F.lit(check.name), "column_name": F.lit(check.column)}
         )
+        for check in failed
+    ]
+    held_back = candidates.table(f"{mart}_failing_rows")
+    if failing_rows:
+        held_back.replace(union_all(failing_rows))
+    elif held_back.exists():
+        held_back.replace(held_back.read().limit(0))
     published_rows = 0 if errors else published.publish(mart, candidate).count()
     return candidate.selectExpr(
         f"'{mart}' AS model",

@@ -55,6 +55,15 @@ def test_running_totals(rows, group_by):
     assert_same_rows(totals.select(columns), map(expected, ROWS))
 
 
+def test_running_totals_of_many_small_groups(rows):
+    totals = running_totals(rows.selectExpr("id", "id div 7 AS week"), ["id"], ["id"], ["week"])
+    expected = [
+        (n, n % 7 + 1, sum(range(n - n % 7, n + 1)), min(7, len(ROWS) - n + n % 7))
+        for n in range(len(ROWS))
+    ]
+    assert_same_rows(totals.select("id", "position", "running_id", "group_rows"), expected)
+
+
 def test_top_ranked_keeps_ties_and_honours_the_gaps_after_them(spark):
     values = [("a", 9), ("a", 8), ("a", 8), ("a", 8), ("a", 7), (None, 1)]
     top = top_ranked(frame(spark, "team string, value bigint", values), "value", ["team"], limit=3)
