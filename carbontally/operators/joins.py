@@ -5,18 +5,20 @@ grows with the data, so it is broadcast only after its size has been checked. Pa
 sides are shuffled, and the facts' hot keys are salted over several tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.functions.names import unused_name
 from carbontally.operators.checkpoints import checkpoint
-from carbontally.operators.sizing import is_plain_scan, measured_bytes, spark_would_broadcast
+from carbontally.operators.sizing import has_small_files, heap_bytes, is_plain_scan, measured_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.carbontally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+_BROADCASTS_PER_HEAP = 16
 
 # The sample only decides where rows are sent; every row is joined.
 _SAMPLE_FRACTION = 0.01
@@ -35,8 +37,8 @@ class LookupPlan:
     def measure(cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "LookupPlan":
         """Broadcast if the lookup measures within the limit, or else salt the hot keys."""
         keys = tuple(keys)
-        limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if int(limit) > 0 and measured_bytes(lookup) <= int(limit):
+        limit = broadcast_limit(facts.sparkSession)
+        if limit > 0 and measured_bytes(lookup) <= limit:
             return cls(keys, broadcast=True)
         return cls(keys, hot_keys=find_hot_keys(facts, keys))
 
@@ -51,31 +53,41 @@ class LookupPlan:
         """See :func:`lookup_join`."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A lookup join cannot be of type {how!r}")
-        keys = self.keys
-        if self.hot_keys is not None:
+        keys, salt = self.keys, unused_name("_salt", facts, lookup)
+        if self.broadcast:
+            lookup = F.broadcast(lookup)
+        elif self.hot_keys is not None:
             # The input partition is the salt: it also parts identical rows, and a retried task
             # sends each row where the first attempt did.
-            facts = self._salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
-            lookup = self._salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-            keys = (*keys, "_salt")
-        renamed = {key: f"_lookup_{key}" for key in keys}
-        lookup = lookup.withColumnsRenamed(renamed)
+            facts = self._salted(facts, salt, lambda salts: F.spark_partition_id() % salts)
+            lookup = self._salted(lookup, salt, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+            # Left to itself, Spark would broadcast a side whose compressed files are small.
+            keys, lookup = (*keys, salt), lookup.hint("merge")
+        renamed = {key: unused_name(f"_lookup_{key}", facts, lookup) for key in keys}
         equals = "<=>" if null_safe else "="
         on = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
         return facts.join(
-            F.broadcast(lookup) if self.broadcast else lookup,
-            on if condition is None else on & condition,
-            how,
-        ).drop("_salt", *renamed.values())
+            lookup.withColumnsRenamed(renamed), on if condition is None else on & condition, how
+        ).drop(salt, *renamed.values())
 
-    def _salted(self, df: DataFrame, salt: str) -> DataFrame:
+    def _salted(self, df: DataFrame, name: str, salt: Callable[[Column], Column]) -> DataFrame:
+        key_hash, salts = unused_name("_hash", df), unused_name("_salts", df)
+        hot_keys = F.broadcast(self.hot_keys.toDF(key_hash, salts))
         return (
-            df.join(F.broadcast(self.hot_keys), F.xxhash64(*self.keys) == F.col("_hash"), "left")
-            .withColumn("_salt", F.expr(salt))
-            .drop("_hash", "_salts")
+            df.join(hot_keys, F.xxhash64(*self.keys) == F.col(key_hash), "left")
+            .withColumn(name, salt(F.coalesce(salts, F.lit(1))))
+            .drop(key_hash, salts)
         )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a lookup may measure to be broadcast. A small heap lowers the default."""
+    chosen = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    return min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _BROADCASTS_PER_HEAP)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -87,19 +99,12 @@ def lookup_join(
     """Join on equal ``keys`` and an optional ``condition``, keeping the facts' key columns.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
-    A lookup whose files put it within Spark's own broadcast threshold needs no further check. Any
-    other is computed right away, to be measured. If it is too large, the facts' keys are read once
-    more to find the hot ones. Filter the facts first: Spark moves no filter below a salt.
+    The lookup is computed right away, to be measured. If it is too large, the facts' keys are read
+    once more to find the hot ones. Filter the facts first: Spark moves no filter below a salt.
     """
-    tiny = spark_would_broadcast(lookup)
-    if not tiny and not is_plain_scan(lookup):
+    if not has_small_files(lookup) and not is_plain_scan(lookup):
         lookup = checkpoint(lookup)
-        tiny = spark_would_broadcast(lookup)
-    if tiny:
-        # Without the hint, Spark could pick the facts as the side to broadcast.
-        plan = LookupPlan(tuple(keys), broadcast=True)
-    else:
-        plan = LookupPlan.measure(facts, lookup, keys)
+    plan = LookupPlan.measure(facts, lookup, keys)
     return plan.join(facts, lookup, how, null_safe, condition)
 
 

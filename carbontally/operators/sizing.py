@@ -1,7 +1,15 @@
 """How large a DataFrame is, for choosing between broadcasting and shuffling it."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 # What a row and each of its fields occupy in a hash table, beyond the text that they hold.
 _ROW_BYTES = 48
@@ -14,8 +22,16 @@ def measured_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0
 
 
-def spark_would_broadcast(df: DataFrame) -> bool:
-    """Whether the estimate is within the session's own ``autoBroadcastJoinThreshold``."""
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap of the application's own JVM, which every broadcast passes through."""
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
+def has_small_files(df: DataFrame) -> bool:
+    """Whether the estimate from file sizes is within ``autoBroadcastJoinThreshold``.
+
+    Such rows are cheap to compute twice. They need not be small, as files are compressed.
+    """
     return _estimated_bytes(_optimized_plan(df)) <= _sql_conf(df).autoBroadcastJoinThreshold()
 
 
@@ -56,6 +72,13 @@ def _sql_conf(df: DataFrame):
 def _size_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " + ".join(_size_sql(f"{value}.`{part.name}`", part.dataType) for part in data_type)
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _size_sql(f"map_entries({value})", ArrayType(entry))
+    if isinstance(data_type, ArrayType):
+        element = _size_sql("element", data_type.elementType)
+        total = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+        return f"{_FIELD_BYTES} + coalesce({total}, 0)"
     if isinstance(data_type, StringType | BinaryType):
         return f"{_FIELD_BYTES} + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, AtomicType):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carbontally.operators.joins import BROADCAST_LIMIT_SETTING, LookupPlan
+from carbontally.operators.joins import BROADCAST_LIMIT_SETTING, LookupPlan, lookup_join
 from carbontally.operators.sizing import measured_bytes
 from tests.builders import frame
 from tests.comparison import assert_same_table
@@ -52,6 +52,27 @@ def test_lookup_is_broadcast_only_within_the_limit(configure, facts, lookup):
     assert not LookupPlan.measure(facts, lookup, ["key"]).broadcast
 
 
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, configure, facts, tmp_path):
+    path = str(tmp_path / "lookup")
+    spark.range(2000).selectExpr("string(id) AS key", "repeat('x', 2000) AS v").write.parquet(path)
+    configure({BROADCAST_LIMIT_SETTING: 1_000_000})
+    joined = lookup_join(facts, spark.read.parquet(path), ["key"])
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("settings", [{}, LIKE_A_CLUSTER])
+def test_columns_named_like_working_columns_pass_through(configure, facts, lookup, settings):
+    configure(settings)
+    named = facts.selectExpr("key", "1 AS _salt", "2 AS _HASH", "3 AS _salts", "4 AS _lookup_key")
+    joined = lookup_join(named, lookup.where("key = 'hot'"), ["key"], "semi")
+    assert [tuple(row) for row in joined.distinct().collect()] == [("hot", 1, 2, 3, 4)]
+
+
+def test_size_counts_the_elements_of_arrays(spark):
+    short, long = (spark.sql(f"SELECT array_repeat('abcd', {n}) AS texts") for n in (1, 11))
+    assert measured_bytes(long) - measured_bytes(short) >= 40
+
+
 def test_size_counts_the_bytes_of_nested_text(spark):
     short, long = (spark.sql(f"SELECT struct(repeat('é', {n}) AS text) AS s") for n in (1, 501))
     assert measured_bytes(long) - measured_bytes(short) == 1000
