@@ -22,28 +22,32 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         f"greatest({one_end}, {other_end}) AS high", f"least({one_end}, {other_end}) AS low"
     )
     edges = checkpoint(edges.where("high <> low").distinct())
-    steps, quiet_steps = cycle((_large_star, _small_star)), 0
-    while quiet_steps < 2:
-        stepped = next(steps)(edges).groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-        stored = checkpoint(stepped)
-        quiet_steps = quiet_steps + 1 if stored.where("moved").isEmpty() else 0
-        edges = stored.drop("moved")
+    steps = cycle((_large_star, _small_star))
+    while not (unsettled := checkpoint(_unsettled_nodes(edges))).isEmpty():
+        edges = checkpoint(next(steps)(edges, unsettled).distinct())
     return edges.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of each edge on to that node's own smallest neighbour."""
-    return lookup_join(edges, _parents(edges).toDF("low", "parent"), ["low"], "left").selectExpr(
-        "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """Each node that is neither a root nor a leaf yet, and its smallest neighbour."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+    return (
+        ends.groupBy("node")
+        .agg(F.expr("min(smaller) AS parent"), F.expr("count(*) AS degree"))
+        .where("parent IS NOT NULL AND degree > 1")
+        .drop("degree")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's other smaller neighbours over to its smallest one."""
-    return lookup_join(edges, _parents(edges), ["high"]).selectExpr(
-        "IF(low = parent, high, low) AS high", "parent AS low", "low <> parent AS moved"
+def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move the low end of each edge on to that node's own smallest neighbour."""
+    return lookup_join(edges, parents.toDF("low", "parent"), ["low"], "left").selectExpr(
+        "high", "coalesce(parent, low) AS low"
     )
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.expr("min(low) AS parent"))
+def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hand each node's other smaller neighbours over to its smallest one."""
+    return lookup_join(edges, parents.toDF("high", "parent"), ["high"], "left").selectExpr(
+        "IF(low > parent, low, high) AS high", "coalesce(parent, low) AS low"
+    )
