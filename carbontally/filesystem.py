@@ -40,11 +40,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file in one step: a reader finds all of the text or no file."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Create this file in one step: a reader finds all of the content or no file."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -30,8 +29,8 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = ScratchFolder(spark, _checkpoint_root(spark))
+    """Make a new folder on shared storage that lasts as long as the application."""
+    folder = ScratchFolder(spark, scratch_root(spark))
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
@@ -51,12 +50,10 @@ def short_lived_checkpoints() -> Iterator[None]:
             folder.remove()
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carbontally-"))
-    return context.getCheckpointDir()
+def scratch_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or else Spark's warehouse, which executors share just as well."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    )
