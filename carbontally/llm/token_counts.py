@@ -38,7 +38,7 @@ class UnigramCounter:
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
-        self._by_word = all(_WORD.fullmatch(piece) for piece in scores)
+        self._by_word = "▁" in scores and all(map(_WORD.fullmatch, scores))
         self._remembered = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
 
     def count(self, text: str) -> int:
