@@ -68,8 +68,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # Language and source are left out, so that no document is judged by where it comes from.
     metadata = [name for name in docs.columns if name == "n_chars"]
     scored = QualityClassifier.fit(docs, labels, metadata).score(docs)
-    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ class CirculantMinHash:
 
 @lru_cache(maxsize=1)
 def permutations(coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and a view whose row ``p`` is the second one at p, p + 1, and so on."""
+    """The first permutation, and a view whose row ``p`` is the second one from ``p`` onwards."""
     random = np.random.default_rng(seed)
     first, second = (random.permutation(np.arange(POSITIONS, dtype=np.int32)) for _ in range(2))
     return first, sliding_window_view(np.append(second, second[: coordinates - 1]), coordinates)

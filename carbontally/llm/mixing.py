@@ -149,8 +149,8 @@ def solve_tilts(
         )
         # Single precision sheds the last bits, which depend on the order of summation.
         inside = "float(newton) BETWEEN float(low) AND float(high)"
-        tilt = f"float(CASE WHEN solved THEN tilt WHEN {inside} THEN newton ELSE (low + high) / 2 END)"
-        state = checkpoint(stepped.withColumn("tilt", F.expr(tilt)).drop("newton"))
+        tilt = f"CASE WHEN solved THEN tilt WHEN {inside} THEN newton ELSE (low + high) / 2 END"
+        state = checkpoint(stepped.withColumn("tilt", F.expr(f"float({tilt})")).drop("newton"))
         if state.where("NOT solved").isEmpty():
             return state.select(*fixed, "tilt")
     raise ArithmeticError(f"The mix did not converge in {_MAX_ITERATIONS} iterations")

@@ -84,7 +84,8 @@ _DETECTORS = [
             lambda value: iban_remainder(value) == 1,
         ),
         ("card", r"(?<![\w+])(?<![0-9]\.)([0-9]{13,19})(?![0-9])", passes_luhn),
-        ("card", r"\b([0-9]{4}([ -])(?:(?:[0-9]{4}\2){2}[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b", passes_luhn),
+        ("card", r"\b([0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})\b", passes_luhn),
+        ("card", r"\b([0-9]{4}([ -])[0-9]{6}\2[0-9]{5})\b", passes_luhn),
         ("ipv4", r"(?<![\w.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])", _is_address),
         ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])", _is_address),
         ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", bool),
@@ -92,7 +93,8 @@ _DETECTORS = [
         ("phone", r"\b([0-9]{3}([.-])[0-9]{3}\2[0-9]{4})(?![0-9])", bool),
         (
             "phone",
-            r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[0-9])(\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])",
+            r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[0-9])"
+            r"(\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])",
             lambda value: sum(map(str.isdigit, value)) >= 7,
         ),
     )

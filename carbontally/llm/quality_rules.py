@@ -91,7 +91,7 @@ class QualityRules:
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
-    """The middle one of the thresholds on ``anomaly`` that misjudge the fewest ``quality`` labels."""
+    """The middle of the thresholds on ``anomaly`` that misjudge the fewest ``quality`` labels."""
     step = F.ceil(F.col("anomaly") * _THRESHOLD_STEPS)
     bad, good = counts = np.zeros((2, _THRESHOLD_STEPS + 1), int)
     for quality, at, rows in scored.groupBy("quality", step).count().collect():

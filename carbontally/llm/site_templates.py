@@ -45,7 +45,8 @@ def extract_main_text(
             F.collect_list(F.when(surely, F.col("hash"))).alias("everywhere"),
         )
     )
-    deleted = "filter(subtrees, s -> array_contains(IF(s.like_content, everywhere, common), s.hash))"
+    in_template = "array_contains(IF(s.like_content, everywhere, common), s.hash)"
+    deleted = f"filter(subtrees, s -> {in_template})"
     remaining = "filter(blocks, (b, n) -> NOT exists(deleted, s -> n >= s.first AND n < s.end))"
     return (
         lookup_join(outlines, checkpoint(templates), ["host"], "left")
@@ -57,7 +58,7 @@ def extract_main_text(
 
 
 def recurring_subtrees(outlines: DataFrame, min_pages: int) -> DataFrame:
-    """Each ``host`` and subtree ``hash``, with the number and ``share`` of distinct ``pages`` it is on."""
+    """Each ``host`` and subtree ``hash``, with its number and ``share`` of distinct ``pages``."""
     distinct_pages = checkpoint(
         outlines.where("host IS NOT NULL AND size(subtrees) > 0")
         .selectExpr("host", "array_distinct(subtrees.hash) AS hashes")
