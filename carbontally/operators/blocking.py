@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from carbontally.operators.checkpoints import checkpoint
 
 # Above this many rows on both sides, a block is split further instead of compared. The number of
-# comparisons thus stays within this multiple of the number of rows. No row is ever left out.
+# comparisons thus stays within this multiple of the number of rows. No row is ever left out. A
+# block that is large on one side only is spread over tasks by ``joins.pairing_join``.
 BLOCK_LIMIT = 400
 
 

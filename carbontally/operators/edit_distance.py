@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carbontally.operators.blocking import BLOCK_LIMIT, crowded_blocks
 from carbontally.operators.concurrency import checkpoint_together
-from carbontally.operators.joins import lookup_join, union_all
+from carbontally.operators.joins import lookup_join, pairing_join, union_all
 from carbontally.operators.sizing import spread_if_small
 
 # One bit per class of characters, set if the text has an odd number of them. An edit flips at
@@ -120,7 +120,7 @@ def _compare(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
                         WHEN text = target THEN 0
                         ELSE levenshtein(text, target, {k}) END AS distance"""
     return (
-        lookup_join(probes, others, ["block"])
+        pairing_join(probes.drop("rest", "width"), others, ["block"])
         .selectExpr("scope", "text AS probe", "target", distance)
         .where("distance >= 0")
     )

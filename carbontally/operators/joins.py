@@ -7,9 +7,9 @@ sides are shuffled, and the facts' hot keys are salted over several tasks.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.functions.names import unused_name
@@ -37,8 +37,7 @@ class LookupPlan:
     def measure(cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "LookupPlan":
         """Broadcast if the lookup measures within the limit, or else salt the hot keys."""
         keys = tuple(keys)
-        limit = broadcast_limit(facts.sparkSession)
-        if limit > 0 and measured_bytes(lookup) <= limit:
+        if fits_broadcast(lookup):
             return cls(keys, broadcast=True)
         return cls(keys, hot_keys=find_hot_keys(facts, keys))
 
@@ -59,8 +58,8 @@ class LookupPlan:
         elif self.hot_keys is not None:
             # The input partition is the salt: it also parts identical rows, and a retried task
             # sends each row where the first attempt did.
-            facts = self._salted(facts, salt, lambda salts: F.spark_partition_id() % salts)
-            lookup = self._salted(lookup, salt, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+            facts = _salted(facts, keys, self.hot_keys, salt, lambda n: F.spark_partition_id() % n)
+            lookup = _salted(lookup, keys, self.hot_keys, salt, _every_salt)
             # Left to itself, Spark would broadcast a side whose compressed files are small.
             keys, lookup = (*keys, salt), lookup.hint("merge")
         renamed = {key: unused_name(f"_lookup_{key}", facts, lookup) for key in keys}
@@ -70,22 +69,13 @@ class LookupPlan:
             lookup.withColumnsRenamed(renamed), on if condition is None else on & condition, how
         ).drop(salt, *renamed.values())
 
-    def _salted(self, df: DataFrame, name: str, salt: Callable[[Column], Column]) -> DataFrame:
-        key_hash, salts = unused_name("_hash", df), unused_name("_salts", df)
-        hot_keys = F.broadcast(self.hot_keys.toDF(key_hash, salts))
-        return (
-            df.join(hot_keys, F.xxhash64(*self.keys) == F.col(key_hash), "left")
-            .withColumn(name, salt(F.coalesce(salts, F.lit(1))))
-            .drop(key_hash, salts)
-        )
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a lookup may measure to be broadcast. A small heap lowers the default."""
-    chosen = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
-    if chosen is not None:
-        return int(chosen)
-    return min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _BROADCASTS_PER_HEAP)
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows measure within the limit. A small heap lowers its default."""
+    spark = df.sparkSession
+    default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _BROADCASTS_PER_HEAP)
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+    return limit > 0 and measured_bytes(df) <= limit
 
 
 def lookup_join(
@@ -102,12 +92,32 @@ def lookup_join(
     The lookup is computed right away, to be measured. If it is too large, the facts' keys are read
     once more to find the hot ones. Filter the facts first: Spark moves no filter below a salt.
     """
-    if not has_small_files(lookup) and not is_plain_scan(lookup):
-        lookup = checkpoint(lookup)
+    lookup = _cheap_to_reread(lookup)
     plan = LookupPlan.measure(facts, lookup, keys)
     return plan.join(facts, lookup, how, null_safe, condition)
 
 
+def pairing_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """An inner join in which either side, or both, may have very many distinct rows on one key.
+
+    Unless ``right`` can be broadcast, each side's hot keys are cut into pieces by the rows'
+    contents, and every piece meets every piece of the other side in a task of its own.
+    """
+    right = _cheap_to_reread(right)
+    if fits_broadcast(right):
+        return LookupPlan(tuple(keys), broadcast=True).join(left, right, condition=condition)
+    left = _cheap_to_reread(left)
+    sides, salts = [left, right], [unused_name(n, left, right) for n in ("_left", "_right")]
+    for own, (rows, salt) in enumerate(zip((left, right), salts)):
+        hot_keys, own_piece = find_hot_keys(rows, keys), partial(F.pmod, F.hash(*rows.columns))
+        sides[own] = _salted(sides[own], keys, hot_keys, salt, own_piece)
+        sides[1 - own] = _salted(sides[1 - own], keys, hot_keys, salt, _every_salt)
+    plan = LookupPlan((*keys, *salts))
+    return plan.join(sides[0], sides[1].hint("merge"), condition=condition).drop(*salts)
+
+
 def find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``_hash`` of each key that is too large for one piece, and the ``_salts`` it needs.
 
@@ -132,3 +142,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _cheap_to_reread(df: DataFrame) -> DataFrame:
+    return df if has_small_files(df) or is_plain_scan(df) else checkpoint(df)
+
+
+def _salted(
+    df: DataFrame,
+    keys: Sequence[str],
+    hot_keys: DataFrame,
+    name: str,
+    salt: Callable[[Column], Column],
+) -> DataFrame:
+    """Add the column ``name``, which ``salt`` derives from the number of salts of the row's key."""
+    key_hash, salts = unused_name("_hash", df), unused_name("_salts", df)
+    hot_keys = F.broadcast(hot_keys.toDF(key_hash, salts))
+    return (
+        df.join(hot_keys, F.xxhash64(*keys) == F.col(key_hash), "left")
+        .withColumn(name, salt(F.coalesce(salts, F.lit(1))))
+        .drop(key_hash, salts)
+    )
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carbontally.operators.blocking import BLOCK_LIMIT, crowded_blocks
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import checkpoint_together, run_together
-from carbontally.operators.joins import lookup_join, union_all
+from carbontally.operators.joins import lookup_join, pairing_join, union_all
 from carbontally.operators.ordering import running_totals
 
 # A set's reach in a block is the largest overlap that its remaining items allow.
@@ -74,9 +74,14 @@ def _ordered_elements(items: DataFrame, weights: DataFrame, min_size: int) -> Da
     return checkpoint(lookup_join(ordered.select("id", "item", "position"), sets, ["id"]))
 
 
+def _eligible(elements: DataFrame, depth: int) -> DataFrame:
+    """The items that can be their set's ``depth``-th shared one."""
+    return elements.where(f"position <= size div 2 + {depth}")
+
+
 def _entries(elements: DataFrame, depth: int) -> DataFrame:
-    """Enter each set in a block for every item that can be its ``depth``-th shared one."""
-    return elements.where(f"position <= size div 2 + {depth}").selectExpr(
+    """Enter each set in a block for every eligible item."""
+    return _eligible(elements, depth).selectExpr(
         "xxhash64(block, item) AS block",
         "id",
         "size",
@@ -89,7 +94,8 @@ def _entries(elements: DataFrame, depth: int) -> DataFrame:
 
 def _split(entries: DataFrame, elements: DataFrame, depth: int) -> DataFrame:
     so_far = entries.selectExpr("id", "block", "position AS last_position")
-    return _entries(elements.join(so_far, "id").where("position > last_position"), depth)
+    later = F.expr("position > last_position")
+    return _entries(pairing_join(so_far, _eligible(elements, depth), ["id"], later), depth)
 
 
 def _still_hopeful(seekers: DataFrame, matches: DataFrame, lightest: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def _still_wanted(members: DataFrame, seekers: DataFrame) -> DataFrame:
 
 def _match(seekers: DataFrame, peers: DataFrame, elements: DataFrame) -> DataFrame:
     """Count the shared items of each block's plausible pairs, and keep the similar ones."""
-    plausible = lookup_join(seekers, peers, ["block"], condition=F.expr(_WORTH_CHECKING))
+    plausible = pairing_join(seekers, peers, ["block"], F.expr(_WORTH_CHECKING))
     pairs = plausible.selectExpr(
         "id",
         "weight",
@@ -116,10 +122,9 @@ def _match(seekers: DataFrame, peers: DataFrame, elements: DataFrame) -> DataFra
         "peer.weight AS peer_weight",
         "size + peer.size AS sizes",
     )
+    wanted = pairing_join(pairs.distinct(), elements.select("id", "item"), ["id"])
     return (
-        pairs.distinct()
-        .join(elements.select("id", "item"), "id")
-        .join(elements.selectExpr("id AS peer_id", "item"), ["peer_id", "item"])
+        lookup_join(wanted, elements.selectExpr("id AS peer_id", "item"), ["peer_id", "item"])
         .groupBy(*pairs.columns)
         .count()
         .where("3 * count >= sizes")

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carbontally.operators.joins import BROADCAST_LIMIT_SETTING, LookupPlan, lookup_join
+from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    LookupPlan,
+    lookup_join,
+    pairing_join,
+)
 from carbontally.operators.sizing import measured_bytes
 from tests.builders import frame
 from tests.comparison import assert_same_table
@@ -44,6 +50,19 @@ def test_salting_spreads_identical_rows_over_tasks(configure, facts, lookup):
     assert max(row.hot for row in per_task) < ROWS / 4
 
 
+@pytest.mark.parametrize("sizes", [(60, 30_000), (30_000, 60), (1500, 1200)])
+def test_a_block_that_is_large_on_either_side_is_spread_over_tasks(spark, configure, sizes):
+    configure(LIKE_A_CLUSTER)
+    left, right = (
+        checkpoint(spark.range(rows, numPartitions=1).selectExpr("0 AS block", f"id AS {name}"))
+        for name, rows in zip("ab", sizes)
+    )
+    pairs = pairing_join(left, right, ["block"]).groupBy(F.spark_partition_id())
+    tasks = pairs.agg(F.expr("count(*) AS pairs"), F.expr("sum(a * b) AS products")).collect()
+    assert sum(task.pairs for task in tasks) == 1_800_000 > 3 * max(task.pairs for task in tasks)
+    assert sum(task.products for task in tasks) == sum(range(sizes[0])) * sum(range(sizes[1]))
+
+
 def test_lookup_is_broadcast_only_within_the_limit(configure, facts, lookup):
     size = measured_bytes(lookup)
     configure({BROADCAST_LIMIT_SETTING: size})
