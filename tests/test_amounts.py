@@ -22,6 +22,10 @@ def test_kilograms_round_to_milligrams_with_halves_away_from_zero(spark):
     assert dict(got.collect()) == cases
 
 
+def test_a_half_that_binary_arithmetic_falls_short_of_still_rounds_away(spark):
+    assert spark.range(1).select(to_mg("50D * (0.000015D / 100)")).first()[0] == 8
+
+
 def test_an_amount_beyond_the_range_fails_instead_of_wrapping(spark):
     with pytest.raises(ArithmeticException):
         frame(spark, "kg double", [(1e13,)]).select(to_mg("kg")).collect()
