@@ -14,6 +14,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def absolute(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
@@ -26,6 +30,23 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def data_files(self) -> dict[str, str]:
+        """The files here that Spark would read, each stamped with its size and time of change."""
+        files = {}
+        for status in self._fs.listStatus(self._path):
+            uri = status.getPath().toString()
+            if uri.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                files |= Location(self.spark, uri).data_files()
+            else:
+                files[uri] = f"{status.getLen()}:{status.getModificationTime()}"
+        return files
+
+    def size(self) -> int:
+        """The bytes of all files here; 0 if there is no such place."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def fingerprint(self) -> str:
         """A text that changes with the number of files here, their size or the time of change."""
         summary = self._fs.getContentSummary(self._path)
@@ -53,18 +74,39 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self.uri} was created by another writer")
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this. Where the target is a folder already, the data files join it instead."""
+        if not target.exists():
+            self._fs.mkdirs(target._path.getParent())
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"Could not move {self.uri} to {target.uri}")
+        elif self._fs.getFileStatus(self._path).isFile():
+            raise FileExistsError(target.uri)
+        else:
+            for name in self.children():
+                if not name.startswith(("_", ".")):
+                    inside = Location(self.spark, f"{self.uri}/{name}")
+                    inside.move_to(Location(self.spark, f"{target.uri}/{name}"))
+
 
-class ScratchFolder(Location):
-    """A folder with a fresh random name, removed at the latest when the application ends.
+class OwnFolder(Location):
+    """A folder with a fresh random name. These are the only ones that the library ever removes."""
 
-    These are the only folders that the library ever removes.
-    """
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class ScratchFolder(OwnFolder):
+    """One that is removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/carbontally-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, "carbontally")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

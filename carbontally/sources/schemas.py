@@ -1,6 +1,6 @@
 """The declared shape of every input table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +38,24 @@ class Source:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.read_location(spark, self.locate(spark, data_dir))
 
-    def read_location(self, spark: SparkSession, path: str) -> DataFrame:
+    def read_if_present(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like :meth:`read`, for a table that not every platform has."""
+        path = self.locate(spark, data_dir)
+        present = Location(spark, path).exists()
+        return self.read_location(spark, path) if present else self.no_rows(spark)
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        return self.conform(spark.range(0).selectExpr(*[f"NULL AS {n}" for n in self.columns]))
+
+    def read_location(self, spark: SparkSession, path: str, files: Sequence[str] = ()) -> DataFrame:
+        """Read a file or folder, or just some of its ``files``."""
         if path.endswith(".csv"):
-            return self.read_csv(spark, path)
-        return self.conform(spark.read.parquet(path))
+            return self.read_csv(spark, list(files) or path)
+        in_folder = files and list(files) != [Location(spark, path).absolute()]
+        reader = spark.read.option("basePath", path) if in_folder else spark.read
+        return self.conform(reader.parquet(*files or [path]))
 
-    def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
+    def read_csv(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
         """Read hand-kept CSV by header name. Empty fields become null, and a bad line is fatal."""
         # Given a schema, Spark would match the columns by position and could swap them unnoticed.
         reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
@@ -52,11 +64,26 @@ class Source:
     def read_stream(
         self, spark: SparkSession, data_dir: str, batch_bytes: int = 256 * 1024**3
     ) -> DataFrame:
-        """Follow the table's files as they land, about ``batch_bytes`` of them at a time."""
+        """Follow the table's files as they land, about ``batch_bytes`` of them at a time.
+
+        Each file may use the declared or the export names. Files that are there already are
+        checked, as in a batch read, and tell the types in which the columns are stored.
+        """
+        folder = data_dir.rstrip("/")
+        path, stored_types = f"{folder}/{self.name}.parquet", {}
+        if any(not name.startswith(("_", ".")) for name in Location(spark, path).children()):
+            landed = spark.read.parquet(path)
+            self.conform(landed)
+            stored_types = {name.lower(): sql_type for name, sql_type in landed.dtypes}
+        fields, columns = [], []
+        for name, sql_type in self.columns.items():
+            spellings = dict.fromkeys([name, self.headers.get(name, name).lower()])
+            fields += [f"`{n}` {stored_types.get(n, sql_type)}" for n in spellings]
+            values = ", ".join(f"CAST(`{n}` AS {sql_type})" for n in spellings)
+            columns.append(f"coalesce({values}) AS {name}")
+        reader = spark.readStream.schema(",".join(fields)).option("maxBytesPerTrigger", batch_bytes)
         # Written as a pattern, the path may also name a single file.
-        pattern = f"{data_dir.rstrip('/')}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.ddl).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(pattern)
+        return reader.parquet(f"{folder}/{{{self.name}.parquet}}").selectExpr(*columns)
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Select and cast the declared columns, found under their own or their export names."""
@@ -144,3 +171,23 @@ REGION_UPDATES = Source(
     "region_updates",
     columns={"update_id": "bigint", "fetched_at": "timestamp", "payload": "string"},
 )
+
+USAGE_QUANTITIES = Source(
+    "usage_quantities",
+    columns={
+        **dict.fromkeys(("provider", "sku_description", "product", "region_host"), "string"),
+        "billing_month": "date",
+        "quantity": "double",
+        "unit": "string",
+        "peak_load_pct": "double",
+    },
+)
+
+SKU_PAIR_REVIEWS = Source(
+    "sku_pair_reviews",
+    columns={
+        "review_id": "bigint",
+        **dict.fromkeys(("provider", "sku_description", "other_description"), "string"),
+        "interchangeable": "boolean",
+    },
+)

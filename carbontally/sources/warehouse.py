@@ -1,31 +1,36 @@
-"""Stored tables that readers see whole or not at all.
+"""Stored tables that any Parquet or JSON reader can open, and that survive a stopped write.
 
 Spark's overwrite mode removes a table before it writes the new one, so a failure loses both. Here
-every write goes to a new folder, and a small JSON file then names the folders that make up the
-table::
+a table's folder holds its current rows and nothing else, and all other work happens beside it::
 
-    <table>/write=<id>/[<partition>=<value>/]part-*.parquet
-    <table>/_versions/00000007.json
+    <table>/[<partition>=<value>/]part-*.parquet
+    _history/<table>/incoming-<id>/        a write, until it is complete
+    _history/<table>/00000007.json         the decision to let it in
+    _history/<table>/retired-00000007/     what it superseded
 
-That file also carries the writer's *notes*, such as the last load applied. Progress is thereby
-recorded in the same step as the rows, which is what makes restarts safe. A table has one writer
-at a time. Nothing is ever removed: see :meth:`Table.unused_folders`.
+Once the decision is recorded, only renames remain, and whoever opens the table next finishes any
+that were interrupted. The record also carries the writer's *notes*, such as the last load applied.
+Progress is thereby stored in the same step as the rows, which is what makes restarts safe.
+
+A table has one writer at a time. No stored row is ever deleted: see :meth:`Table.unused_folders`.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carbontally.filesystem import Location
+from carbontally.filesystem import Location, OwnFolder
 from carbontally.functions.text import is_one_of
 from carbontally.operators.checkpoints import checkpoint, scratch_folder
 from carbontally.operators.joins import lookup_join
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = ""
 
 
 class MissingRelationError(LookupError):
@@ -38,8 +43,9 @@ class _Version:
     partition_by: str | None = None
     file_format: str = "parquet"
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    incoming: str = ""
+    superseded: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -57,40 +63,42 @@ class Table:
     def exists(self) -> bool:
         return self._record(1).exists()
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
     def notes(self) -> dict:
         """What the last write recorded; empty before the first."""
         return self._current().notes
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for readers outside this library."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
+    def fingerprint(self) -> str:
+        """A text that changes with every write."""
+        return f"{self.path}:{self._current().incoming}"
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which a retention policy may expire."""
-        in_use = {folder.split("/")[0] for folder in self._current().folders}
-        writes = [name for name in self._children() if name.startswith("write=")]
-        return [f"{self.path}/{name}" for name in writes if name not in in_use]
+        self._current()
+        names = self._history().children()
+        return [self._history(n).uri for n in names if n.startswith(("incoming-", "retired-"))]
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
+        """The current rows. The frame does not see later appends, and ends with a replacement."""
         version = self._current()
         if not version.number:
             raise MissingRelationError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format(version.file_format).schema(schema)
-        folders = [f"{self.path}/{folder}" for folder in version.folders]
-        return reader.option("basePath", self.path).load(folders).select(*schema.names)
+        return self.spark.read.load(self.path, version.file_format, schema).select(*schema.names)
 
     def register(self, name: str) -> None:
-        """Point a lasting catalog view at the current rows, for dashboards and other SQL readers.
-
-        The table must have been written in one piece. Register it again after each write.
-        """
-        folders = self.folders()
-        if len(folders) != 1 or self._current().partition_by:
-            raise ValueError(f"{self.path} is not stored in one piece")
-        files = f"{self._current().file_format}.`{Location(self.spark, folders[0]).absolute()}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {files}")
+        """List the table's folder in the catalog, or renew the entry after a write."""
+        version, catalog = self._current(), self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, self._part().absolute(), version.file_format)
+        elif catalog_location(self.spark, name) != self._part().absolute():
+            raise ValueError(f"{name} is already another table than {self.path}")
+        if version.partition_by:
+            catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
 
     def read_partitions(self, values: Collection) -> DataFrame:
         return self.read().where(is_one_of(self.partition_by, values))
@@ -99,27 +107,28 @@ class Table:
         """The partitions that these rows belong in."""
         return [row[0] for row in df.select(self.partition_by).distinct().collect()]
 
+    def read_around(self, df: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that ``df`` belongs in."""
+        return self.read_partitions(self.partitions_of(df)) if self.partition_by else self.read()
+
     def replace(self, df: DataFrame, notes: Mapping | None = None) -> None:
-        self._write(df, self._current(), [], notes)
+        self._write(df, [_WHOLE_TABLE], notes)
 
     def append(self, df: DataFrame, notes: Mapping | None = None) -> None:
-        version = self._current()
-        self._write(df, version, version.folders, notes)
+        self._write(df, [], notes)
 
     def compact(self) -> None:
         """Rewrite the rows of many small appends in one go, keeping the writer's notes."""
         version = self._current()
         as_written = Table(self.spark, self.path, version.partition_by, version.file_format)
-        as_written.replace(self.read(), version.notes)
+        as_written.replace(self.read().hint("rebalance"), version.notes)
 
     def replace_partitions(
         self, df: DataFrame, values: Collection, notes: Mapping | None = None
     ) -> None:
         """Make ``df`` the contents of these partitions, and leave the others' files alone."""
-        version = self._current()
-        names = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
-        kept = [folder for folder in version.folders if folder.split("/")[-1] not in names]
-        self._write(df, version, kept, notes)
+        names = [f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values]
+        self._write(df, names, notes)
 
     def upsert(
         self,
@@ -130,45 +139,62 @@ class Table:
     ) -> None:
         """Add ``df`` in place of all stored rows with the same keys; null matches null.
 
-        ``replacing`` lists the keys to clear, with their partition, where some of them get no
-        new rows. The keys must determine the partition: only those touched are rewritten.
+        Only the files that hold such rows are rewritten, so new keys are simply appended.
+        ``replacing`` lists the keys to clear, where some of them get no new rows. The keys must
+        include the partition column.
         """
         if not self.exists():
             self.replace(df, notes)
             return
         if replacing is None:
             df = replacing = checkpoint(df)
-        outdated = replacing.select(*keys).distinct()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return lookup_join(stored, outdated, keys, "anti", null_safe=True).unionByName(df)
-
-        if self.partition_by is None:
-            self.replace(merged(self.read()), notes)
-        else:
-            touched = self.partitions_of(replacing)
-            self.replace_partitions(merged(self.read_partitions(touched)), touched, notes)
-
-    def _write(self, df: DataFrame, base: _Version, kept: list[str], notes: Mapping | None) -> None:
-        layout = (self.partition_by, self.file_format)
-        if kept and layout != (base.partition_by, base.file_format):
+        outdated = checkpoint(replacing.select(*keys).distinct())
+        stored, file = self.read_around(outdated), F.col("_metadata.file_path")
+        holding = lookup_join(stored.select(*keys, file), outdated, keys, "semi", null_safe=True)
+        files = [row[0] for row in holding.select("file_path").distinct().collect()]
+        if files:
+            held = stored.where(file.isin(files))
+            df = df.unionByName(lookup_join(held, outdated, keys, "anti", null_safe=True))
+        depth = 2 if self.partition_by else 1
+        self._write(df, [unquote("/".join(uri.split("/")[-depth:])) for uri in files], notes)
+
+    def _write(self, df: DataFrame, superseded: list[str], notes: Mapping | None) -> None:
+        base, layout = self._current(), (self.partition_by, self.file_format)
+        keeps_rows = base.number and superseded != [_WHOLE_TABLE]
+        if keeps_rows and layout != (base.partition_by, base.file_format):
             raise ValueError(f"{self.path} is stored in another layout than {layout}")
-        folders = kept + self._write_files(df)
-        schema = df.schema.jsonValue()
-        version = _Version(base.number + 1, *layout, schema, folders, dict(notes or {}))
-        self._record(version.number).create_text(json.dumps(asdict(version)))
-
-    def _write_files(self, df: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        if self.partition_by is None:
-            df.write.save(f"{self.path}/{folder}", self.file_format)
-            return [folder]
-        # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-        df.hint("rebalance", self.partition_by).write.save(
-            f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by
+        if not base.number and self._part().children():
+            raise FileExistsError(f"{self.path} holds files that were not written as this table")
+        incoming = self._write_files(df)
+        version = _Version(
+            base.number + 1,
+            *layout,
+            df.schema.jsonValue(),
+            dict(notes or {}),
+            incoming.name,
+            [part for part in superseded if self._part(part).exists()],
         )
-        prefix = f"{self.partition_by}="
-        return [f"{folder}/{name}" for name in self._children(folder) if name.startswith(prefix)]
+        self._record(version.number).create_text(json.dumps(asdict(version)))
+        self._let_in(version)
+        incoming.remove()
+
+    def _write_files(self, df: DataFrame) -> OwnFolder:
+        folder = OwnFolder(self.spark, self._history().uri, "incoming")
+        if self.partition_by:
+            # This gathers a small partition in one file and splits a large one over many tasks.
+            df = df.hint("rebalance", self.partition_by)
+        df.write.save(folder.uri, self.file_format, partitionBy=self.partition_by)
+        return folder
+
+    def _let_in(self, version: _Version) -> None:
+        """Carry out a recorded decision. Doing so again, from any point, does no harm."""
+        incoming = self._history(version.incoming)
+        if incoming.exists():
+            for part in version.superseded:
+                retired = self._history(f"retired-{version.number:08}/{part}")
+                if not retired.exists() and self._part(part).exists():
+                    self._part(part).move_to(retired)
+            incoming.move_to(self._part())
 
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so the last is found without listing them all."""
@@ -178,13 +204,21 @@ class Table:
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return _Version(**json.loads(self._record(number).read_text())) if number else _Version()
+        if not number:
+            return _Version()
+        version = _Version(**json.loads(self._record(number).read_text()))
+        self._let_in(version)
+        return version
 
     def _record(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number:08}.json")
+        return self._history(f"{number:08}.json")
 
-    def _children(self, folder: str = "") -> list[str]:
-        return Location(self.spark, f"{self.path}/{folder}").children()
+    def _history(self, name: str = "") -> Location:
+        parent, _, table = self.path.rpartition("/")
+        return Location(self.spark, f"{parent}/_history/{table}/{name}")
+
+    def _part(self, name: str = _WHOLE_TABLE) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
 
 
 class Warehouse:
@@ -205,8 +239,18 @@ class Warehouse:
         table.replace(df)
         return table.read()
 
+    def view_record(self, name: str) -> Location:
+        """An empty file whose existence says that the view has been published."""
+        return Location(self.spark, f"{self.root}/_views/{name}")
+
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
     """Make a result available to the session's SQL by name, and return it read by that name."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def catalog_location(spark: SparkSession, name: str) -> str:
+    """The folder that the catalog gives for a table."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return unquote({row.col_name: row.data_type for row in details}.get("Location", ""))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally import Ledger
 from carbontally.sources import schemas
+from carbontally.sources.warehouse import Table
 
 MONTH = date(2025, 1, 1)
 LOADED = datetime(2025, 2, 3, tzinfo=UTC)
@@ -30,6 +31,8 @@ SCHEMAS = {
         schemas.DIM_REGIONS,
         schemas.EXPORT_FILES,
         schemas.REGION_UPDATES,
+        schemas.USAGE_QUANTITIES,
+        schemas.SKU_PAIR_REVIEWS,
     )
 }
 
@@ -45,6 +48,10 @@ def use(project, sku, pct, host="eu.paas.example", provider="AWS", month=MONTH,
     return (provider, sku, project, host, pct, month, loaded)
 
 
+def reading(project, sku, quantity, unit="hour", load=None, provider="AWS", month=MONTH):
+    return (provider, sku, project, "eu.paas.example", month, quantity, unit, load)
+
+
 def region(region_id, zone="Europe", timezone="Europe/Dublin"):
     return (region_id, "AWS", zone, timezone)
 
@@ -71,6 +78,11 @@ def ledger_of(spark: SparkSession, bills, usage, regions=(region("eu"),)) -> Led
     )
 
 
+def data_files(table: Table) -> set[Path]:
+    """The files that a reader of the table's folder finds."""
+    return set(Path(table.path).rglob("part-*"))
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Add one file to each named table of a data folder, and return the folder."""
     for name, rows in tables.items():

@@ -14,6 +14,7 @@ INPUT_TABLES = (
     "dim_regions",
     "export_files",
     "region_updates",
+    "usage_quantities",
 )
 
 

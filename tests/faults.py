@@ -1,6 +1,7 @@
 """Stopping a job at the worst moment, to test that it can be restarted."""
 
 from contextlib import AbstractContextManager
+from itertools import count
 from unittest.mock import patch
 
 from carbontally.filesystem import Location
@@ -20,6 +21,18 @@ def stop_after_publishing(table: str) -> AbstractContextManager:
     return _stop_at(table, published=True)
 
 
+def stop_between_renames(done: int) -> AbstractContextManager:
+    """Fail once so many files or folders have been moved."""
+    move_to, moves = Location.move_to, count()
+
+    def failing(location: Location, target: Location) -> None:
+        if next(moves) >= done:
+            raise Stopped(location.uri)
+        move_to(location, target)
+
+    return patch.object(Location, "move_to", failing)
+
+
 def _stop_at(table: str, published: bool) -> AbstractContextManager:
     create_text = Location.create_text
 

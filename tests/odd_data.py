@@ -8,7 +8,7 @@ import json
 import random
 from datetime import UTC, date, datetime, timedelta
 
-from tests.builders import BILL_HEADER, USAGE_HEADER, bill, delivery, region, use
+from tests.builders import BILL_HEADER, USAGE_HEADER, bill, delivery, reading, region, use
 
 SKUS = [
     *(f"vm {size}" for size in ("small", "large", "huge")),
@@ -56,6 +56,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         "dim_regions": REGIONS,
         "export_files": _export_files(rng),
         "region_updates": _region_updates(rng),
+        "usage_quantities": _quantities(rng),
+        "sku_pair_reviews": [
+            (n, rng.choice(PROVIDERS), *rng.choices(SKUS, k=2), rng.choice([True, False, None]))
+            for n in range(30)
+        ],
     }
 
 
@@ -104,6 +109,22 @@ def _usage(rng: random.Random) -> list[tuple]:
     return rows + rows[:40] + tied + flat + [use("lost", "no such sku", 1.0)] * 2
 
 
+def _quantities(rng: random.Random) -> list[tuple]:
+    rows = [
+        reading(
+            rng.choice(PROJECTS),
+            rng.choice([*SKUS, "never priced", "cancelled", "credit"]),
+            rng.choice([0.5, 4.0, 32.0, 0.0, -1.0, None]),
+            rng.choice(["hour", "hour", "Hour", "", None]),
+            rng.choice([10.0, 25.0, 140.0, -1.0, None]),
+            rng.choice(PROVIDERS),
+            _stamps(rng)["month"],
+        )
+        for _ in range(700)
+    ]
+    return rows + rows[:20] + [reading("p01", sku, 2.0) for sku in ("cancelled", "credit")] * 30
+
+
 def _export_files(rng: random.Random) -> list[tuple]:
     figures = ["1.5", "0.25", "-2", "+.5", "1.", "25e-2", "", '""', '"4"'] * 2
     figures += ["n/a", "NaN", "Infinity", "1e999", '"1,5"', "0.3%", " 1", "1d", "0x10"]

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 
 from carbontally.analysis.jobs import project_carbon_statements
 from carbontally.filesystem import Location
-from carbontally.operators.checkpoints import checkpoint, scratch_folder, short_lived_checkpoints
+from carbontally.operators.checkpoints import checkpoint, scratch_root, short_lived_checkpoints
 from carbontally.sources.warehouse import MissingRelationError
-from tests.builders import frame, write_tables
+from tests.builders import data_files, frame, write_tables
 from tests.comparison import assert_same_rows
+from tests.faults import Stopped, stop_between_renames
 from tests.worked_example import TABLES
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
@@ -28,9 +29,37 @@ def test_a_failed_write_leaves_the_table_and_its_notes_as_they_were(spark, wareh
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id"))
     assert (table.read().count(), table.notes()) == (3, {"load": 1})
+    assert spark.read.parquet(table.path).count() == 3
     assert len(table.unused_folders()) == 1
 
 
+def test_the_folder_holds_only_the_current_rows_and_the_old_ones_are_retired(spark, warehouse):
+    table = warehouse.table("numbers")
+    for rows in (3, 5):
+        table.replace(spark.range(rows))
+    [retired] = table.unused_folders()
+    assert [spark.read.parquet(folder).count() for folder in (table.path, retired)] == [5, 3]
+
+
+@pytest.mark.parametrize("done", [0, 1, 3])
+def test_interrupted_renames_are_finished_by_the_next_user(spark, warehouse, done):
+    table = warehouse.table("values", partition_by="month")
+    table.replace(frame(spark, COLUMNS, [(MAY, "a", 1), (JUNE, "a", 1), (None, "a", 1)]))
+    new = [(MAY, "a", 2), (JUNE, "a", 2)]
+    with stop_between_renames(done), pytest.raises(Stopped):
+        table.replace_partitions(frame(spark, COLUMNS, new), [MAY, JUNE], {"load": 2})
+    assert table.notes() == {"load": 2}
+    assert_same_rows(table.read(), [*new, (None, "a", 1)])
+
+
+def test_a_folder_of_other_files_is_never_taken_over(spark, warehouse):
+    table = warehouse.table("numbers")
+    spark.range(2).write.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.replace(spark.range(3))
+    assert spark.read.parquet(table.path).count() == 2
+
+
 def test_a_reader_keeps_its_version(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(3))
@@ -44,18 +73,28 @@ def test_compaction_keeps_rows_and_notes(spark, warehouse):
     for load in range(5):
         table.append(spark.range(2), {"load": load})
     table.compact()
-    assert (table.read().count(), table.notes(), len(table.folders())) == (10, {"load": 4}, 1)
+    assert (table.read().count(), table.notes(), len(data_files(table))) == (10, {"load": 4}, 1)
 
 
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     table = warehouse.table("values", partition_by="month")
     stored = [(MAY, "a", 1), (JUNE, "a", 2), (None, None, 3), (None, None, 4), (None, "b", 5)]
     table.replace(frame(spark, COLUMNS, stored))
-    before = table.folders()
+    before = data_files(table)
     cleared = frame(spark, COLUMNS, [(JUNE, "a", 0), (None, None, 0)])
     table.upsert(frame(spark, COLUMNS, [(None, None, 6)]), ["month", "key"], replacing=cleared)
     assert_same_rows(table.read(), [(MAY, "a", 1), (None, None, 6), (None, "b", 5)])
-    assert [Path(folder).name for folder in before if folder in table.folders()] == [f"month={MAY}"]
+    assert [file.parent.name for file in before & data_files(table)] == [f"month={MAY}"]
+
+
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+    table = warehouse.table("values")
+    table.replace(frame(spark, COLUMNS, [(MAY, "a", 1)]))
+    first = data_files(table)
+    for rows in ([(MAY, "b", 2), (MAY, "c", 2)], [(MAY, "b", 3)]):
+        table.upsert(frame(spark, COLUMNS, rows).coalesce(1), ["key"])
+    assert_same_rows(table.read().drop("month"), [("a", 1), ("b", 3), ("c", 2)])
+    assert first < data_files(table)
 
 
 def test_rows_cannot_be_added_in_another_layout(spark, warehouse):
@@ -78,8 +117,8 @@ def test_statements_are_json_lines_and_a_rerun_replaces_them(spark, warehouse, t
     data_dir = write_tables(tmp_path / "data", **TABLES)
     for _ in range(2):
         project_carbon_statements(spark, data_dir, warehouse.root)
-    [folder] = warehouse.table("project_carbon_statements").folders()
-    lines = [line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    folder = Path(warehouse.root, "project_carbon_statements")
+    lines = [line for file in folder.rglob("*.json") for line in file.read_text().splitlines()]
     projects = sorted(json.loads(line)["project_id"] for line in lines)
     assert projects == ["p1", "p2", "p3", "p4", "p5"]
 
@@ -96,7 +135,7 @@ def test_checkpoints_go_to_the_shared_folder_and_tidy_only_themselves(spark, tmp
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_shared_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    spark = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///data"})
+    assert scratch_root(spark) == "hdfs:///data/checkpoints"
