@@ -1,93 +1,15 @@
-"""What all streams share: their life cycle, and tables that take each micro-batch exactly once."""
+"""What all streams share: their life cycle, and storing the changes of an aggregation."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
-from carbontally.operators.joins import union_all
+from carbontally.operators.checkpoints import short_lived_checkpoints
+from carbontally.sources.sinks import KeyedSink
 from carbontally.sources.warehouse import Warehouse
 
-# A batch rewrites only the buckets that it touches. Many tasks share a large bucket, so this does
-# not limit parallelism. Stored tables must be rebuilt if it changes.
-BUCKETS = 16
-
-
-class Sink:
-    """A stored table fed by one stream.
-
-    Spark repeats the last micro-batch after a restart. The table notes the id of the last batch
-    together with its rows, and ignores that batch if it comes again. The table is partitioned by
-    the column ``partition_by``, or by a hash of the columns ``bucket_by``, or not at all.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        keys: Sequence[str] = (),
-        partition_by: str | None = None,
-        bucket_by: Sequence[str] = (),
-    ):
-        self.table = warehouse.table(name, "bucket" if bucket_by else partition_by)
-        self.keys = keys
-        self.bucket_by = bucket_by
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` belong in."""
-        touched = self.table.partitions_of(self._placed(rows))
-        return self.table.read_partitions(touched).drop("bucket")
-
-    def awaits(self, batch_id: int) -> bool:
-        """Whether this batch has yet to be applied."""
-        last = self.table.notes().get("batch_id", -1)
-        if last > batch_id:
-            raise RuntimeError(f"{self.table.path} is ahead of its stream's checkpoint")
-        return last < batch_id
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        if self.awaits(batch_id):
-            self.table.append(self._placed(rows), {"batch_id": batch_id})
-
-    def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Put rows in place of the stored ones with their keys, or with those of ``replacing``."""
-        if self.awaits(batch_id):
-            cleared = None if replacing is None else self._placed(replacing)
-            self.table.upsert(self._placed(rows), self.keys, {"batch_id": batch_id}, cleared)
-
-    def accumulate(self, batch_id: int, subtotals: DataFrame, combine: Mapping[str, str]) -> None:
-        """Fold one row per key into the stored one, with the SQL aggregate given per column."""
-        if not self.awaits(batch_id):
-            return
-        notes = {"batch_id": batch_id}
-
-        def combined(stored: DataFrame) -> DataFrame:
-            aggregates = [F.expr(f"{how}({name}) AS {name}") for name, how in combine.items()]
-            both = stored.drop("bucket").unionByName(subtotals)
-            return self._placed(both.groupBy(*self.keys).agg(*aggregates))
-
-        if not self.table.exists():
-            self.table.replace(self._placed(subtotals), notes)
-        elif self.table.partition_by is None:
-            self.table.replace(combined(self.table.read()), notes)
-        else:
-            subtotals = checkpoint(subtotals)
-            touched = self.table.partitions_of(self._placed(subtotals))
-            merged = combined(self.table.read_partitions(touched))
-            self.table.replace_partitions(merged, touched, notes)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        if not self.bucket_by:
-            return rows
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.bucket_by), F.lit(BUCKETS)))
-
 
 class StreamJob(ABC):
     """A stream into a warehouse, which also holds the stream's checkpoint."""
@@ -136,16 +58,13 @@ class StreamJob(ABC):
 class AggregatingJob(StreamJob):
     """A job whose transformation aggregates in Spark's state store. Changed rows are upserted."""
 
-    def __init__(self, warehouse: Warehouse, sink: Sink):
+    def __init__(self, warehouse: Warehouse, sink: KeyedSink):
         super().__init__(warehouse)
         self.sink = sink
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.sink.awaits(batch_id):
-            # A stateful stream's own session has adaptive execution off, so it could not split a
-            # large partition. Adding the batch to no rows moves it to the warehouse's session.
-            no_rows = self.warehouse.spark.range(0).select()
-            self.sink.upsert(batch_id, union_all([no_rows, batch]))
+            self.sink.add(batch_id, batch)
         else:
             # The table has this batch already, but the state advances only if it is computed.
             batch.write.format("noop").mode("append").save()

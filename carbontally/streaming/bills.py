@@ -12,8 +12,9 @@ from carbontally.models.staging import (
 )
 from carbontally.operators.joins import union_all
 from carbontally.settings import SKU
+from carbontally.sources.sinks import KeyedSink
 from carbontally.sources.warehouse import Warehouse
-from carbontally.streaming.base import AggregatingJob, Sink
+from carbontally.streaming.base import AggregatingJob
 
 _SKU_MONTH = (*SKU, "billing_month")
 
@@ -24,7 +25,7 @@ class SkuTotals(AggregatingJob):
     name = "sku_totals"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, Sink(warehouse, "live_sku_totals", BILL_GRAIN, bucket_by=SKU))
+        super().__init__(warehouse, KeyedSink(warehouse, "live_sku_totals", BILL_GRAIN))
 
     def transform(self, bills: DataFrame) -> DataFrame:
         return stage_bills(bills)
@@ -41,8 +42,7 @@ class BillArrivalMatch(AggregatingJob):
     name = "bill_arrival_match"
 
     def __init__(self, warehouse: Warehouse, patience_hours: int = 720):
-        matches = Sink(warehouse, "bill_arrivals", _SKU_MONTH, partition_by="billing_month")
-        super().__init__(warehouse, matches)
+        super().__init__(warehouse, KeyedSink(warehouse, "bill_arrivals", _SKU_MONTH))
         self.patience_hours = patience_hours
 
     def transform(self, usage: DataFrame, bills: DataFrame) -> DataFrame:

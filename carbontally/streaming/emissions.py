@@ -17,11 +17,12 @@ from carbontally.models.reports import PROJECT_GRAIN
 from carbontally.models.staging import complete_usage, stage_usage
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
-from carbontally.operators.joins import lookup_join
+from carbontally.operators.joins import lookup_join, union_all
 from carbontally.operators.ordering import running_totals
 from carbontally.settings import SKU
+from carbontally.sources.sinks import KeyedSink, Sink, unseen
 from carbontally.sources.warehouse import Warehouse
-from carbontally.streaming.base import Sink, StreamJob
+from carbontally.streaming.base import StreamJob
 
 
 class AllocatingJob(StreamJob):
@@ -46,9 +47,8 @@ class UsageAllocator(AllocatingJob):
         super().__init__(warehouse, ledger)
         self.rows = Sink(warehouse, "live_allocation")
         self.unbilled = Sink(warehouse, "live_unbilled_usage")
-        self.totals = Sink(
-            warehouse, "live_project_totals", PROJECT_GRAIN, bucket_by=["project_id"]
-        )
+        combine = {"allocated_rows": "sum", "co2_mg": "sum", "last_loaded_at": "max"}
+        self.totals = KeyedSink(warehouse, "live_project_totals", PROJECT_GRAIN, combine)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         allocated = self.allocate(batch)
@@ -58,12 +58,11 @@ class UsageAllocator(AllocatingJob):
             F.expr("sum(co2_mg) AS co2_mg"),
             F.expr("max(loaded_at) AS last_loaded_at"),
         )
-        combine = {"allocated_rows": "sum", "co2_mg": "sum", "last_loaded_at": "max"}
         run_together(
             batch.sparkSession,
             lambda: self.rows.append(batch_id, in_kilograms(allocated)),
             lambda: self.unbilled.append(batch_id, unbilled),
-            lambda: self.totals.accumulate(batch_id, subtotals, combine),
+            lambda: self.totals.add(batch_id, subtotals),
         )
 
     def result(self) -> DataFrame:
@@ -77,9 +76,9 @@ class UsageAllocator(AllocatingJob):
 
 
 class RegionRanking(AllocatingJob):
-    """Keeps a greenness ranking per month, and ranks again only the months that a batch touches.
+    """Keeps a greenness ranking per month, which has a row per month, region and provider.
 
-    Each project's monthly sum is stored too, which keeps the distinct counts exact across batches.
+    The projects seen in each are listed too, which keeps the distinct counts exact across batches.
     """
 
     name = "region_intensity"
@@ -88,23 +87,31 @@ class RegionRanking(AllocatingJob):
 
     def __init__(self, warehouse: Warehouse, ledger: Ledger):
         super().__init__(warehouse, ledger)
-        self.projects = Sink(
-            warehouse, "live_region_projects", [*self._GRAIN, "project_id"], "billing_month"
-        )
-        self.ranking = Sink(warehouse, "live_region_ranking", ["billing_month"])
+        self.projects = Sink(warehouse, "live_region_projects", partition_by="billing_month")
+        self.ranking = Sink(warehouse, "live_region_ranking")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("billing_month IS NOT NULL")
         regional = self.allocate(dated).where(in_public_region(self.hosts))
-        subtotals = sum_emissions(regional, self.projects.keys)
-        self.projects.accumulate(batch_id, subtotals, {"co2_mg": "sum"})
+        subtotals = checkpoint(sum_emissions(regional, [*self._GRAIN, "project_id"]))
+        new = subtotals.drop("co2_mg")
+        if self.projects.table.exists():
+            new = unseen(new, self.projects.table.read_around(new), new.columns)
+        self.projects.append(batch_id, new.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+        # The new projects are read back from their table, so a repeated batch finds the same ones.
+        added = self.projects.read().where(f"batch_id = {batch_id}")
+        parts = [subtotals, added.selectExpr("*", "1L AS project_count")]
+        if self.ranking.table.exists():
+            parts.append(self.ranking.read())
         regions = (
-            self.projects.read_around(dated)
+            union_all(parts)
             .groupBy(*self._GRAIN)
             .agg(
+                F.expr("sum(co2_mg) AS co2_mg"),
                 to_kg("sum(co2_mg)").alias("co2_kg"),
-                F.expr("count(*) AS project_count"),
-                mean_mg("sum(co2_mg)", "count(*)").alias("intensity_mg"),
+                F.expr("sum(project_count) AS project_count"),
+                mean_mg("sum(co2_mg)", "sum(project_count)").alias("intensity_mg"),
             )
         )
         greenest_first = Window.partitionBy("billing_month").orderBy("intensity_mg")
@@ -114,10 +121,10 @@ class RegionRanking(AllocatingJob):
                 "greenness_rank": F.rank().over(greenest_first).cast("long"),
             }
         )
-        self.ranking.upsert(batch_id, ranked.drop("intensity_mg"))
+        self.ranking.replace(batch_id, ranked.drop("intensity_mg"))
 
     def result(self) -> DataFrame:
-        return self.ranking.read()
+        return self.ranking.read().drop("co2_mg")
 
 
 class TargetAlerts(AllocatingJob):
@@ -125,6 +132,7 @@ class TargetAlerts(AllocatingJob):
 
     The budget is the year before plus ``growth_pct``. A late row or a credit can move a crossing
     or undo it, so sums are stored per load time, and a batch's projects are judged afresh.
+    One that is within its budget is stored without a crossing, which withdraws any earlier alert.
     """
 
     name = "target_alerts"
@@ -137,31 +145,33 @@ class TargetAlerts(AllocatingJob):
         base = self._sums(ledger.raw_usage, year - 1, ["project_id"]).where("co2_mg > 0")
         budget = f"co2_mg * {100 + growth_pct}BD / 100 AS budget_mg"
         self.budgets = checkpoint(base.selectExpr("project_id", budget))
-        self.loads = Sink(
-            warehouse, "live_project_loads", ["project_id", "loaded_at"], bucket_by=["project_id"]
+        self.loads = KeyedSink(
+            warehouse, "live_project_loads", ["project_id", "loaded_at"], {"co2_mg": "sum"}
         )
-        self.alerts = Sink(warehouse, "target_alerts", ["project_id"])
+        self.alerts = KeyedSink(warehouse, "target_alerts", ["project_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         subtotals = checkpoint(self._sums(batch, self.year, self.loads.keys))
-        self.loads.accumulate(batch_id, subtotals, {"co2_mg": "sum"})
+        self.loads.add(batch_id, subtotals)
         project = ["project_id"]
-        affected = self.budgets.join(subtotals.select(*project).distinct(), project, "semi")
-        loads = lookup_join(self.loads.read_around(subtotals), affected, project)
+        in_batch = subtotals.select(*project).distinct()
+        affected = checkpoint(lookup_join(self.budgets, in_batch, project, "semi"))
+        loads = lookup_join(self.loads.read(among=affected.select(*project)), affected, project)
         alerts = (
             running_totals(loads, ["co2_mg"], ["loaded_at"], group_by=project)
             .where("running_co2_mg > budget_mg")
-            .groupBy("project_id", to_kg("budget_mg").alias("budget_kg"))
+            .groupBy(*project)
             .agg(
                 F.expr("min(loaded_at) AS crossed_at"),
                 to_kg("min_by(running_co2_mg, loaded_at)").alias("kg_at_crossing"),
                 to_kg("max(group_co2_mg)").alias("final_kg"),
             )
         )
-        self.alerts.upsert(batch_id, alerts, replacing=affected)
+        judged = affected.select(*project, to_kg("budget_mg").alias("budget_kg"))
+        self.alerts.add(batch_id, judged.join(alerts, project, "left"))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("crossed_at IS NOT NULL")
 
     def _sums(self, raw_usage: DataFrame, year: int, keys: list[str]) -> DataFrame:
         return sum_emissions(customer_rows(self.allocate(raw_usage.where(billed_in(year)))), keys)

@@ -7,11 +7,12 @@ from carbontally.functions.periods import loaded_late, utc_day
 from carbontally.models.staging import usable_bills
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
-from carbontally.operators.joins import lookup_join, null_safe_join
+from carbontally.operators.joins import lookup_join
 from carbontally.sources.exports import USAGE_EXPORT, parse_lines
 from carbontally.sources.schemas import USAGE_IDENTITY
+from carbontally.sources.sinks import KeyedSink, Sink, unseen
 from carbontally.sources.warehouse import Warehouse
-from carbontally.streaming.base import Sink, StreamJob
+from carbontally.streaming.base import StreamJob
 
 
 class UsageExportLoader(StreamJob):
@@ -21,19 +22,19 @@ class UsageExportLoader(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        key = ["file_name"]
-        self.files = Sink(warehouse, "streamed_usage_files", key)
-        self.usage = Sink(warehouse, "streamed_usage", key, bucket_by=key)
-        self.quarantine = Sink(warehouse, "streamed_usage_rejected_lines", key)
+        combine = {"latest": "max", "deliveries": "sum"}
+        self.files = KeyedSink(warehouse, "streamed_usage_files", ["file_name"], combine)
+        self.usage = Sink(warehouse, "streamed_usage")
+        self.quarantine = Sink(warehouse, "streamed_usage_rejected_lines")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(USAGE_EXPORT.matches())
         deliveries = arrived.groupBy("file_name").agg(
             F.expr("max(struct(delivered_at, file_id)) AS latest"), F.expr("count(*) AS deliveries")
         )
-        self.files.accumulate(batch_id, deliveries, {"latest": "max", "deliveries": "sum"})
+        self.files.add(batch_id, deliveries)
         # Winners are read from the updated table, so a repeated batch finds the same ones.
-        winner_ids = self.files.read().select("latest.file_id")
+        winner_ids = self.files.read(among=deliveries.select("file_name")).select("latest.file_id")
         winners = lookup_join(arrived, winner_ids, ["file_id"], "semi")
         lines, names = checkpoint(parse_lines(winners)), winners.select("file_name")
         run_together(
@@ -56,8 +57,8 @@ class UsageExportLoader(StreamJob):
 class ResentUsageFilter(StreamJob):
     """Appends each usage row of a stream once, however much later its copies come.
 
-    The stored table is the memory of what was seen, and a batch consults only its own billing
-    months there. A state store would have to hold every row a second time, for ever.
+    The stored table is the memory of what was seen, and a batch only scans its own billing months
+    there. A state store would have to hold every row a second time, for ever.
     """
 
     name = "drop_resent_usage"
@@ -67,11 +68,11 @@ class ResentUsageFilter(StreamJob):
         self.usage = Sink(warehouse, "distinct_usage", partition_by="billing_month")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.groupBy(*USAGE_IDENTITY).agg(F.expr("min(loaded_at) AS loaded_at"))
+        rows = batch.groupBy(*USAGE_IDENTITY).agg(F.expr("min(loaded_at) AS loaded_at"))
         if self.usage.table.exists():
-            seen = self.usage.read_around(batch).select(*USAGE_IDENTITY)
-            unseen = null_safe_join(unseen, seen, USAGE_IDENTITY, "anti")
-        self.usage.append(batch_id, unseen)
+            rows = checkpoint(rows)
+            rows = unseen(rows, self.usage.table.read_around(rows), USAGE_IDENTITY)
+        self.usage.append(batch_id, rows)
 
     def result(self) -> DataFrame:
         return self.usage.read()
@@ -95,7 +96,7 @@ class LoadQualityMonitor(StreamJob):
         super().__init__(warehouse)
         billed = usable_bills(raw_bills).selectExpr("sku_description", "true AS is_billed")
         self.billed = checkpoint(billed.distinct())
-        self.days = Sink(warehouse, "daily_load_quality", ["load_day"])
+        self.days = Sink(warehouse, "daily_load_quality")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = lookup_join(batch, self.billed, ["sku_description"], "left").withColumns(
@@ -107,7 +108,10 @@ class LoadQualityMonitor(StreamJob):
         )
         counts = [F.expr(f"count_if({rule}) AS {name}") for name, rule in self.COUNTS.items()]
         daily = rows.groupBy("load_day").agg(*counts)
-        self.days.accumulate(batch_id, daily, dict.fromkeys(self.COUNTS, "sum"))
+        if self.days.table.exists():
+            sums = [F.sum(name).alias(name) for name in self.COUNTS]
+            daily = daily.unionByName(self.days.read()).groupBy("load_day").agg(*sums)
+        self.days.replace(batch_id, daily)
 
     def result(self) -> DataFrame:
         return self.days.read().selectExpr(

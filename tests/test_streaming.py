@@ -1,17 +1,20 @@
 """Streams reach the batch result from shuffled arrivals, across a failure and restarts."""
 
 import random
+from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from carbontally.crosscheck import sql_for
 from carbontally.registry import JOBS
 from carbontally.session import RECOMMENDED_SETTINGS
-from carbontally.sources.schemas import RAW_SKU_BILLS
-from carbontally.streaming.base import Sink
+from carbontally.sources.schemas import RAW_SKU_BILLS, MissingColumnsError
+from carbontally.sources.sinks import KeyedSink, Sink
 from carbontally.streaming.bills import SkuTotals
-from tests.builders import bill, write_tables
+from tests.builders import USAGE_HEADER, bill, delivery, frame, use, write_tables
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.faults import stop_after_publishing, stop_before_publishing
 from tests.odd_data import odd_tables
@@ -98,3 +101,54 @@ def test_a_repeated_batch_is_ignored_and_a_lost_checkpoint_is_noticed(spark, war
     assert sink.read().count() == 4
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         sink.append(0, spark.range(2))
+
+
+def rows_ever_written(warehouse) -> int:
+    """Superseded files are retired, not deleted, so they are all still there to count."""
+    return sum(pq.read_metadata(f).num_rows for f in Path(warehouse.root).rglob("part-*.parquet"))
+
+
+def new_projects(batch: int, **stamps) -> list[tuple]:
+    return [use(f"p{batch}-{n}", f"sku{batch}-{n}", 1.0, **stamps) for n in range(40)]
+
+
+@pytest.mark.parametrize(("job", "streamed", "_"), STREAMS, ids=[s[0] for s in STREAMS])
+def test_a_batch_writes_no_more_for_the_history_before_it(
+    spark, warehouse, tmp_path, job, streamed, _
+):
+    def arrivals(batch):
+        usage = new_projects(batch)
+        lines = [USAGE_HEADER, *(",".join(map(str, row[:5])) for row in usage)]
+        files = [delivery(batch, "\n".join(lines), "project_usage")]
+        return {USAGE: usage * 2, BILLS: [bill(row[1], 1.0) for row in usage], FILES: files}
+
+    folder, batches, written = tmp_path / "data", range(5), [0]
+    static = {BILLS: [row for n in batches for row in arrivals(n)[BILLS]], "dim_regions": []}
+    write_tables(folder, **{name: rows for name, rows in static.items() if name not in streamed})
+    last_year = [row for batch in batches for row in new_projects(batch, month=date(2024, 1, 1))]
+    write_tables(folder, raw_project_usage=last_year)
+    for batch in batches:
+        data_dir = write_tables(folder, **{name: arrivals(batch)[name] for name in streamed})
+        JOBS[job](spark, data_dir, warehouse.root)
+        written.append(rows_ever_written(warehouse))
+    assert 0 < written[5] - written[4] <= written[2] - written[1]
+
+
+def test_changes_are_folded_in_now_and_then_without_changing_the_rows(spark, warehouse):
+    sink = KeyedSink(warehouse, "totals", ["key"], {"total": "sum"})
+    for batch_id in [*range(9), 8, 9]:
+        rows = [(None, 1, batch_id), ("a", 2, None if batch_id == 9 else batch_id)]
+        sink.add(batch_id, frame(spark, "key string, total bigint, latest bigint", rows))
+    assert_same_rows(sink.read(), [(None, 10, 9), ("a", 20, None)])
+    assert sink.table.read().count() == 4
+
+
+def test_streamed_files_may_keep_their_export_headers_but_not_lack_a_column(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", raw_sku_bills=[bill("vm", 1.0)])
+    exported = frame(spark, BILLS, [bill("vm", 2.0)]).withColumnsRenamed(RAW_SKU_BILLS.headers)
+    exported.write.parquet(f"{data_dir}/{BILLS}.parquet", mode="append")
+    totals = JOBS["stream_sku_totals"](spark, data_dir)
+    assert_same_rows(totals.select("sku_description", "total_emissions_kgco2"), [("vm", 3)])
+    exported.drop("Usage category").write.parquet(f"{tmp_path}/narrow/{BILLS}.parquet")
+    with pytest.raises(MissingColumnsError):
+        JOBS["stream_sku_totals"](spark, f"{tmp_path}/narrow")
