@@ -3,9 +3,8 @@
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from carbontally.filesystem import Location
 from carbontally.models.allocation import condense
 from carbontally.models.catalog import LAYERS, MARTS, VIEWS
 from carbontally.models.ledger import SOURCES, Ledger
@@ -13,62 +12,83 @@ from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import union_all
 from carbontally.settings import Hosts
-from carbontally.sources.schemas import DIM_REGIONS, Source
-from carbontally.sources.warehouse import MissingRelationError, Warehouse, publish_view
+from carbontally.sources.origins import CatalogTable, Files, Origin, namespace_warehouse
+from carbontally.sources.schemas import DIM_REGIONS, RAW_SKU_BILLS
+from carbontally.sources.warehouse import MissingRelationError, Table, Warehouse, publish_view
 
 MODELS = (*VIEWS, *MARTS)
+MERGED_BILLS_TABLE = "merged_sku_bills"
+
 _TABLES = (DIM_REGIONS.name, *MARTS)
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
 class ModelBuild:
-    """The models of one warehouse, over the sources at ``locations``.
+    """The models of one warehouse, over the sources that ``origins`` gives by name.
 
     Views are session objects in Spark, so the warehouse only records that one was published. Any
-    session can then :meth:`read` it, and gets it over the sources as they are at that moment.
-    With ``parallel``, the marts are written side by side rather than in turn.
+    session can then :meth:`read` it, and each run renews it for the session's SQL. A run opens the
+    sources once, so the views reflect the same files as the marts that it built. With
+    ``parallel``, those are written side by side rather than in turn.
     """
 
-    def __init__(self, warehouse: Warehouse, locations: Mapping[str, str], parallel: bool = True):
+    def __init__(self, warehouse: Warehouse, origins: Mapping[str, Origin], parallel: bool = True):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.locations = locations
+        self.origins = origins
         self.parallel = parallel
+        self._ledger = self._open_sources()
 
     @classmethod
-    def from_folder(cls, warehouse: Warehouse, data_dir: str) -> "ModelBuild":
-        locations = {source.name: source.locate(warehouse.spark, data_dir) for source in SOURCES}
-        return cls(warehouse, locations)
+    def from_folder(cls, warehouse: Warehouse, data_dir: str, **others: Origin) -> "ModelBuild":
+        """Read the tables of a data folder, except where the warehouse keeps its own.
+
+        Those are a region list that was seeded or refreshed, and bills that exports were merged
+        into. Origins that are given by a source's name come before both.
+        """
+        spark = warehouse.spark
+        origins = {s.name: Files(spark, s, s.locate(spark, data_dir)) for s in SOURCES}
+        if _is_maintained(regions := warehouse.table(DIM_REGIONS.name)):
+            origins[DIM_REGIONS.name] = regions
+        if (bills := warehouse.table(MERGED_BILLS_TABLE)).exists():
+            origins[RAW_SKU_BILLS.name] = bills
+        return cls(warehouse, origins | others)
 
     def run(self, layers: Collection[str] = tuple(LAYERS), resume: bool = False) -> list[str]:
         """Build these layers and return the names of the relations that were published.
 
-        With ``resume``, a table that was finished from the very same inputs is left as it is.
+        With ``resume``, a table that was finished from the very same inputs is left as it is. A
+        region list that was seeded or refreshed always is.
         """
         self._require_upstream(layers)
-        inputs = self._fingerprint()
-        ledger = self._open_sources()
+        ledger = self._ledger = self._open_sources()
+        inputs = [*(self.origins[s.name].fingerprint() for s in SOURCES), repr(ledger.hosts)]
         views = [name for name in VIEWS if _LAYER_OF[name] in layers]
-        for name in views:
-            publish_view(name, VIEWS[name].define(ledger))
-            record = self._view_record(name)
-            if not record.exists():
-                record.create_text("")
+        for name, view in VIEWS.items():
+            if (is_published := self.is_published(name)) or name in views:
+                publish_view(name, view.define(ledger))
+                if not is_published:
+                    self.warehouse.view_record(name).create_text("")
         tables = list(_TABLES) if "marts" in layers else []
+        if _is_maintained(self.warehouse.table(DIM_REGIONS.name)):
+            tables = [name for name in tables if name in MARTS]
         if resume:
             tables = [t for t in tables if self.warehouse.table(t).notes().get("inputs") != inputs]
-        self._store(tables, ledger, {"inputs": inputs})
+        self._store(tables, {"inputs": inputs})
         return views + tables
 
+    def is_published(self, name: str) -> bool:
+        find = self.warehouse.view_record if name in VIEWS else self.warehouse.table
+        return find(name).exists()
+
     def read(self, names: Iterable[str] = MODELS) -> dict[str, DataFrame]:
-        """Published relations by name. Views are also renewed in the session's catalog."""
-        ledger = self._open_sources()
+        """Published relations by name. Nothing is built or changed."""
 
         def relation(name: str) -> DataFrame:
             if name not in VIEWS:
                 return self.warehouse.table(name).read()
             self._require_view(name)
-            return publish_view(name, VIEWS[name].define(ledger))
+            return VIEWS[name].define(self._ledger)
 
         return {name: relation(name) for name in names}
 
@@ -86,8 +106,14 @@ class ModelBuild:
             for name, relation in self.read(names).items()
         )
 
-    def _store(self, names: list[str], ledger: Ledger, notes: Mapping) -> None:
+    def register_marts(self, namespace: str) -> None:
+        """List the stored marts in a namespace of the catalog, for SQL readers."""
+        for mart in MARTS:
+            self.warehouse.table(mart).register(f"{namespace}.{mart}")
+
+    def _store(self, names: list[str], notes: Mapping) -> None:
         """Write tables. The raw data is scanned and allocated once for all of the marts."""
+        ledger = self._ledger
         shared = checkpoint(condense(ledger.allocated)) if MARTS.keys() & names else None
 
         def store(name: str) -> None:
@@ -101,14 +127,8 @@ class ModelBuild:
                 store(name)
 
     def _open_sources(self) -> Ledger:
-        def load(source: Source) -> DataFrame:
-            return source.read_location(self.spark, self.locations[source.name])
-
-        return Ledger(load, Hosts.from_session(self.spark))
-
-    def _fingerprint(self) -> list[str]:
-        files = [Location(self.spark, self.locations[s.name]).fingerprint() for s in SOURCES]
-        return [*files, repr(Hosts.from_session(self.spark))]
+        hosts = Hosts.from_session(self.spark)
+        return Ledger(lambda source: source.conform(self.origins[source.name].read()), hosts)
 
     def _require_upstream(self, layers: Collection[str]) -> None:
         order = list(LAYERS)
@@ -120,9 +140,24 @@ class ModelBuild:
                 self._require_view(name)
 
     def _require_view(self, name: str) -> None:
-        if not self._view_record(name).exists():
+        if not self.is_published(name):
             layer = _LAYER_OF[name]
             raise MissingRelationError(f"{name} is missing: build the {layer} layer first")
 
-    def _view_record(self, name: str) -> Location:
-        return Location(self.spark, f"{self.warehouse.root}/_views/{name}")
+
+def build_in_catalog(
+    spark: SparkSession, bills: str, usage: str, regions: str, namespace: str
+) -> None:
+    """Build from three catalog tables, and keep the marts as tables of ``namespace``.
+
+    They lie in the namespace's own folder, and keep their names and locations from build to build.
+    """
+    origins = {s.name: CatalogTable(spark, n) for s, n in zip(SOURCES, (bills, usage, regions))}
+    build = ModelBuild(namespace_warehouse(spark, namespace), origins)
+    build.run()
+    build.register_marts(namespace)
+
+
+def _is_maintained(regions: Table) -> bool:
+    """Whether the stored list is more than the copy that a build leaves of its input."""
+    return regions.exists() and "inputs" not in regions.notes()

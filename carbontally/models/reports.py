@@ -26,6 +26,8 @@ GREENNESS_TIERS = (
 )
 LAST_TIER = "Very High Carbon"
 
+_DISTINCT_SKUS = "count(DISTINCT sku_description)"
+
 
 def category_column(category: str) -> str:
     return f"co2_{column_label(category)}_kg"
@@ -47,12 +49,12 @@ def greenness_tier(greenness_rank: str) -> Column:
     return F.expr(f"CASE {' '.join(tiers)} ELSE '{LAST_TIER}' END")
 
 
-def project_totals(allocated: DataFrame) -> DataFrame:
+def project_totals(allocated: DataFrame, sku_count: str = _DISTINCT_SKUS) -> DataFrame:
     """The project report before shares and ranks, with its rounded total as ``total_mg``."""
     return allocated.groupBy(*PROJECT_GRAIN).agg(
         round_mg("sum(co2_mg)", 4).alias("total_mg"),
         *category_breakdown(USAGE_CATEGORIES, 4),
-        F.expr("count(DISTINCT sku_description) AS sku_count"),
+        F.expr(f"{sku_count} AS sku_count"),
         F.expr("bool_or(is_uncategorized) AS has_uncategorized_skus"),
     )
 
@@ -68,9 +70,12 @@ def rank_emitters(totals: DataFrame) -> DataFrame:
     )
 
 
-def project_report(allocated: DataFrame) -> DataFrame:
-    """Rank projects, admin included. A project has a row for each of its regions and providers."""
-    return rank_emitters(project_totals(allocated)).select(
+def project_report(allocated: DataFrame, sku_count: str = _DISTINCT_SKUS) -> DataFrame:
+    """Rank projects, admin included. A project has a row for each of its regions and providers.
+
+    Rows that are summed over SKUs already need their own aggregate for ``sku_count``.
+    """
+    return rank_emitters(project_totals(allocated, sku_count)).select(
         *PROJECT_GRAIN,
         "total_co2_kg",
         *map(category_column, USAGE_CATEGORIES),

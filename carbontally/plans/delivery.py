@@ -3,54 +3,99 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.models.build import ModelBuild
+from carbontally.functions.text import is_one_of
+from carbontally.models.build import MERGED_BILLS_TABLE, ModelBuild
+from carbontally.models.catalog import REGION_MART
 from carbontally.models.staging import BILL_GRAIN
+from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
-from carbontally.operators.joins import union_all
+from carbontally.operators.joins import null_safe_join, union_all
 from carbontally.quality.checks import run_checks
 from carbontally.quality.suite import CHECKS, REPORT_TABLE
-from carbontally.sources.exports import BILL_EXPORT, EXPORTS, load_exports
-from carbontally.sources.schemas import DIM_REGIONS, RAW_SKU_BILLS
-from carbontally.sources.warehouse import Warehouse
+from carbontally.sources.exports import BILL_EXPORT, EXPORTS, load_exports, read_deliveries
+from carbontally.sources.regions import refresh_dimension
+from carbontally.sources.schemas import DIM_REGIONS, RAW_SKU_BILLS, REGION_UPDATES
+from carbontally.sources.warehouse import Table, Warehouse
 
-MERGED_BILLS_TABLE = "merged_sku_bills"
 BILL_KEY = (*BILL_GRAIN, "product_category", "billing_month")
 
 
-def run_delivery(files: DataFrame, regions_location: str, warehouse: Warehouse) -> DataFrame:
+def run_delivery(data_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the exports, build all models on them, and return the stored report of their tests.
 
     Failed tests are reported, but hold nothing back.
     """
-    load_exports(files, warehouse, *EXPORTS)
-    locations = {DIM_REGIONS.name: regions_location}
-    for export in EXPORTS:
-        [locations[export.source.name]] = warehouse.table(export.source.name).folders()
-    build = ModelBuild(warehouse, locations)
+    load_exports(read_deliveries(warehouse.spark, data_dir), warehouse, *EXPORTS)
+    loaded = {export.source.name: warehouse.table(export.source.name) for export in EXPORTS}
+    build = ModelBuild.from_folder(warehouse, data_dir, **loaded)
     build.run()
     return warehouse.publish(REPORT_TABLE, run_checks(build.read(), CHECKS))
 
 
+def run_periodic_update(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Refresh the stored regions, merge delivered bills, and rebuild the reports from both.
+
+    A new warehouse is first given the folder's regions and bills, and reports built on those.
+    Returns the region report beside each region's and provider's total from before the update.
+    """
+    spark = warehouse.spark
+    regions, bills = warehouse.table(DIM_REGIONS.name), _bills_table(warehouse)
+    seed, report = DIM_REGIONS.read(spark, data_dir), warehouse.table(REGION_MART)
+    run_together(
+        spark,
+        lambda: _start_as(regions, seed),
+        lambda: _start_as(bills, RAW_SKU_BILLS.read(spark, data_dir)),
+    )
+    if not report.exists():
+        ModelBuild.from_folder(warehouse, data_dir).run()
+    site = ["region", "provider"]
+    total = F.expr("sum(total_co2_kg) AS previous_total_co2_kg")
+
+    def merge() -> None:
+        exported = _exported_bills(read_deliveries(spark, data_dir), warehouse)
+        bills.upsert(exported, BILL_KEY, replacing=exported)
+
+    previous, *_ = run_together(
+        spark,
+        lambda: checkpoint(report.read().groupBy(*site).agg(total)),
+        lambda: refresh_dimension(warehouse, seed, REGION_UPDATES.read(spark, data_dir)),
+        merge,
+    )
+    ModelBuild.from_folder(warehouse, data_dir).run()
+    return null_safe_join(report.read(), previous, site, "left")
+
+
 def merge_bills(files: DataFrame, history: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let exported lines replace the stored bills of their key, and report on every key.
 
-    The stored bills start out as ``history``. Only months with new lines are rewritten, and all
-    of them become visible together, so a stopped merge is simply run again.
+    The stored bills start out as ``history``. Only months with new lines are rewritten, and one
+    record lets all of them in, so a stopped merge is simply run again.
     """
-    table = warehouse.table(MERGED_BILLS_TABLE, partition_by="billing_month")
+    table = _bills_table(warehouse)
+    _, exported = run_together(
+        warehouse.spark,
+        lambda: _start_as(table, history),
+        lambda: _exported_bills(files, warehouse),
+    )
+    touched = is_one_of("billing_month", table.partitions_of(exported))
+    superseded = checkpoint(table.read().where(touched))
+    table.upsert(exported, BILL_KEY, replacing=exported)
+    after = table.read()
+    return _merge_report(superseded.unionByName(after.where(~touched)), exported, after)
 
-    def stored_bills() -> DataFrame:
-        if not table.exists():
-            table.replace(history)
-        return table.read()
 
-    def exported_bills() -> DataFrame:
-        load_exports(files, warehouse, BILL_EXPORT)
-        return RAW_SKU_BILLS.conform(warehouse.table(RAW_SKU_BILLS.name).read())
+def _bills_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(MERGED_BILLS_TABLE, partition_by="billing_month")
 
-    before, exported = run_together(warehouse.spark, stored_bills, exported_bills)
-    table.upsert(exported, BILL_KEY, replacing=exported)
-    return _merge_report(before, exported, table.read())
+
+def _start_as(table: Table, rows: DataFrame) -> None:
+    if not table.exists():
+        table.replace(rows)
+
+
+def _exported_bills(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    load_exports(files, warehouse, BILL_EXPORT)
+    return RAW_SKU_BILLS.conform(warehouse.table(RAW_SKU_BILLS.name).read())
 
 
 def _merge_report(before: DataFrame, exported: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,144 +1,213 @@
 """Keeping the project report current without reading old raw rows again."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.models.allocation import PLACEMENT, allocate, condense
+from carbontally.filesystem import Location
+from carbontally.functions.amounts import to_mg
+from carbontally.models.allocation import allocate
 from carbontally.models.catalog import PROJECT_MART
-from carbontally.models.ledger import Ledger
 from carbontally.models.reports import PROJECT_GRAIN, project_report
 from carbontally.models.staging import BILL_GRAIN, STAGED_BILL_COLUMNS, stage_bills, stage_usage
+from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.concurrency import run_together
-from carbontally.operators.joins import lookup_join, null_safe_join, union_all
-from carbontally.settings import SKU
-from carbontally.sources.warehouse import Table, Warehouse
-
+from carbontally.operators.joins import null_safe_join, union_all
+from carbontally.settings import Hosts
+from carbontally.sources.schemas import DIM_REGIONS, RAW_PROJECT_USAGE, RAW_SKU_BILLS, Source
+from carbontally.sources.sinks import KeyedSink, Sink, unseen
+from carbontally.sources.warehouse import Warehouse
+
+_ARRIVING = (RAW_SKU_BILLS, RAW_PROJECT_USAGE)
+_PROJECT_SKU = (*PROJECT_GRAIN, "sku_description")
+# Bounds of loaded_at in epoch microseconds.
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_PROGRESS = "applied_until"
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
 class _Load:
-    """The rows loaded from ``since`` up to, not including, ``until``, in epoch microseconds."""
-
-    since: int | None
-    until: int
-
-    @classmethod
-    def missing_from(cls, table: Table, until: int) -> "_Load | None":
-        since = table.notes().get(_PROGRESS)
-        return cls(since, until) if since is None or since < until else None
+    """The rows of some files with a ``loaded_at`` from each file's own start up to ``until``.
 
-    @property
-    def is_first(self) -> bool:
-        return self.since is None
-
-    @property
-    def notes(self) -> dict:
-        return {_PROGRESS: self.until}
-
-    def rows_of(self, raw: DataFrame) -> DataFrame:
-        start = "" if self.is_first else f"loaded_at >= timestamp_micros({self.since}) AND "
-        return raw.where(f"{start}loaded_at < timestamp_micros({self.until})")
+    ``files`` maps each table to its files, and those to their stamp and start. ``series`` is the
+    number of the load with which the applied tables last began afresh.
+    """
 
-    def stamped(self, df: DataFrame, *columns: str) -> DataFrame:
-        return df.selectExpr(*columns, f"{self.until}L AS load_end")
+    number: int
+    series: int
+    until: int
+    files: dict[str, dict[str, tuple[str, int]]]
 
 
 class IncrementalProjectMart:
-    """The project report, and the three tables from which a load can bring it up to date.
+    """The project report, the record of applied loads, and the sums that a load is added to.
 
-    A new bill changes its SKU's total and with it every earlier allocation of that SKU, each of
-    which is rounded on its own. So the staged usage is kept, and that of re-billed SKUs alone is
-    allocated again. Each table notes how far it has applied the loads and carries on from there,
-    so a replay or a restart doubles nothing. Rows must not arrive with a ``loaded_at`` that lies
-    before an applied load's end.
+    Progress is kept by file, so a row is applied whenever it lands, whatever its ``loaded_at``. A
+    load is recorded first and then taken exactly once by each table, so a replay or a restart
+    doubles nothing. Should an applied file change or vanish, the sums are built afresh.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, data_dir: str):
         self.spark = warehouse.spark
-        self.bills = warehouse.table("applied_bills")
-        self.usage = warehouse.table("applied_usage")
-        self.allocation = warehouse.table("applied_allocation")
+        self.data_dir = data_dir
+        self.state_dir = f"{warehouse.root}/_incremental"
         self.mart = warehouse.table(PROJECT_MART)
 
-    def apply(self, ledger: Ledger, until: datetime) -> None:
-        """Take in, as one load, the rows not yet applied that were loaded before ``until``."""
-        self._apply(ledger, _epoch_micros(until))
+    def catch_up(self, cutoffs: Sequence[datetime] = ()) -> None:
+        """Take in the new rows as a load up to each cut-off, and then one with the rest."""
+        recorded = Location(self.spark, f"{self.state_dir}/loads").children()
+        count = sum(name.endswith(".json") for name in recorded)
+        loads = [_Load(**json.loads(self._record(n).read_text())) for n in range(count)]
+        landed = {s.name: Location(self.spark, self._locate(s)).data_files() for s in _ARRIVING}
+        stamps = {file: stamp for files in landed.values() for file, stamp in files.items()}
+        series = loads[-1].series if loads else 0
+        applied = {
+            (file, stamp): load.until
+            for load in loads[series:]
+            for files in load.files.values()
+            for file, (stamp, _) in files.items()
+        }
+        if not applied.keys() <= stamps.items():
+            series, applied = count, {}
+        elif loads:
+            self._apply(loads[-1])
+
+        micros = [(cutoff - _EPOCH) // timedelta(microseconds=1) for cutoff in cutoffs]
+        for until in [*sorted(micros), _LATEST]:
+            due = {name: {} for name in landed}
+            for name, files in landed.items():
+                for file, stamp in files.items():
+                    if (start := applied.get((file, stamp), _EARLIEST)) < until:
+                        due[name][file] = (stamp, start)
+            load = _Load(count, series, until, due)
+            if self._is_worth_applying(load):
+                self._record(count).create_text(json.dumps(asdict(load)))
+                self._apply(load)
+                applied |= {(f, stamps[f]): until for files in due.values() for f in files}
+                count += 1
+
+    def _is_worth_applying(self, load: _Load) -> bool:
+        """The last load of a run counts even without rows, as it completes its files."""
+        if load.until == _LATEST:
+            return any(load.files.values()) or load.number == load.series
+        return not all(self._rows(load, source).isEmpty() for source in _ARRIVING)
+
+    def _apply(self, load: _Load) -> None:
+        if self.mart.notes().get("load") == load.number:
+            return
+        sums = _ProjectSums(Warehouse(self.spark, f"{self.state_dir}/since-load-{load.series}"))
+        regions, hosts = DIM_REGIONS.read(self.spark, self.data_dir), Hosts.from_session(self.spark)
+        with short_lived_checkpoints():
+            sums.add(
+                load.number - load.series,
+                stage_bills(self._rows(load, RAW_SKU_BILLS)),
+                stage_usage(self._rows(load, RAW_PROJECT_USAGE), regions, hosts),
+            )
+            current = project_report(sums.totals.read(), sku_count="sum(new_skus)")
+            stored = self.mart.read() if self.mart.exists() else current.limit(0)
+            previous = stored.selectExpr(
+                *PROJECT_GRAIN,
+                "total_co2_kg AS previous_total_co2_kg",
+                "co2_rank AS previous_co2_rank",
+            )
+            updated = null_safe_join(current, previous, PROJECT_GRAIN, "left")
+            self.mart.replace(updated, {"load": load.number})
 
-    def catch_up(self, ledger: Ledger, cutoffs: Sequence[datetime] = ()) -> None:
-        """Take in a load up to each cut-off, and then one with the rest, even if it is empty."""
-        ends = sorted(map(_epoch_micros, cutoffs))
-        for end in [*ends, max([*ends, _last_load(ledger)]) + 1]:
-            self._apply(ledger, end)
+    def _rows(self, load: _Load, source: Source) -> DataFrame:
+        by_start = defaultdict(list)
+        for file, (_, start) in load.files[source.name].items():
+            by_start[start].append(file)
+        parts = []
+        for start, files in by_start.items():
+            rows = source.read_location(self.spark, self._locate(source), files)
+            if start > _EARLIEST:
+                rows = rows.where(f"loaded_at >= timestamp_micros({start}) OR loaded_at IS NULL")
+            if load.until < _LATEST:
+                rows = rows.where(f"loaded_at < timestamp_micros({load.until})")
+            parts.append(rows)
+        return union_all(parts or [source.no_rows(self.spark)])
 
-    def _apply(self, ledger: Ledger, end: int) -> None:
-        # A stopped run may have carried one of the first tables further than this run asks for.
-        end = max(end, *(table.notes().get(_PROGRESS, end) for table in (self.bills, self.usage)))
-        run_together(
-            self.spark, lambda: self._add_bills(ledger, end), lambda: self._add_usage(ledger, end)
-        )
-        self._reallocate(end)
-        self._rerank(end)
+    def _locate(self, source: Source) -> str:
+        return source.locate(self.spark, self.data_dir)
 
-    def _add_bills(self, ledger: Ledger, end: int) -> None:
-        if not (load := _Load.missing_from(self.bills, end)):
-            return
-        totals = load.stamped(stage_bills(load.rows_of(ledger.raw_bills)), *STAGED_BILL_COLUMNS)
-        if not load.is_first:
-            totals = (
-                totals.unionByName(self.bills.read())
-                .groupBy(*BILL_GRAIN)
-                .agg(
-                    F.expr("sum(total_emissions_kgco2) AS total_emissions_kgco2"),
-                    F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
-                    F.expr("sum(product_category_variants) AS product_category_variants"),
-                    F.expr("max(load_end) AS load_end"),
-                )
-            )
-        self.bills.replace(totals, load.notes)
+    def _record(self, number: int) -> Location:
+        return Location(self.spark, f"{self.state_dir}/loads/{number:08}.json")
 
-    def _add_usage(self, ledger: Ledger, end: int) -> None:
-        if not (load := _Load.missing_from(self.usage, end)):
-            return
-        staged = stage_usage(load.rows_of(ledger.raw_usage), ledger.regions, ledger.hosts)
-        self.usage.append(load.stamped(staged, *PLACEMENT, *SKU, "usage_pct_of_total"), load.notes)
 
-    def _reallocate(self, end: int) -> None:
-        if not (load := _Load.missing_from(self.allocation, end)):
-            return
-        bills, usage = self.bills.read().drop("load_end"), self.usage.read()
-        if load.is_first:
-            parts = [allocate(usage, bills)]
-        else:
-            is_new = F.expr(f"load_end > {load.since}")
-            rebilled = self.bills.read().where(is_new).select(*SKU)
-            parts = [
-                allocate(usage.where(is_new), bills),
-                allocate(usage.where(~is_new), bills.join(rebilled, list(SKU), "semi")),
-                lookup_join(self.allocation.read(), rebilled, SKU, "anti"),
-            ]
-        self.allocation.replace(condense(union_all(parts)), load.notes)
-
-    def _rerank(self, end: int) -> None:
-        if not (load := _Load.missing_from(self.mart, end)):
-            return
-        current = project_report(self.allocation.read())
-        stored = self.mart.read() if self.mart.exists() else current.limit(0)
-        previous = stored.selectExpr(
-            *PROJECT_GRAIN, "total_co2_kg AS previous_total_co2_kg", "co2_rank AS previous_co2_rank"
-        )
-        self.mart.replace(null_safe_join(current, previous, PROJECT_GRAIN, "left"), load.notes)
+class _ProjectSums:
+    """Exact sums per project and usage category. A load only appends to each of these tables.
 
+    A new bill changes its SKU's total and with it every earlier allocation of that SKU, each of
+    which is rounded on its own. So the staged usage is kept, and that of re-billed SKUs alone is
+    allocated again to give corrections.
+    """
 
-def _epoch_micros(moment: datetime) -> int:
-    return (moment - _EPOCH) // timedelta(microseconds=1)
+    def __init__(self, state: Warehouse):
+        self.spark = state.spark
+        self.bills = KeyedSink(state, "bills", BILL_GRAIN)
+        self.usage = Sink(state, "usage")
+        self.changes = Sink(state, "allocation_changes")
+        combine = {"co2_mg": "sum", "is_uncategorized": "bool_or", "new_skus": "sum"}
+        self.totals = KeyedSink(state, "totals", [*PROJECT_GRAIN, "usage_category"], combine)
 
+    def add(self, load: int, staged_bills: DataFrame, staged_usage: DataFrame) -> None:
+        usage = staged_usage.selectExpr(*_PROJECT_SKU, "usage_pct_of_total", f"{load} AS load")
+        run_together(
+            self.spark,
+            lambda: self._add_bills(load, staged_bills.select(*STAGED_BILL_COLUMNS)),
+            lambda: self.usage.append(load, usage),
+        )
+        if self.changes.awaits(load):
+            self.changes.append(load, self._allocation_changes(load))
+        self.totals.add(load, self._subtotals(load))
+
+    def _add_bills(self, load: int, new: DataFrame) -> None:
+        """The total that a load replaces is stored too, so that it is reversed to the last bit."""
+        new = new.selectExpr("*", "0D AS replaced_kg")
+        if load:
+            new = checkpoint(new)
+            before = self.bills.read(among=new.select(*BILL_GRAIN))
+            new = new.union(before.select(*STAGED_BILL_COLUMNS, "total_emissions_kgco2"))
+        totals = new.groupBy(*BILL_GRAIN).agg(
+            F.expr("sum(total_emissions_kgco2) AS total_emissions_kgco2"),
+            F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
+            F.expr("sum(product_category_variants) AS product_category_variants"),
+            F.expr("sum(replaced_kg) AS replaced_kg"),
+            F.expr(f"{load} AS billed_in_load"),
+        )
+        self.bills.add(load, totals)
+
+    def _allocation_changes(self, load: int) -> DataFrame:
+        usage = self.usage.read()
+        changes = allocate(usage.where(f"load = {load}"), self.bills.read())
+        if load:
+            rebilled = self.bills.table.read().where(f"billed_in_load = {load}").drop("batch_id")
+            correction = F.col("co2_mg") - to_mg("replaced_kg * usage_pct_of_total")
+            again = allocate(usage.where(f"load < {load}"), rebilled)
+            changes = changes.unionByName(again.withColumn("co2_mg", correction))
+        return changes.groupBy(*_PROJECT_SKU, "usage_category").agg(
+            F.expr("sum(co2_mg) AS co2_mg"),
+            F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
+            F.expr(f"{load} AS load"),
+        )
 
-def _last_load(ledger: Ledger) -> int:
-    loads = ledger.raw_bills.select("loaded_at").union(ledger.raw_usage.select("loaded_at"))
-    return loads.selectExpr("coalesce(unix_micros(max(loaded_at)), 0)").first()[0]
+    def _subtotals(self, load: int) -> DataFrame:
+        stored = self.changes.read()
+        changes = stored.where(f"load = {load}")
+        skus = changes.select(*_PROJECT_SKU).distinct()
+        if load:
+            skus = unseen(skus, stored.where(f"load < {load}"), _PROJECT_SKU)
+        return (
+            union_all([changes, skus.selectExpr("*", "0L AS co2_mg", "true AS is_new")])
+            .groupBy(*self.totals.keys)
+            .agg(
+                F.expr("sum(co2_mg) AS co2_mg"),
+                F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
+                F.expr("count(is_new) AS new_skus"),
+            )
+        )

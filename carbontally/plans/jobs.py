@@ -6,14 +6,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.models.build import ModelBuild
-from carbontally.models.catalog import PROJECT_MART, largest_emitters_first
+from carbontally.models.catalog import PROJECT_MART, greenest_first, largest_emitters_first
 from carbontally.models.ledger import Ledger
 from carbontally.plans.backfill import HISTORY_TABLE, backfill
-from carbontally.plans.delivery import merge_bills, run_delivery
+from carbontally.plans.delivery import merge_bills, run_delivery, run_periodic_update
 from carbontally.plans.incremental import IncrementalProjectMart
 from carbontally.plans.release import release_marts
 from carbontally.sources.exports import read_deliveries
-from carbontally.sources.schemas import DIM_REGIONS, RAW_SKU_BILLS
+from carbontally.sources.schemas import RAW_SKU_BILLS
 from carbontally.sources.warehouse import Warehouse
 
 # The cut-offs at which the project report is restated unless the caller names others.
@@ -40,7 +40,7 @@ def exports_to_reports(
 ) -> DataFrame:
     """Turn a delivery of CSV exports into raw tables, tested reports and a project ranking."""
     warehouse = Warehouse(spark, output_dir)
-    run_delivery(read_deliveries(spark, data_dir), DIM_REGIONS.locate(spark, data_dir), warehouse)
+    run_delivery(data_dir, warehouse)
     return largest_emitters_first(warehouse.table(PROJECT_MART).read())
 
 
@@ -59,6 +59,13 @@ def merge_bill_exports(
     return merge_bills(files, history, Warehouse(spark, output_dir))
 
 
+def rebuild_from_stored_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the stored regions and bills, rebuild the reports, and show how the regions moved."""
+    return greenest_first(run_periodic_update(data_dir, Warehouse(spark, output_dir)))
+
+
 def incremental_project_mart(
     spark: SparkSession,
     data_dir: str,
@@ -67,10 +74,10 @@ def incremental_project_mart(
 ) -> DataFrame:
     """Update the stored project report from new loads, beside its previous totals and ranks.
 
-    Rows are applied up to each cut-off that has not been passed yet, and then up to the present.
+    The rows of new files are applied up to each cut-off in turn, and then all the rest.
     """
-    incremental = IncrementalProjectMart(Warehouse(spark, output_dir))
-    incremental.catch_up(Ledger.read(spark, data_dir), cutoffs)
+    incremental = IncrementalProjectMart(Warehouse(spark, output_dir), data_dir)
+    incremental.catch_up(cutoffs)
     return incremental.mart.read()
 
 

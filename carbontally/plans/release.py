@@ -21,7 +21,7 @@ def release_marts(data_dir: str, published: Warehouse) -> DataFrame:
     ``_candidates`` folder. Readers of a mart that is held back keep its earlier version.
     """
     candidates = Warehouse(published.spark, f"{published.root}/_candidates")
-    ModelBuild.from_folder(candidates, data_dir).run()
+    ModelBuild(candidates, ModelBuild.from_folder(published, data_dir).origins).run()
     releases = [partial(_release, mart, candidates, published) for mart in MARTS]
     return union_all(run_together(published.spark, *releases))
 

@@ -1,26 +1,29 @@
 """Runs that update stored tables end where a fresh build would, whatever stops them."""
 
-from datetime import UTC, date, datetime
-from pathlib import Path
+from collections import Counter
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from carbontally import Ledger
 from carbontally.crosscheck import sql_for
-from carbontally.models.catalog import MARTS
+from carbontally.models.build import MERGED_BILLS_TABLE
+from carbontally.models.catalog import MARTS, PROJECT_MART
 from carbontally.plans import jobs
 from carbontally.plans.backfill import HISTORY_TABLE, backfill
-from carbontally.plans.delivery import MERGED_BILLS_TABLE, merge_bills
-from carbontally.plans.incremental import IncrementalProjectMart
+from carbontally.plans.delivery import merge_bills
 from tests.builders import (
     BILL_HEADER,
     LOADED,
     MONTH,
+    SCHEMAS,
     USAGE_HEADER,
+    arrow_table,
     bill,
+    data_files,
     delivery,
     frame,
-    ledger_of,
     use,
     write_tables,
 )
@@ -29,15 +32,17 @@ from tests.faults import Stopped, stop_before_publishing
 from tests.odd_data import REGIONS, odd_tables
 
 
+def rows_of(statement, data_dir):
+    return [tuple(row.values()) for row in run_sql(sql_for(statement), data_dir).to_pylist()]
+
+
 def project_mart(data_dir):
-    rows = run_sql(sql_for("mart_co2_by_project"), data_dir).to_pylist()
-    return [tuple(row.values()) for row in rows]
+    return rows_of("mart_co2_by_project", data_dir)
 
 
 def test_delivery_gives_the_mart_of_its_accepted_lines(spark, warehouse, odd_dir, tmp_path):
     def accepted(job):
-        rows = [tuple(row.values()) for row in run_sql(sql_for(job), odd_dir).to_pylist()]
-        return [(*row[3:], row[2], LOADED) for row in rows]
+        return [(*row[3:], row[2], LOADED) for row in rows_of(job, odd_dir)]
 
     loaded = write_tables(
         tmp_path / "loaded",
@@ -70,7 +75,7 @@ def test_csv_files_alone_are_enough_for_the_reports(spark, tmp_path):
 def test_incremental_mart_equals_a_full_build_despite_stops_and_replays(
     spark, warehouse, odd_dir, tmp_path
 ):
-    december, january = jobs.YEAR_END_CUTOFFS
+    _, january = jobs.YEAR_END_CUTOFFS
     tables = odd_tables()
     earlier = write_tables(
         tmp_path / "earlier",
@@ -82,26 +87,64 @@ def test_incremental_mart_equals_a_full_build_despite_stops_and_replays(
     )
     previous = {row[:4]: (row[4], row[-1]) for row in project_mart(earlier)}
 
-    ledger, incremental = Ledger.read(spark, odd_dir), IncrementalProjectMart(warehouse)
-    incremental.apply(ledger, december)
-    with stop_before_publishing("applied_usage"), pytest.raises(Stopped):
-        incremental.apply(ledger, datetime(2025, 12, 16, tzinfo=UTC))
+    for table in ("usage", "totals", PROJECT_MART):
+        with stop_before_publishing(table), pytest.raises(Stopped):
+            jobs.incremental_project_mart(spark, odd_dir, warehouse.root)
     result = jobs.incremental_project_mart(spark, odd_dir, warehouse.root)
     assert_same_rows(
         result, [row + previous.get(row[:4], (None, None)) for row in project_mart(odd_dir)]
     )
-
-    folders = incremental.mart.folders()
     jobs.incremental_project_mart(spark, odd_dir, warehouse.root)
-    assert incremental.mart.folders() == folders
+    assert warehouse.table(PROJECT_MART).version() == 3
 
 
-def test_an_empty_last_load_leaves_previous_figures_equal_to_current_ones(spark, warehouse):
-    incremental = IncrementalProjectMart(warehouse)
-    ledger = ledger_of(spark, [bill("vm", 100.0)], [use("p", "vm", 5.0)])
-    incremental.catch_up(ledger, [datetime(2026, 1, 1, tzinfo=UTC)])
-    previous = incremental.mart.read().select("previous_total_co2_kg", "previous_co2_rank")
-    assert_same_rows(previous, [(5, 1)])
+def test_loads_that_land_between_runs_are_all_applied(spark, warehouse, tmp_path):
+    def run_of(index, row):
+        """Some rows come last of all, with a load time that has been seen long before."""
+        return 3 if index % 9 == 0 else sum(row[-1] >= cut for cut in jobs.YEAR_END_CUTOFFS)
+
+    data_dir, tables = write_tables(tmp_path / "data", dim_regions=REGIONS), odd_tables()
+    for run in range(4):
+        landing = {
+            name: [row for index, row in enumerate(tables[name]) if run_of(index, row) == run]
+            for name in ("raw_sku_bills", "raw_project_usage")
+        }
+        write_tables(tmp_path / "data", **landing)
+        result = jobs.incremental_project_mart(spark, data_dir, warehouse.root)
+        assert_same_rows(result.select(result.columns[:-2]), project_mart(data_dir))
+
+
+def test_a_rewritten_file_is_not_counted_twice(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", raw_sku_bills=[bill("vm", 100.0)], dim_regions=[])
+    for copies in (1, 2):
+        usage = arrow_table(SCHEMAS["raw_project_usage"], [use("p", "vm", 5.0)] * copies)
+        pq.write_table(usage, f"{data_dir}/raw_project_usage.parquet")
+        result = jobs.incremental_project_mart(spark, data_dir, warehouse.root)
+        # The last load is empty, so the previous figures are the current ones.
+        totals = result.select("total_co2_kg", "previous_total_co2_kg", "previous_co2_rank")
+        assert_same_rows(totals, [(5 * copies, 5 * copies, 1)])
+
+
+def test_periodic_update_builds_on_the_updated_tables(spark, warehouse, odd_dir, tmp_path):
+    def key(bill_row):
+        return bill_row[:4], bill_row[5]
+
+    tables, previous = odd_tables(), Counter()
+    exported = [(*row[3:], row[2], LOADED) for row in rows_of("load_sku_bill_exports", odd_dir)]
+    kept = [row for row in tables["raw_sku_bills"] if key(row) not in map(key, exported)]
+    updated = write_tables(
+        tmp_path / "updated",
+        raw_sku_bills=kept + exported,
+        raw_project_usage=tables["raw_project_usage"],
+        dim_regions=[row[:4] for row in rows_of("refresh_region_dimension", odd_dir)],
+    )
+    for row in rows_of("mart_co2_by_region", odd_dir):
+        previous[row[:2]] += row[4]
+    report = rows_of("mart_co2_by_region", updated)
+    first = jobs.rebuild_from_stored_sources(spark, odd_dir, warehouse.root)
+    assert_same_rows(first, [(*row, previous.get(row[:2])) for row in report])
+    again = jobs.rebuild_from_stored_sources(spark, odd_dir, warehouse.root)
+    assert_same_rows(again.drop("previous_total_co2_kg"), report)
 
 
 def test_merge_survives_a_stop_and_leaves_other_months_alone(spark, warehouse):
@@ -112,11 +155,11 @@ def test_merge_survives_a_stop_and_leaves_other_months_alone(spark, warehouse):
     files = frame(spark, "export_files", [delivery(1, "\n".join(lines))])
     table = warehouse.table(MERGED_BILLS_TABLE, partition_by="billing_month")
     table.replace(history)
-    before = table.folders()
+    before = data_files(table)
 
     with stop_before_publishing(MERGED_BILLS_TABLE), pytest.raises(Stopped):
         merge_bills(files, history, warehouse)
-    assert table.folders() == before
+    assert data_files(table) == before
     for _ in range(2):
         merge_bills(files, history, warehouse)
     merged = {"vm": 9.0, None: None, "new": 7.0, "disk": 4.0}
@@ -124,7 +167,7 @@ def test_merge_survives_a_stop_and_leaves_other_months_alone(spark, warehouse):
         table.read().select("billing_month", "sku_description", "total_emissions_kgco2"),
         [(old_month, "vm", 5.0), *((MONTH, *item) for item in merged.items())],
     )
-    untouched = [Path(folder).name for folder in before if folder in table.folders()]
+    untouched = [file.parent.name for file in before & data_files(table)]
     assert untouched == [f"billing_month={old_month}"]
 
 
@@ -135,8 +178,9 @@ def test_backfill_skips_finished_months_and_redoes_only_those_asked_for(spark, w
     assert backfill(ledger, warehouse, months_per_write=1) == [date(2025, 11, 1), date(2025, 12, 1)]
     assert backfill(ledger, warehouse) == []
 
-    before, june = table.folders(), date(2024, 6, 1)
+    before, june = data_files(table), date(2024, 6, 1)
     assert backfill(ledger, warehouse, redo=[june]) == [june]
-    rewritten = [Path(folder).name for folder in table.folders() if folder not in before]
+    rewritten = [file.parent.name for file in data_files(table) - before]
     assert rewritten == [f"billing_month={june}"]
-    assert_same_table(table.read(), run_sql(sql_for("monthly_allocation_backfill"), odd_dir))
+    plain = spark.read.parquet(table.path).select(table.read().columns)
+    assert_same_table(plain, run_sql(sql_for("monthly_allocation_backfill"), odd_dir))
