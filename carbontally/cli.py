@@ -4,21 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.models.build import ModelBuild
 from carbontally.models.catalog import LAYERS
+from carbontally.models.ledger import SOURCES
+from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.sizing import is_plain_scan
 from carbontally.quality.checks import has_errors
-from carbontally.quality.jobs import check_source_freshness, quality_report
+from carbontally.quality.jobs import check_source_freshness
+from carbontally.quality.suite import CHECKS, check_published
 from carbontally.registry import JOBS
 from carbontally.session import get_session
+from carbontally.sources.origins import CatalogTable
 from carbontally.sources.regions import load_region_seed
 from carbontally.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 40
+_SOURCE_OPTIONS = dict(zip(("bills", "usage", "regions"), SOURCES))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,20 +47,26 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder with the input tables")
     output.add_argument("--output", required=True, help="folder for the stored tables")
 
+    models = argparse.ArgumentParser(add_help=False, parents=[data, output])
+    for option, source in _SOURCE_OPTIONS.items():
+        models.add_argument(f"--{option}", metavar="TABLE", help=f"{source.name} from the catalog")
+
     commands.add_parser("list", help="list every job")
 
     run = commands.add_parser("run", parents=[data, output], help="run a job and store its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.set_defaults(action=_run)
 
-    build = commands.add_parser("build", parents=[data, output], help="build the models")
+    build = commands.add_parser("build", parents=[models], help="build the models")
     build.add_argument("--layer", choices=LAYERS, action="append", help="default: all layers")
     build.add_argument("--resume", action="store_true", help="keep tables that are finished")
     build.add_argument("--database", help="catalog database in which to list the marts")
     build.set_defaults(action=_build)
 
-    test = commands.add_parser("test", parents=[data, output], help="test the models")
-    test.set_defaults(action=lambda spark, args: quality_report(spark, args.data, args.output))
+    test = commands.add_parser("test", parents=[models], help="test the models as they stand")
+    test.add_argument("--warn-above", type=int, default=0, help="failures that pass unremarked")
+    test.add_argument("--error-above", type=int, default=0, help="failures that only warn")
+    test.set_defaults(action=_test)
 
     freshness = commands.add_parser("freshness", parents=[data], help="grade the sources' age now")
     freshness.set_defaults(
@@ -80,10 +92,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    build = ModelBuild.from_folder(Warehouse(spark, args.output), args.data)
-    layers = args.layer or list(LAYERS)
+    build, layers = _models(spark, args), args.layer or list(LAYERS)
     build.run(layers, args.resume)
     if args.database and "marts" in layers:
-        for mart in LAYERS["marts"]:
-            build.warehouse.table(mart).register(f"{args.database}.{mart}")
+        build.register_marts(args.database)
     return build.describe([name for layer in layers for name in LAYERS[layer]])
+
+
+def _test(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    checks = [replace(c, warn_above=args.warn_above, error_above=args.error_above) for c in CHECKS]
+    return checkpoint(check_published(_models(spark, args), checks))
+
+
+def _models(spark: SparkSession, args: argparse.Namespace) -> ModelBuild:
+    named = {source.name: getattr(args, option) for option, source in _SOURCE_OPTIONS.items()}
+    tables = {source: CatalogTable(spark, name) for source, name in named.items() if name}
+    return ModelBuild.from_folder(Warehouse(spark, args.output), args.data, **tables)

@@ -4,9 +4,10 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.operators.joins import lookup_join, union_all
@@ -16,11 +17,17 @@ Models = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A test of one column of one model. ``severity`` is its status if anything fails."""
+    """A test of one column of one model.
+
+    It ends in error if its ``severity`` is error and it has more than ``error_above`` failures.
+    Otherwise it warns if it has more than ``warn_above``.
+    """
 
     model: str
     column: str
     severity: str = field(default="error", kw_only=True)
+    warn_above: int = field(default=0, kw_only=True)
+    error_above: int = field(default=0, kw_only=True)
 
     name: ClassVar[str]
 
@@ -36,6 +43,13 @@ class Check(ABC):
         """An aggregate over the model that counts the failures, if a plain scan can do that."""
         return None
 
+    def prepare_scan(self, rows: DataFrame, models: Models) -> DataFrame:
+        """Add the columns that :meth:`failure_count_sql` needs, keeping every row."""
+        return rows
+
+    def models_needed(self) -> set[str]:
+        return {self.model}
+
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -90,9 +104,24 @@ class Relationship(Check):
     name = "relationships"
 
     def violations(self, models: Models) -> DataFrame:
-        known = models[self.parent].selectExpr(f"{self.parent_column} AS {self.column}").distinct()
         children = models[self.model].where(F.isnotnull(self.column))
-        return lookup_join(children, known, [self.column], "anti")
+        return lookup_join(children, self._known(models), [self.column], "anti")
+
+    def failure_count_sql(self) -> str:
+        return f"count({self.column}) - count({self._marker()})"
+
+    def prepare_scan(self, rows: DataFrame, models: Models) -> DataFrame:
+        known = self._known(models).withColumn(self._marker(), F.lit(True))
+        return lookup_join(rows, known, [self.column], "left")
+
+    def models_needed(self) -> set[str]:
+        return {self.model, self.parent}
+
+    def _known(self, models: Models) -> DataFrame:
+        return models[self.parent].selectExpr(f"{self.parent_column} AS {self.column}").distinct()
+
+    def _marker(self) -> str:
+        return f"{self.column}_in_{self.parent}_{self.parent_column}"
 
 
 @dataclass(frozen=True)
@@ -118,25 +147,41 @@ class SharesSumToOne(Check):
 
 
 def run_checks(models: Models, checks: Iterable[Check]) -> DataFrame:
-    """One row per check, with its ``failures`` and a ``status`` of pass, warn or error.
+    """One row per check, with its ``failures`` and a ``status`` of pass, warn, error or missing.
 
-    Every check runs, whatever the others find. Those that a plain scan can answer share one scan
-    of their model.
+    Every check runs, whatever the others find. It is *missing* if ``models`` lacks one that it
+    needs. Those that a plain scan can answer share one scan of their model.
     """
-    counts = []
+    counts, missing = [], {}
     scanned: dict[str, dict[Check, str]] = defaultdict(dict)
     for check in checks:
-        if count_sql := check.failure_count_sql():
+        if not check.models_needed() <= models.keys():
+            missing[check] = "bigint(NULL)"
+        elif count_sql := check.failure_count_sql():
             scanned[check.model][check] = count_sql
         else:
             counts.append(_count_failures(check.violations(models), {check: "count(*)"}))
-    counts += [_count_failures(models[model], shared) for model, shared in scanned.items()]
-    return union_all(counts).selectExpr("*", "IF(failures = 0, 'pass', severity) AS status")
+    for model, shared in scanned.items():
+        rows = reduce(lambda df, check: check.prepare_scan(df, models), shared, models[model])
+        counts.append(_count_failures(rows, shared))
+    if missing:
+        counts.append(_count_failures(SparkSession.active().range(1), missing))
+    graded = union_all(counts).withColumn("status", grade("warn_above", "error_above"))
+    return graded.drop("warn_above", "error_above")
+
+
+def grade(warn_above: int | str, error_above: int | str) -> Column:
+    """The status of a report's row under these thresholds, given as numbers or columns."""
+    return F.expr(
+        f"""CASE WHEN failures IS NULL THEN 'missing'
+                 WHEN severity = 'error' AND failures > {error_above} THEN 'error'
+                 WHEN failures > {warn_above} THEN 'warn' ELSE 'pass' END"""
+    )
 
 
 def has_errors(report: DataFrame) -> bool:
-    """Whether any row of a check or freshness report ended in error. Warnings do not count."""
-    return not report.where("status = 'error'").isEmpty()
+    """Whether any row of a report ended in error or lacked its model. Warnings do not count."""
+    return not report.where("status IN ('error', 'missing')").isEmpty()
 
 
 def list_violations(models: Models, checks: Iterable[Check]) -> DataFrame:
@@ -177,7 +222,8 @@ def _count_values(df: DataFrame, column: str) -> DataFrame:
 def _count_failures(df: DataFrame, count_sql: Mapping[Check, str]) -> DataFrame:
     outcomes = [
         f"struct('{check.model}' AS model, '{check.column}' AS column_name,"
-        f" '{check.name}' AS check_name, '{check.severity}' AS severity, {count} AS failures)"
+        f" '{check.name}' AS check_name, '{check.severity}' AS severity, {count} AS failures,"
+        f" {check.warn_above}L AS warn_above, {check.error_above}L AS error_above)"
         for check, count in count_sql.items()
     ]
     return df.selectExpr(f"inline(array({', '.join(outcomes)}))")

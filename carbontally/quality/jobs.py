@@ -11,8 +11,8 @@ from carbontally.models.allocation import PLACEMENT, condense, in_public_region
 from carbontally.models.build import ModelBuild
 from carbontally.models.ledger import Ledger
 from carbontally.operators.checkpoints import checkpoint
-from carbontally.quality import checks, reconciliation, screening
-from carbontally.quality.suite import CHECKS, REPORT_TABLE, checks_of
+from carbontally.quality import checks, dictionary, reconciliation, screening
+from carbontally.quality.suite import CHECKS, check_published, checks_of
 from carbontally.settings import SKU
 from carbontally.sources.schemas import RAW_PROJECT_USAGE, RAW_SKU_BILLS
 from carbontally.sources.warehouse import Warehouse
@@ -28,24 +28,29 @@ REPORTING_DATES = (
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all 36 data tests on the built models and store each one's grade.
+    """Run all 36 data tests on the models in ``output_dir`` as they stand, and grade each.
 
-    Models that are missing or stale are built first. ``checks.has_errors`` gives the verdict.
+    Nothing there is changed. Without an ``output_dir``, the models are first built in a private
+    folder. ``checks.has_errors`` gives the verdict.
     """
     build = ModelBuild.from_folder(Warehouse(spark, output_dir), data_dir)
-    build.run(resume=True)
-    report = build.warehouse.publish(REPORT_TABLE, checks.run_checks(build.read(), CHECKS))
+    if output_dir is None:
+        build.run()
+    report = checkpoint(check_published(build))
     if checks.has_errors(report):
-        log.warning("Some data tests ended in error; see the %s table", REPORT_TABLE)
+        log.warning("Some data tests ended in error or lacked their model")
     return report
 
 
+def document_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a dictionary of every model's columns, with their tests, nulls, values and range."""
+    entries = dictionary.data_dictionary(_all_models(Ledger.read(spark, data_dir)), CHECKS)
+    return Warehouse(spark, output_dir).publish(dictionary.DICTIONARY_TABLE, entries)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every null in a column that a model must fill."""
-    ledger = Ledger.read(spark, data_dir)
-    shared = checkpoint(condense(ledger.allocated))
-    marts = {name: mart.define(shared, ledger.hosts) for name, mart in catalog.MARTS.items()}
-    models = _views(ledger, *catalog.VIEWS) | marts
+    models = _all_models(Ledger.read(spark, data_dir))
     return checks.list_nulls(models, checks_of(checks.NotNull), [*SKU, "project_id", "region"])
 
 
@@ -135,6 +140,12 @@ def region_metadata_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.metadata_gaps(ledger.clean_usage, ledger.regions)
 
 
+def _all_models(ledger: Ledger) -> dict[str, DataFrame]:
+    shared = checkpoint(condense(ledger.allocated))
+    marts = {name: mart.define(shared, ledger.hosts) for name, mart in catalog.MARTS.items()}
+    return _views(ledger, *catalog.VIEWS) | marts
+
+
 def _views(ledger: Ledger, *names: str) -> dict[str, DataFrame]:
     return {name: catalog.VIEWS[name].define(ledger) for name in names}
 

@@ -1,6 +1,11 @@
 """The data tests that the six models are expected to pass."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 from carbontally.models import catalog
+from carbontally.models.build import MODELS, ModelBuild
 from carbontally.quality.checks import (
     AcceptedValues,
     Check,
@@ -8,6 +13,7 @@ from carbontally.quality.checks import (
     Relationship,
     SharesSumToOne,
     Unique,
+    run_checks,
 )
 from carbontally.settings import PROVIDERS, USAGE_CATEGORIES
 
@@ -73,3 +79,8 @@ CHECKS: tuple[Check, ...] = (
 
 def checks_of(kind: type[Check]) -> list[Check]:
     return [check for check in CHECKS if isinstance(check, kind)]
+
+
+def check_published(build: ModelBuild, checks: Iterable[Check] = CHECKS) -> DataFrame:
+    """Test a warehouse's models as they stand, stale or missing, without changing anything."""
+    return run_checks(build.read(filter(build.is_published, MODELS)), checks)

@@ -1,18 +1,20 @@
 """Whole, layered and resumed builds, their tests, and the command line around them."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from carbontally import cli
-from carbontally.models.build import ModelBuild
+from carbontally.models.build import ModelBuild, build_in_catalog
 from carbontally.models.catalog import ALLOCATION, FORECAST_MART, MARTS, PROJECT_MART, REGION_MART
 from carbontally.plans.release import release_marts
 from carbontally.quality.screening import quarantine_sources, source_freshness
 from carbontally.registry import JOBS
+from carbontally.sources.origins import Files
 from carbontally.sources.schemas import RAW_PROJECT_USAGE, RAW_SKU_BILLS, MissingColumnsError
-from carbontally.sources.warehouse import MissingRelationError
-from tests.builders import LOADED, frame, use, write_tables
+from carbontally.sources.warehouse import MissingRelationError, catalog_location
+from tests.builders import BILL_HEADER, LOADED, delivery, frame, use, write_tables
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.faults import Stopped, stop_before_publishing
 from tests.worked_example import BILLS, TABLES
@@ -64,7 +66,8 @@ def test_a_source_without_a_required_column_stops_the_build(spark, warehouse, bu
     narrow = str(tmp_path / "narrow")
     frame(spark, "raw_sku_bills", BILLS).drop("usage_category").write.parquet(narrow)
     with pytest.raises(MissingColumnsError, match="raw_sku_bills.*usage_category"):
-        ModelBuild(warehouse, {**build.locations, "raw_sku_bills": narrow}).run()
+        origins = {**build.origins, "raw_sku_bills": Files(spark, RAW_SKU_BILLS, narrow)}
+        ModelBuild(warehouse, origins).run()
 
 
 def test_a_failing_mart_is_held_back_and_keeps_its_earlier_version(warehouse, data):
@@ -86,12 +89,54 @@ def test_a_failing_mart_is_held_back_and_keeps_its_earlier_version(warehouse, da
     )
 
 
+def test_testing_changes_nothing_and_reports_a_held_back_mart_as_missing(spark, warehouse, data):
+    def stored():
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.root).rglob("*")}
+
+    write_tables(data, raw_project_usage=[use("p1", "vm", 1.0, "south")])
+    release_marts(str(data), warehouse)
+    before = stored()
+    report = JOBS["quality_report"](spark, str(data), warehouse.root).collect()
+    assert stored() == before and len(report) == 36
+    assert {(row.model, row.failures, row.status) for row in report if row.model in MARTS} == {
+        (PROJECT_MART, None, "missing"),
+        (REGION_MART, 0, "pass"),
+        (FORECAST_MART, 0, "pass"),
+    }
+
+
+def test_a_build_reads_and_keeps_refreshed_regions_and_merged_bills(spark, warehouse, data):
+    moved = '{"region_id": "north", "geographic_zone": "Arctic", "status": "active"}'
+    restated = delivery(1, f"{BILL_HEADER}\nAWS,disk,Storage,grid,400")
+    data_dir = write_tables(data, region_updates=[(1, LOADED, moved)], export_files=[restated])
+    for job in ("refresh_region_dimension", "merge_bill_exports", "build_all_models"):
+        JOBS[job](spark, data_dir, warehouse.root)
+    north = warehouse.table(REGION_MART).read().where("region = 'north'")
+    assert_same_rows(north.select("geographic_zone", "total_co2_kg"), [("Arctic", 20)])
+    assert warehouse.table("dim_regions").version() == 1
+
+
+def test_catalog_marts_keep_their_name_and_location(spark):
+    spark.sql("CREATE NAMESPACE landing")
+    sources, mart = [f"landing.{name}" for name in TABLES], f"reports.{PROJECT_MART}"
+    with pytest.raises(MissingRelationError, match=sources[0]):
+        build_in_catalog(spark, *sources, "reports")
+    for name, rows in TABLES.items():
+        frame(spark, name, rows).write.saveAsTable(f"landing.{name}")
+    build_in_catalog(spark, *sources, "reports")
+    folder = catalog_location(spark, mart)
+    frame(spark, "raw_project_usage", [use("new", "vm", 1.0)]).write.insertInto(sources[1])
+    assert spark.table(mart).count() == 6
+    build_in_catalog(spark, *sources, "reports")
+    assert spark.table(mart).count() == spark.read.parquet(folder).count() == 7
+
+
 def test_command_line_fails_on_errors_but_not_on_warnings(spark, configure, warehouse, data):
     folders = ["--data", str(data), "--output", warehouse.root]
     assert cli.main(["build", *folders, "--database", "default"]) == 0
     assert spark.newSession().table(f"default.{PROJECT_MART}").count() == 6
     assert cli.main(["test", *folders]) == 0
-    report = warehouse.table("quality_report").read()
+    report = JOBS["quality_report"](spark, str(data), warehouse.root)
     assert report.count() == 36
     assert_same_rows(
         report.where("status <> 'pass'").select("check_name", "failures", "status"),
@@ -99,6 +144,7 @@ def test_command_line_fails_on_errors_but_not_on_warnings(spark, configure, ware
     )
     write_tables(data, raw_project_usage=[use("nowhere", "vm", 1.0, host=None)])
     assert cli.main(["test", *folders]) == 1
+    assert cli.main(["test", *folders, "--error-above", "1"]) == 0
     assert cli.main(["freshness", "--data", str(data)]) == 1
     assert cli.main(["run", "category_share", *folders]) == 0
     assert warehouse.table("results/category_share").read().count() == 4

@@ -25,7 +25,8 @@ SETTINGS = {
     "sample": ("small_dir", {}, [name for name in STATED if name in MAIN_JOBS]),
     "odd": ("odd_dir", {"spark.sql.session.timeZone": "America/Los_Angeles"}, STATED),
     "salted": ("odd_dir", LIKE_A_CLUSTER, SKEW_SENSITIVE),
-    "empty": ("empty_dir", {}, MAIN_JOBS),
+    # The dictionary has rows even for empty models, which its own test covers.
+    "empty": ("empty_dir", {}, [name for name in MAIN_JOBS if name != "document_models"]),
 }
 CASES = [(setting, name) for setting, (_, _, names) in SETTINGS.items() for name in names]
 
