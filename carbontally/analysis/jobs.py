@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbontally.analysis import (
     disclosure,
     hotspots,
+    metering,
     migration,
     peers,
     reallocation,
@@ -15,7 +16,7 @@ from carbontally.analysis import (
 )
 from carbontally.models.ledger import Ledger
 from carbontally.sources.regions import region_history
-from carbontally.sources.schemas import REGION_UPDATES
+from carbontally.sources.schemas import RAW_SKU_BILLS, REGION_UPDATES, USAGE_QUANTITIES
 from carbontally.sources.warehouse import Warehouse
 
 
@@ -29,6 +30,12 @@ def sku_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.sku_hotspots(Ledger.read(spark, data_dir).allocated)
 
 
+def sku_unit_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each SKU's billed emissions per metered unit."""
+    quantities, bills = (s.read(spark, data_dir) for s in (USAGE_QUANTITIES, RAW_SKU_BILLS))
+    return metering.unit_intensity(quantities, bills)
+
+
 def project_emission_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate projects from the largest down, and mark those that make up 80% of emissions."""
     return hotspots.pareto(Ledger.read(spark, data_dir).customer)
@@ -126,7 +133,7 @@ def project_emission_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find projects whose emissions have been flat for months, as those of unused ones are."""
+    """Find projects whose emissions are flat up to the latest month, as unused ones' are."""
     return trends.idle_projects(Ledger.read(spark, data_dir).dated)
 
 

@@ -106,16 +106,20 @@ def spikes(
 
 
 def idle_projects(dated: DataFrame, min_months: int = 3) -> DataFrame:
-    """Projects whose emissions have not changed at all over their latest billed months.
+    """Projects with the very same emissions in every month up to the latest one in the data.
 
     Real use varies from month to month. A flat line is what provisioned but unused resources
-    leave, so these projects are the first to ask about shutting down.
+    leave, so these projects are the first to ask about shutting down. One that has ended is not
+    among them, and a month without usage breaks the line.
     """
+    monthly = sum_emissions(dated, ["project_id", "billing_month"])
+    monthly = checkpoint(monthly.withColumn("month_no", month_number()))
+    latest = monthly.agg(F.max("month_no")).first()[0] or 0
     newest_first = Window.partitionBy("project_id").orderBy(F.desc("billing_month"))
     unchanged_since = F.min("co2_mg").over(newest_first) == F.max("co2_mg").over(newest_first)
+    unbroken_since = F.row_number().over(newest_first) == latest + 1 - F.col("month_no")
     return (
-        sum_emissions(dated, ["project_id", "billing_month"])
-        .withColumn("is_flat", unchanged_since)
+        monthly.withColumn("is_flat", unchanged_since & unbroken_since)
         .where("is_flat AND co2_mg > 0")
         .groupBy("project_id")
         .agg(
