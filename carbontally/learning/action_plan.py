@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from carbontally.analysis.migration import SITE, rated_sites, site_footprints
 from carbontally.functions.amounts import pct, to_kg
-from carbontally.learning.substitutes import learn_substitutes, use_and_work
-from carbontally.models.allocation import in_public_region
+from carbontally.models.allocation import PLACEMENT, in_public_region, sum_emissions
 from carbontally.models.ledger import Ledger
 from carbontally.operators.checkpoints import checkpoint
-from carbontally.operators.concurrency import run_together
+from carbontally.operators.concurrency import checkpoint_together
 from carbontally.operators.joins import lookup_join
 from carbontally.settings import SKU
 
-# A project is oversized on a SKU above this quantile of at least so many users. It is asked to
-# come down to that level, but by no more than half, which is one size of most machines.
-OVERSIZED_QUANTILE = 0.9
-MIN_COMPARABLE_USERS = 10
+# A project is oversized on a SKU if its highest load ever, plus its usual variation, stays below
+# this percentage of the capacity booked. It is asked to shrink until it would reach that load, but
+# by no more than half, which is one size of most machines.
+TARGET_LOAD_PCT = 80
 MAX_DOWNSIZING = 0.5
 
 # Each action, with the SQL for the fraction that it removes and for the advice that goes with it.
@@ -30,20 +29,20 @@ _ACTIONS = {
         "concat('Move from ', region, ' to ', zone_best.region)",
     ),
     "right_size": (
-        f"IF(log_share > ample, least(1 - exp(ample - log_share), {MAX_DOWNSIZING}), 0)",
+        "spare",
         "concat('Scale down ', sku_description)",
     ),
     "replace_sku": ("reduction", "concat('Replace ', sku_description, ' with ', substitute)"),
 }
 
 
-def action_plan(ledger: Ledger) -> DataFrame:
+def action_plan(ledger: Ledger, quantities: DataFrame, substitutes: DataFrame) -> DataFrame:
     """Up to three steps per customer project, the action that saves most on its own first.
 
     A step's ``saving_kg`` is what it adds after the earlier steps, and ``start_with`` is the one
     change within it that matters most. A project with nothing to gain has no rows.
     """
-    items = _items_with_fractions(ledger)
+    items = _items_with_fractions(ledger, quantities, substitutes)
     projects = items.groupBy("project_id").agg(
         F.expr("sum(co2_mg) AS co2_mg"),
         F.expr(f"{_saved_by(*_ACTIONS)} AS saved_by_all"),
@@ -68,31 +67,32 @@ def action_plan(ledger: Ledger) -> DataFrame:
     )
 
 
-def _items_with_fractions(ledger: Ledger) -> DataFrame:
+def _items_with_fractions(
+    ledger: Ledger, quantities: DataFrame, substitutes: DataFrame
+) -> DataFrame:
     """Positive emissions per project, site and SKU, with the fraction that each action removes."""
-    use, work = use_and_work(ledger.customer, ledger.staged_bills)
-    public = use.where(in_public_region(ledger.hosts))
-    sites, norms, substitutes = run_together(
-        use.sparkSession,
-        lambda: checkpoint(rated_sites(site_footprints(public))),
-        lambda: checkpoint(_size_norms(use)),
-        lambda: checkpoint(learn_substitutes(use, work)),
+    use, spare, substitutes = checkpoint_together(
+        sum_emissions(ledger.customer, [*PLACEMENT, *SKU]), _spare_capacity(quantities), substitutes
     )
+    sites = checkpoint(rated_sites(site_footprints(use.where(in_public_region(ledger.hosts)))))
     items = use.where("co2_mg > 0")
-    for lookup, keys in ((sites, SITE), (norms, SKU), (substitutes, SKU)):
+    for lookup, keys in ((sites, SITE), (spare, ["project_id", *SKU]), (substitutes, SKU)):
         items = lookup_join(items, lookup, keys, "left")
     return items.withColumns(
         {action: F.expr(f"coalesce({fraction}, 0)") for action, (fraction, _) in _ACTIONS.items()}
     )
 
 
-def _size_norms(use: DataFrame) -> DataFrame:
-    """The ``log_share`` that is ``ample`` for nearly all users of a SKU."""
-    norms = use.groupBy(*SKU).agg(
-        F.expr(f"percentile_approx(log_share, {OVERSIZED_QUANTILE}, 1000) AS ample"),
-        F.expr("count(log_share) AS users"),
+def _spare_capacity(quantities: DataFrame) -> DataFrame:
+    """The ``spare`` fraction of each oversized booking. One reading shows no variation to go by."""
+    needed = f"(max(peak_load_pct) + stddev_samp(peak_load_pct)) / {TARGET_LOAD_PCT}"
+    return (
+        quantities.where("peak_load_pct >= 0")
+        .groupBy(F.expr("product AS project_id"), *SKU)
+        .agg(F.expr(f"{needed} AS needed"))
+        .where("needed < 1")
+        .selectExpr("project_id", *SKU, f"least(1 - needed, {MAX_DOWNSIZING}) AS spare")
     )
-    return norms.where(f"users >= {MIN_COMPARABLE_USERS}").drop("users")
 
 
 def _saved_by(*actions: str) -> str:

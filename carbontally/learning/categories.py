@@ -1,21 +1,18 @@
 """Learning a SKU's categories from the words of its description."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.functions.text import words
 from carbontally.operators.checkpoints import checkpoint
-from carbontally.operators.joins import union_all
+from carbontally.operators.joins import lookup_join, union_all
 from carbontally.operators.sizing import spread_if_small
 from carbontally.settings import USAGE_CATEGORIES
 
 # A fixed fifth of the labelled descriptions is kept from the model, to measure it on.
 _HELD_OUT = "known_category IS NOT NULL AND crc32(CAST(sku_description AS BINARY)) % 5 = 0"
-# Bounds the model, which goes to every executor.
-_VOCABULARY_SIZE = 2**16
 
 
 def known_usage_categories(raw_bills: DataFrame, raw_usage: DataFrame) -> DataFrame:
@@ -45,26 +42,47 @@ def known_product_categories(raw_bills: DataFrame) -> DataFrame:
 def classify_descriptions(labelled: DataFrame) -> DataFrame:
     """Add ``held_out`` and ``predicted_category`` to descriptions with a ``known_category``.
 
-    The model is naive Bayes over words. Words that occur in only one description, such as
-    catalogue codes, teach it nothing and are ignored. Without examples, predictions are null.
+    The model is naive Bayes over words. It is a table with a row per word, so the vocabulary has no
+    limit. Without examples, predictions are null.
     """
     rows = spread_if_small(labelled, "sku_description")
     rows = rows.selectExpr("*", f"{_HELD_OUT} AS held_out")
-    # One word that every description has keeps the vocabulary from being empty.
-    worded = checkpoint(rows.withColumn("words", F.array_append(words(), "<any>")))
+    worded = checkpoint(rows.withColumn("words", words()))
     examples = worded.where("known_category IS NOT NULL AND NOT held_out")
-    classes = sorted(row[0] for row in examples.select("known_category").distinct().collect())
-    if len(classes) < 2:
-        only_class = F.lit(classes[0] if classes else None).cast("string")
-        return worded.select(*rows.columns, only_class.alias("predicted_category"))
+    classes = dict(sorted(examples.groupBy("known_category").count().collect()))
+    if not classes:
+        return worded.selectExpr(*rows.columns, "string(NULL) AS predicted_category")
+
+    scores = [
+        F.struct(
+            F.expr(f"coalesce(sum(evidence[{n}]), 0) + {math.log(size)}D AS score"),
+            F.lit(name).alias("name"),
+        )
+        for n, (name, size) in enumerate(classes.items())
+    ]
+    occurrences = worded.select(*rows.columns, F.explode_outer("words").alias("word"))
+    return (
+        lookup_join(occurrences, _word_evidence(examples, list(classes)), ["word"], "left")
+        .groupBy(*rows.columns)
+        .agg(F.array_max(F.array(*scores))["name"].alias("predicted_category"))
+    )
 
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE
+
+def _word_evidence(examples: DataFrame, classes: list[str]) -> DataFrame:
+    """Each word's smoothed log-probability in each class.
+
+    A word that only one description has, such as a catalogue code, says nothing about any other.
+    """
+    names = [f"in_{n}" for n in range(len(classes))]
+    counts = checkpoint(
+        examples.selectExpr("known_category", "explode(words) AS word")
+        .groupBy("word")
+        .agg(*[F.count_if(F.col("known_category") == c).alias(n) for c, n in zip(classes, names)])
+        .where(f"{' + '.join(names)} > 1")
     )
-    label = F.array_position(F.lit(classes), F.col("known_category")) - 1
-    model = Pipeline(stages=[counter, NaiveBayes()]).fit(examples.withColumn("label", label))
-    predicted = F.get(F.lit(classes), F.expr("int(prediction)")).alias("predicted_category")
-    return model.transform(worded).select(*rows.columns, predicted)
+    totals = counts.selectExpr(*[f"coalesce(sum({name} + 1), 1)" for name in names]).first()
+    evidence = [f"ln(({name} + 1) / {total})" for name, total in zip(names, totals)]
+    return counts.selectExpr("word", f"array({', '.join(evidence)}) AS evidence")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.learning import action_plan, categories, imputation, outlook, profiles, substitutes
 from carbontally.models.ledger import Ledger
+from carbontally.sources.schemas import RAW_SKU_BILLS, SKU_PAIR_REVIEWS, USAGE_QUANTITIES
 from carbontally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,13 +72,22 @@ def predict_project_emissions(
 
 def greener_sku_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each project cleaner SKUs that do the work of those it runs."""
-    ledger = Ledger.read(spark, data_dir)
-    return substitutes.recommend_substitutes(ledger.customer, ledger.staged_bills)
+    customer = Ledger.read(spark, data_dir).customer
+    return substitutes.recommend_substitutes(customer, _substitutes(spark, data_dir))
 
 
 def reduction_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank migration, right-sizing and SKU changes for each project, with what each step saves."""
-    return action_plan.action_plan(Ledger.read(spark, data_dir))
+    ledger, loads = Ledger.read(spark, data_dir), USAGE_QUANTITIES.read_if_present(spark, data_dir)
+    return action_plan.action_plan(ledger, loads, _substitutes(spark, data_dir))
+
+
+def _substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return substitutes.learn_substitutes(
+        RAW_SKU_BILLS.read(spark, data_dir),
+        USAGE_QUANTITIES.read_if_present(spark, data_dir),
+        SKU_PAIR_REVIEWS.read_if_present(spark, data_dir),
+    )
 
 
 def _publish(

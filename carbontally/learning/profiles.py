@@ -14,8 +14,9 @@ from carbontally.settings import USAGE_CATEGORIES
 
 SHARES = {f"{column_label(category)}_share": category for category in USAGE_CATEGORIES}
 
-_GRID_STEPS = 25
-_SEEDS = (1, 2)
+_SEEDS = (1, 2, 3)
+# A fit ends when no centre moves by more than this part of the spread of all mixes.
+_TOLERANCE = 0.003
 
 
 def category_mix(customer: DataFrame) -> DataFrame:
@@ -29,26 +30,18 @@ def category_mix(customer: DataFrame) -> DataFrame:
 
 
 def cluster_projects(customer: DataFrame, clusters: int = 5) -> DataFrame:
-    """Each project's mix and ``cluster_id``, by k-means.
-
-    Mixes are first pooled in the cells of a fine grid, and the model is fitted to the cells'
-    weighted means. Its iterations thus cost the same however many projects there are.
-    """
+    """Each project's mix and ``cluster_id``, by the best of a few k-means fits on all projects."""
     mixes = checkpoint(category_mix(customer))
-    cell = [F.expr(f"round({name} * {_GRID_STEPS}) AS {name}_cell") for name in SHARES]
-    pooled = checkpoint(
-        mixes.groupBy(*cell).agg(
-            F.expr("count(*) AS projects"), *[F.expr(f"avg({name}) AS {name}") for name in SHARES]
-        )
-    )
-    if pooled.count() < 2:
+    spread = mixes.selectExpr(f"sqrt({' + '.join(f'var_pop({n})' for n in SHARES)})").first()[0]
+    if not spread:
+        # All projects, if there are any, have the same mix.
         return mixes.withColumn("cluster_id", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    points = assembler.transform(pooled)
-    kmeans = partial(KMeans, k=clusters, weightCol="projects", predictionCol="cluster_id", tol=1e-3)
+    points = assembler.transform(mixes)
+    kmeans = partial(KMeans, k=clusters, predictionCol="cluster_id", tol=_TOLERANCE * spread)
     fits = [partial(kmeans(seed=seed).fit, points) for seed in _SEEDS]
     best = min(run_together(mixes.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
-    return best.transform(assembler.transform(mixes)).drop("features")
+    return best.transform(points).drop("features")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

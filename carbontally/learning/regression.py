@@ -7,8 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this, a fitted correction is more noise than help.
-_MIN_EXAMPLES = 100
+# The ridge penalty weighs as much as this many examples, so it fades as they grow in number.
+_PRIOR_EXAMPLES = 10
 # Errors smaller than this weigh the same. Without a floor, exact hits would weigh infinitely.
 _ERROR_FLOOR = 0.1
 
@@ -24,11 +24,13 @@ def fit_correction(
     """
     known = examples.where(f"{label} IS NOT NULL")
     correction = F.lit(0.0)
-    count, spread = known.selectExpr("count(*)", f"max({label}) - min({label})").first()
-    if count < _MIN_EXAMPLES or spread == 0:
-        return correction
+    count, mean, spread = known.selectExpr("count(*)", f"avg({label})", f"stddev({label})").first()
+    if not spread:
+        # No label differs from another, so the features have nothing to explain.
+        return F.lit((mean or 0.0) * count / (count + _PRIOR_EXAMPLES))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(known)
-    solver = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=1e-6)
+    penalty = spread * _PRIOR_EXAMPLES / count
+    solver = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=penalty)
     for _ in range(passes):
         error = F.greatest(F.abs(F.col(label) - correction), F.lit(_ERROR_FLOOR))
         model = solver.fit(vectors.withColumn("weight", 1 / error))

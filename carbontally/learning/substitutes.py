@@ -1,168 +1,85 @@
-"""Learning which SKUs do the same work, and which of them does it with the least carbon."""
+"""Finding, among the SKUs that do the same work, the one with the least carbon per metered unit."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.analysis.metering import metered_months
 from carbontally.functions.amounts import to_kg
-from carbontally.functions.text import fold_spelling
-from carbontally.models.allocation import PLACEMENT, sum_emissions
-from carbontally.operators.alternating import Factor, alternate
-from carbontally.operators.checkpoints import checkpoint, numbered
+from carbontally.learning.equivalence import Equivalence
+from carbontally.models.allocation import sum_emissions
+from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import lookup_join
-from carbontally.settings import SKU, USAGE_CATEGORIES
+from carbontally.settings import SKU
 
-# A replacement needs this many users for its intensity to be believed, and this much of a gain.
-MIN_USERS = 3
-MIN_REDUCTION = 0.1
-# Another size of a service counts as interchangeable if this many of a SKU's users, and this part
-# of them, run it too. A popular SKU shares a few users with nearly everything by chance.
-MIN_SHARED_USERS = 2
-MIN_SHARED_FRACTION = 0.1
-# A phrase describes work if its mix of usage categories is this far from the whole catalogue's.
-MIN_CATEGORY_SKEW = 0.3
 
-_PHRASE = r"[^,;()]+"
-_SWEEPS = 5
-_CLEANEST = f"min(IF(users >= {MIN_USERS}, struct(at_most, sku_description), NULL)) AS best"
+def learn_substitutes(
+    raw_bills: DataFrame, quantities: DataFrame, verdicts: DataFrame, standard_errors: float = 1
+) -> DataFrame:
+    """For each SKU that has one, its ``substitute`` and the fractional ``reduction`` it brings.
 
-
-def sku_use(customer: DataFrame) -> DataFrame:
-    """Each project's ``co2_mg`` per place and SKU, and its typical monthly ``log_share`` there."""
-    return customer.groupBy(*PLACEMENT, *SKU).agg(
-        F.expr("sum(co2_mg) AS co2_mg"), F.expr("avg(ln(usage_pct_of_total)) AS log_share")
-    )
-
-
-def describe_work(staged_bills: DataFrame) -> DataFrame:
-    """Number the billed SKUs, and hash their phrases into a ``service`` and a ``specification``.
-
-    The first phrase names the service. Of the others, the data tells which do not describe work:
-    a phrase that only one description has is a catalogue code, and one that is spread over the
-    usage categories like the catalogue as a whole is a purchase term, such as "on demand".
+    The substitute is the cleanest of the provider's SKUs with the same work and unit, so it never
+    has a substitute of its own. The reduction is what remains if the SKU is ``standard_errors``
+    cleaner than it seems and its substitute that much dirtier.
     """
-    parts = F.regexp_extract_all(fold_spelling(), F.lit(_PHRASE), 0)
-    phrases = checkpoint(
-        staged_bills.select(*SKU, "usage_category", F.posexplode(parts).alias("place", "phrase"))
-    )
-    mix = [f"coalesce(avg(int(usage_category <=> '{name}')), 0)" for name in USAGE_CATEGORIES]
-    overall = phrases.where("place = 0").selectExpr(*mix).first()
-    skew = " + ".join(f"abs({own} - {share!r}D) / 2" for own, share in zip(mix, overall))
-    telling = phrases.groupBy("phrase").agg(
-        F.expr(f"count(DISTINCT sku_description) > 1 AND {skew} > {MIN_CATEGORY_SKEW} AS is_work")
+    equivalence, intensities = run_together(
+        raw_bills.sparkSession,
+        lambda: Equivalence.learn(verdicts),
+        lambda: _intensities(metered_months(quantities, raw_bills), standard_errors),
     )
-    part = "xxhash64(provider, usage_category, place, phrase)"
-    work = lookup_join(phrases, telling.where("is_work"), ["phrase"], "left").groupBy(*SKU)
-    return numbered(
-        work.agg(
-            F.expr(f"bit_xor(IF(place = 0, {part}, 0)) AS service"),
-            F.expr(f"bit_xor(IF(place = 0 OR is_work, {part}, 0)) AS specification"),
-        ),
-        "sku_id",
-    )
-
-
-def learn_substitutes(use: DataFrame, work: DataFrame) -> DataFrame:
-    """For each SKU that has one, its best ``substitute``, the ``reduction`` and the ``evidence``.
-
-    A SKU can stand in for another with the same specification, or for another size of the same
-    service that several projects run beside it. A SKU is set only against the cleanest of each
-    such group, never against all of them. The reduction is what remains if the SKU is a standard
-    error cleaner than it seems and its substitute a standard error dirtier.
-    """
-    observed = checkpoint(
-        lookup_join(use.where("log_share IS NOT NULL"), work, SKU)
-        .groupBy("project_id", "service", "sku_id")
-        .agg(F.expr("avg(log_share) AS log_share"))
-    )
-    skus = checkpoint(work.drop("service").join(_intensities(observed), "sku_id"))
-    cleanest = skus.groupBy("specification").agg(F.expr(_CLEANEST))
-    alike = lookup_join(skus, cleanest, ["specification"])
+    skus = checkpoint(equivalence.with_work(intensities))
+    alike = ["provider", "work", "unit"]
+    cleanest = skus.groupBy(*alike).agg(F.expr("min(struct(at_most, sku_description)) AS best"))
     return (
-        _offers(alike, "same_specification")
-        .union(_offers(_run_side_by_side(observed, skus), "shared_users"))
-        .where(f"offer.reduction >= {MIN_REDUCTION}")
-        .groupBy(*SKU)
-        .agg(F.expr("max(offer) AS offer"))
-        .select(*SKU, "offer.*")
+        lookup_join(skus, cleanest, alike)
+        .selectExpr(
+            *SKU,
+            "best.sku_description AS substitute",
+            "unit",
+            "1 - exp(best.at_most - at_least) AS reduction",
+        )
+        .where("reduction > 0")
     )
 
 
-def use_and_work(customer: DataFrame, staged_bills: DataFrame) -> list[DataFrame]:
-    """Store :func:`sku_use` and :func:`describe_work`, the inputs of all advice."""
-    return run_together(
-        customer.sparkSession,
-        lambda: checkpoint(sku_use(customer)),
-        lambda: describe_work(staged_bills),
-    )
-
+def recommend_substitutes(customer: DataFrame, substitutes: DataFrame) -> DataFrame:
+    """One row per project and SKU that it could replace, with the kilograms that would save.
 
-def recommend_substitutes(customer: DataFrame, staged_bills: DataFrame) -> DataFrame:
-    """One row per project and SKU that it could replace, with the kilograms that would save."""
-    use, work = use_and_work(customer, staged_bills)
-    substitutes = learn_substitutes(use, work)
-    replaceable = lookup_join(use, substitutes, SKU)
-    return (
-        sum_emissions(replaceable, ["project_id", *substitutes.columns])
-        .where("co2_mg > 0")
-        .select(
-            "project_id",
-            *SKU,
-            F.expr("substitute AS substitute_description"),
-            "evidence",
-            to_kg("co2_mg").alias("co2_kg"),
-            F.expr("100 * reduction AS reduction_pct"),
-            to_kg("co2_mg * reduction").alias("saving_kg"),
-        )
+    ``shared_users`` supports the advice: it counts the projects that already run both SKUs.
+    """
+    use = checkpoint(sum_emissions(customer, ["project_id", *SKU]))
+    replaceable = checkpoint(lookup_join(use, substitutes, SKU))
+    running = use.selectExpr("project_id", "provider", "sku_description AS substitute")
+    shared = replaceable.join(running, running.columns, "semi").groupBy(*SKU).count()
+    return lookup_join(replaceable.where("co2_mg > 0"), shared, SKU, "left").select(
+        "project_id",
+        *SKU,
+        F.expr("substitute AS substitute_description"),
+        "unit",
+        F.expr("coalesce(count, 0) AS shared_users"),
+        to_kg("co2_mg").alias("co2_kg"),
+        F.expr("100 * reduction AS reduction_pct"),
+        to_kg("co2_mg * reduction").alias("saving_kg"),
     )
 
 
-def _intensities(observed: DataFrame) -> DataFrame:
-    """Each SKU's ``users``, and what its logarithmic intensity is ``at_least`` and ``at_most``.
+def _intensities(months: DataFrame, standard_errors: float) -> DataFrame:
+    """What each SKU's logarithm of kilograms per unit is ``at_least`` and ``at_most``.
 
-    Intensity is net of how large the users are. Projects that run several SKUs tie those together,
-    as in a model with two fixed effects.
+    The variation from month to month is pooled over all SKUs, so one with a single month has a wide
+    interval instead of none.
     """
-    residual = "log_share - project_size"
-    project_sizes, _ = alternate(
-        observed,
-        Factor("project_size", ("project_id",), "avg(log_share - intensity)"),
-        Factor("intensity", ("sku_id",), f"avg({residual})"),
-        start=0,
-        sweeps=_SWEEPS,
-    )
     skus = checkpoint(
-        lookup_join(observed, project_sizes, ["project_id"])
-        .groupBy("sku_id")
+        months.groupBy(*SKU, "unit")
         .agg(
-            F.expr("count(*) AS users"),
-            F.expr(f"avg({residual}) AS intensity"),
-            F.expr(f"var_samp({residual}) AS variance"),
+            F.expr("count(*) AS months"),
+            F.expr("ln(sum(billed_kg) / sum(quantity)) AS intensity"),
+            F.expr("var_samp(ln(billed_kg / quantity)) AS variance"),
         )
+        .where("intensity IS NOT NULL")
     )
-    pooled = "try_divide(sum(variance * (users - 1)), sum(users - 1))"
-    error = f"sqrt({skus.selectExpr(pooled).first()[0] or 0.0!r}D / users)"
+    pooled = "try_divide(sum(variance * (months - 1)), sum(months - 1))"
+    error = f"{standard_errors} * sqrt({skus.selectExpr(pooled).first()[0] or 0.0!r}D / months)"
     return skus.selectExpr(
-        "sku_id", "users", f"intensity - {error} AS at_least", f"intensity + {error} AS at_most"
-    )
-
-
-def _run_side_by_side(observed: DataFrame, skus: DataFrame) -> DataFrame:
-    """Pair SKUs with the ``best`` of the same service that enough of their users also run."""
-    keys = ["project_id", "service"]
-    several = observed.groupBy(*keys).count().where("count > 1").drop("count")
-    together = checkpoint(lookup_join(lookup_join(observed, several, keys), skus, ["sku_id"]))
-    return (
-        lookup_join(together, together.groupBy(*keys).agg(F.expr(_CLEANEST)), keys)
-        .groupBy(*SKU, "users", "at_least", "best")
-        .count()
-        .where(f"count >= greatest({MIN_SHARED_USERS}, {MIN_SHARED_FRACTION} * users)")
-    )
-
-
-def _offers(candidates: DataFrame, evidence: str) -> DataFrame:
-    return candidates.selectExpr(
-        *SKU,
-        f"""struct(1 - exp(best.at_most - at_least) AS reduction,
-                   best.sku_description AS substitute, '{evidence}' AS evidence) AS offer""",
+        *SKU, "unit", f"intensity - {error} AS at_least", f"intensity + {error} AS at_most"
     )

@@ -1,66 +1,87 @@
 """Substitutes and action plans, on a made-up catalogue in which the right advice is known."""
 
+from datetime import date
 from itertools import groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbontally.crosscheck import sql_for
 from carbontally.learning import jobs
-from carbontally.learning.substitutes import recommend_substitutes
-from tests.builders import bill, ledger_of, region, use, write_tables
-from tests.comparison import run_sql
-
-SERVICES = {"Compute": ("Runner", "2 cores", "8 cores"), "Storage": ("Vault", "1 TB", "9 TB")}
-CATALOGUE = {
-    (service, size, terms): (f"{service}, {size}, {terms} (code {service}{size}{terms})", category)
-    for category, (service, *sizes) in SERVICES.items()
-    for size, terms in product(sizes, ("isolated", "pooled"))
-}
-DIRTY, CLEAN = (CATALOGUE["Runner", "2 cores", terms][0] for terms in ("isolated", "pooled"))
-LARGE_RUNNER = CATALOGUE["Runner", "8 cores", "pooled"][0]
-VAULT, LARGE_VAULT = (CATALOGUE["Vault", size, "pooled"][0] for size in ("1 TB", "9 TB"))
+from carbontally.learning.equivalence import Equivalence
+from carbontally.sources.schemas import SKU_PAIR_REVIEWS
+from tests.builders import bill, reading, region, use, write_tables
+from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import sample_dir
+
+MONTHS = (date(2025, 1, 1), date(2025, 2, 1))
+DIRTY, MIDDLING = "Runner, 2 cores, isolated (A)", "Runner, 2 cores, pooled (B)"
+CLEAN, SPOT = "Worker, 2 cores, pooled (C); billed hourly, or daily", "Runner, 2 cores, spot (D)"
+SMALL, VAULT = "Runner, 1 core, pooled (E)", "Vault, 2 cores, pooled (F)"
+KG_PER_HOUR = {DIRTY: 8.0, MIDDLING: 4.0, CLEAN: 2.0, SPOT: 1.0, SMALL: 1.0, VAULT: 1.0}
+VERDICTS = [
+    *(
+        (f"Runner, {size}, isolated", f"{name}, {size}, {plan}", plan != "spot")
+        for size in ("4 cores", "8 cores")
+        for name, plan in (("Worker", "pooled"), ("Runner", "spot"))
+    ),
+    # One wrong verdict, entered twice.
+    *[(DIRTY, VAULT, True)] * 2,
+]
 
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    """Each project runs the small vault, which shows its size, and one other SKU."""
-    projects = {
-        **{f"dirty{n}": (DIRTY, 4, 1, "coal") for n in range(12)},
-        "hog": (DIRTY, 4, 20, "coal"),
-        # These emit more than the dirty SKU's users, but only because they are far larger.
-        **{f"clean{n}": (CLEAN, 1, 8, "coal") for n in range(4)},
-        **{f"large{n}": (LARGE_RUNNER, 9, 0.1, "hydro") for n in range(3)},
-        **{f"both{n}": (LARGE_VAULT, 5, 0.1, "hydro") for n in range(3)},
-    }
+    """Each row is a project, its SKU, its region and its peak load."""
+    running = [
+        ("hog", DIRTY, "coal", 20.0),
+        ("busy", DIRTY, "coal", 95.0),
+        ("both", MIDDLING, "coal", None),
+        ("both", CLEAN, "coal", -1.0),
+        *(("frugal", sku, "hydro", 95.0) for sku in (SPOT, SMALL, VAULT)),
+    ]
+    rows = list(product(running, MONTHS))
     return write_tables(
         tmp_path_factory.mktemp("planted"),
-        raw_sku_bills=[bill(text, 100.0, category) for text, category in CATALOGUE.values()],
-        raw_project_usage=[
-            use(project, sku, 0.01 * share * size, host)
-            for project, (own_sku, intensity, size, host) in projects.items()
-            for sku, share in ((VAULT, 1), (own_sku, intensity))
-        ],
+        raw_sku_bills=[bill(sku, 10 * KG_PER_HOUR[sku], month=m) for (_, sku, _, _), m in rows],
+        raw_project_usage=[use(p, sku, 1.0, host, month=m) for (p, sku, host, _), m in rows],
+        usage_quantities=[reading(p, s, 10.0, load=load, month=m) for (p, s, _, load), m in rows],
+        sku_pair_reviews=[(n, "AWS", *verdict) for n, verdict in enumerate(VERDICTS)],
         dim_regions=[region("coal"), region("hydro")],
     )
 
 
-def test_substitutes_do_the_same_work_and_are_cleaner_for_the_same_size(spark, planted):
-    rows = jobs.greener_sku_substitutes(spark, planted).collect()
-    assert {(r.sku_description, r.substitute_description, r.evidence) for r in rows} == {
-        (DIRTY, CLEAN, "same_specification"),
-        (LARGE_VAULT, VAULT, "shared_users"),
-    }
-    assert len(rows) == 16
-    for row in rows:
-        assert row.reduction_pct == pytest.approx(75 if row.sku_description == DIRTY else 80, abs=5)
-        assert row.saving_kg == pytest.approx(row.co2_kg * row.reduction_pct / 100)
+def test_a_substitute_has_the_same_size_and_is_the_end_of_the_chain(spark, planted):
+    assert_same_rows(
+        jobs.greener_sku_substitutes(spark, planted).drop("provider", "unit"),
+        [
+            ("hog", DIRTY, CLEAN, 0, 6.4, 75, 4.8),
+            ("busy", DIRTY, CLEAN, 0, 6.4, 75, 4.8),
+            ("both", MIDDLING, CLEAN, 1, 1.6, 50, 0.8),
+        ],
+    )
 
 
-def test_a_few_shared_users_of_a_popular_sku_prove_nothing(spark):
-    usage = [use(f"p{n}", LARGE_VAULT, 5.0) for n in range(60)]
-    usage += [use(f"p{n}", VAULT, 1.0) for n in range(3)]
-    ledger = ledger_of(spark, [bill(text, 1.0, kind) for text, kind in CATALOGUE.values()], usage)
-    assert recommend_substitutes(ledger.customer, ledger.staged_bills).isEmpty()
+def test_no_advice_on_the_sample_changes_the_size_or_is_advised_away(spark, medium_dir):
+    rows = jobs.greener_sku_substitutes(spark, medium_dir).collect()
+    replaced = {(row.provider, row.sku_description) for row in rows}
+    assert rows and replaced.isdisjoint((row.provider, row.substitute_description) for row in rows)
+    for row in rows:
+        texts = (row.sku_description, row.substitute_description)
+        assert len({text.split(" (")[0].split(", ")[-2] for text in texts}) == 1
+
+
+def test_learned_equivalence_agrees_with_held_out_verdicts(spark):
+    verdicts = SKU_PAIR_REVIEWS.read(spark, sample_dir("sf0.1"))
+    held_out = F.expr("crc32(least(sku_description, other_description)) % 5 = 0")
+    learned = Equivalence.learn(verdicts.where(~held_out))
+    pairs = learned.with_work(verdicts.where(held_out)).withColumnRenamed("work", "first")
+    scored = learned.with_work(pairs, "other_description").selectExpr(
+        "avg(int(interchangeable)) FILTER (WHERE first = work) AS precision",
+        "avg(int((first = work) IS TRUE)) FILTER (WHERE interchangeable) AS recall",
+    )
+    precision, recall = scored.first()
+    assert precision > 0.95 and recall > 0.85
 
 
 def test_plan_gives_each_project_the_actions_that_apply_to_it(spark, planted):
@@ -71,9 +92,8 @@ def test_plan_gives_each_project_the_actions_that_apply_to_it(spark, planted):
 
     move, replace = "Move from coal to hydro", f"Replace {DIRTY} with {CLEAN}"
     assert advice("hog") == {move, replace, f"Scale down {DIRTY}"}
-    assert advice("dirty0") == {move, replace}
-    assert advice("clean0") == {move}
-    assert advice("large0") == set()
+    assert advice("busy") == {move, replace}
+    assert advice("frugal") == set()
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])

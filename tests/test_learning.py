@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from carbontally import Ledger
-from carbontally.learning import categories, imputation, jobs, outlook
+from carbontally.learning import categories, imputation, jobs, outlook, profiles, regression
 from tests.builders import bill, frame, ledger_of, use, write_tables
 from tests.comparison import assert_same_rows, assert_same_table
 
@@ -144,3 +144,27 @@ def test_fewer_profiles_than_clusters(spark, tmp_path):
         jobs.project_profile_clusters(spark, data_dir),
         [(project, 0.75, 0, 0, 0.25, 0) for project in "ab"],
     )
+
+
+def test_mixes_that_lie_close_together_are_still_told_apart(spark):
+    usage = [use(f"p{n}", "vm", 1.0) for n in range(200)]
+    usage += [use(f"p{n}", "disk", 0.002 + 0.004 * (n % 5)) for n in range(200)]
+    ledger = ledger_of(spark, [bill("vm", 1000.0), bill("disk", 1000.0, "Storage")], usage)
+    rows = profiles.cluster_projects(ledger.customer).collect()
+    assert len({row.cluster_id for row in rows}) == len({row[1:] for row in rows}) == 5
+
+
+def test_rare_words_count_however_large_the_vocabulary_is(spark):
+    labelled = spark.range(1, 40_000).selectExpr(
+        "concat_ws(' ', transform(sequence(0, 7), n -> concat('w', id div 4, 'x', n)), id) AS text",
+        "IF(id div 4 % 2 = 0, 'Storage', 'Other') AS known",
+    )
+    predicted = categories.classify_descriptions(labelled.toDF("sku_description", "known_category"))
+    assert categories.held_out_accuracy(predicted).first().accuracy > 0.93
+
+
+@pytest.mark.parametrize(("rows", "least"), [(6, 0.3), (60, 0.8), (600, 0.97)])
+def test_a_correction_is_learned_at_every_size_and_trusted_more_with_more_rows(spark, rows, least):
+    examples = spark.range(rows).selectExpr("double(id % 2 * 2 - 1) AS x").selectExpr("x", "x AS y")
+    correction = regression.fit_correction(examples, ["x"], "y")
+    assert least < examples.where("x = 1").select(correction).first()[0] <= 1
