@@ -14,6 +14,7 @@ files of its own name and only finished attempts reach the manifest, so a retry
 
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -99,23 +100,27 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(manifest.repartition(max(manifest.count(), 1)), read_shards, schema)
 
 
-def map_array(folder: str, name: str, dtype: str) -> np.ndarray:
-    """One of a shard's arrays: memory-mapped on a mounted file system, or else fetched."""
-    files, root = _open_folder(folder)
+def map_array(
+    folder: str, name: str, dtype: str, start: int = 0, end: int | None = None
+) -> np.ndarray:
+    """A shard's array or a part of it: memory-mapped on a mounted file system, or else fetched."""
+    (files, root), width = _open_folder(folder), np.dtype(dtype).itemsize
     opener = pa.memory_map if isinstance(files, LocalFileSystem) else files.open_input_file
     with opener(f"{root}/{name}") as file:
-        return np.frombuffer(file.read_buffer(), dtype)
+        file.seek(start * width)
+        wanted = (file.size() if end is None else end * width) - file.tell()
+        return np.frombuffer(file.read_buffer(wanted), dtype)
 
 
 def _read_shard(folder: str, shard: str, id_type: str, token_base: int) -> Iterator[pa.RecordBatch]:
-    tokens = map_array(folder, f"{shard}.tokens", id_type)
-    offsets = map_array(folder, f"{shard}.offsets", "<u8").astype(np.int64)
+    offsets = map_array(folder, f"{shard}.offsets", "<i8")
     listed = pa.array(map_array(folder, f"{shard}.doc_ids", "<i8"))
     doc_ids = pa.concat_arrays([listed, pa.nulls(len(offsets) - 1 - len(listed), listed.type)])
     starts = np.flatnonzero(np.diff(offsets[:-1] // _TOKENS_AT_ONCE, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(doc_ids)]):
         bounds = offsets[start : end + 1]
-        ids = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:])]
+        tokens = map_array(folder, f"{shard}.tokens", id_type, bounds[0], bounds[-1]).astype("<u4")
+        ids = [part.tobytes() for part in np.split(tokens, bounds[1:-1] - bounds[0])]
         yield pa.record_batch(
             {
                 "doc_id": doc_ids[start:end],
@@ -126,6 +131,7 @@ def _read_shard(folder: str, shard: str, id_type: str, token_base: int) -> Itera
         )
 
 
+@cache
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     """PyArrow's view of a location as Hadoop spells it."""
     scheme, _, path = uri.partition(":")
