@@ -38,9 +38,9 @@ class Mention(NamedTuple):
     @property
     def entity(self) -> str:
         """Equal for all mentions of the same thing, whatever their case and separators."""
-        kept = [c for c in self.value if c.isalnum() or self.kind not in NUMBER_KINDS]
-        folded = kept if self.kind == "secret" else [c.lower()[0] for c in kept]
-        return f"{self.kind}:{''.join(folded)}"
+        kept = "".join(c for c in self.value if c.isalnum() or self.kind not in NUMBER_KINDS)
+        # The dotted capital I is the one letter whose lower case is two characters.
+        return f"{self.kind}:{kept if self.kind == 'secret' else kept.replace('İ', 'I').lower()}"
 
 
 # In these kinds, everything but letters and digits is just layout.

@@ -78,7 +78,7 @@ def _in_case_of(model: str, character: str) -> str:
 @lru_cache(maxsize=1024)
 def _other_given_name(name: str, key: bytes) -> str:
     """The next name in a keyed order of its pool, so that no two names get the same one."""
-    original = next(known for known in NAME_POOLS if known.casefold() == name.casefold())
+    original = name.capitalize()
     pool = sorted(NAME_POOLS[original], key=lambda n: hmac.digest(key, n.encode(), "sha256"))
     return pool[pool.index(original) - 1].lower()
 

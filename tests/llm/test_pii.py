@@ -89,6 +89,11 @@ def test_names_keep_their_gender_script_and_references():
         assert sorted(swapped) == sorted(pool) and not any(map(str.__eq__, swapped, pool))
 
 
+def test_a_name_in_capitals_is_the_same_entity_in_every_script():
+    mentions = find_mentions("Γεώργιος Yılmaz, ΓΕΏΡΓΙΟΣ")
+    assert len(mentions) == 3 and mentions[0].entity == mentions[2].entity
+
+
 def test_an_entity_is_the_same_across_documents_and_layouts(spark):
     docs = documents(spark, ["é (202) 555-0143 or A@b.example", "a@B.example, 202.555.0143"])
     one, other = (
