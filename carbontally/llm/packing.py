@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from carbontally.llm.encoding import Encoding
 from carbontally.llm.workers import map_batches
+from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.sizing import is_plain_scan
 
 _SEQUENCE = """sequence_id long, n_tokens long, token_ids binary, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -134,7 +136,9 @@ def pack_sequences(
         for some in batched(numbered, _SEQUENCES_AT_ONCE):
             yield pa.RecordBatch.from_pylist([_sequence(*each) for each in some], arrow_schema)
 
-    return map_batches(encoding.inputs(docs), pack, schema)
+    # A retried task must meet the same rows in the same order, which only stored rows promise.
+    inputs = encoding.inputs(docs)
+    return map_batches(inputs if is_plain_scan(inputs) else checkpoint(inputs), pack, schema)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
