@@ -1,4 +1,7 @@
-"""Each operator applied to the whole of its table in a data folder, with production parameters."""
+"""Each operator applied to the whole of its table in a data folder, with production parameters.
+
+What a job stores under ``output_dir`` lasts only as long as the application if that is not given.
+"""
 
 import warnings
 
@@ -26,9 +29,12 @@ GOOD_FROM_SCORE = 0.3
 SURROGATE_KEY_SETTING = "spark.carbontally.surrogates.secret"
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Name the document that stays for each one, and record new texts in the digest index."""
-    return DigestIndex(spark, index_dir).add(read_table(spark, data_dir, "documents"))
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Name the document that stays for each one, and record new texts in ``digest_index``."""
+    index = DigestIndex(spark, f"{output_dir or scratch_folder(spark)}/digest_index")
+    return index.add(read_table(spark, data_dir, "documents"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +45,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_contents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as token files, and read back each document's place and checksum."""
-    folder = output_dir or scratch_folder(spark)
+    """Write the corpus as ``token_files``, and read back each document's place and checksum."""
+    folder = f"{output_dir or scratch_folder(spark)}/token_files"
     encoding = Encoding.load(tokenizer_file(BYTE_BPE), end_id=0)
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoding)
     return read_token_files(spark, folder).selectExpr(
@@ -74,16 +80,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and list where each piece went."""
-    return list_packed_pieces(read_table(spark, data_dir, "documents"))
+    return pieces_with_ids(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def list_packed_pieces(docs: DataFrame) -> DataFrame:
-    """:func:`packed_pieces` for documents at hand."""
+def pieces_with_ids(docs: DataFrame) -> DataFrame:
+    """:func:`packed_pieces` for documents at hand, with the ``token_ids`` of each piece."""
     sequences = pack_sequences(docs, Encoding.load(tokenizer_file(BYTE_BPE), end_id=1))
-    return (
-        sequence_pieces(sequences)
-        .withColumn("ids_crc32", F.crc32("token_ids"))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return sequence_pieces(sequences).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(token_ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "token_ids",
     )
 
 

@@ -47,7 +47,7 @@ def plan_mix(
     """
     sized = docs.select(
         "doc_id",
-        "source",
+        F.col("source").cast("string"),
         F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
         _draw(seed).alias("draw"),
     )
@@ -84,7 +84,7 @@ def mix(docs: DataFrame, weights: DataFrame, seed: int = 0, **options) -> DataFr
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal out the weights of ``cycle`` again and again to the sources by code point, null last."""
-    sources = checkpoint(docs.select("source").distinct())
+    sources = checkpoint(docs.select(F.col("source").cast("string")).distinct())
     ordered = running_totals(sources, [], [F.col("source").asc_nulls_last()])
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     return ordered.select("source", F.get(F.lit([*map(float, cycle)]), turn).alias("weight"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.llm.corpus import read_table
 from carbontally.llm.exact_dedup import DigestIndex, drop_exact_duplicates
-from carbontally.llm.jobs import SOURCE_WEIGHTS, list_packed_pieces
+from carbontally.llm.jobs import SOURCE_WEIGHTS, pieces_with_ids
 from carbontally.llm.mixing import mix, rotating_weights
 from carbontally.llm.near_dedup import drop_near_duplicates
 from carbontally.llm.quality_rules import QualityRules
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and list where each piece went."""
-    return list_packed_pieces(docs)
+    """Pack every row into sequences of 2,048 tokens, and give each piece its place and its ids."""
+    return pieces_with_ids(docs)
 
 
 STAGES = [

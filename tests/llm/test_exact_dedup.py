@@ -5,6 +5,7 @@ from hashlib import sha256
 import duckdb
 
 from carbontally.crosscheck import sql_for
+from carbontally.llm.__main__ import main
 from carbontally.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from carbontally.llm.jobs import exact_duplicates
 from tests.comparison import assert_same_rows, assert_same_table
@@ -57,6 +58,14 @@ def test_a_later_batch_meets_the_stored_index_and_a_replay_changes_nothing(spark
     assert_same_rows(index.read().select("keep_id"), [(2,), (10,), (11,)])
 
 
+def test_the_command_line_keeps_the_index_between_deliveries(spark, configure, tmp_path):
+    for day, rows in enumerate([[(5, "seen")], [(1, "seen"), (2, "new")]]):
+        documents(spark, rows).write.parquet(f"{tmp_path}/{day}/documents.parquet")
+        main(["exact_duplicates", "--data", f"{tmp_path}/{day}", "--output", f"{tmp_path}/out"])
+    verdicts = spark.read.parquet(f"{tmp_path}/out/exact_duplicates")
+    assert_same_rows(verdicts.select("doc_id", "keep_id"), [(1, 5), (2, 2)])
+
+
 def test_the_index_is_merged_without_being_shuffled(spark):
     index = DigestIndex(spark, buckets=4)
     index.add(documents(spark, ["a", "b"]))
