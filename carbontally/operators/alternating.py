@@ -1,7 +1,8 @@
 """Fitting one factor per row and one per column of a sparse table, by updating them in turn.
 
 Iterative proportional fitting and two-way fixed effects both have this form. The table never
-changes; each step joins one side's factors to it and aggregates the other side's.
+changes; each step joins one side's factors to it and aggregates the other side's. Factors that are
+too many to broadcast meet a copy of the table that was partitioned for them once.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.joins import LookupPlan
 
 _STEPS_PER_CHECKPOINT = 4
@@ -41,14 +42,18 @@ def alternate(
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     factors, steps = (first, second), 2 * sweeps
-    fitted = {first: checkpoint(first.fit(cells.withColumn(second.name, F.lit(float(start)))))}
     # A factor table has the same keys after every step, so each side is measured once.
-    plans: dict[Factor, LookupPlan] = {}
-    for step in range(1, steps):
-        known, wanted = factors[(step - 1) % 2], factors[step % 2]
-        if known not in plans:
-            plans[known] = LookupPlan.measure(cells, fitted[known], known.keys)
-        values = wanted.fit(plans[known].join(cells, fitted[known]))
-        is_due = (steps - 2 - step) % _STEPS_PER_CHECKPOINT == 0
-        fitted[wanted] = checkpoint(values) if is_due else values
-    return fitted[first], fitted[second]
+    layouts: dict[Factor, tuple[LookupPlan, DataFrame]] = {}
+    with short_lived_checkpoints() as lasting:
+        values = checkpoint(first.fit(cells.withColumn(second.name, F.lit(float(start)))))
+        for step in range(1, steps):
+            known, wanted = factors[(step - 1) % 2], factors[step % 2]
+            if step == steps - 1:
+                values = first_values = lasting(values)
+            elif step % _STEPS_PER_CHECKPOINT == 0:
+                values = checkpoint(values)
+            if known not in layouts:
+                layouts[known] = LookupPlan.measure(cells, values, known.keys).lay_out(cells)
+            plan, laid_out = layouts[known]
+            values = wanted.fit(plan.join(laid_out, values))
+        return first_values, lasting(values)

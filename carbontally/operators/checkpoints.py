@@ -1,8 +1,9 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpoint_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A checkpoint that can be joined on ``keys`` again and again without being shuffled."""
+    spark, name = df.sparkSession, f"checkpoint_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    stored = spark.table(name)
+    # The frame keeps the layout, and the files of an external table outlive its catalog entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Give each row a unique number to stand in for a wide key. Storing it keeps it stable."""
     return checkpoint(df.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
@@ -38,12 +51,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def short_lived_checkpoints() -> Iterator[None]:
-    """Remove the checkpoints made inside the block at its end, as a long-running stream must."""
+def short_lived_checkpoints() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the checkpoints made inside the block at its end, as a long-running job must.
+
+    The block is given a function with which to checkpoint a result that is to outlive it.
+    """
     folders: list[ScratchFolder] = []
+    outside = copy_context()
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda df: outside.copy().run(checkpoint, df)
     finally:
         _scoped_folders.reset(token)
         for folder in folders:

@@ -6,14 +6,14 @@ sides are shuffled, and the facts' hot keys are salted over several tasks.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.functions.names import unused_name
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import checkpoint, checkpoint_in_buckets
 from carbontally.operators.sizing import has_small_files, heap_bytes, is_plain_scan, measured_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.carbontally.broadcastLimitBytes"
@@ -32,6 +32,7 @@ class LookupPlan:
     keys: tuple[str, ...]
     broadcast: bool = False
     hot_keys: DataFrame | None = None
+    stored_salt: str | None = None
 
     @classmethod
     def measure(cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "LookupPlan":
@@ -41,6 +42,14 @@ class LookupPlan:
             return cls(keys, broadcast=True)
         return cls(keys, hot_keys=find_hot_keys(facts, keys))
 
+    def lay_out(self, facts: DataFrame) -> tuple["LookupPlan", DataFrame]:
+        """A plan, and the facts to use with it, such that no join shuffles those again."""
+        if self.hot_keys is None:
+            return self, facts
+        salt = unused_name("_stored_salt", facts)
+        stored = checkpoint_in_buckets(self._with_salt(facts, salt), [*self.keys, salt])
+        return replace(self, stored_salt=salt), stored
+
     def join(
         self,
         facts: DataFrame,
@@ -52,13 +61,11 @@ class LookupPlan:
         """See :func:`lookup_join`."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A lookup join cannot be of type {how!r}")
-        keys, salt = self.keys, unused_name("_salt", facts, lookup)
+        keys, salt = self.keys, self.stored_salt or unused_name("_salt", facts, lookup)
         if self.broadcast:
             lookup = F.broadcast(lookup)
         elif self.hot_keys is not None:
-            # The input partition is the salt: it also parts identical rows, and a retried task
-            # sends each row where the first attempt did.
-            facts = _salted(facts, keys, self.hot_keys, salt, lambda n: F.spark_partition_id() % n)
+            facts = facts if self.stored_salt else self._with_salt(facts, salt)
             lookup = _salted(lookup, keys, self.hot_keys, salt, _every_salt)
             # Left to itself, Spark would broadcast a side whose compressed files are small.
             keys, lookup = (*keys, salt), lookup.hint("merge")
@@ -69,6 +76,11 @@ class LookupPlan:
             lookup.withColumnsRenamed(renamed), on if condition is None else on & condition, how
         ).drop(salt, *renamed.values())
 
+    def _with_salt(self, facts: DataFrame, name: str) -> DataFrame:
+        # The input partition is the salt: it also parts identical rows, and a retried task sends
+        # each row where the first attempt did.
+        return _salted(facts, self.keys, self.hot_keys, name, lambda n: F.spark_partition_id() % n)
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows measure within the limit. A small heap lowers its default."""

@@ -50,6 +50,15 @@ def test_salting_spreads_identical_rows_over_tasks(configure, facts, lookup):
     assert max(row.hot for row in per_task) < ROWS / 4
 
 
+def test_facts_that_are_laid_out_once_are_not_shuffled_again(configure, facts, lookup):
+    configure(LIKE_A_CLUSTER)
+    plan, stored = LookupPlan.measure(facts, lookup, ["key"]).lay_out(facts)
+    joined = plan.join(stored, lookup)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    plain = facts.join(lookup, "key")
+    assert_same_table(*(df.groupBy(df.columns).count() for df in (joined, plain)))
+
+
 @pytest.mark.parametrize("sizes", [(60, 30_000), (30_000, 60), (1500, 1200)])
 def test_a_block_that_is_large_on_either_side_is_spread_over_tasks(spark, configure, sizes):
     configure(LIKE_A_CLUSTER)

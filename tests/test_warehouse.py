@@ -135,6 +135,12 @@ def test_checkpoints_go_to_the_shared_folder_and_tidy_only_themselves(spark, tmp
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
+def test_a_result_can_outlive_the_checkpoints_that_it_came_from(spark):
+    with short_lived_checkpoints() as lasting:
+        result = lasting(checkpoint(spark.range(3)).where("id > 0"))
+    assert result.count() == 2
+
+
 def test_without_a_checkpoint_folder_the_shared_warehouse_is_used():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
     spark = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///data"})
