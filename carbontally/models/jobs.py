@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.models import catalog, forecast, reports
-from carbontally.models.allocation import in_kilograms
+from carbontally.models.allocation import condense, in_kilograms
 from carbontally.models.ledger import Ledger
 from carbontally.sources.warehouse import Warehouse, publish_view
 
@@ -44,7 +44,7 @@ def mart_co2_by_region(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the ranking of regions by emissions per project, which shows where to host."""
-    report = reports.region_report(Ledger.read(spark, data_dir).regional)
+    report = _region_report(spark, data_dir)
     return catalog.greenest_first(Warehouse(spark, output_dir).publish(catalog.REGION_MART, report))
 
 
@@ -63,7 +63,12 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_intensity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the greenest region with the least green one."""
-    return reports.intensity_gap(reports.region_report(Ledger.read(spark, data_dir).regional))
+    return reports.intensity_gap(_region_report(spark, data_dir))
+
+
+def _region_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Its two distinct counts triple every row, so months and repeats are merged first.
+    return reports.region_report(condense(Ledger.read(spark, data_dir).regional))
 
 
 def _publish_view(name: str, ledger: Ledger) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carbontally.operators.checkpoints import checkpoint
-from carbontally.operators.joins import lookup_join
+from carbontally.operators.joins import LookupPlan, lookup_join
 
 
 def running_totals(
@@ -56,7 +56,7 @@ def running_totals(
         overall[so_far] = F.expr(f"{so_far} + coalesce(_before_{name}, 0)")
         overall[f"group_{name}"] = F.expr(f"coalesce(_all_{name}, group_{name})")
     return (
-        lookup_join(sliced, summary, ["_slice", *group_by], "left", null_safe=True)
+        _with_summary(sliced, summary, group_by)
         .withColumns(overall)
         .select(*[column for column in sliced.columns if column != "_slice"])
     )
@@ -105,7 +105,7 @@ def rank(
         "rank": F.expr("coalesce(IF(rank = 1, _tie_rank, NULL), _before_rows + rank)"),
     }
     return (
-        lookup_join(sliced, summary, ["_slice", *group_by], null_safe=True)
+        _with_summary(sliced, summary, group_by)
         .withColumns(overall)
         .drop("_slice", "_key", "_before_rows", "_tie_rank")
     )
@@ -143,6 +143,13 @@ def _slice(
     return checkpoint(sliced.withColumns(columns(Window.partitionBy("_slice", *group_by))))
 
 
+def _with_summary(sliced: DataFrame, summary: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    if group_by:
+        return lookup_join(sliced, summary, ["_slice", *group_by], "left", null_safe=True)
+    # Without groups, the summary is a few numbers for each shuffle partition.
+    return LookupPlan(("_slice",), broadcast=True).join(sliced, summary, "left")
+
+
 def _with_carry(summary: DataFrame, values: Sequence[str], group_by: Sequence[str]) -> DataFrame:
     """Sum over earlier slices and over all of them. These windows see one row per slice."""
     slices = Window.partitionBy(*group_by).orderBy("_slice")

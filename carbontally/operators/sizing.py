@@ -1,5 +1,7 @@
 """How large a DataFrame is, for choosing between broadcasting and shuffling it."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -15,11 +17,16 @@ from pyspark.sql.types import (
 _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def measured_bytes(df: DataFrame) -> int:
-    """The size of the rows in memory, found by a pass over them."""
-    sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in df.schema]
-    return df.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0
+    """The size of the rows in memory, found by a pass over them the first time it is asked for."""
+    if df not in _measured:
+        sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in df.schema]
+        rows = df.coalesce(1) if has_small_files(df) else df
+        _measured[df] = rows.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0
+    return _measured[df]
 
 
 def heap_bytes(spark: SparkSession) -> int:
