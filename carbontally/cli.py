@@ -18,7 +18,7 @@ from carbontally.quality.checks import has_errors
 from carbontally.quality.jobs import check_source_freshness
 from carbontally.quality.suite import CHECKS, check_published
 from carbontally.registry import JOBS
-from carbontally.session import get_session
+from carbontally.session import get_session, local_session
 from carbontally.sources.origins import CatalogTable
 from carbontally.sources.regions import load_region_seed
 from carbontally.sources.warehouse import Warehouse
@@ -35,13 +35,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("carbontally").setLevel(logging.INFO)
-    result = args.action(get_session(), args)
+    result = args.action(local_session(args.local) if args.local else get_session(), args)
     result.show(_ROWS_SHOWN, truncate=60)
     return int(args.command in ("test", "freshness") and has_errors(result))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carbontally", description="Cloud carbon accounting.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(dest="command", required=True)
     data, output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     data.add_argument("--data", required=True, help="folder with the input tables")

@@ -14,6 +14,24 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# On one machine, Spark's fixed cost per plan and per task dominates. These trim it.
+LOCAL_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "4m",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def local_session(cores: int, memory: str = "4g") -> SparkSession:
+    """Start a session on this machine alone, with one shuffle partition for each core."""
+    sized = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    SparkSession.builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS | sized).getOrCreate()
+    return get_session()
+
 
 def get_session(app_name: str = "carbontally") -> SparkSession:
     """Return the session, with each recommended setting that the deployment has left unset."""
