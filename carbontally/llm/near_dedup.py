@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 from carbontally.llm.corpus import text_bytes
 from carbontally.llm.minhash import CirculantMinHash, shingle_set
 from carbontally.llm.workers import with_computed
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.components import connected_components
 from carbontally.operators.joins import lookup_join
 
@@ -48,25 +48,12 @@ def near_duplicate_groups(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     signature = "n_shingles long, fingerprint binary, buckets array<long>"
-    signed = checkpoint(with_computed(texts, sign, signature, "text").drop("text"))
-    originals, copy_links = _split_off_copies(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-
-    members = checkpoint(_bucket_members(originals))
-    sets = checkpoint(_shingle_sets(texts, members.select("doc_id").distinct(), shingle_words))
-    spokes = members.where("doc_id <> hub")
-    hub_links = _confirmed(spokes.select("doc_id", "hub"), sets, similarity)
-    components = connected_components(copy_links.union(hub_links), "one", "other")
-
-    undecided = checkpoint(lookup_join(sets, _in_mixed_buckets(spokes, components), ["doc_id"]))
-    if not undecided.isEmpty():
-        pairs = _possible_bridges(undecided, similarity)
-        bridges = checkpoint(_confirmed(pairs, undecided.drop("component_id"), similarity))
-        if not bridges.isEmpty():
-            components = connected_components(bridges.union(components), "one", "other")
-
-    return _with_components(signed.select("doc_id", "n_shingles"), components).withColumn(
-        "kept", F.expr("doc_id <=> component_id")
-    )
+    with short_lived_checkpoints() as lasting:
+        signed = checkpoint(with_computed(texts, sign, signature, "text").drop("text"))
+        linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        components = _components(linkable, texts, shingle_words, similarity)
+        placed = _with_components(signed.select("doc_id", "n_shingles"), components)
+        return lasting(placed.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def drop_near_duplicates(
@@ -78,6 +65,28 @@ def drop_near_duplicates(
     return lookup_join(docs, dropped, ["doc_id"], "anti")
 
 
+def _components(
+    signed: DataFrame, texts: DataFrame, shingle_words: int, similarity: Fraction
+) -> DataFrame:
+    """The three steps of this module's description."""
+    originals, copy_links = _split_off_copies(signed)
+
+    members = checkpoint(_bucket_members(originals))
+    sets = checkpoint(_shingle_sets(texts, members.select("doc_id").distinct(), shingle_words))
+    spokes = members.where("doc_id <> hub")
+    hub_links = _confirmed(spokes.select("doc_id", "hub"), sets, similarity)
+    components = connected_components(copy_links.union(hub_links), "one", "other")
+
+    undecided = checkpoint(lookup_join(sets, _in_mixed_buckets(spokes, components), ["doc_id"]))
+    if undecided.isEmpty():
+        return components
+    pairs = _possible_bridges(undecided, similarity)
+    bridges = checkpoint(_confirmed(pairs, undecided.drop("component_id"), similarity))
+    if bridges.isEmpty():
+        return components
+    return connected_components(bridges.union(components), "one", "other")
+
+
 def _split_off_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document with each set, and a link to it from each of the others."""
     firsts = (

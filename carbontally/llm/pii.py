@@ -5,6 +5,8 @@ entities get the same one, and none gets a value that really occurs in the corpu
 the exception to the last rule: they are swapped for other common names of their script and gender.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from carbontally.llm.corpus import valid_text, whole_text
 from carbontally.llm.pii_detection import find_mentions, spliced
 from carbontally.llm.pii_surrogates import draw_surrogate, written_like
 from carbontally.llm.workers import with_computed
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.joins import lookup_join, union_all
 
 _REWRITTEN = "text string, replacements array<struct<kind: string, start: int, length: int>>"
@@ -26,7 +28,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     and credentials. A text without any stays as it is, and so do null and empty ones. Ids and other
     columns pass through, and repeated rows are rewritten alike. No rows give no rows.
 
-    The entities found are stored in the checkpoint folder until the application ends.
+    The entities found pass through the checkpoint folder, and are removed before this returns.
     """
 
     def entities_in(text: str) -> tuple[list[str]]:
@@ -36,7 +38,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
         mentions, attempts = find_mentions(text or ""), dict(redrawn or ())
         surrogates, places, shift = [], [], 0
         for mention in mentions:
-            drawn = draw_surrogate(mention.entity, attempts.get(mention.entity, 0), key)
+            attempt = attempts.get(sha256(mention.entity.encode()).hexdigest(), 0)
+            drawn = draw_surrogate(mention.entity, attempt, key)
             surrogates.append(written := written_like(mention, drawn))
             places.append((mention.kind, mention.start + shift, len(written)))
             shift += len(written) - len(mention.value)
@@ -45,16 +48,18 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     text_hash, attempts = unused_name("_text_hash", docs), unused_name("_attempts", docs)
     keyed = docs.withColumn(text_hash, F.xxhash64(whole_text()))
     found = with_computed(keyed, entities_in, "entities array<string>", valid_text())
-    mentioned = checkpoint(found.select(text_hash, F.explode("entities").alias("entity")))
-
-    # A first draw can be repeated anywhere, so only the few later ones travel to the documents.
-    redrawn = assign_surrogates(mentioned.select("entity").distinct(), key).where("attempt > 0")
-    per_text = (
-        lookup_join(mentioned, redrawn.select("entity", "attempt"), ["entity"])
-        .groupBy(text_hash)
-        .agg(F.expr("map_from_entries(collect_set(struct(entity, attempt)))").alias(attempts))
-    )
-    prepared = lookup_join(keyed, checkpoint(per_text), [text_hash], "left")
+    with short_lived_checkpoints() as lasting:
+        mentioned = checkpoint(found.select(text_hash, F.explode("entities").alias("entity")))
+        assigned = assign_surrogates(mentioned.select("entity").distinct(), key)
+        # A first draw can be repeated anywhere, so only the few later ones travel to the texts.
+        redrawn = assigned.where("attempt > 0").select("entity", "attempt")
+        by_digest = "map_from_entries(collect_set(struct(sha2(entity, 256), attempt)))"
+        per_text = lasting(
+            lookup_join(mentioned, redrawn, ["entity"])
+            .groupBy(text_hash)
+            .agg(F.expr(by_digest).alias(attempts))
+        )
+    prepared = lookup_join(keyed, per_text, [text_hash], "left")
     text = F.when(F.col("text").isNotNull(), valid_text())
     return with_computed(prepared, rewrite, _REWRITTEN, text, attempts).drop(text_hash, attempts)
 

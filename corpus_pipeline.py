@@ -13,7 +13,7 @@ from carbontally.llm.jobs import SOURCE_WEIGHTS, pieces_with_ids
 from carbontally.llm.mixing import mix, rotating_weights
 from carbontally.llm.near_dedup import drop_near_duplicates
 from carbontally.llm.quality_rules import QualityRules
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import short_lived_checkpoints
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +54,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        with short_lived_checkpoints() as lasting:
+            docs = lasting(stage(spark, docs, sf_dir))
     return docs
