@@ -10,12 +10,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Arrays indexed by tree and node. The children of node ``n`` are ``2n + 1`` and ``2n + 2``."""
+    """Arrays whose last index is the node. Trees lie end to end, each as a complete binary heap."""
 
+    trees: int
     feature: np.ndarray
     cut: np.ndarray  # NaN at a leaf
     size: np.ndarray
@@ -23,46 +25,52 @@ class IsolationForest:
     high: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray, trees: int, tree_rows: int, seed: int) -> "IsolationForest":
+    def grow(cls, points: ArrayLike, trees: int, tree_rows: int, seed: int) -> "IsolationForest":
         """Grow each tree on its own ``tree_rows`` of the points, of which there must be some."""
-        random = np.random.default_rng(seed)
+        points, random = np.asarray(points, np.float32), np.random.default_rng(seed)
         rows = min(tree_rows, len(points))
-        nodes = 2 ** (math.ceil(math.log2(rows)) + 1) - 1
-        shape, box = (trees, nodes), (trees, nodes, points.shape[1])
-        forest = cls(
-            np.zeros(shape, int), np.full(shape, np.nan), np.ones(shape), *np.zeros((2, *box))
-        )
+        per_tree = 2 ** (math.ceil(math.log2(rows)) + 1) - 1
+        nodes = trees * per_tree
+        box = np.zeros((2, points.shape[1], nodes), np.float32)
+        forest = cls(trees, np.zeros(nodes, int), np.full(nodes, np.nan), np.ones(nodes), *box)
 
-        def split(tree: int, node: int, held: np.ndarray) -> None:
-            low, high = held.min(axis=0), held.max(axis=0)
-            forest.low[tree, node], forest.high[tree, node] = low, high
-            forest.size[tree, node] = len(held)
-            if 2 * node + 2 < nodes and (high > low).any():
-                feature = random.choice(np.flatnonzero(high > low))
-                cut = random.uniform(low[feature], np.nextafter(high[feature], low[feature]))
-                forest.feature[tree, node], forest.cut[tree, node] = feature, cut
-                split(tree, 2 * node + 1, held[held[:, feature] <= cut])
-                split(tree, 2 * node + 2, held[held[:, feature] > cut])
+        def split(root: int, place: int, held: np.ndarray) -> None:
+            node, low, high = root + place, held.min(axis=0), held.max(axis=0)
+            forest.low[:, node], forest.high[:, node], forest.size[node] = low, high, len(held)
+            if 2 * place + 2 < per_tree and (high > low).any():
+                feature = forest.feature[node] = random.choice(np.flatnonzero(high > low))
+                forest.cut[node] = random.uniform(low[feature], high[feature])
+                above = (held[:, feature] > forest.cut[node]) | (held[:, feature] == high[feature])
+                split(root, 2 * place + 1, held[~above])
+                split(root, 2 * place + 2, held[above])
 
-        for tree in range(trees):
-            split(tree, 0, points[random.choice(len(points), rows, replace=False)])
+        for root in range(0, nodes, per_tree):
+            split(root, 0, points[random.choice(len(points), rows, replace=False)])
         return forest
 
-    def anomaly(self, point: list[float]) -> float:
+    def anomalies(self, points: ArrayLike) -> np.ndarray:
         """From 0 to 1: about a half or less for an ordinary point, and near 1 for an odd one."""
-        point = np.asarray(point)
-        tree = np.arange(len(self.cut))
-        node, reached, steps = np.zeros_like(tree), np.ones(len(tree)), 0.0
-        while len(tree):
-            low, high, cut = self.low[tree, node], self.high[tree, node], self.cut[tree, node]
-            span = np.maximum(high, point) - np.minimum(low, point)
-            outside = (span - (high - low)) / np.where(span > 0, span, 1)
-            split_off = outside.sum(axis=1) / np.maximum(np.count_nonzero(span, axis=1), 1)
-            stays, leaf = reached * (1 - split_off), np.isnan(cut)
-            steps += reached.sum() + stays[leaf] @ (_mean_depth(self.size[tree, node][leaf]) - 1)
-            node = 2 * node + 1 + (point[self.feature[tree, node]] > cut)
-            tree, node, reached = tree[~leaf], node[~leaf], stays[~leaf]
-        return 2 ** -float(steps / len(self.cut) / _mean_depth(self.size[0, 0]))
+        points = np.asarray(points, np.float32)
+        per_tree = len(self.cut) // self.trees
+        place = np.zeros((len(points), self.trees), int)
+        reached, steps = np.ones(place.shape), 0.0
+        for _ in range(per_tree.bit_length()):
+            node = place + per_tree * np.arange(self.trees)
+            stays, cut = reached * (1 - self._split_off(points, node)), self.cut[node]
+            steps += reached + stays * np.isnan(cut) * (_mean_depth(self.size[node]) - 1)
+            reached = stays * ~np.isnan(cut)
+            place = 2 * place + 1 + (np.take_along_axis(points, self.feature[node], axis=1) > cut)
+        return 2 ** -(steps.mean(axis=1) / _mean_depth(self.size[0]))
+
+    def _split_off(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The chance that a random split falls between each point and the box of each node."""
+        chances, varying = np.zeros((2, *node.shape), np.float32)
+        for value, low, high in zip(points.T[:, :, None], self.low, self.high):
+            low, high = low.take(node), high.take(node)
+            span = np.maximum(high, value) - np.minimum(low, value)
+            chances += (span - (high - low)) / (span + (span == 0))
+            varying += span > 0
+        return chances / np.maximum(varying, 1)
 
 
 def _mean_depth(others: np.ndarray) -> np.ndarray:

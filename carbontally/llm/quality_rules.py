@@ -1,5 +1,6 @@
 """Rejecting junk by two fixed rules, and by an isolation forest over the rule statistics."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from carbontally.llm.corpus import text_bytes
 from carbontally.llm.isolation_forest import IsolationForest
 from carbontally.llm.labels import with_labels
 from carbontally.llm.text_statistics import TextCounts
-from carbontally.llm.workers import with_computed
+from carbontally.llm.workers import with_computed, with_computed_in_bulk
 from carbontally.operators.checkpoints import checkpoint
 
 MIN_WORDS = 20
@@ -59,30 +60,32 @@ class QualityRules:
             .orderBy(F.xxhash64("doc_id", F.lit(seed)), "ratios")
             .limit(trees * tree_rows)
         )
-        points = np.array([row.ratios for row in sample.collect()])
-        if not len(points):
+        points = [row.ratios for row in sample.collect()]
+        if not points:
             return cls()
         forest = IsolationForest.grow(points, trees, tree_rows, seed)
-        scored = with_computed(examples, lambda x: (forest.anomaly(x),), "anomaly double", "ratios")
+        scored = with_computed_in_bulk(
+            examples, lambda ratios: zip(forest.anomalies(ratios)), "anomaly double", "ratios"
+        )
         return cls(forest, calibrated_threshold(scored))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the first five :class:`TextCounts`, ``base_failed``, ``kept`` and ``anomaly``.
 
         They replace columns of the same names. Each row is judged on its whole text alone, so
-        repeated rows and null ids need no care. A null or empty text has no words and fails. The
-        anomaly is null where the forest has no say.
+        repeated rows and null ids need no care. A null or empty text has no words and fails.
+        Without a forest, every anomaly is 0.
         """
 
-        def verdict(text: bytes) -> tuple:
-            counts = TextCounts.of(text)
-            failed = _fails_base_rules(counts)
-            if failed or self.forest is None:
-                return *counts[:5], failed, not failed, None
-            anomaly = self.forest.anomaly(counts.ratios())
-            return *counts[:5], False, anomaly <= self.threshold, anomaly
+        def verdicts(texts: list[bytes]) -> Iterator[tuple]:
+            counted = list(map(TextCounts.of, texts))
+            points = [counts.ratios() for counts in counted]
+            anomalies = self.forest.anomalies(points) if self.forest else np.zeros(len(points))
+            for counts, anomaly in zip(counted, anomalies.tolist()):
+                failed = _fails_base_rules(counts)
+                yield *counts[:5], failed, not failed and anomaly <= self.threshold, anomaly
 
-        return with_computed(docs, verdict, _VERDICT, text_bytes())
+        return with_computed_in_bulk(docs, verdicts, _VERDICT, text_bytes())
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows that are kept, exactly as they came."""

@@ -52,10 +52,14 @@ class TextCounts(NamedTuple):
         )
 
     def ratios(self) -> list[float]:
-        """The statistics that quality rules are written on, none of which grows with length."""
-        words, chars = max(self.n_words, 1), max(self.word_chars, 1)
+        """The statistics that quality rules are written on, none of which grows with length.
+
+        Shares are taken as if a few ordinary lines followed, so that chance alone does not make a
+        short text look odd.
+        """
+        lines, words, chars = self.n_lines + 4, self.n_words + 30, self.word_chars + 150
         return [
-            self.word_chars / words,
+            self.word_chars / max(self.n_words, 1),
             self.n_symbols / words,
             self.n_punctuation / chars,
             self.n_capitals / chars,
@@ -63,17 +67,19 @@ class TextCounts(NamedTuple):
             self.n_top_word / words,
             self.n_stutters / words,
             self.n_repeat_words / words,
-            self.n_dup_lines / max(self.n_lines, 1),
+            self.n_dup_lines / lines,
         ]
 
 
 def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    seen = Counter(windows)
+    shifted = [words[shift:] for shift in range(REPEAT_WINDOW)]
+    # Most texts repeat nothing, which the windows' hashes prove without the windows being stored.
+    if len(set(map(hash, zip(*shifted)))) == len(shifted[-1]):
+        return 0
+    seen = Counter(zip(*shifted))
     covered = covered_to = 0
-    if len(seen) < len(windows):
-        for start, window in enumerate(windows):
-            if seen[window] > 1:
-                covered += start + REPEAT_WINDOW - max(start, covered_to)
-                covered_to = start + REPEAT_WINDOW
+    for start, window in enumerate(zip(*shifted)):
+        if seen[window] > 1:
+            covered += start + REPEAT_WINDOW - max(start, covered_to)
+            covered_to = start + REPEAT_WINDOW
     return covered

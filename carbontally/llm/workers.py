@@ -2,8 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +30,13 @@ def with_computed(
 
     They replace columns of the same names. Only the inputs travel to Python.
     """
+    return with_computed_in_bulk(df, partial(map, compute), schema, *inputs)
+
+
+def with_computed_in_bulk(
+    df: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str, *inputs: Column | str
+) -> DataFrame:
+    """Like :func:`with_computed`, for a function that takes a list of values for each input."""
     _supply_library(df.sparkSession)
     fields = StructType.fromDDL(schema)
     row_type = to_arrow_type(fields)
@@ -38,7 +45,7 @@ def with_computed(
         results = [pa.array([], row_type)]
         for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
             values = [column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns]
-            results.append(pa.array(list(map(compute, *values)), row_type))
+            results.append(pa.array(list(compute(*values)), row_type))
         return pa.concat_arrays(results)
 
     # The mark stops Spark from copying the call into later filters, which would run it twice.

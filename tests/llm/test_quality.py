@@ -94,9 +94,8 @@ def test_the_threshold_lies_midway_between_good_and_bad_despite_a_wrong_label(sp
 def test_anomaly_grows_with_distance_even_in_a_feature_that_never_varied():
     points = np.random.default_rng(0).normal(size=(500, 3)) * [1, 1, 0]
     forest = IsolationForest.grow(points, trees=50, tree_rows=128, seed=0)
-    centre, edge, far = (forest.anomaly([x, 0, 0]) for x in (0, 3, 30))
-    assert 0 < centre < 0.5 < edge < far < 1
-    assert forest.anomaly([0, 0, 1]) > edge
+    centre, edge, far, aside = forest.anomalies([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1]])
+    assert 0 < centre < 0.5 < edge < far < 1 and aside > edge
 
 
 def test_linear_time_score_equals_the_sum_over_all_pairs():
