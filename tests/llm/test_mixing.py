@@ -59,7 +59,10 @@ def lopsided_rows():
 
 def test_sample_data(spark, medium_dir):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in stored(medium_dir, "documents")]
-    assert_mixed(source_mix(spark, medium_dir).collect(), rows)
+    plan = source_mix(spark, medium_dir)
+    assert_mixed(plan.collect(), rows)
+    for _, target, taken in plan.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.015)
 
 
 def test_excess_is_reshared_and_reruns_agree_however_the_work_is_split(spark, configure):
