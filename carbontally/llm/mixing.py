@@ -166,24 +166,23 @@ def _rounded(rated: DataFrame) -> DataFrame:
     """Add ``copies``: the ``rate`` rounded down, or up for as many as the target has room for.
 
     They are rounded up in Pareto order (Rosén, 1997), which gives each document about its
-    fractional rate as its chance. That leaves a gap of less than one document, which the smallest
-    of the others then fill as nearly as they can.
+    fractional rate as its chance. That leaves a gap of less than one document. The smallest of
+    the others then cover it, and the smallest of those rounded up give back what is too much.
     """
     chance = "(shiftrightunsigned(draw, 12) + 0.5D) / pow(2, 52)"
     fraction = "(rate - floor(rate))"
     pareto = f"try_divide({chance} * (1 - {fraction}), (1 - {chance}) * {fraction})"
-    planned = rated.withColumn("copies", F.floor("rate"))
-    for turn, may_overshoot in ((pareto, "0"), ("rows * size", "extra / 2")):
-        queued = planned.selectExpr(
-            "*",
-            "copies * rows * size AS sure",
-            "IF(copies < rate, rows * size, 0) AS extra",
-            f"{turn} AS turn",
-        )
+    smallest_at_the_cut = "IF(copies > rate, -extra, extra)"
+    planned = rated.selectExpr(
+        "*", "floor(rate) * rows * size AS sure", f"IF({fraction} > 0, rows * size, 0) AS extra"
+    )
+    columns = planned.columns
+    # Each order, and the part of a document that may lie beyond the target.
+    for turn, beyond in ((pareto, 0), (smallest_at_the_cut, 1), (smallest_at_the_cut, 0.5)):
+        queued = planned.withColumn("turn", F.expr(turn))
         totals = running_totals(queued, ["sure", "extra"], ["turn", "draw", "doc_id"], ["source"])
-        fits = F.expr(f"extra > 0 AND group_sure + running_extra <= target + {may_overshoot}")
-        copies = F.col("copies") + fits.cast("int")
-        planned = totals.withColumn("copies", copies).select(planned.columns)
+        fits = f"extra > 0 AND group_sure + running_extra - {beyond} * extra <= target"
+        planned = totals.selectExpr(*columns, f"floor(rate) + IF({fits}, 1, 0) AS copies")
     return planned
 
 
