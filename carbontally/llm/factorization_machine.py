@@ -9,7 +9,7 @@ import numpy as np
 # The distinct indices of an example's features, and their values.
 Features = tuple[np.ndarray, np.ndarray]
 
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.3
 _PENALTY = 1e-3
 _INITIAL_SPREAD = 0.02
 

@@ -1,6 +1,5 @@
 """Scoring quality with a factorisation machine over words, structure and metadata."""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -89,12 +88,17 @@ class QualityClassifier:
 def hashed_features(text: bytes, metadata: list[bytes], features: int) -> Features:
     """Words, weighted so that they make a unit vector, and a flag for each other property.
 
-    Flags hold a space, so no word can pose as one. Statistics are flagged by order of magnitude.
+    Flags hold a space, so no word can pose as one. A statistic has one for each power of two that
+    it reaches, so what is learned about a value carries over to larger ones.
     """
     counts = TextCounts.of(text)
     words = Counter(text.lower().split())
     statistics = [counts.n_words, counts.n_lines, *(32 * ratio for ratio in counts.ratios())]
-    flags = [b"%d %d" % (which, math.log2(1 + value)) for which, value in enumerate(statistics)]
+    flags = [
+        b"%d %d" % (which, power)
+        for which, value in enumerate(statistics)
+        for power in range(int(value).bit_length())
+    ]
     names = [*words, *flags, *metadata]
     values = np.ones(len(names))
     values[: len(words)] = np.sqrt(np.fromiter(words.values(), float) / max(counts.n_words, 1))
