@@ -24,6 +24,8 @@ from carbontally.sources.sinks import KeyedSink, Sink, unseen
 from carbontally.sources.warehouse import Warehouse
 from carbontally.streaming.base import StreamJob
 
+_IS_RAISED = "crossed_at IS NOT NULL"
+
 
 class AllocatingJob(StreamJob):
     """A job on a usage stream. The bills are staged once, when the job is created."""
@@ -132,7 +134,7 @@ class TargetAlerts(AllocatingJob):
 
     The budget is the year before plus ``growth_pct``. A late row or a credit can move a crossing
     or undo it, so sums are stored per load time, and a batch's projects are judged afresh.
-    One that is within its budget is stored without a crossing, which withdraws any earlier alert.
+    An alert is withdrawn by a row without a crossing.
     """
 
     name = "target_alerts"
@@ -160,18 +162,20 @@ class TargetAlerts(AllocatingJob):
         alerts = (
             running_totals(loads, ["co2_mg"], ["loaded_at"], group_by=project)
             .where("running_co2_mg > budget_mg")
-            .groupBy(*project)
+            .groupBy(*project, to_kg("budget_mg").alias("budget_kg"))
             .agg(
                 F.expr("min(loaded_at) AS crossed_at"),
                 to_kg("min_by(running_co2_mg, loaded_at)").alias("kg_at_crossing"),
                 to_kg("max(group_co2_mg)").alias("final_kg"),
             )
         )
-        judged = affected.select(*project, to_kg("budget_mg").alias("budget_kg"))
-        self.alerts.add(batch_id, judged.join(alerts, project, "left"))
+        if self.alerts.table.exists():
+            earlier = self.alerts.read(among=affected.select(*project)).where(_IS_RAISED)
+            alerts = alerts.join(earlier.select(*project), project, "full")
+        self.alerts.add(batch_id, alerts)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where("crossed_at IS NOT NULL")
+        return self.alerts.read().where(_IS_RAISED)
 
     def _sums(self, raw_usage: DataFrame, year: int, keys: list[str]) -> DataFrame:
         return sum_emissions(customer_rows(self.allocate(raw_usage.where(billed_in(year)))), keys)

@@ -152,3 +152,11 @@ def test_streamed_files_may_keep_their_export_headers_but_not_lack_a_column(spar
     exported.drop("Usage category").write.parquet(f"{tmp_path}/narrow/{BILLS}.parquet")
     with pytest.raises(MissingColumnsError):
         JOBS["stream_sku_totals"](spark, f"{tmp_path}/narrow")
+
+
+def test_a_late_credit_withdraws_an_alert(spark, warehouse, tmp_path):
+    folder, last_year = tmp_path / "data", use("p", "vm", 10.0, month=date(2024, 1, 1))
+    write_tables(folder, raw_sku_bills=[bill("vm", 100.0)], dim_regions=[])
+    for usage, alerts in (([last_year, use("p", "vm", 13.0)], 1), ([use("p", "vm", -2.0)], 0)):
+        data_dir = write_tables(folder, raw_project_usage=usage)
+        assert JOBS["stream_target_alerts"](spark, data_dir, warehouse.root).count() == alerts
