@@ -12,10 +12,12 @@ Once the decision is recorded, only renames remain, and whoever opens the table
 that were interrupted. The record also carries the writer's *notes*, such as the last load applied.
 Progress is thereby stored in the same step as the rows, which is what makes restarts safe.
 
-A table has one writer at a time. No stored row is ever deleted: see :meth:`Table.unused_folders`.
+One application at a time opens a table through this module; others read its folder. No stored row
+is ever deleted: see :meth:`Table.unused_folders`.
 """
 
 import json
+import threading
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -31,6 +33,8 @@ from carbontally.operators.joins import lookup_join
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+# Keeps one thread from mistaking the renames of another for interrupted ones.
+_RENAMING = threading.Lock()
 
 
 class MissingRelationError(LookupError):
@@ -174,9 +178,10 @@ class Table:
             incoming.name,
             [part for part in superseded if self._part(part).exists()],
         )
-        self._record(version.number).create_text(json.dumps(asdict(version)))
-        self._let_in(version)
-        incoming.remove()
+        with _RENAMING:
+            self._record(version.number).create_text(json.dumps(asdict(version)))
+            self._let_in(version)
+            incoming.remove()
 
     def _write_files(self, df: DataFrame) -> OwnFolder:
         folder = OwnFolder(self.spark, self._history().uri, "incoming")
@@ -187,14 +192,12 @@ class Table:
         return folder
 
     def _let_in(self, version: _Version) -> None:
-        """Carry out a recorded decision. Doing so again, from any point, does no harm."""
-        incoming = self._history(version.incoming)
-        if incoming.exists():
-            for part in version.superseded:
-                retired = self._history(f"retired-{version.number:08}/{part}")
-                if not retired.exists() and self._part(part).exists():
-                    self._part(part).move_to(retired)
-            incoming.move_to(self._part())
+        """Carry out a recorded decision, from wherever an earlier attempt stopped."""
+        for part in version.superseded:
+            retired = self._history(f"retired-{version.number:08}/{part}")
+            if not retired.exists() and self._part(part).exists():
+                self._part(part).move_to(retired)
+        self._history(version.incoming).move_to(self._part())
 
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so the last is found without listing them all."""
@@ -207,7 +210,11 @@ class Table:
         if not number:
             return _Version()
         version = _Version(**json.loads(self._record(number).read_text()))
-        self._let_in(version)
+        with _RENAMING:
+            if (incoming := self._history(version.incoming)).exists():
+                self._let_in(version)
+                if incoming.exists():
+                    incoming.move_to(self._history(f"{version.incoming}-emptied"))
         return version
 
     def _record(self, number: int) -> Location:
