@@ -67,15 +67,15 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct ``entity`` a ``surrogate`` of its own, with the ``attempt`` that drew it.
 
-    In each round, a draw fails if it is a real entity, is already taken, or is also drawn by a
-    smaller entity. Those that fail draw again.
+    A draw fails if it is a real entity, is already taken, or is also drawn by a smaller entity.
+    Those that fail draw again.
     """
     waiting = entities = checkpoint(entities)
     unavailable = entities.where("NOT startswith(entity, 'given_name:')").toDF("surrogate")
-    rounds = []
-    while not rounds or not waiting.isEmpty():
+    grants = []
+    while not grants or not waiting.isEmpty():
         draws = with_computed(
-            waiting.withColumn("attempt", F.lit(len(rounds))),
+            waiting.withColumn("attempt", F.lit(len(grants))),
             lambda entity, attempt: (draw_surrogate(entity, attempt, key),),
             "surrogate string",
             "entity",
@@ -85,5 +85,5 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         granted = checkpoint(claims.join(unavailable.hint("merge"), "surrogate", "anti"))
         waiting = checkpoint(waiting.join(granted.hint("merge"), "entity", "anti"))
         unavailable = unavailable.union(granted.select("surrogate"))
-        rounds.append(granted)
-    return union_all(rounds)
+        grants.append(granted)
+    return union_all(grants)
