@@ -1,5 +1,6 @@
 """What all streams share: their life cycle, and storing the changes of an aggregation."""
 
+import threading
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -10,6 +11,9 @@ from carbontally.operators.checkpoints import short_lived_checkpoints
 from carbontally.sources.sinks import KeyedSink
 from carbontally.sources.warehouse import Warehouse
 
+# PySpark sets up its callbacks for the first stream in a way that two threads cannot do at once.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream into a warehouse, which also holds the stream's checkpoint."""
@@ -40,14 +44,15 @@ class StreamJob(ABC):
                 self.store(batch, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-            .trigger(**trigger)
-            .foreachBatch(store_and_tidy)
-            .start()
-        )
+        with _STARTING:
+            return (
+                self.transform(*streams)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
+                .trigger(**trigger)
+                .foreachBatch(store_and_tidy)
+                .start()
+            )
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the result."""

@@ -11,6 +11,7 @@ from carbontally.registry import JOBS
 from tests.builders import LOADED, bill, reading, use, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_data import odd_tables
+from tests.side_by_side import side_by_side
 from tests.worked_example import REGIONS, TABLES
 
 OCT, NOV, DEC = (date(2024, month, 1) for month in (10, 11, 12))
@@ -176,11 +177,19 @@ def six_months(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, one_month, six_months):
+    def check(name):
+        condition, expected = (ONE_MONTH | SIX_MONTHS)[name]
+        result = JOBS[name](spark.newSession(), one_month if name in ONE_MONTH else six_months)
+        assert_same_rows(result.where(condition), expected)
+
+    yield from side_by_side(request, check)
+
+
 @pytest.mark.parametrize("name", ONE_MONTH | SIX_MONTHS)
-def test_worked_figures(spark, one_month, six_months, name):
-    condition, expected = (ONE_MONTH | SIX_MONTHS)[name]
-    result = JOBS[name](spark, one_month if name in ONE_MONTH else six_months)
-    assert_same_rows(result.where(condition), expected)
+def test_worked_figures(request, outcomes, name):
+    outcomes[request.node.name].result()
 
 
 def summed(pairs) -> Counter:

@@ -1,13 +1,12 @@
 """Every job against its plain SQL statement, and every job on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from carbontally.crosscheck import sql_for, statements
 from carbontally.registry import JOBS
 from tests.comparison import assert_same_table, run_sql
 from tests.conftest import LIKE_A_CLUSTER
+from tests.side_by_side import side_by_side
 
 STATED = [name for name in JOBS if name in statements()]
 MAIN_JOBS = [name for name in JOBS if not name.startswith("trace_")]
@@ -31,32 +30,23 @@ SETTINGS = {
 CASES = [(setting, name) for setting, (_, _, names) in SETTINGS.items() for name in names]
 
 
-def check(spark, settings, name, data_dir):
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    result = JOBS[name](session, data_dir)
-    if name in STATED:
-        assert_same_table(result, run_sql(sql_for(name), data_dir))
-    else:
-        assert result.collect() == []
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """A small job leaves most cores idle, so the selected cases run side by side."""
-    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    futures = {}
-    for case in selected:
-        fixture, settings, _ = SETTINGS[case["setting"]]
-        futures[case["setting"], case["name"]] = pool.submit(
-            check, spark, settings, case["name"], request.getfixturevalue(fixture)
-        )
-    yield futures
-    pool.shutdown(cancel_futures=True)
+    folders = {fixture: request.getfixturevalue(fixture) for fixture, _, _ in SETTINGS.values()}
+
+    def check(setting, name):
+        (fixture, settings, _), session = SETTINGS[setting], spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = JOBS[name](session, folders[fixture])
+        if name in STATED:
+            assert_same_table(result, run_sql(sql_for(name), folders[fixture]))
+        else:
+            assert result.collect() == []
+
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize(("setting", "name"), CASES)
-def test_job_gives_the_stated_result(outcomes, setting, name):
-    outcomes[setting, name].result()
+def test_job_gives_the_stated_result(request, outcomes, setting, name):
+    outcomes[request.node.name].result()
