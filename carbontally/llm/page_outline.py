@@ -57,14 +57,18 @@ class Subtree(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """The last four fields sum up the subtree, furniture aside."""
+
     tag: str
+    style_class: str = ""
     furniture: bool = False
-    suspect: bool = False
+    suspect: bool = False  # furniture, unless it turns out to wrap the whole page
     main: bool = False
-    titled: bool = False
+    children: list["_Element | str"] = field(default_factory=list)
+    has_title: bool = False
+    has_main: bool = False
     chars: int = 0
     link_chars: int = 0
-    children: list["_Element | str"] = field(default_factory=list)
 
 
 class _TreeBuilder(HTMLParser):
@@ -83,17 +87,7 @@ class _TreeBuilder(HTMLParser):
             self._end({"p"}, _BLOCK)
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
-        given = {name: value or "" for name, value in attrs}
-        names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-        main = tag == "main" or given.get("role") == "main"
-        is_header = tag == "header" or "header" in names.lower()
-        site_header = is_header and not any(e.main or e.tag == "article" for e in self._open)
-        hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
-        suspect = tag == "form" or site_header or _FURNITURE_NAME.search(names)
-        element = _Element(tag, main=main, titled=main or tag == "h1")
-        if tag not in ("html", "body") and not main:
-            element.furniture = bool(tag in _FURNITURE or hidden or site_header and tag == "header")
-            element.suspect = bool(suspect)
+        element = self._classified(tag, {name: value or "" for name, value in attrs})
         self._open[-1].children.append(element)
         if tag not in _VOID and (len(self._open) < _MAX_DEPTH or tag in ("script", "style")):
             self._open.append(element)
@@ -109,6 +103,19 @@ class _TreeBuilder(HTMLParser):
         """HTML reads ``<![...>`` as a comment, where the base class would fail."""
         return self.parse_bogus_comment(i, report)
 
+    def _classified(self, tag: str, given: dict[str, str]) -> _Element:
+        main = tag == "main" or given.get("role") == "main"
+        element = _Element(tag, given.get("class", ""), main=main, has_main=main)
+        element.has_title = tag == "h1"
+        if tag not in ("html", "body") and not main:
+            names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
+            is_header = tag == "header" or "header" in names.lower()
+            site_header = is_header and not any(e.main or e.tag == "article" for e in self._open)
+            hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
+            element.furniture = bool(tag in _FURNITURE or hidden or site_header and tag == "header")
+            element.suspect = bool(tag == "form" or site_header or _FURNITURE_NAME.search(names))
+        return element
+
     def _end(self, tags, shields) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
@@ -122,13 +129,15 @@ class _TreeBuilder(HTMLParser):
             if not closed.furniture:
                 parent.chars += closed.chars
                 parent.link_chars += closed.chars if closed.tag == "a" else closed.link_chars
-                parent.titled |= closed.titled
+                parent.has_title |= closed.has_title
+                parent.has_main |= closed.has_main
 
 
 class PageOutline:
     """The ``blocks`` of a page in order, with white space collapsed, and their ``subtrees``.
 
-    If the page marks its main part or its articles, only those are read.
+    If the page marks its main part or its articles, only those are read. Otherwise it is the
+    innermost part that holds the title and most of the text.
     """
 
     def __init__(self, html: str):
@@ -138,15 +147,28 @@ class PageOutline:
         self._page_chars, self._run = root.chars, []
         mains = self._outermost([root], lambda element: element.main)
         articles = self._outermost(mains or [root], lambda element: element.tag == "article")
-        marked = [article for article in articles if article.titled] or articles or mains
-        for element in marked or [root]:
+        titled = [[part for part in parts if part.has_title] for parts in (articles, mains)]
+        marked = next(filter(None, [*titled, articles, mains]), [])
+        for element in marked or [self._innermost_wrapper(root)]:
             self._read(element, bool(marked))
             self._end_block()
 
+    def _wraps_page(self, element: _Element) -> bool:
+        return (element.has_title or element.has_main) and 2 * element.chars > self._page_chars
+
     def _is_furniture(self, element: _Element) -> bool:
-        """A suspect is cleared if it wraps the page: if it holds the title and most of the text."""
-        wraps_page = element.titled and 2 * element.chars > self._page_chars
-        return element.furniture or element.suspect and not wraps_page
+        return element.furniture or element.suspect and not self._wraps_page(element)
+
+    def _innermost_wrapper(self, element: _Element) -> _Element:
+        """The search ends at a wrapper with prose or a similar part beside it."""
+        parts = [child for child in element.children if isinstance(child, _Element)]
+        parts = [part for part in parts if part.chars and not self._is_furniture(part)]
+        inner = next(filter(self._wraps_page, parts), None)
+        loose_text = any(isinstance(child, str) and child.strip() for child in element.children)
+        if inner is None or loose_text or any(part.tag in _PROSE for part in parts):
+            return element
+        similar = [p for p in parts if (p.tag, p.style_class) == (inner.tag, inner.style_class)]
+        return element if len(similar) > 1 else self._innermost_wrapper(inner)
 
     def _outermost(self, elements: list, wanted) -> list[_Element]:
         found = []
@@ -165,7 +187,7 @@ class PageOutline:
             self._end_block()
         like_content = marked or element.tag in _PROSE or 2 * element.chars > self._page_chars
         is_menu = is_block and not marked and element.link_chars > 0.8 * element.chars
-        if self._is_furniture(element) or is_menu and not element.titled:
+        if self._is_furniture(element) or is_menu and not element.has_title:
             return ""
         first, parts = len(self.blocks), [element.tag]
         for child in element.children:

@@ -96,6 +96,9 @@ def test_no_rows(spark):
         ("x<main><table><tr><td>a<td>b<tr><td>c</table><p hidden>h</main>", ["a", "b", "c"]),
         ("<![if x]><![bad]>text</b></div><p>more<a href='cut", ["text", "more"]),
         ("<div>" * 5000 + "deep<script>s</script>", ["deep"]),
+        ("<div class=a><h1>Top</h1><p>text</div><div class=b>reply</div>", ["Top", "text"]),
+        ("<div><h1>Top</h1><p>long text</div><div>more</div>", ["Top", "long text", "more"]),
+        ("<main><h1>Top</h1><article>text</article></main>", ["Top", "text"]),
         ("1 < 2 &", ["1 < 2 &"]),
     ],
 )
