@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataF
 
     ``folder`` is a shared location that PyArrow can reach, and must not hold a manifest yet. A null
     or empty text gives just the end id. Repeated rows are written each time, and rows that share
-    an id are ordered by text. Other columns are ignored. No rows give an empty manifest.
+    an id have a fixed order. Other columns are ignored. No rows give an empty manifest.
     """
     spark = docs.sparkSession
     folder, id_type = Location(spark, folder).absolute(), encoding.id_type()
@@ -68,13 +68,16 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataF
             [{"shard": shard, "id_type": id_type, "n_docs": n_docs, "n_tokens": n_tokens}]
         )
 
-    order = ["id_is_null", "doc_id", "text"]
-    in_order = (
-        encoding.inputs(docs)
-        .selectExpr("*", "doc_id IS NULL AS id_is_null")
-        .repartitionByRange(*order[:2])
-        .sortWithinPartitions(*order)
+    # The last two keys let any number of rows with one id, or with none, span several shards.
+    keyed = encoding.inputs(docs).selectExpr(
+        "text",
+        "doc_id IS NULL AS id_is_null",
+        "doc_id",
+        "xxhash64(text) AS text_hash",
+        "spark_partition_id() AS origin",
     )
+    order = keyed.columns[1:]
+    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "shard string, id_type string, n_docs long, n_tokens long"
     shards = checkpoint(map_batches(in_order, write_shard, schema))
     running_totals(shards, ["n_tokens"], ["shard"]).selectExpr(
