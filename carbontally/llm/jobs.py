@@ -110,9 +110,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many of each document's words a mix of the sources takes."""
     docs = read_table(spark, data_dir, "documents")
-    return plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS)).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
-    )
+    return plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.corpus import WORD_PATTERN, whole_text
-from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.joins import LookupPlan, lookup_join, null_safe_join
 from carbontally.operators.ordering import running_totals
 
@@ -40,48 +40,60 @@ def plan_mix(
     documents are affected and long ones most. At 0 it is counted per word, so a source keeps its
     distribution of lengths.
 
-    Returns for each row its ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``,
-    ``rate``, ``copies``, the words ``taken``, and the ``draw`` that it was rounded by. Null is a
-    source of its own. Rows without words get no copies. Repeated rows count each time and get the
-    same copies each time. Null ids are carried along, other columns ignored. No rows give no rows.
+    Returns for each row its ``doc_id``, ``size`` in words, ``source_size``, ``target``, the words
+    ``taken``, ``source``, ``rate`` and ``copies``. Null is a source of its own. Rows without words
+    get no copies. Repeated rows count each time and get the same copies each time. Null ids are
+    carried along, and other columns ignored. No rows give no rows.
     """
-    sized = docs.select(
-        "doc_id",
-        F.col("source").cast("string"),
-        F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
-        _draw(seed).alias("draw"),
-    )
-    units = checkpoint(sized.groupBy(sized.columns).agg(F.expr("count(*) AS rows")))
-    profile = checkpoint(units.groupBy("source", "size").agg(F.expr("sum(rows * size) AS words")))
-    sizes = profile.groupBy("source").agg(F.expr("sum(words) AS source_size"))
-    sources = null_safe_join(sizes, weights.select("source", "weight"), ["source"], "left")
-    targets = source_targets(checkpoint(sources), share, max_copies)
-    tilts = solve_tilts(profile, targets, max_copies, size_power)
-    rated = lookup_join(units, tilts, ["source"], null_safe=True).withColumn(
-        "rate", F.expr(_rate(max_copies, size_power))
-    )
     return (
-        _rounded(rated)
+        _plan(docs, weights, share, max_copies, size_power, seed)
         .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         .withColumn("taken", F.expr("copies * size"))
-        .select(
-            "doc_id", "source", "size", "source_size", "target", "rate", "copies", "taken", "draw"
-        )
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame, seed: int = 0, **options) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 3,
+    size_power: float = 1.0,
+    seed: int = 0,
+) -> DataFrame:
     """Each row, exactly as it came, as often as :func:`plan_mix` takes it."""
-    plan = plan_mix(docs, weights, seed=seed, **options)
-    taken = plan.where("copies > 0").select("doc_id", "draw", "copies").distinct()
+    plan = _plan(docs, weights, share, max_copies, size_power, seed)
+    taken = checkpoint(plan.where("copies > 0").select("doc_id", "draw", "copies"))
     wrapped = docs.select("doc_id", _draw(seed).alias("draw"), F.struct("*").alias("row"))
     return (
-        lookup_join(wrapped, checkpoint(taken), ["doc_id", "draw"], null_safe=True)
+        lookup_join(wrapped, taken, ["doc_id", "draw"], null_safe=True)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )
 
 
+def _plan(
+    docs: DataFrame, weights: DataFrame, share: float, max_copies: int, size_power: float, seed: int
+) -> DataFrame:
+    """Each distinct row's figures, its number of ``rows``, and the hash that is its ``draw``."""
+    sized = docs.select(
+        "doc_id",
+        F.col("source").cast("string"),
+        F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
+        _draw(seed).alias("draw"),
+    )
+    with short_lived_checkpoints() as lasting:
+        units = checkpoint(sized.groupBy(sized.columns).agg(F.expr("count(*) AS rows")))
+        words = F.expr("sum(rows * size) AS words")
+        profile = checkpoint(units.groupBy("source", "size").agg(words))
+        sizes = profile.groupBy("source").agg(F.expr("sum(words) AS source_size"))
+        sources = null_safe_join(sizes, weights.select("source", "weight"), ["source"], "left")
+        targets = source_targets(checkpoint(sources), share, max_copies)
+        tilts = solve_tilts(profile, targets, max_copies, size_power)
+        tilted = lookup_join(units, tilts, ["source"], null_safe=True)
+        return lasting(_rounded(tilted.withColumn("rate", F.expr(_rate(max_copies, size_power)))))
+
+
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal out the weights of ``cycle`` again and again to the sources by code point, null last."""
     sources = checkpoint(docs.select(F.col("source").cast("string")).distinct())
