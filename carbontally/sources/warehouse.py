@@ -144,7 +144,7 @@ class Table:
         """Add ``df`` in place of all stored rows with the same keys; null matches null.
 
         Only the files that hold such rows are rewritten, so new keys are simply appended.
-        ``replacing`` lists the keys to clear, where some of them get no new rows. The keys must
+        ``replacing`` lists the keys to clear, where they differ from those of ``df``. The keys must
         include the partition column.
         """
         if not self.exists():
@@ -153,6 +153,9 @@ class Table:
         if replacing is None:
             df = replacing = checkpoint(df)
         outdated = checkpoint(replacing.select(*keys).distinct())
+        if outdated.isEmpty():
+            self.append(df, notes)
+            return
         stored, file = self.read_around(outdated), F.col("_metadata.file_path")
         holding = lookup_join(stored.select(*keys, file), outdated, keys, "semi", null_safe=True)
         files = [row[0] for row in holding.select("file_path").distinct().collect()]

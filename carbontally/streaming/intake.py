@@ -29,14 +29,22 @@ class UsageExportLoader(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(USAGE_EXPORT.matches())
-        deliveries = arrived.groupBy("file_name").agg(
-            F.expr("max(struct(delivered_at, file_id)) AS latest"), F.expr("count(*) AS deliveries")
+        deliveries = checkpoint(
+            arrived.groupBy("file_name").agg(
+                F.expr("max(struct(delivered_at, file_id)) AS latest"),
+                F.expr("count(*) AS deliveries"),
+            )
         )
         self.files.add(batch_id, deliveries)
         # Winners are read from the updated table, so a repeated batch finds the same ones.
-        winner_ids = self.files.read(among=deliveries.select("file_name")).select("latest.file_id")
-        winners = lookup_join(arrived, winner_ids, ["file_id"], "semi")
-        lines, names = checkpoint(parse_lines(winners)), winners.select("file_name")
+        so_far = self.files.read(among=deliveries.select("file_name"))
+        winners = checkpoint(
+            so_far.join(deliveries.toDF("file_name", "latest", "in_batch"), ["file_name", "latest"])
+        )
+        won = lookup_join(arrived, winners.select("latest.file_id"), ["file_id"], "semi")
+        lines = checkpoint(parse_lines(won))
+        # Only a name that an earlier batch delivered can have rows to replace.
+        names = winners.where("deliveries > in_batch").select("file_name")
         run_together(
             batch.sparkSession,
             lambda: self.usage.upsert(batch_id, USAGE_EXPORT.accepted_rows(lines), names),
