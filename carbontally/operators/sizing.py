@@ -35,16 +35,16 @@ def heap_bytes(spark: SparkSession) -> int:
 
 
 def has_small_files(df: DataFrame) -> bool:
-    """Whether the estimate from file sizes is within ``autoBroadcastJoinThreshold``.
+    """Whether the files of each input are within Spark's ``autoBroadcastJoinThreshold``.
 
     Such rows are cheap to compute twice. They need not be small, as files are compressed.
     """
-    return _estimated_bytes(_optimized_plan(df)) <= _sql_conf(df).autoBroadcastJoinThreshold()
+    return _largest_input(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
 
 
 def is_plain_scan(df: DataFrame) -> bool:
     """Whether the rows come straight from storage, so that reading them twice is cheap."""
-    plan = _optimized_plan(df)
+    plan = df._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
     return plan.children().isEmpty()
@@ -56,20 +56,15 @@ def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
     Meant for costly per-row work. Large inputs are left alone, so the shuffle is always small.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    largest = max(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    if largest >= cores * _sql_conf(df).filesMaxPartitionBytes():
+    if _largest_input(df) >= cores * _sql_conf(df).filesMaxPartitionBytes():
         return df
     return df.repartition(cores, *keys)
 
 
-def _optimized_plan(df: DataFrame):
-    return df._jdf.queryExecution().optimizedPlan()
-
-
-def _estimated_bytes(plan) -> int:
-    """The figure that ``explain("cost")`` prints. It comes from file sizes and runs no job."""
-    return int(str(plan.stats().sizeInBytes()))
+def _largest_input(df: DataFrame) -> int:
+    """Its size as ``explain("cost")`` prints it. That comes from file sizes and runs no job."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def _sql_conf(df: DataFrame):
