@@ -38,6 +38,7 @@ _FURNITURE_NAME = re.compile(
     |promo|related|replies|share|sidebar|social|sponsor|sponsored|subscribe|toolbar)s?(?![a-z])""",
     re.VERBOSE | re.IGNORECASE,
 )
+_HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|page|site|top)[-_]?)?header", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 _MAX_DEPTH = 200
@@ -109,7 +110,7 @@ class _TreeBuilder(HTMLParser):
         element.has_title = tag == "h1"
         if tag not in ("html", "body") and not main:
             names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            is_header = tag == "header" or "header" in names.lower()
+            is_header = tag == "header" or _HEADER_NAME.search(names)
             site_header = is_header and not any(e.main or e.tag == "article" for e in self._open)
             hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
             element.furniture = bool(tag in _FURNITURE or hidden or site_header and tag == "header")

@@ -99,6 +99,7 @@ def test_no_rows(spark):
         ("<div class=a><h1>Top</h1><p>text</div><div class=b>reply</div>", ["Top", "text"]),
         ("<div><h1>Top</h1><p>long text</div><div>more</div>", ["Top", "long text", "more"]),
         ("<main><h1>Top</h1><article>text</article></main>", ["Top", "text"]),
+        ("<div id=siteHeader>s</div><div class=post-header>Top</div>text", ["Top", "text"]),
         ("1 < 2 &", ["1 < 2 &"]),
     ],
 )
