@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 
 from carbontally.llm.corpus import WHITE_SPACE, valid_text
 
-_BYTES_AT_ONCE = 4 * 1024**2
-_REMEMBERED_BYTES = 64 * 1024**2
+_BYTES_AT_ONCE = 3 * 1024**2
+_REMEMBERED_BYTES = 48 * 1024**2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -19,6 +19,8 @@ from carbontally.operators.checkpoints import scratch_root
 
 # Rows of a batch that exist as Python objects at one time.
 _ROWS_AT_ONCE = 256
+# A worker holds several copies of a batch, and Spark's default suits short rows, not whole texts.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 _supplied_contexts: set[SparkContext] = set()
 
@@ -37,7 +39,7 @@ def with_computed_in_bulk(
     df: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str, *inputs: Column | str
 ) -> DataFrame:
     """Like :func:`with_computed`, for a function that takes a list of values for each input."""
-    _supply_library(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = StructType.fromDDL(schema)
     row_type = to_arrow_type(fields)
 
@@ -46,6 +48,7 @@ def with_computed_in_bulk(
         for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
             values = [column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns]
             results.append(pa.array(list(compute(*values)), row_type))
+        _release_memory()
         return pa.concat_arrays(results)
 
     # The mark stops Spark from copying the call into later filters, which would run it twice.
@@ -64,12 +67,26 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """Stream each partition through ``transform``."""
-    _supply_library(df.sparkSession)
-    return df.mapInArrow(transform, schema)
+    _prepare(df.sparkSession)
 
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            _release_memory()
 
-def _supply_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors once, so that they need not have it installed."""
+    return df.mapInArrow(lambda batches: transform(releasing(batches)), schema)
+
+
+def _release_memory() -> None:
+    """Workers serve one operator after another, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches unless the session does, and send the library to the executors once."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext not in _supplied_contexts:
         folder = ScratchFolder(spark, scratch_root(spark))
         archive = Location(spark, f"{folder.uri}/{folder.uri.rpartition('/')[2]}.zip")
