@@ -21,7 +21,7 @@ from carbontally.llm.minhash import CirculantMinHash, shingle_set
 from carbontally.llm.workers import with_computed
 from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.components import connected_components
-from carbontally.operators.joins import lookup_join
+from carbontally.operators.joins import LookupPlan, find_hot_keys, lookup_join
 
 
 def near_duplicate_groups(
@@ -131,13 +131,17 @@ def _shingle_sets(texts: DataFrame, ids: DataFrame, shingle_words: int) -> DataF
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of ids, as ``one`` and ``other``, whose full sets are similar enough."""
-    pairs = checkpoint(pairs.toDF("one", "other").distinct())
-    for end in ("one", "other"):
-        pairs = lookup_join(pairs, sets.toDF(end, f"{end}_set"), [end])
+    """The pairs of ids, as ``one`` and ``other``, whose full sets are similar enough.
+
+    Sets are as large as texts, so they are never broadcast. A hub's many pairs are salted.
+    """
+    with_sets = pairs = checkpoint(pairs.toDF("one", "other").distinct())
+    for end in pairs.columns:
+        plan = LookupPlan((end,), hot_keys=find_hot_keys(pairs, [end]))
+        with_sets = plan.join(with_sets, sets.toDF(end, f"{end}_set"))
     overlap = "size(array_intersect(one_set, other_set))"
     similar = _overlap_suffices(overlap, "size(one_set) + size(other_set)", similarity)
-    return pairs.where(similar).select("one", "other")
+    return with_sets.where(similar).select("one", "other")
 
 
 def _in_mixed_buckets(spokes: DataFrame, components: DataFrame) -> DataFrame:
