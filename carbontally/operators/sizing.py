@@ -35,11 +35,12 @@ def heap_bytes(spark: SparkSession) -> int:
 
 
 def has_small_files(df: DataFrame) -> bool:
-    """Whether the files of each input are within Spark's ``autoBroadcastJoinThreshold``.
+    """Whether the rows have one input, whose files are within ``autoBroadcastJoinThreshold``.
 
     Such rows are cheap to compute twice. They need not be small, as files are compressed.
     """
-    return _largest_input(df) <= _sql_conf(df).autoBroadcastJoinThreshold()
+    first, *others = _input_sizes(df)
+    return not others and first <= _sql_conf(df).autoBroadcastJoinThreshold()
 
 
 def is_plain_scan(df: DataFrame) -> bool:
@@ -56,15 +57,15 @@ def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
     Meant for costly per-row work. Large inputs are left alone, so the shuffle is always small.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _largest_input(df) >= cores * _sql_conf(df).filesMaxPartitionBytes():
+    if max(_input_sizes(df)) >= cores * _sql_conf(df).filesMaxPartitionBytes():
         return df
     return df.repartition(cores, *keys)
 
 
-def _largest_input(df: DataFrame) -> int:
-    """Its size as ``explain("cost")`` prints it. That comes from file sizes and runs no job."""
+def _input_sizes(df: DataFrame) -> list[int]:
+    """The figures that ``explain("cost")`` prints. They come from file sizes and run no job."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    return [int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size())]
 
 
 def _sql_conf(df: DataFrame):
