@@ -1,8 +1,8 @@
 """Replacing personal data throughout a corpus with keyed surrogates.
 
 An entity gets the same surrogate in every document, so references to it still agree. No two
-entities get the same one, and none gets a value that really occurs in the corpus. Given names are
-the exception to the last rule: they are swapped for other common names of their script and gender.
+entities get the same one, and none gets a value that really occurs in the corpus. Common given names
+are the exception to the last rule: they are swapped for others of their script and gender.
 """
 
 from hashlib import sha256
@@ -24,9 +24,10 @@ _REWRITTEN = "text string, replacements array<struct<kind: string, start: int, l
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add or replace ``replacements``: where the surrogates stand in it.
 
-    It replaces names, e-mail and IP addresses, phone, card, account and social security numbers,
-    and credentials. A text without any stays as it is, and so do null and empty ones. Ids and other
-    columns pass through, and repeated rows are rewritten alike. No rows give no rows.
+    It replaces names, street, e-mail, IP and MAC addresses, phone, card, account and social
+    security numbers, and credentials. A text without any stays as it is, and so do null and empty
+    ones. Ids and other columns pass through, and repeated rows are rewritten alike. No rows give no
+    rows.
 
     The entities found pass through the checkpoint folder, and are removed before this returns.
     """

@@ -19,12 +19,27 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
 NAME_POOLS = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
-# Forms of address that a name follows.
-_TITLES = set("Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split())
-
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞĆČŁŘŚŠŻŽΆ-ΩЁ-Я][^\W\d_]+"
-_WORD_BEFORE_NAME = re.compile(rf"({_CAPITALISED})(\.?) (?=({_CAPITALISED}))")
-_DIGIT_OR_SIGN = re.compile("[0-9@=:_]|AKIA|ASIA")
+# Forms of address that a name follows. The abbreviated ones may end in a full stop.
+_SHORT_TITLES = set("Dr Mme Mr Mrs Ms Mx Prof Sr Sra".split())
+_TITLES = _SHORT_TITLES | set("Frau Herr Madame Miss Monsieur Señor Señora".split())
+_NAME_OPENERS = _TITLES | NAME_POOLS.keys()
+# Lower-case words within a name.
+_PARTICLE = "(?:al|bin|da|de|del|den|der|des|di|du|la|le|van|von)"
+# Kinds of street, in English, French, Spanish and German.
+_STREET_EN = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+_STREET_FR = "avenue|boulevard|chemin|rue"
+_STREET_ES = "Avenida|Calle|Paseo|Plaza"
+_STREET_DE = "allee|gasse|platz|straße|strasse|weg"
+STREET_WORD = rf"(?:\b(?:{_STREET_EN}|{_STREET_FR}|{_STREET_ES}|{_PARTICLE})|{_STREET_DE})\b"
+
+_CAPITAL = "[A-ZÀ-ÖØ-ÞĆČŁŘŚŠŻŽΆ-ΩЁ-Я]"
+_WORD = rf"{_CAPITAL}[^\W\d_]++"
+_PROPER = rf"(?:{_PARTICLE}[ -]){{0,2}}(?:{_CAPITAL}(?:\. ?|['’])){{0,3}}{_WORD}(?:-{_WORD}){{0,2}}"
+_CAPITALISED_WORD = re.compile(rf"{_CAPITAL}(?<!\w.)[^\W\d_]+")
+_REST_OF_NAME = re.compile(rf"(\.?)((?: {_PROPER}){{1,3}})")
+# Every detector needs one of these: a digit, a sign, a credential's prefix or an uncased script.
+_DETECTOR_CLUE = re.compile(r"[0-9@=:_\u0600-\u097f\u4e00-\ud7a3]")
+_CREDENTIAL_CLUES = ("AKIA", "ASIA", "AIza", "sk-", "xox", "eyJ", "Bearer ", "KEY-----")
 
 
 class Mention(NamedTuple):
@@ -44,7 +59,7 @@ class Mention(NamedTuple):
 
 
 # In these kinds, everything but letters and digits is just layout.
-NUMBER_KINDS = ("card", "iban", "phone", "ssn")
+NUMBER_KINDS = ("card", "iban", "mac", "phone", "ssn")
 
 
 def passes_luhn(number: str) -> bool:
@@ -69,6 +84,10 @@ def _is_address(text: str) -> bool:
 _DETECTORS = [
     (kind, re.compile(pattern), check)
     for kind, pattern, check in (
+        ("secret", r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]{32,}+)-----END", bool),
+        ("secret", r"eyJ(?<![\w-]...)([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})", bool),
+        ("secret", r"Bearer ([\w+/~-]{20,})", bool),
+        ("secret", r"://[^\s/:@]++:([^\s/@]++)@", lambda value: any(map(str.isalnum, value))),
         ("secret", r"A[KS]IA([0-9A-Z]{16})", bool),
         ("secret", r"\b(?:gh[oprsu]_|sk-|[rs]k_live_|xox[abp]-|AIza)([A-Za-z0-9_-]{20,})", bool),
         (
@@ -88,6 +107,7 @@ _DETECTORS = [
         ("card", r"\b([0-9]{4}([ -])[0-9]{6}\2[0-9]{5})\b", passes_luhn),
         ("ipv4", r"(?<![\w.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])", _is_address),
         ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])", _is_address),
+        ("mac", r"(?<![\w:-])([0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5})(?![\w:-])", bool),
         ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", bool),
         ("phone", r"(\([0-9]{3}\)\W{0,4}[0-9]{3}[ .-][0-9]{4})(?![0-9])", bool),
         ("phone", r"\b([0-9]{3}([.-])[0-9]{3}\2[0-9]{4})(?![0-9])", bool),
@@ -97,6 +117,16 @@ _DETECTORS = [
             r"(\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])",
             lambda value: sum(map(str.isdigit, value)) >= 7,
         ),
+        ("address", rf"\b([0-9]{{1,5}}[A-Z]?(?: {_PROPER}){{1,3}}? (?:{_STREET_EN}))\b", bool),
+        ("address", rf"\b([0-9]{{1,4}},? (?:{_STREET_FR})(?: {_PROPER}){{1,2}})", bool),
+        ("address", rf"((?:{_STREET_ES})(?: {_PROPER}){{1,3}},? [0-9]{{1,4}})\b", bool),
+        ("address", rf"\b({_CAPITAL}[^\W\d_]{{2,30}}(?:{_STREET_DE}) [0-9]{{1,3}}[a-z]?)\b", bool),
+        # Names in scripts without capitals show by their honorific.
+        ("name", r"(?:السيدة?|الدكتورة?) ([\u0621-\u064a]{2,})", bool),
+        ("name", r"(?:श्रीमती|श्री|डॉ\.) ([\u0904-\u0939][\u0900-\u0963]+)", bool),
+        ("name", r"([王李张刘陈杨黄赵吴周][\u4e00-\u9fff]{0,2})(?:先生|女士)", bool),
+        ("name", r"([\u4e00-\u9fff]{2,4})さん", bool),
+        ("name", r"([가-힣]{2,4}) [씨님]", bool),
     )
 ]
 
@@ -104,7 +134,7 @@ _DETECTORS = [
 def find_mentions(text: str) -> list[Mention]:
     """All mentions in order. They never overlap."""
     mentions = []
-    if _DIGIT_OR_SIGN.search(text):
+    if _DETECTOR_CLUE.search(text) or any(clue in text for clue in _CREDENTIAL_CLUES):
         for kind, pattern, check in _DETECTORS:
             found = [Mention(*m.span(1), kind, m[1]) for m in pattern.finditer(text) if check(m[1])]
             text = spliced(text, found, ["\0" * len(mention.value) for mention in found])
@@ -121,15 +151,18 @@ def spliced(text: str, mentions: list[Mention], replacements: list[str]) -> str:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces a name. Its parts then count throughout the text."""
-    parts = set()
-    for before, stop, name in _WORD_BEFORE_NAME.findall(text):
-        if before in NAME_POOLS and not stop:
-            parts |= {before, name}
-        elif before in _TITLES:
-            parts.add(name)
-    if parts := parts - _TITLES:
-        for word in re.finditer(rf"\b{_CAPITALISED}", text):
-            if word[0] in parts or word[0].capitalize() in parts:
-                kind = "given_name" if word[0].capitalize() in NAME_POOLS else "surname"
-                yield Mention(*word.span(), kind, word[0])
+    """A title or a known given name opens a name, whose words then count throughout the text.
+
+    Initials and particles do not end a name, but are no mentions themselves.
+    """
+    if _NAME_OPENERS.isdisjoint(_CAPITALISED_WORD.findall(text)):
+        return
+    words, parts = list(_CAPITALISED_WORD.finditer(text)), set()
+    for word in words:
+        rest = word[0] in _NAME_OPENERS and _REST_OF_NAME.match(text, word.end())
+        if rest and (not rest[1] or word[0] in _SHORT_TITLES):
+            parts.update(map(str.capitalize, [word[0], *_CAPITALISED_WORD.findall(rest[2])]))
+    parts -= _TITLES
+    for word in words:
+        if (part := word[0].capitalize()) in parts:
+            yield Mention(*word.span(), "given_name" if part in NAME_POOLS else "name", word[0])

@@ -10,6 +10,7 @@ from functools import cache, lru_cache
 from carbontally.llm.pii_detection import (
     NAME_POOLS,
     NUMBER_KINDS,
+    STREET_WORD,
     Mention,
     iban_remainder,
     passes_luhn,
@@ -25,10 +26,16 @@ _GROUPS = (
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
 )
-# What stays at the end of a value: the ending that tells a surname's gender, or a top-level domain.
-_KEPT_ENDINGS = {
-    "surname": re.compile("(?<=..)(?:[оеё]ва?|ина?|ская|ский|sk[ai]|ová|[αηοάήό]ς|ο[υύ])$"),
-    "email": re.compile(r"\.[^.]+$"),
+# What stays of a value: the ending that tells a name's gender, a top-level domain, the kind of a
+# street, the digit of a card's network, and an account's country.
+_KEPT_PARTS = {
+    "name": re.compile(
+        "(?<=..)([оеё]ва?|ина?|ская|ский|[ая]|[αηοάήό]ς|ο[υύ]|[αηάή]|sk[ai]|ová|ette|ine|[ao]|ة)$"
+    ),
+    "email": re.compile(r"(\.[^.]+)$"),
+    "address": re.compile(f"({STREET_WORD})", re.IGNORECASE),
+    "card": re.compile("^(.)"),
+    "iban": re.compile("^(..)"),
 }
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 # After so many collisions a form counts as used up, and each further attempt may be longer.
@@ -46,13 +53,20 @@ def draw_surrogate(entity: str, attempt: int, key: bytes) -> str:
         choices = [range(1, 255) if growth else _OCTETS[len(part)] for part in value.split(".")]
         return f"{kind}:{'.'.join(str(dice.choice(octets)) for octets in choices)}"
 
-    ending = _KEPT_ENDINGS[kind].search(value) if kind in _KEPT_ENDINGS else None
-    # A card keeps the digit of its network, and an account number its country.
-    start, end = {"card": 1, "iban": 2}.get(kind, 0), ending.start() if ending else len(value)
-    body = value[start:end] + (value[start:end] * growth)[:growth]
-    is_hex = kind in ("secret", "ipv6") and set(value) <= {*string.hexdigits, ":"}
-    drawn = [dice.choice("abcdef" if is_hex and c.isalpha() else _alike(c)) for c in body]
-    value = value[:start] + "".join(map(_in_case_of, body, drawn)) + value[end:]
+    is_hex = kind in ("secret", "ipv6", "mac") and set(value) <= {*string.hexdigits, ":"}
+
+    def redrawn(character: str) -> str:
+        choices = "abcdef" if is_hex and character.isalpha() else _alike(character)
+        # No house number begins with a zero.
+        choices = choices.lstrip("0") if kind == "address" else choices
+        return _in_case_of(character, dice.choice(choices))
+
+    # Free and kept parts alternate.
+    parts = _KEPT_PARTS[kind].split(value) if kind in _KEPT_PARTS else [value]
+    longest = max(range(0, len(parts), 2), key=lambda n: sum(map(str.isalnum, parts[n])))
+    parts[longest] += (parts[longest] * growth)[:growth]
+    parts[::2] = ["".join(map(redrawn, part)) for part in parts[::2]]
+    value = "".join(parts)
     if kind == "card":
         value = next(filter(passes_luhn, (value[:-1] + digit for digit in string.digits)))
     elif kind == "iban":

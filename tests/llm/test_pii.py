@@ -2,6 +2,8 @@
 
 import ipaddress
 import re
+import time
+import unicodedata
 
 import pytest
 
@@ -15,6 +17,8 @@ from tests.llm.documents import ODD_ROWS, documents, stored_texts, with_clashing
 
 KEY = b"a key for the tests"
 ACCOUNT = "DE89370400440532013000"
+SIGNED_TOKEN = "madeUpHead.madeUpBody.madeUpSeal"
+KEY_LINES = "madeUpKeyMaterial+/madeUp\n" * 2
 PRIVATE = re.compile(
     r"[\w.]+@[\w.]+|\d+(?:\.\d+){3}|\(\d{3}\) \d{3}-\d{4}|\d{16}|AKIA\w{16}|[0-9a-fA-F]{40}"
 )
@@ -57,6 +61,12 @@ def test_sample_data_loses_its_private_values_and_nothing_else(spark, configure,
         (ACCOUNT, "iban", ACCOUNT, lambda v: iban_remainder(v) == 1),
         ("AKIA" + "MADEUP0000000000", "secret", "MADEUP0000000000", bool),
         ('Password = "made-up-42"', "secret", "made-up-42", bool),
+        ("use sk-" + "madeup" * 4, "secret", "madeup" * 4, bool),
+        ("Bearer " + "madeup" * 4, "secret", "madeup" * 4, bool),
+        (f"token=eyJ{SIGNED_TOKEN}", "secret", SIGNED_TOKEN, bool),
+        ("ftp://guest:madeup@files.example/", "secret", "madeup", bool),
+        (f"PRIVATE KEY-----\n{KEY_LINES}-----END", "secret", KEY_LINES, bool),
+        ("at 00:00:5E:00:53:AF.", "mac", "00:00:5E:00:53:AF", re.compile("[0-9A-F:]+").fullmatch),
     ],
 )
 def test_a_surrogate_has_the_kind_and_form_of_its_entity(text, kind, value, is_valid):
@@ -72,6 +82,7 @@ def test_a_surrogate_has_the_kind_and_form_of_its_entity(text, kind, value, is_v
         "Apache License, Version 2.0. The General Public License",
         "4111111111111112 on 2024-05-17 at 12:30:45, 300.1.2.3 and 1.2.3.4.5",
         "pi is 3.1415926535897931; the secret: patience",
+        "We met Emily. Then came der Herr. Er ging 3 km down the Road to http://a.example:8080/b",
     ],
 )
 def test_look_alikes_are_left_alone(text):
@@ -89,6 +100,64 @@ def test_names_keep_their_gender_script_and_references():
         assert sorted(swapped) == sorted(pool) and not any(map(str.__eq__, swapped, pool))
 
 
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("Mr. Chidi Emeka Okafor spoke. Chidi left", "Chidi Emeka Okafor Chidi"),
+        ("Emily K. Okafor-Vane and Okafor's friend", "Emily Okafor Vane Okafor"),
+        ("Prof. Dr. J.R. O'Tallow", "Tallow"),
+        ("Klaus van der Molenbeek", "Klaus Molenbeek"),
+        ("Ms McVane signed as MCVANE", "McVane MCVANE"),
+    ],
+)
+def test_every_word_of_a_full_name_is_found(text, parts):
+    assert [mention.value for mention in find_mentions(text)] == parts.split()
+
+
+def test_a_rare_given_name_keeps_the_ending_that_tells_its_gender():
+    endings = [stand_ins(f"Dr. {name} Vane")[0][-1] for name in ("Ludovica", "Ludovico", "Дарья")]
+    assert endings == ["a", "o", "я"]
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("قالت السيدة جميلة نعم", "جميلة"),
+        ("श्रीमती कमला आईं", "कमला"),
+        ("这是王小明先生的书", "王小明"),
+        ("これは山田太郎さんの本", "山田太郎"),
+        ("어제 홍길동 씨가 왔다", "홍길동"),
+    ],
+)
+def test_names_in_scripts_without_capitals_stay_in_their_script(text, name):
+    assert [mention.value for mention in find_mentions(text)] == [name]
+    [stand_in] = stand_ins(text)
+    scripts = [[unicodedata.name(c).split()[0] for c in word] for word in (name, stand_in)]
+    assert stand_in != name and scripts[0] == scripts[1]
+
+
+@pytest.mark.parametrize(
+    ("address", "kept"),
+    [
+        ("214B Old Tallow Street", " Street"),
+        ("12, rue de la Chandelle", ", rue de la "),
+        ("Calle del Sebo, 31", "Calle del "),
+        ("Talgstraße 17a", "straße "),
+    ],
+)
+def test_an_address_keeps_its_form_and_its_kind_of_street(address, kept):
+    [stand_in] = stand_ins(f"write to {address} today")
+    assert stand_in != address and form_of(stand_in) == form_of(address) and kept in stand_in
+    assert [(m.kind, m.value) for m in find_mentions(stand_in)] == [("address", stand_in)]
+
+
+@pytest.mark.parametrize("unit", ["A", "Aa-", "1 Aa ", "eyJ", "://a:", "Mr ", "0:", "a.", "山"])
+def test_long_runs_of_near_matches_are_searched_in_linear_time(unit):
+    started = time.process_time()
+    find_mentions("1 " + unit * 100_000)
+    assert time.process_time() - started < 5
+
+
 def test_a_name_in_capitals_is_the_same_entity_in_every_script():
     mentions = find_mentions("Γεώργιος Yılmaz, ΓΕΏΡΓΙΟΣ")
     assert len(mentions) == 3 and mentions[0].entity == mentions[2].entity
