@@ -21,6 +21,11 @@ from carbontally.operators.ordering import running_totals
 _TOLERANCE = 1e-5
 _MAX_ITERATIONS = 100
 
+_CHANCE = "((shiftrightunsigned(draw, 12) + 0.5D) / pow(2, 52))"
+_FRACTION = "(rate - floor(rate))"
+# A document's place in Pareto order (Rosén, 1997); null if its rate is a whole number.
+_LOT = f"try_divide({_CHANCE} * (1 - {_FRACTION}), (1 - {_CHANCE}) * {_FRACTION})"
+
 
 def plan_mix(
     docs: DataFrame,
@@ -61,13 +66,22 @@ def mix(
     size_power: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Each row, exactly as it came, as often as :func:`plan_mix` takes it."""
+    """Each row, exactly as it came, as often as :func:`plan_mix` takes it.
+
+    The plan has a row per document, and joining it would shuffle every text. It is condensed to a
+    rule per source and the few documents that close a source's last gap, and those go to the texts.
+    """
     plan = _plan(docs, weights, share, max_copies, size_power, seed)
-    taken = checkpoint(plan.where("copies > 0").select("doc_id", "draw", "copies"))
-    wrapped = docs.select("doc_id", _draw(seed).alias("draw"), F.struct("*").alias("row"))
+    last_lot = F.expr(f"max(IF(copies_by_lot > rate, {_LOT}, NULL)) AS last_lot")
+    rules = checkpoint(plan.groupBy("source", "target", "tilt").agg(last_lot))
+    amended = checkpoint(plan.where("copies <> copies_by_lot").select("doc_id", "draw", "copies"))
+    wrapped = docs.select(*_particulars(seed), F.struct("*").alias("row"))
+    ruled = lookup_join(wrapped, rules, ["source"], null_safe=True)
+    copies = f"coalesce(copies, floor(rate) + IF({_LOT} <= last_lot, 1, 0))"
     return (
-        lookup_join(wrapped, taken, ["doc_id", "draw"], null_safe=True)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        lookup_join(ruled, amended, ["doc_id", "draw"], "left", null_safe=True)
+        .withColumn("rate", F.expr(_rate(max_copies, size_power)))
+        .withColumn("copy", F.expr(f"explode(array_repeat(0, int({copies})))"))
         .select("row.*")
     )
 
@@ -76,12 +90,7 @@ def _plan(
     docs: DataFrame, weights: DataFrame, share: float, max_copies: int, size_power: float, seed: int
 ) -> DataFrame:
     """Each distinct row's figures, its number of ``rows``, and the hash that is its ``draw``."""
-    sized = docs.select(
-        "doc_id",
-        F.col("source").cast("string"),
-        F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
-        _draw(seed).alias("draw"),
-    )
+    sized = docs.select(_particulars(seed))
     with short_lived_checkpoints() as lasting:
         units = checkpoint(sized.groupBy(sized.columns).agg(F.expr("count(*) AS rows")))
         words = F.expr("sum(rows * size) AS words")
@@ -177,26 +186,34 @@ def _rate(max_copies: int, size_power: float) -> str:
 def _rounded(rated: DataFrame) -> DataFrame:
     """Add ``copies``: the ``rate`` rounded down, or up for as many as the target has room for.
 
-    They are rounded up in Pareto order (Rosén, 1997), which gives each document about its
-    fractional rate as its chance. That leaves a gap of less than one document. The smallest of
-    the others then cover it, and the smallest of those rounded up give back what is too much.
+    They are rounded up in the order of their lots, which gives each document about its fractional
+    rate as its chance. These ``copies_by_lot`` leave a gap of less than one document. The smallest
+    of the others then cover it, and the smallest of those rounded up give back what is too much.
     """
-    chance = "(shiftrightunsigned(draw, 12) + 0.5D) / pow(2, 52)"
-    fraction = "(rate - floor(rate))"
-    pareto = f"try_divide({chance} * (1 - {fraction}), (1 - {chance}) * {fraction})"
-    smallest_at_the_cut = "IF(copies > rate, -extra, extra)"
     planned = rated.selectExpr(
-        "*", "floor(rate) * rows * size AS sure", f"IF({fraction} > 0, rows * size, 0) AS extra"
+        "*", "floor(rate) * rows * size AS sure", f"IF({_FRACTION} > 0, rows * size, 0) AS extra"
     )
-    columns = planned.columns
-    # Each order, and the part of a document that may lie beyond the target.
-    for turn, beyond in ((pareto, 0), (smallest_at_the_cut, 1), (smallest_at_the_cut, 0.5)):
-        queued = planned.withColumn("turn", F.expr(turn))
-        totals = running_totals(queued, ["sure", "extra"], ["turn", "draw", "doc_id"], ["source"])
-        fits = f"extra > 0 AND group_sure + running_extra - {beyond} * extra <= target"
-        planned = totals.selectExpr(*columns, f"floor(rate) + IF({fits}, 1, 0) AS copies")
+    planned = _rounded_up_in_turn(planned, _LOT, 0).withColumn("copies_by_lot", F.col("copies"))
+    for beyond in (1, 0.5):
+        planned = _rounded_up_in_turn(planned, "IF(copies > rate, -extra, extra)", beyond)
     return planned
 
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", F.col("source").isNull(), "source", whole_text())
+def _rounded_up_in_turn(planned: DataFrame, turn: str, beyond: float) -> DataFrame:
+    """Set ``copies``. The last one rounded up may pass the target by ``beyond`` of its size."""
+    queued = planned.withColumn("turn", F.expr(turn))
+    totals = running_totals(queued, ["sure", "extra"], ["turn", "draw", "doc_id"], ["source"])
+    fits = f"extra > 0 AND group_sure + running_extra - {beyond} * extra <= target"
+    others = planned.drop("copies").columns
+    return totals.selectExpr(*others, f"floor(rate) + IF({fits}, 1, 0) AS copies")
+
+
+def _particulars(seed: int) -> list[Column]:
+    """All that the mix knows of a row."""
+    source = F.col("source")
+    return [
+        F.col("doc_id"),
+        source.cast("string"),
+        F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", source.isNull(), source, whole_text()).alias("draw"),
+    ]

@@ -9,6 +9,8 @@ import pytest
 
 from carbontally.llm.jobs import SOURCE_WEIGHTS, source_mix
 from carbontally.llm.mixing import mix, plan_mix, rotating_weights
+from carbontally.operators.checkpoints import checkpoint
+from carbontally.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.builders import frame
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.conftest import LIKE_A_CLUSTER
@@ -87,6 +89,17 @@ def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     assert_same_table(mix(docs, weights), with_clashing_columns(documents(spark, repeated)))
 
 
+def test_the_texts_follow_the_plan_without_being_shuffled(spark, configure):
+    # Too little to broadcast a row per document, as with a corpus of any real size.
+    configure({BROADCAST_LIMIT_SETTING: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = checkpoint(documents(spark, lopsided_rows()))
+    weights = checkpoint(rotating_weights(docs, SOURCE_WEIGHTS))
+    planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, weights).collect()})
+    mixed = mix(docs, weights)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
 def test_rates_can_ignore_length_and_an_unlisted_source_is_left_out(spark):
     weights = frame(spark, "source string, weight double", [("hot", 1.0), ("a", 0.0), ("x", 5.0)])
     plan = plan_mix(documents(spark, lopsided_rows()), weights, share=0.25, size_power=0).collect()
