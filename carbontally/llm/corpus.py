@@ -7,13 +7,20 @@ is also what ``bytes.split()`` returns.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.filesystem import Location
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_table_path(data_dir, name))
+
+
+def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when one of these tables is rewritten or added to."""
+    return " ".join(Location(spark, _table_path(data_dir, name)).fingerprint() for name in names)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -28,3 +35,7 @@ def text_bytes(column: str = "text") -> Column:
 def valid_text(column: str = "text") -> Column:
     """The text with U+FFFD in place of malformed UTF-8, which Python could not decode."""
     return F.make_valid_utf8(whole_text(column))
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"

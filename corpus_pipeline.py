@@ -7,13 +7,14 @@ nulls, empty texts and repeated rows. Extra columns pass through, and no rows gi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbontally.llm.corpus import read_table
+from carbontally.llm.corpus import read_table, tables_fingerprint
 from carbontally.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from carbontally.llm.jobs import SOURCE_WEIGHTS, pieces_with_ids
 from carbontally.llm.mixing import mix, rotating_weights
 from carbontally.llm.near_dedup import drop_near_duplicates
 from carbontally.llm.quality_rules import QualityRules
 from carbontally.operators.checkpoints import short_lived_checkpoints
+from carbontally.sources.warehouse import Warehouse
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +51,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    With an ``output_dir`` the results stay there under their stages' names, and a later run skips
+    each stage whose input has not changed. So a run that was stopped is simply started again.
+    """
+    warehouse = Warehouse(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with short_lived_checkpoints() as lasting:
-            docs = lasting(stage(spark, docs, sf_dir))
+    made_from = tables_fingerprint(spark, sf_dir, "documents", "labels")
+    for name, stage in STAGES:
+        table = warehouse.table(name)
+        if table.notes().get("made_from") != made_from:
+            with short_lived_checkpoints():
+                table.replace(stage(spark, docs, sf_dir), {"made_from": made_from})
+        docs, made_from = table.read(), table.fingerprint()
     return docs

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from carbontally.llm.corpus import read_table
 from carbontally.operators.checkpoints import checkpoint
+from tests.faults import Stopped, stop_before_publishing
 from tests.llm.documents import ODD_ROWS, documents, labels, stored, with_clashing_columns
 from tests.llm.test_near_dedup import by_all_pairs
 from tests.llm.test_packing import assert_packed
@@ -45,3 +48,28 @@ def test_no_rows(spark, tmp_path):
     labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_afresh(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            ran.append(doc_id)
+            return docs.where(f"doc_id <> {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def run():
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(row.doc_id for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), dropping(2)])
+    labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, list("abcd")).write.parquet(f"{tmp_path}/documents.parquet")
+    with stop_before_publishing("without_1"), pytest.raises(Stopped):
+        run()
+    assert run() == run() == [3] and ran == [0, 1, 1, 2]
+
+    documents(spark, [(4, "e")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert run() == [3, 4] and ran[4:] == [0, 1, 2]
