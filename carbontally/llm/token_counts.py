@@ -1,17 +1,20 @@
 """Counting the tokens of a unigram tokenizer without ever building the token sequence."""
 
+import json
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import Unigram
 
 from carbontally.llm.corpus import valid_text
-from carbontally.llm.workers import with_computed
+from carbontally.llm.workers import with_computed_in_bulk
 
 # SentencePiece writes a space as U+2581. A word here includes the spaces before it.
 _WORD = re.compile("▁*[^▁]+|▁+")
@@ -71,25 +74,46 @@ class UnigramCounter:
 
 
 def count_tokens(docs: DataFrame, model_path: Path | str) -> DataFrame:
-    """Add or replace ``n_tokens``, the length of the whole text under a SentencePiece model.
+    """Add or replace ``n_tokens``, the length of the whole text under a unigram tokenizer.
 
-    The model file gives the normaliser, the pieces and their scores, and is always read as a
-    unigram model. For one that was trained as BPE, the counts are thus not those of its merges.
-    Null and empty texts have no tokens. Each row is counted on its own, whatever else it holds.
+    The file gives the normaliser, the pieces and their scores. It is a ``.json`` file of the
+    ``tokenizers`` library, or else a SentencePiece model. The latter is always read as a unigram
+    model, so for one that was trained as BPE, the counts are not those of its merges. SentencePiece
+    itself adds in single precision, and may choose another path where that rounds the scores.
+
+    No special tokens are added or looked for. Null and empty texts have no tokens. Each row is
+    counted on its own, whatever else it holds. No rows give no rows.
     """
     model = Path(model_path).read_bytes()
-    counters: list[Callable[[str], int]] = []
+    build = _tokenizers_counter if Path(model_path).suffix == ".json" else _sentencepiece_counter
+    # A file of the wrong kind fails here, and not in every task.
+    build(model)
+
+    def count(texts: list[str]) -> Iterator[tuple[int]]:
+        return zip(map(build(model), texts))
+
+    return with_computed_in_bulk(docs, count, "n_tokens long", valid_text())
+
+
+@lru_cache(maxsize=1)
+def _tokenizers_counter(definition: bytes) -> Callable[[str], int]:
+    """Built once per Python worker."""
+    model, tokenizer = json.loads(definition)["model"], Tokenizer.from_buffer(definition)
+    if not isinstance(tokenizer.model, Unigram):
+        raise ValueError(f"Expected a unigram tokenizer, not {type(tokenizer.model).__name__}")
+    counter = UnigramCounter(dict(model["vocab"]), model.get("byte_fallback", False))
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def count(text: str) -> tuple[int]:
-        if not counters:
-            counters.append(_text_counter(model))
-        return (counters[0](text),)
+    def count(text: str) -> int:
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        parts = [text] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(text)]
+        return sum(map(counter.count, parts))
 
-    return with_computed(docs, count, "n_tokens long", valid_text())
+    return count
 
 
 @lru_cache(maxsize=1)
-def _text_counter(model: bytes) -> Callable[[str], int]:
+def _sentencepiece_counter(model: bytes) -> Callable[[str], int]:
     """Built once per Python worker."""
     pieces = SentencePieceProcessor(model_proto=model)
     ids = range(pieces.get_piece_size())

@@ -1,18 +1,22 @@
 """Counts equal the lengths that the unigram tokenizers produce."""
 
 import random
+import struct
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from tokenizers.models import Unigram
 
 from carbontally.llm.encoding import tokenizer_file
-from carbontally.llm.jobs import SCORED_PIECES, unigram_token_counts
+from carbontally.llm.jobs import BYTE_BPE, SCORED_PIECES, unigram_token_counts
 from carbontally.llm.token_counts import UnigramCounter, count_tokens
 from tests.comparison import assert_same_rows
-from tests.llm.documents import ODD_ROWS, documents, stored_texts, with_clashing_columns
+from tests.llm.documents import ODD_ROWS, ODD_TEXTS, documents, stored_texts, with_clashing_columns
 
 MODEL = tokenizer_file(SCORED_PIECES)
+# Appended to a SentencePiece model, this protocol-buffer field makes its type unigram.
+AS_UNIGRAM = b"\x12\x02\x18\x01"
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +40,35 @@ def test_odd_rows(spark, library_count):
     assert_same_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
+def assert_counted_like(encode, spark, texts, model_path):
+    counted = count_tokens(documents(spark, texts), model_path).select("doc_id", "n_tokens")
+    assert_same_rows(counted, [(n, len(encode(text or ""))) for n, text in enumerate(texts)])
+
+
+def test_sentencepiece_agrees_where_single_precision_holds_the_scores(spark, small_dir, tmp_path):
+    # Runs of spaces score -1e9, which in single precision swallows whatever is added to it.
+    model = MODEL.read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
+    (path := tmp_path / "unigram.model").write_bytes(model + AS_UNIGRAM)
+    texts = [*stored_texts(small_dir).values(), *ODD_TEXTS]
+    assert_counted_like(SentencePieceProcessor(model_file=str(path)).encode, spark, texts, path)
+
+
+def test_a_tokenizers_file_brings_its_own_normaliser_and_splitter(spark, small_dir, tmp_path):
+    pieces, rng = SentencePieceProcessor(model_file=str(MODEL)), random.Random(0)
+    ids = [n for n in range(len(pieces)) if not pieces.is_byte(n)]
+    tokenizer = Tokenizer(Unigram([(pieces.id_to_piece(n), -rng.uniform(2, 14)) for n in ids], 0))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFKC(), normalizers.Lowercase()])
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.save(path := str(tmp_path / "unigram.json"))
+    texts = [*stored_texts(small_dir).values(), *ODD_TEXTS]
+    assert_counted_like(tokenizer.encode, spark, texts, path)
+
+
+def test_a_tokenizers_file_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="not BPE"):
+        count_tokens(documents(spark, []), tokenizer_file(BYTE_BPE))
+
+
 def test_malformed_bytes_count_as_a_replacement_character(spark, library_count):
     docs = spark.sql("SELECT string(X'61FF62') AS text")
     assert count_tokens(docs, MODEL).first().n_tokens == library_count("a�b")
