@@ -2,7 +2,7 @@
 
 Iterative proportional fitting and two-way fixed effects both have this form. The table never
 changes; each step joins one side's factors to it and aggregates the other side's. Factors that are
-too many to broadcast meet a copy of the table that was partitioned for them once.
+too many to broadcast in every sweep meet a copy of the table that was partitioned for them once.
 """
 
 from dataclasses import dataclass
@@ -53,7 +53,8 @@ def alternate(
             elif step % _STEPS_PER_CHECKPOINT == 0:
                 values = checkpoint(values)
             if known not in layouts:
-                layouts[known] = LookupPlan.measure(cells, values, known.keys).lay_out(cells)
+                measured = LookupPlan.measure(cells, values, known.keys, passes=sweeps)
+                layouts[known] = measured.lay_out(cells)
             plan, laid_out = layouts[known]
             values = wanted.fit(plan.join(laid_out, values))
         return first_values, lasting(values)

@@ -35,10 +35,15 @@ class LookupPlan:
     stored_salt: str | None = None
 
     @classmethod
-    def measure(cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "LookupPlan":
-        """Broadcast if the lookup measures within the limit, or else salt the hot keys."""
+    def measure(
+        cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str], passes: int = 1
+    ) -> "LookupPlan":
+        """Broadcast if the lookup measures within the limit, or else salt the hot keys.
+
+        Each of the ``passes`` broadcasts anew, so they have to share the limit.
+        """
         keys = tuple(keys)
-        if fits_broadcast(lookup):
+        if fits_broadcast(lookup, passes):
             return cls(keys, broadcast=True)
         return cls(keys, hot_keys=find_hot_keys(facts, keys))
 
@@ -82,12 +87,12 @@ class LookupPlan:
         return _salted(facts, self.keys, self.hot_keys, name, lambda n: F.spark_partition_id() % n)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows measure within the limit. A small heap lowers its default."""
+def fits_broadcast(df: DataFrame, times: int = 1) -> bool:
+    """Whether the rows fit the limit so many ``times``. A small heap lowers its default."""
     spark = df.sparkSession
     default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // _BROADCASTS_PER_HEAP)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
-    return limit > 0 and measured_bytes(df) <= limit
+    return limit > 0 and times * measured_bytes(df) <= limit
 
 
 def lookup_join(
