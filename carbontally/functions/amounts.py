@@ -15,12 +15,17 @@ MG_DECIMALS = 6
 
 
 def to_mg(kg: str) -> Column:
-    """Kilograms as a whole number of milligrams.
+    """Kilograms as a whole number of milligrams."""
+    return F.expr(mg_sql(kg))
+
+
+def mg_sql(kg: str) -> str:
+    """:func:`to_mg` as SQL, for use within a larger expression.
 
     A product of decimals that is exactly a half may come out a few bits below it. The factor is
     larger than a million by just those bits.
     """
-    return F.expr(f"CAST(({kg}) * 1.000000000000001e6 + signum({kg}) / 2 AS BIGINT)")
+    return f"CAST(({kg}) * 1.000000000000001e6 + signum({kg}) / 2 AS BIGINT)"
 
 
 def round_mg(mg: str, decimals: int) -> Column:

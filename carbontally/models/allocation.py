@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.functions.amounts import to_kg, to_mg
+from carbontally.functions.amounts import mg_sql, to_kg, to_mg
 from carbontally.functions.text import is_one_of
+from carbontally.operators.grouping import aggregate_in_pieces
 from carbontally.operators.joins import lookup_join
 from carbontally.settings import SKU, Hosts
 
@@ -50,6 +51,21 @@ def condense(allocated: DataFrame) -> DataFrame:
     )
 
 
+def pack_shares(staged_usage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge months and repeats into a list of ``shares`` per key; a hot key has several lists.
+
+    Shares cannot be summed before they are allocated, as each allocation is rounded on its own.
+    """
+    shares = F.expr("collect_list(usage_pct_of_total) AS shares")
+    return aggregate_in_pieces(staged_usage.select(*keys, "usage_pct_of_total"), keys, shares)
+
+
+def allocated_mg(total_kg: str) -> Column:
+    """The sum of what a row's packed ``shares`` are allocated of a SKU's total."""
+    each = mg_sql(f"{total_kg} * share")
+    return F.expr(f"aggregate(shares, 0L, (so_far, share) -> so_far + {each})")
+
+
 def customer_rows(allocated: DataFrame) -> DataFrame:
     """Leave out the platform's own projects."""
     return allocated.where("NOT is_admin_project")

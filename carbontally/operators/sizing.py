@@ -3,6 +3,7 @@
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     AtomicType,
@@ -23,12 +24,17 @@ _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 def measured_bytes(df: DataFrame) -> int:
     """The size of the rows in memory, found by a pass over them the first time it is asked for."""
     if df not in _measured:
-        sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in df.schema]
         rows = df.coalesce(1) if has_small_files(df) else df
-        _measured[df] = rows.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0
+        _measured[df] = rows.select(F.sum(row_bytes(df))).first()[0] or 0
     return _measured[df]
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """The size of each row in memory."""
+    sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in df.schema]
+    return F.expr(f"{_ROW_BYTES}L + {' + '.join(sizes)}")
+
+
 def heap_bytes(spark: SparkSession) -> int:
     """The heap of the application's own JVM, which every broadcast passes through."""
     return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()

@@ -6,19 +6,18 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.filesystem import Location
-from carbontally.functions.amounts import to_mg
-from carbontally.models.allocation import allocate
+from carbontally.models.allocation import allocated_mg, pack_shares
 from carbontally.models.catalog import PROJECT_MART
 from carbontally.models.reports import PROJECT_GRAIN, project_report
 from carbontally.models.staging import BILL_GRAIN, STAGED_BILL_COLUMNS, stage_bills, stage_usage
 from carbontally.operators.checkpoints import checkpoint, short_lived_checkpoints
 from carbontally.operators.concurrency import run_together
-from carbontally.operators.joins import null_safe_join, union_all
-from carbontally.settings import Hosts
+from carbontally.operators.joins import lookup_join, null_safe_join, union_all
+from carbontally.settings import SKU, Hosts
 from carbontally.sources.schemas import DIM_REGIONS, RAW_PROJECT_USAGE, RAW_SKU_BILLS, Source
 from carbontally.sources.sinks import KeyedSink, Sink, unseen
 from carbontally.sources.warehouse import Warehouse
@@ -28,6 +27,8 @@ _PROJECT_SKU = (*PROJECT_GRAIN, "sku_description")
 # Bounds of loaded_at in epoch microseconds.
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
+# The form of the stored sums. Sums in an earlier form are built afresh.
+_LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class _Load:
     series: int
     until: int
     files: dict[str, dict[str, tuple[str, int]]]
+    layout: int = 1
 
 
 class IncrementalProjectMart:
@@ -72,7 +74,7 @@ class IncrementalProjectMart:
             for files in load.files.values()
             for file, (stamp, _) in files.items()
         }
-        if not applied.keys() <= stamps.items():
+        if not applied.keys() <= stamps.items() or (loads and loads[-1].layout != _LAYOUT):
             series, applied = count, {}
         elif loads:
             self._apply(loads[-1])
@@ -84,7 +86,7 @@ class IncrementalProjectMart:
                 for file, stamp in files.items():
                     if (start := applied.get((file, stamp), _EARLIEST)) < until:
                         due[name][file] = (stamp, start)
-            load = _Load(count, series, until, due)
+            load = _Load(count, series, until, due, _LAYOUT)
             if self._is_worth_applying(load):
                 self._record(count).create_text(json.dumps(asdict(load)))
                 self._apply(load)
@@ -108,7 +110,8 @@ class IncrementalProjectMart:
                 stage_bills(self._rows(load, RAW_SKU_BILLS)),
                 stage_usage(self._rows(load, RAW_PROJECT_USAGE), regions, hosts),
             )
-            current = project_report(sums.totals.read(), sku_count="sum(new_skus)")
+            # The report adds up the stored changes itself, so they need not be merged first.
+            current = project_report(sums.totals.table.read(), sku_count="sum(new_skus)")
             stored = self.mart.read() if self.mart.exists() else current.limit(0)
             previous = stored.selectExpr(
                 *PROJECT_GRAIN,
@@ -143,71 +146,90 @@ class _ProjectSums:
     """Exact sums per project and usage category. A load only appends to each of these tables.
 
     A new bill changes its SKU's total and with it every earlier allocation of that SKU, each of
-    which is rounded on its own. So the staged usage is kept, and that of re-billed SKUs alone is
-    allocated again to give corrections.
+    which is rounded on its own. So the usage is kept, as a list of shares per project, SKU and
+    load, and that of re-billed SKUs alone is allocated again to give corrections.
+
+    A project's SKU counts from the load that brings its first use or, if later, its first bill.
     """
 
     def __init__(self, state: Warehouse):
         self.spark = state.spark
         self.bills = KeyedSink(state, "bills", BILL_GRAIN)
         self.usage = Sink(state, "usage")
-        self.changes = Sink(state, "allocation_changes")
+        self.first_uses = Sink(state, "first_uses")
         combine = {"co2_mg": "sum", "is_uncategorized": "bool_or", "new_skus": "sum"}
         self.totals = KeyedSink(state, "totals", [*PROJECT_GRAIN, "usage_category"], combine)
 
     def add(self, load: int, staged_bills: DataFrame, staged_usage: DataFrame) -> None:
-        usage = staged_usage.selectExpr(*_PROJECT_SKU, "usage_pct_of_total", f"{load} AS load")
         run_together(
             self.spark,
             lambda: self._add_bills(load, staged_bills.select(*STAGED_BILL_COLUMNS)),
-            lambda: self.usage.append(load, usage),
+            lambda: self._add_usage(load, staged_usage),
         )
-        if self.changes.awaits(load):
-            self.changes.append(load, self._allocation_changes(load))
-        self.totals.add(load, self._subtotals(load))
+        if self.totals.awaits(load):
+            self.totals.add(load, self._subtotals(load))
+
+    def _add_usage(self, load: int, new: DataFrame) -> None:
+        if self.usage.awaits(load):
+            self.usage.append(load, pack_shares(new, _PROJECT_SKU).withColumn("load", F.lit(load)))
+        if self.first_uses.awaits(load):
+            used = self.usage.read().where(f"load = {load}").select(*_PROJECT_SKU, "load")
+            if load:
+                used = unseen(used, self.first_uses.read(), _PROJECT_SKU)
+            self.first_uses.append(load, used.distinct())
 
     def _add_bills(self, load: int, new: DataFrame) -> None:
         """The total that a load replaces is stored too, so that it is reversed to the last bit."""
-        new = new.selectExpr("*", "0D AS replaced_kg")
+        new = new.selectExpr("*", "0D AS replaced_kg", f"{load} AS first_load")
         if load:
             new = checkpoint(new)
             before = self.bills.read(among=new.select(*BILL_GRAIN))
-            new = new.union(before.select(*STAGED_BILL_COLUMNS, "total_emissions_kgco2"))
+            before = before.select(*STAGED_BILL_COLUMNS, "total_emissions_kgco2", "first_load")
+            new = new.union(before)
         totals = new.groupBy(*BILL_GRAIN).agg(
             F.expr("sum(total_emissions_kgco2) AS total_emissions_kgco2"),
             F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
             F.expr("sum(product_category_variants) AS product_category_variants"),
             F.expr("sum(replaced_kg) AS replaced_kg"),
+            F.expr("min(first_load) AS first_load"),
             F.expr(f"{load} AS billed_in_load"),
         )
         self.bills.add(load, totals)
 
-    def _allocation_changes(self, load: int) -> DataFrame:
-        usage = self.usage.read()
-        changes = allocate(usage.where(f"load = {load}"), self.bills.read())
-        if load:
-            rebilled = self.bills.table.read().where(f"billed_in_load = {load}").drop("batch_id")
-            correction = F.col("co2_mg") - to_mg("replaced_kg * usage_pct_of_total")
-            again = allocate(usage.where(f"load < {load}"), rebilled)
-            changes = changes.unionByName(again.withColumn("co2_mg", correction))
-        return changes.groupBy(*_PROJECT_SKU, "usage_category").agg(
-            F.expr("sum(co2_mg) AS co2_mg"),
-            F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
-            F.expr(f"{load} AS load"),
+    def _current_bills(self, load: int) -> DataFrame:
+        """Each total, with the one that this load replaced. One row per SKU has ``first_load``."""
+        same_sku = Window.partitionBy(*SKU)
+        is_first_row = F.row_number().over(same_sku.orderBy("usage_category")) == 1
+        return self.bills.read().select(
+            *BILL_GRAIN,
+            "total_emissions_kgco2",
+            "is_uncategorized",
+            F.expr(f"IF(billed_in_load = {load}, replaced_kg, NULL) AS replaced_kg"),
+            F.when(is_first_row, F.min("first_load").over(same_sku)).alias("first_load"),
         )
 
-    def _subtotals(self, load: int) -> DataFrame:
-        stored = self.changes.read()
-        changes = stored.where(f"load = {load}")
-        skus = changes.select(*_PROJECT_SKU).distinct()
+    def _uncounted_uses(self, load: int, bills: DataFrame) -> DataFrame:
+        """The projects' SKUs that count from this load on, provided that they have a bill."""
+        uses = self.first_uses.read()
+        new = uses.where(f"load = {load}")
         if load:
-            skus = unseen(skus, stored.where(f"load < {load}"), _PROJECT_SKU)
+            first_billed = bills.where(f"first_load = {load}").select(*SKU)
+            new = new.union(lookup_join(uses.where(f"load < {load}"), first_billed, SKU, "semi"))
+        return new.withColumn("load", F.lit(load))
+
+    def _subtotals(self, load: int) -> DataFrame:
+        """The allocation of the load's own usage, and the corrections to that of earlier loads."""
+        bills = checkpoint(self._current_bills(load))
+        rows = union_all([self.usage.read(), self._uncounted_uses(load, bills)])
+        changed = F.expr(f"load = {load} OR replaced_kg IS NOT NULL")
+        before_mg = F.when(F.col("load") < load, allocated_mg("replaced_kg")).otherwise(0)
         return (
-            union_all([changes, skus.selectExpr("*", "0L AS co2_mg", "true AS is_new")])
+            lookup_join(rows, bills, SKU, condition=changed)
+            .withColumn("co2_mg", allocated_mg("total_emissions_kgco2") - before_mg)
             .groupBy(*self.totals.keys)
             .agg(
                 F.expr("sum(co2_mg) AS co2_mg"),
                 F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
-                F.expr("count(is_new) AS new_skus"),
+                F.expr("count_if(shares IS NULL AND first_load IS NOT NULL) AS new_skus"),
             )
         )
