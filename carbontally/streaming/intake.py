@@ -7,6 +7,7 @@ from carbontally.functions.periods import loaded_late, utc_day
 from carbontally.models.staging import usable_bills
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
+from carbontally.operators.grouping import aggregate_by
 from carbontally.operators.joins import lookup_join
 from carbontally.sources.exports import USAGE_EXPORT, parse_lines
 from carbontally.sources.schemas import USAGE_IDENTITY
@@ -76,7 +77,7 @@ class ResentUsageFilter(StreamJob):
         self.usage = Sink(warehouse, "distinct_usage", partition_by="billing_month")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy(*USAGE_IDENTITY).agg(F.expr("min(loaded_at) AS loaded_at"))
+        rows = aggregate_by(batch, USAGE_IDENTITY, F.expr("min(loaded_at) AS loaded_at"))
         if self.usage.table.exists():
             rows = checkpoint(rows)
             rows = unseen(rows, self.usage.table.read_around(rows), USAGE_IDENTITY)
