@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.functions.amounts import pct, ratio_to_positive, to_kg
+from carbontally.functions.periods import month_bits, month_period
 from carbontally.models.allocation import allocate, customer_rows, sum_emissions
 from carbontally.models.ledger import Ledger
 from carbontally.operators.checkpoints import checkpoint, numbered
+from carbontally.operators.concurrency import checkpoint_together
 from carbontally.operators.joins import lookup_join
 from carbontally.operators.ordering import rank
 from carbontally.operators.set_similarity import lighter_similar_sets
@@ -42,16 +44,21 @@ def similar_greener_projects(ledger: Ledger, min_skus: int = 3) -> DataFrame:
     """
     bills = numbered(ledger.staged_bills, "item")
     # A SKU has a bill row per usage category, and all of them must stand for the same item.
-    bills = bills.withColumn("item", F.min("item").over(Window.partitionBy(*SKU)))
+    item = F.min("item").over(Window.partitionBy(*SKU))
+    bills = bills.select(*SKU, "total_emissions_kgco2", item.alias("item"))
     usage = customer_rows(ledger.staged_usage).where("billing_month IS NOT NULL")
-    # A row per project and SKU, and a row with a null item per project and month.
     parts = checkpoint(
         allocate(usage.withColumnRenamed("project_id", "id"), bills)
-        .groupingSets([["id", "item"], ["id", "billing_month"]], "id", "item", "billing_month")
-        .agg(F.expr("sum(co2_mg) AS co2_mg"))
+        .groupBy("id", "item", month_period())
+        .agg(F.expr("sum(co2_mg) AS co2_mg"), month_bits().alias("months"))
+    )
+    items, monthly = checkpoint_together(
+        parts.select("id", "item").distinct(),
+        parts.groupBy("id", "period")
+        .agg(F.expr("sum(co2_mg) AS co2_mg"), F.expr("bit_count(bit_or(months)) AS months"))
+        .groupBy("id")
+        .agg(F.expr("sum(co2_mg) / sum(months) AS weight")),
     )
-    items = parts.where("item IS NOT NULL").select("id", "item")
-    monthly = parts.where("item IS NULL").groupBy("id").agg(F.expr("avg(co2_mg) AS weight"))
     return lighter_similar_sets(items, monthly.where("weight > 0"), min_skus).select(
         F.expr("id AS project_id"),
         to_kg("weight").alias("monthly_kg"),

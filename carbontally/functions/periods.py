@@ -34,3 +34,17 @@ def billed_in(first_year: int, last_year: int | None = None) -> Column:
     """Whether the billing month lies in these years, as a range that a scan can skip by."""
     last_day = date(last_year or first_year, 12, 31)
     return F.expr(f"billing_month BETWEEN DATE '{date(first_year, 1, 1)}' AND DATE '{last_day}'")
+
+
+def month_period() -> Column:
+    """The ``period`` of 64 months that a row's billing month lies in.
+
+    Dates on different days of the month lie in different periods, so no two dates share a bit.
+    """
+    return (F.shiftright(month_number(), 6) * 32 + F.day("billing_month")).alias("period")
+
+
+def month_bits() -> Column:
+    """An aggregate over rows of one :func:`month_period`: a number with a bit for each month."""
+    place = month_number().bitwiseAND(63)
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))

@@ -7,10 +7,13 @@ Filtering?", 2012). Sets with the same such run of items form a block, in which
 *seeker* of a peer and a *member* that others may find.
 
 Most seekers find a peer among their blocks' lightest members. The others are compared with the
-whole block if it is small, and a crowded block is split by the next shared item. Sets stay one row
-per item throughout, so no task has to hold a large one.
+whole block if it is small, and a crowded block is split by the next shared item.
+
+A short set carries its items along as a list, so it is compared and split without any join. A long
+one stays one row per item throughout, so no task has to hold it.
 """
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,31 +25,47 @@ from carbontally.operators.concurrency import checkpoint_together, run_together
 from carbontally.operators.joins import lookup_join, pairing_join, union_all
 from carbontally.operators.ordering import running_totals
 
+# The most items that a set carries as a list. Results do not depend on it.
+LIST_LIMIT = 256
+
 # A set's reach in a block is the largest overlap that its remaining items allow.
 _MAY_QUALIFY = "2 * peer.weight <= weight AND 3 * least(reach, peer.size) >= size + peer.size"
 # Each item flips one bit of its set's parity, so differing bits prove unshared items.
 _WORTH_CHECKING = f"3 * bit_count(parity ^ peer.parity) <= size + peer.size AND {_MAY_QUALIFY}"
-_AS_PEER = "struct(weight, id, size, parity)"
+_AS_PEER = "struct(weight, id, size, parity, items)"
+
+
+@dataclass(frozen=True)
+class _Elements:
+    """A row per set and item, with the item's ``position`` and the set's own figures."""
+
+    of_all_sets: DataFrame
+    of_long_sets: DataFrame | None
 
 
 def lighter_similar_sets(
-    items: DataFrame, weights: DataFrame, min_size: int = 1, block_limit: int = BLOCK_LIMIT
+    items: DataFrame,
+    weights: DataFrame,
+    min_size: int = 1,
+    block_limit: int = BLOCK_LIMIT,
+    list_limit: int = LIST_LIMIT,
 ) -> DataFrame:
     """At most one row per set: ``id``, ``weight``, ``peer_id``, ``peer_weight``, ``similarity``.
 
     ``items`` has distinct rows of ``id`` and ``item``, and is read more than once. ``weights``
     has a positive ``weight`` for each ``id`` that takes part.
     """
-    elements = _ordered_elements(items, weights, min_size)
-    seekers = members = _entries(elements.withColumn("block", F.lit(0)), depth=1)
+    elements = _ordered_elements(items, weights, min_size, list_limit)
+    seekers = members = _entries(elements.of_all_sets.withColumn("block", F.lit(0)), depth=1)
     matches = []
     for depth in count(1):
         # One member per size is enough to tell whether a block can serve a seeker at all.
         lightest = members.groupBy("block", "size").agg(F.expr(f"min({_AS_PEER}) AS peer"))
         lightest = checkpoint(lightest.drop("size"))
         matches.append(checkpoint(_match(seekers, lightest, elements)))
-        seekers = checkpoint(_still_hopeful(seekers, union_all(matches), lightest))
-        members = _still_wanted(members, seekers)
+        # Whoever was matched before the last two searches has left the seekers already.
+        seekers = checkpoint(_still_hopeful(seekers, union_all(matches[-2:]), lightest))
+        members = checkpoint(_still_wanted(members, seekers))
 
         crowded = crowded_blocks(seekers, members, block_limit)
         few = members if crowded is None else lookup_join(members, crowded, ["block"], "anti")
@@ -60,18 +79,39 @@ def lighter_similar_sets(
         matches.append(found)
 
 
-def _ordered_elements(items: DataFrame, weights: DataFrame, min_size: int) -> DataFrame:
-    """Each set's items with their ``position``, rarest first, and the set's own figures."""
-    counted = lookup_join(items, items.groupBy("item").count(), ["item"])
+def _ordered_elements(
+    items: DataFrame, weights: DataFrame, min_size: int, list_limit: int
+) -> _Elements:
+    """Order each set's items, rarest first. ``items`` lists them, and is null for a long set."""
     figures = items.groupBy("id").agg(
         F.expr("count(*) AS size"), F.expr("bit_xor(shiftleft(1L, hash(item))) AS parity")
     )
-    ordered, sets = run_together(
+    counted, sets = run_together(
         items.sparkSession,
-        lambda: running_totals(counted, [], order_by=["count", "item"], group_by=["id"]),
+        lambda: lookup_join(items, items.groupBy("item").count(), ["item"]),
         lambda: checkpoint(figures.where(f"size >= {min_size}").join(weights, "id")),
     )
-    return checkpoint(lookup_join(ordered.select("id", "item", "position"), sets, ["id"]))
+    long_sets = sets.where(f"size > {list_limit}")
+    if long_sets.isEmpty():
+        return _Elements(_listed(counted, sets), None)
+    short, long = (lookup_join(counted, long_sets, ["id"], how) for how in ("anti", "inner"))
+    long = running_totals(long, [], order_by=["count", "item"], group_by=["id"])
+    long = checkpoint(long.select(*sets.columns, "item", "position"))
+    return _Elements(union_all([_listed(short, sets), long]), long)
+
+
+def _listed(counted: DataFrame, sets: DataFrame) -> DataFrame:
+    """The elements of short sets. They are stored as one row per set."""
+    in_order = F.expr("sort_array(collect_list(struct(count, item))).item AS items")
+    lists = counted.join(sets.hint("merge"), "id").groupBy(*sets.columns).agg(in_order)
+    return _later_items(checkpoint(lists).withColumn("position", F.lit(0).cast("long")))
+
+
+def _later_items(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every listed ``item`` after its ``position``, with that item's own."""
+    later = "posexplode(slice(items, int(position) + 1, int(size))) AS (skipped, item)"
+    moved_on = F.expr("position + skipped + 1")
+    return rows.selectExpr("*", later).withColumn("position", moved_on).drop("skipped")
 
 
 def _eligible(elements: DataFrame, depth: int) -> DataFrame:
@@ -87,15 +127,19 @@ def _entries(elements: DataFrame, depth: int) -> DataFrame:
         "size",
         "weight",
         "parity",
+        "items",
         "position",
         f"{depth} + size - position AS reach",
     )
 
 
-def _split(entries: DataFrame, elements: DataFrame, depth: int) -> DataFrame:
-    so_far = entries.selectExpr("id", "block", "position AS last_position")
-    later = F.expr("position > last_position")
-    return _entries(pairing_join(so_far, _eligible(elements, depth), ["id"], later), depth)
+def _split(entries: DataFrame, elements: _Elements, depth: int) -> DataFrame:
+    parts = [_later_items(entries)]
+    if elements.of_long_sets is not None:
+        so_far = entries.where("items IS NULL").selectExpr("id", "block", "position AS last")
+        eligible = _eligible(elements.of_long_sets, depth)
+        parts.append(pairing_join(so_far, eligible, ["id"], F.expr("position > last")))
+    return _entries(union_all(parts), depth)
 
 
 def _still_hopeful(seekers: DataFrame, matches: DataFrame, lightest: DataFrame) -> DataFrame:
@@ -112,7 +156,7 @@ def _still_wanted(members: DataFrame, seekers: DataFrame) -> DataFrame:
     return lookup_join(members, demand, ["block"], "semi", condition=suits)
 
 
-def _match(seekers: DataFrame, peers: DataFrame, elements: DataFrame) -> DataFrame:
+def _match(seekers: DataFrame, peers: DataFrame, elements: _Elements) -> DataFrame:
     """Count the shared items of each block's plausible pairs, and keep the similar ones."""
     plausible = pairing_join(seekers, peers, ["block"], F.expr(_WORTH_CHECKING))
     pairs = plausible.selectExpr(
@@ -121,15 +165,23 @@ def _match(seekers: DataFrame, peers: DataFrame, elements: DataFrame) -> DataFra
         "peer.id AS peer_id",
         "peer.weight AS peer_weight",
         "size + peer.size AS sizes",
+        # Spark moves the filter on this ahead of the join's cheaper condition, hence the guard.
+        f"IF({_WORTH_CHECKING}, array_size(array_intersect(items, peer.items)), 0) AS count",
     )
+    if elements.of_long_sets is not None:
+        pairs = checkpoint(pairs.where("count IS NULL OR 3 * count >= sizes"))
+        uncounted = pairs.where("count IS NULL").drop("count")
+        if not uncounted.isEmpty():
+            pairs = pairs.unionByName(_count_shared(uncounted, elements.of_all_sets))
+    similar = pairs.where("3 * count >= sizes")
+    return similar.selectExpr("* EXCEPT (sizes, count)", "count / (sizes - count) AS similarity")
+
+
+def _count_shared(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Add the ``count`` of shared items by joining on them, which needs no list of either set."""
     wanted = pairing_join(pairs.distinct(), elements.select("id", "item"), ["id"])
-    return (
-        lookup_join(wanted, elements.selectExpr("id AS peer_id", "item"), ["peer_id", "item"])
-        .groupBy(*pairs.columns)
-        .count()
-        .where("3 * count >= sizes")
-        .selectExpr("* EXCEPT (sizes, count)", "count / (sizes - count) AS similarity")
-    )
+    shared = lookup_join(wanted, elements.selectExpr("id AS peer_id", "item"), ["peer_id", "item"])
+    return shared.groupBy(*pairs.columns).count()
 
 
 def _best_peers(matches: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The search for similar, greener projects, against comparing every pair."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from carbontally.analysis import jobs
 from carbontally.crosscheck import sql_for
+from carbontally.operators.joins import pairing_join
 from carbontally.operators.set_similarity import lighter_similar_sets
 from tests.builders import frame
 from tests.comparison import run_sql
@@ -39,6 +41,22 @@ def test_search_stays_exact_when_blocks_are_split(spark):
     assert_true_and_complete(found.collect(), sets, weights)
 
 
+def test_short_sets_are_searched_without_joins_on_their_items_and_with_the_same_result(spark):
+    rng = random.Random(7)
+    sets = {n: set(rng.sample(range(9), rng.randint(1, 6))) for n in range(120)}
+    weights = {n: float(rng.choice([1, 2, 2, 3, 3, 3, 5])) for n in sets}
+    inputs = (
+        frame(spark, "id bigint, item bigint", [(n, item) for n in sets for item in sets[n]]),
+        frame(spark, "id bigint, weight double", weights.items()),
+    )
+    with patch("carbontally.operators.set_similarity.pairing_join", wraps=pairing_join) as join:
+        listed = lighter_similar_sets(*inputs, block_limit=3).collect()
+    assert {tuple(call.args[2]) for call in join.call_args_list} == {("block",)}
+    assert_true_and_complete(listed, sets, weights)
+    mixed = lighter_similar_sets(*inputs, block_limit=3, list_limit=3).collect()
+    assert sorted(mixed) == sorted(listed)
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])
 def test_every_project_with_a_peer_gets_a_true_one(spark, request, data):
     data_dir = request.getfixturevalue(data)
