@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from carbontally.functions.amounts import mg_sql, to_kg, to_mg
 from carbontally.functions.text import is_one_of
+from carbontally.models.staging import BILL_GRAIN, with_region_metadata
+from carbontally.operators.checkpoints import checkpoint, numbered
 from carbontally.operators.grouping import aggregate_in_pieces
-from carbontally.operators.joins import lookup_join
+from carbontally.operators.joins import LookupPlan, find_hot_keys, lookup_join
 from carbontally.settings import SKU, Hosts
 
 # Who used something, and where.
@@ -44,11 +46,20 @@ def sum_emissions(allocated: DataFrame, keys: Sequence[str]) -> DataFrame:
     return allocated.groupBy(*keys).agg(F.expr("sum(co2_mg) AS co2_mg"))
 
 
-def condense(allocated: DataFrame) -> DataFrame:
-    """Merge months and repeats. Every report gives the same result on these far fewer rows."""
-    return allocated.groupBy(*PLACEMENT, *SKU, "usage_category").agg(
-        F.expr("sum(co2_mg) AS co2_mg"), F.expr("bool_or(is_uncategorized) AS is_uncategorized")
-    )
+def condense(clean_usage: DataFrame, staged_bills: DataFrame, regions: DataFrame) -> DataFrame:
+    """The allocation with months and repeats merged. Every report gives the same result on it.
+
+    A task holds a sum for nearly every row that it reads, so the key is kept short: a number stands
+    in for the bill, and the texts of bills and regions are added to the finished sums.
+    """
+    bills = numbered(staged_bills, "bill_id")
+    allocated = allocate(clean_usage, bills.select(*SKU, "total_emissions_kgco2", "bill_id"))
+    keys = ["project_id", "region", "is_admin_project", "bill_id"]
+    sums = checkpoint(sum_emissions(allocated, keys))
+    # The sums are few and narrow, so shuffling them spares a second broadcast of the bills.
+    by_bill = LookupPlan(("bill_id",), hot_keys=find_hot_keys(sums, ["bill_id"]))
+    labelled = with_region_metadata(by_bill.join(sums, bills), regions)
+    return labelled.select(*PLACEMENT, *BILL_GRAIN, "co2_mg", "is_uncategorized")
 
 
 def pack_shares(staged_usage: DataFrame, keys: Sequence[str]) -> DataFrame:

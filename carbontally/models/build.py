@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbontally.models.allocation import condense
 from carbontally.models.catalog import LAYERS, MARTS, VIEWS
 from carbontally.models.ledger import SOURCES, Ledger
 from carbontally.operators.checkpoints import checkpoint
@@ -114,7 +113,7 @@ class ModelBuild:
     def _store(self, names: list[str], notes: Mapping) -> None:
         """Write tables. The raw data is scanned and allocated once for all of the marts."""
         ledger = self._ledger
-        shared = checkpoint(condense(ledger.allocated)) if MARTS.keys() & names else None
+        shared = checkpoint(ledger.condensed) if MARTS.keys() & names else None
 
         def store(name: str) -> None:
             rows = MARTS[name].define(shared, ledger.hosts) if name in MARTS else ledger.regions

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.functions.periods import billed_in
-from carbontally.models.allocation import allocate, customer_rows, in_public_region
+from carbontally.models.allocation import allocate, condense, customer_rows, in_public_region
 from carbontally.models.staging import clean_usage, stage_bills, stage_usage
 from carbontally.settings import Hosts
 from carbontally.sources.schemas import DIM_REGIONS, RAW_PROJECT_USAGE, RAW_SKU_BILLS, Source
@@ -68,6 +68,11 @@ class Ledger:
     def allocated(self) -> DataFrame:
         return allocate(self.staged_usage, self.staged_bills)
 
+    @cached_property
+    def condensed(self) -> DataFrame:
+        """The allocation in far fewer rows, for the reports that need no dates."""
+        return condense(self.clean_usage, self.staged_bills, self.regions)
+
     @cached_property
     def customer(self) -> DataFrame:
         """The allocation without admin projects."""

@@ -72,6 +72,12 @@ def enrich_regions(usage: DataFrame, regions: DataFrame) -> DataFrame:
     return lookup_join(usage, metadata, ["region"], "left")
 
 
+def with_region_metadata(usage: DataFrame, regions: DataFrame) -> DataFrame:
+    """Like :func:`enrich_regions`, with ``Unknown`` for what the region list does not give."""
+    enriched = enrich_regions(usage, regions)
+    return enriched.withColumns({column: or_unknown(column) for column in REGION_METADATA})
+
+
 def clean_usage(raw_usage: DataFrame, hosts: Hosts) -> DataFrame:
     """Complete usage with its project, region, share as a fraction and admin flag added."""
     return complete_usage(raw_usage).withColumns(
@@ -86,5 +92,4 @@ def clean_usage(raw_usage: DataFrame, hosts: Hosts) -> DataFrame:
 
 def stage_usage(raw_usage: DataFrame, regions: DataFrame, hosts: Hosts) -> DataFrame:
     """Clean usage with region metadata. The raw columns stay, for jobs that need the dates."""
-    enriched = enrich_regions(clean_usage(raw_usage, hosts), regions)
-    return enriched.withColumns({column: or_unknown(column) for column in REGION_METADATA})
+    return with_region_metadata(clean_usage(raw_usage, hosts), regions)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.models import catalog, reports
-from carbontally.models.allocation import PLACEMENT, condense, in_public_region
+from carbontally.models.allocation import PLACEMENT, in_public_region
 from carbontally.models.build import ModelBuild
 from carbontally.models.ledger import Ledger
 from carbontally.operators.checkpoints import checkpoint
@@ -141,7 +141,7 @@ def region_metadata_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_models(ledger: Ledger) -> dict[str, DataFrame]:
-    shared = checkpoint(condense(ledger.allocated))
+    shared = checkpoint(ledger.condensed)
     marts = {name: mart.define(shared, ledger.hosts) for name, mart in catalog.MARTS.items()}
     return _views(ledger, *catalog.VIEWS) | marts
 
