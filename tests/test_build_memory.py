@@ -1,5 +1,6 @@
 """A build sums usage under short keys, as a task holds one for nearly every row that it reads."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -7,8 +8,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from carbontally.models.build import ModelBuild
+from carbontally.models.build import ModelBuild, build_in_catalog
 from carbontally.models.catalog import PROJECT_MART
+from carbontally.models.ledger import SOURCES
 from tests.builders import bill, region, use, write_tables
 from tests.comparison import assert_same_rows
 
@@ -43,3 +45,13 @@ def test_building_one_layer(spark, warehouse, data_dir):
     with usage_is_summed_under_short_keys(spark):
         build.run(["marts"])
     assert_same_rows(warehouse.table(PROJECT_MART).read(), PROJECTS)
+
+
+def test_building_in_the_catalog(spark, data_dir):
+    namespace = f"reports_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    for source in SOURCES:
+        source.read(spark, data_dir).write.saveAsTable(f"{namespace}.source_{source.name}")
+    with usage_is_summed_under_short_keys(spark):
+        build_in_catalog(spark, *[f"{namespace}.source_{s.name}" for s in SOURCES], namespace)
+    assert_same_rows(spark.table(f"{namespace}.{PROJECT_MART}"), PROJECTS)
