@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from carbontally.models.build import ModelBuild, build_in_catalog
-from carbontally.models.catalog import PROJECT_MART
+from carbontally.models.catalog import PROJECT_MART, REGION_MART
 from carbontally.models.ledger import SOURCES
 from tests.builders import bill, region, use, write_tables
 from tests.comparison import assert_same_rows
+from tests.faults import Stopped, stop_before_publishing
 
 # Two usage rows meet two bills and a region that is listed twice.
 PROJECTS = [("p", "eu", False, "AWS", 60, 40, 0, 0, 0, 1, False, 100, 1)]
@@ -55,3 +56,12 @@ def test_building_in_the_catalog(spark, data_dir):
     with usage_is_summed_under_short_keys(spark):
         build_in_catalog(spark, *[f"{namespace}.source_{s.name}" for s in SOURCES], namespace)
     assert_same_rows(spark.table(f"{namespace}.{PROJECT_MART}"), PROJECTS)
+
+
+def test_resuming_a_stopped_build(spark, warehouse, data_dir):
+    with stop_before_publishing(PROJECT_MART), pytest.raises(Stopped):
+        ModelBuild.from_folder(warehouse, data_dir).run()
+    with usage_is_summed_under_short_keys(spark):
+        written = ModelBuild.from_folder(warehouse, data_dir).run(resume=True)
+    assert REGION_MART not in written
+    assert_same_rows(warehouse.table(PROJECT_MART).read(), PROJECTS)
