@@ -1,8 +1,11 @@
 """Billed emissions per metered unit, which compares SKUs for the same amount of work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.functions.periods import month_bits, month_period
 from carbontally.models.staging import billed_totals, drop_incomplete_rows
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.joins import lookup_join
@@ -39,9 +42,12 @@ def metered_months(quantities: DataFrame, raw_bills: DataFrame) -> DataFrame:
 def unit_intensity(quantities: DataFrame, raw_bills: DataFrame) -> DataFrame:
     """One row per SKU with its ``kg_per_unit`` over those months; null unless that is positive."""
     months = metered_months(quantities, raw_bills)
-    keys = [*_SKU_MONTH, "unit"]
+    keys = [*SKU, "unit"]
+    used = checkpoint(_month_sets(readings(quantities), [*keys, "product"], "used"))
+    counted = _month_sets(months, keys, "counted")
+    in_a_counted_month = F.expr("(used & counted) <> 0")
     projects = (
-        lookup_join(readings(quantities), months.select(*keys), keys, "semi")
+        lookup_join(used, counted, [*keys, "period"], "semi", condition=in_a_counted_month)
         .groupBy(*SKU)
         .agg(F.expr("count(DISTINCT product) AS project_count"))
     )
@@ -59,3 +65,8 @@ def unit_intensity(quantities: DataFrame, raw_bills: DataFrame) -> DataFrame:
         "billed_kg",
         "IF(billed_kg > 0, billed_kg / quantity, NULL) AS kg_per_unit",
     )
+
+
+def _month_sets(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key's billing months in a single row per ``period``, instead of a row per month."""
+    return df.groupBy(*keys, month_period()).agg(month_bits().alias(name))
