@@ -8,20 +8,22 @@ same as for the whole text. Any other tokenizer is given whole texts.
 import json
 import os
 import re
-import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from carbontally.llm.corpus import WHITE_SPACE, valid_text
+from carbontally.llm.corpus import valid_text
 
 _BYTES_AT_ONCE = 3 * 1024**2
 _REMEMBERED_BYTES = 48 * 1024**2
@@ -69,7 +71,7 @@ class Encoding:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedBatch]:
         """Encode a partition in order, a few megabytes of whole texts at a time."""
-        encoder = _encoder(self.definition, self.special_as_text)
+        encoder = _encoder(self.definition, self.special_as_text, _REMEMBERED_BYTES)
         for batch in batches:
             portion = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE
             starts = np.flatnonzero(np.diff(portion, prepend=-1))
@@ -82,54 +84,134 @@ class Encoding:
                 )
 
 
+class _RecentFragments:
+    """The ids of short fragments in a fixed amount of memory, at a fixed cost per lookup.
+
+    A fragment's hash names its one slot. The slot holds the fragment in full, so a collision costs
+    time but never gives wrong ids. An occupant that has been asked for again outlasts one newcomer.
+    """
+
+    _KEY_BYTES = _ID_BYTES = 24
+    # Row n pads a key of n bytes with 0xFF, which UTF-8 never uses.
+    _PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+
+    def __init__(self, size_bytes: int, largest_id: int):
+        id_type = np.min_scalar_type(largest_id)
+        slots = max(size_bytes // (self._KEY_BYTES + self._ID_BYTES + 2), 1)
+        self._keys = np.zeros((slots, self._KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, self._ID_BYTES // id_type.itemsize), id_type)
+        self._counts = np.zeros(slots, np.uint8)
+        self._reused = np.zeros(slots, bool)
+
+    def ids_of(
+        self, fragments: pa.DictionaryArray, tokenize: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
+        """A list of ids for each fragment. ``tokenize`` gets the distinct ones that are new."""
+        distinct = fragments.dictionary
+        keys, slots, is_short = self._locate(distinct)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        is_known &= is_short & (self._counts[slots] > 0)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        recalled, learnt = self._recall(slots[known]), tokenize(distinct.take(new))
+        self._remember(keys[new], slots[new], is_short[new], learnt)
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([known, new])] = np.arange(len(distinct))
+        return pa.concat_arrays([recalled, learnt]).take(pc.take(places, fragments.indices))
+
+    def _locate(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each fragment's key and slot, and whether the key holds all of it."""
+        content, bounds = _bytes_and_bounds(fragments)
+        lengths, width = np.diff(bounds), self._KEY_BYTES
+        keys = sliding_window_view(np.pad(content, (0, width)), width)[bounds[:-1]].view(np.uint64)
+        keys |= self._PADDING.take(np.minimum(lengths, width), axis=0)
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            hashes = (hashes ^ part) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> 32
+        return keys, (hashes % len(self._keys)).astype(np.intp), lengths <= width
+
+    def _recall(self, slots: np.ndarray) -> pa.Array:
+        self._reused[slots] = True
+        ids, counts = self._ids.take(slots, axis=0), self._counts[slots]
+        used = ids[np.arange(ids.shape[1], dtype=np.uint8) < counts[:, None]]
+        offsets = np.pad(counts.cumsum(dtype=np.int64), (1, 0))
+        return pa.LargeListArray.from_arrays(offsets, used.astype(np.uint32))
+
+    def _remember(
+        self, keys: np.ndarray, slots: np.ndarray, is_short: np.ndarray, ids: pa.Array
+    ) -> None:
+        offsets, width = ids.offsets.to_numpy(), self._ids.shape[1]
+        counts = np.diff(offsets)
+        fitting = np.flatnonzero(is_short & (counts <= width) & ~self._reused[slots])
+        self._reused[slots] = False
+        slots, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        rows = sliding_window_view(np.pad(ids.values.to_numpy(), (0, width)), width)
+        self._keys[slots], self._counts[slots] = keys[kept], counts[kept]
+        self._ids[slots] = rows[offsets[kept]]
+
+
 class _FragmentEncoder:
     """Remembers the ids of recent fragments for as long as its Python worker lives."""
 
-    def __init__(self, definition: str, special_as_text: bool):
+    def __init__(self, definition: str, special_as_text: bool, remembered_bytes: int):
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._may_cut = _is_plain_byte_level(json.loads(definition))
-        self._known = self._tokenize(pa.array([], pa.large_string()))
+        parts = json.loads(definition)
+        self._may_cut = _is_plain_byte_level(parts)
+        # An added token must neither be cut nor hide within a plain word.
+        added = [token["content"] for token in parts.get("added_tokens", ())]
+        self._marks = ~np.isin(np.arange(0x80), list("".join(added).encode()))
+        letters = set(map(chr, np.flatnonzero(_LETTERS))) - {token[:1] for token in added}
+        self._word_pattern = f"^ ?(?:{'|'.join(sorted(letters))})+$"
+        largest_id = max(self._tokenizer.get_vocab().values(), default=0)
+        self._recent = _RecentFragments(remembered_bytes, largest_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offset of each text's first one followed by their count."""
-        texts = pa.concat_arrays([texts.cast(pa.large_string())])
-        _, bounds, content = texts.buffers()
-        cuts = bounds = np.frombuffer(bounds, np.int64, len(texts) + 1)
+        content, bounds = _bytes_and_bounds(pa.concat_arrays([texts.cast(pa.large_string())]))
+        cuts = bounds
         if self._may_cut:
-            is_cut = _word_ends(np.frombuffer(content, np.uint8, bounds[-1]))
+            is_cut = _word_ends(content, self._marks)
             is_cut[bounds] = True
             cuts = np.flatnonzero(is_cut)
-        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        coded = fragments.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        buffers = map(pa.py_buffer, (cuts, content))
+        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        ids = self._recent.ids_of(fragments.dictionary_encode(), self._tokenize)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        seen = self._known.filter(pc.is_in(self._known["fragment"], distinct))
-        learnt = self._tokenize(distinct.filter(pc.invert(pc.is_in(distinct, seen["fragment"]))))
-        needed = pa.concat_tables([seen, learnt]).combine_chunks()
-        full = self._known.nbytes > _REMEMBERED_BYTES
-        self._known = needed if full else pa.concat_tables([self._known, learnt])
-        return needed["ids"].take(pc.index_in(distinct, needed["fragment"])).combine_chunks()
-
-    def _tokenize(self, fragments: pa.Array) -> pa.Table:
-        ids = []
-        # The library's result objects are large, so few of them are made at once.
-        for start in range(0, len(fragments), 1024):
-            some = fragments[start : start + 1024].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [fragment.ids for fragment in encoded]
-        return pa.table({"fragment": fragments, "ids": pa.array(ids, pa.large_list(pa.uint32()))})
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """A plain word needs no splitting, so it goes straight to the model, at half the cost."""
+        content, bounds = _bytes_and_bounds(fragments)
+        spelt, are_words = "", [False] * len(fragments)
+        if self._may_cut:
+            spelt = _BYTE_SYMBOLS[content].tobytes().decode("utf-16-le")
+            are_words = pc.match_substring_regex(fragments, self._word_pattern).to_pylist()
+        tokenize_word, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        ids, offsets, raw = [], [0], content.tobytes()
+        for (start, end), is_word in zip(pairwise(bounds.tolist()), are_words):
+            if is_word:
+                ids += [token.id for token in tokenize_word(spelt[start:end])]
+            else:
+                ids += encode([raw[start:end].decode()], add_special_tokens=False)[0].ids
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, np.uint32))
 
 
 _encoder = lru_cache(maxsize=1)(_FragmentEncoder)
 
 
+def _bytes_and_bounds(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of an array that is no slice, and where each text starts and the last one ends."""
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(texts) + 1)
+    return np.frombuffer(content, np.uint8, bounds[-1]), bounds
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether no token can span, or depend on what lies beyond, one of :func:`_word_ends`."""
     splitter = definition["pre_tokenizer"] or {}
@@ -143,33 +225,51 @@ def _is_plain_byte_level(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or re.search(r"[\s.,]", token["content"])
+            or re.search(r"\s", token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
-def _byte_set(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode("latin-1")))
+def _letters() -> np.ndarray:
+    """Which characters of one or two bytes the library's byte-level pattern takes for letters."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return np.array([len(split(f"a{chr(code)}")) == 1 for code in range(0x800)])
+
+
+def _byte_symbols() -> np.ndarray:
+    """How a byte-level vocabulary spells each byte: as itself, or else from U+0100 onwards."""
+    symbols = np.arange(256, dtype="<u2")
+    unprintable = ~np.isin(symbols, list(map(ord, ByteLevel.alphabet())))
+    symbols[unprintable] = 256 + np.arange(unprintable.sum())
+    return symbols
 
 
-_SPACES = _byte_set(WHITE_SPACE)
-_LETTERS = _byte_set(string.ascii_letters)
-# In UTF-8, white space beyond ASCII begins with 0xC2 (two bytes) or one of these (three bytes).
-_WIDE_SPACE_LEADS = _byte_set("\xe1\xe2\xe3")
+_LETTERS = _letters()
+_BYTE_SYMBOLS = _byte_symbols()
 
 
-def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Marks byte positions, the end included, at which the byte-level pattern always splits.
+def _word_ends(content: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Flags byte positions, the end included, at which the byte-level pattern always splits.
 
-    Those are: from a visible character to white space, from a letter to a full stop or comma, and
-    from a single line feed to a letter.
+    Those are: from a visible character to white space, from a single line feed to a visible
+    character, and from a letter to an ASCII digit or sign, if it is flagged in ``marks``.
     """
-    visible, letter = content > 0x20, _LETTERS[content]
-    visible[1:] &= content[:-1] != 0xC2
-    visible[2:] &= ~_WIDE_SPACE_LEADS[content[:-2]]
-    is_cut, following = np.zeros(len(content) + 1, bool), content[1:]
-    is_cut[1:-1] = visible[:-1] & _SPACES[following]
-    is_cut[1:-1] |= letter[:-1] & ((following == ord(".")) | (following == ord(",")))
-    is_cut[2:-1] |= visible[:-2] & (content[1:-1] == ord("\n")) & letter[2:]
+    # In UTF-8, white space beyond ASCII begins with 0xC2 (two bytes) or 0xE1 to 0xE3 (three bytes).
+    short_lead, wide_lead = content == 0xC2, (content >= 0xE1) & (content <= 0xE3)
+    ends_visible = content > 0x20
+    starts_visible = ends_visible & ~(short_lead | wide_lead)
+    ends_visible[1:] &= ~short_lead[:-1]
+    ends_visible[2:] &= ~wide_lead[:-2]
+    space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & space[1:]
+    is_cut[2:-1] |= ends_visible[:-2] & (content[1:-1] == ord("\n")) & starts_visible[2:]
+
+    lower = content | 0x20
+    is_sign = starts_visible & (content < 0x80) & ((lower < ord("a")) | (lower > ord("z")))
+    signs = np.flatnonzero(is_sign[2:]) + 2
+    lead, last = content[signs - 2].astype(np.uint16), content[signs - 1]
+    two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | (last & 0x3F), 0)
+    is_cut[signs] |= _LETTERS[np.where(last < 0x80, last, two_bytes)] & marks[content[signs]]
     return is_cut

@@ -1,6 +1,9 @@
 """Encoding and token files give exactly the ids of the tokenizer library."""
 
 import json
+from functools import cache
+from itertools import product
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
@@ -62,6 +65,37 @@ def test_small_portions_and_a_small_memory_change_nothing(monkeypatch):
     assert encoded(texts) == [ids_of(text) for text in texts]
 
 
+def test_plain_words_go_straight_to_the_model_and_seldom_twice(monkeypatch):
+    library = Mock(wraps=Tokenizer.from_str(ENCODING.definition))
+    monkeypatch.setattr(encoding_module, "Tokenizer", Mock(from_str=lambda definition: library))
+    monkeypatch.setattr(encoding_module, "_encoder", cache(encoding_module._FragmentEncoder))
+    words = ["".join(letters) for letters in product("abZéñßж", repeat=4)]
+    text = " ".join([*words, "it's"])
+    assert encoded([text]) == encoded([text]) == [ids_of(text)]
+    library.encode_batch_fast.assert_called_once_with(["'s"], add_special_tokens=False)
+    assert len(words) <= library.model.tokenize.call_count < 1.01 * len(words)
+
+
+def test_any_character_within_a_word_encodes_as_in_the_library():
+    texts = [f"a{c}b {c}.\n{c}{c}'s{c}1 a\n{c}" for c in map(chr, range(0x3100))]
+    assert encoded(texts) == [ids_of(text) for text in texts]
+
+
+@pytest.mark.parametrize("remembered_bytes", [1, 1_000_000])
+def test_similar_words_are_never_taken_for_each_other(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(encoding_module, "_REMEMBERED_BYTES", remembered_bytes)
+    for stem in ("a", "\x00", "語"):
+        for text in [stem * n + end for n in range(27) for end in ("", "", "\x00", "b", "b")]:
+            assert encoded([text]) == [ids_of(text)]
+
+
+def test_added_tokens_are_found_within_words():
+    library = Tokenizer.from_str(ENCODING.definition)
+    library.add_tokens(["arbo", "é", "No.1"])
+    texts = ["low carbon café", "arbo carb, No.1 and No.2"]
+    assert encoded(texts, Encoding(library.to_str(), 0)) == [ids_of(t, library) for t in texts]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     prefixing = json.loads(ENCODING.definition)
     prefixing["pre_tokenizer"]["add_prefix_space"] = True
