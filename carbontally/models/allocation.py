@@ -9,7 +9,7 @@ from carbontally.functions.amounts import mg_sql, to_kg, to_mg
 from carbontally.functions.text import is_one_of
 from carbontally.models.staging import BILL_GRAIN, with_region_metadata
 from carbontally.operators.checkpoints import checkpoint, numbered
-from carbontally.operators.grouping import aggregate_in_pieces
+from carbontally.operators.grouping import GroupingPlan, aggregate_in_pieces
 from carbontally.operators.joins import LookupPlan, find_hot_keys, lookup_join
 from carbontally.settings import SKU, Hosts
 
@@ -49,13 +49,17 @@ def sum_emissions(allocated: DataFrame, keys: Sequence[str]) -> DataFrame:
 def condense(clean_usage: DataFrame, staged_bills: DataFrame, regions: DataFrame) -> DataFrame:
     """The allocation with months and repeats merged. Every report gives the same result on it.
 
-    A task holds a sum for nearly every row that it reads, so the key is kept short: a number stands
-    in for the bill, and the texts of bills and regions are added to the finished sums.
+    An input split has a sum for nearly every row, so rows are summed only after a shuffle to tasks
+    of a bounded size. They are kept short for that: a number stands in for the bill, and the texts
+    of bills and regions are added to the finished sums.
     """
+    site = ("project_id", "region", "is_admin_project")
+    usage = clean_usage.select(*site, *SKU, "usage_pct_of_total")
+    plan = GroupingPlan.measure(usage, ["project_id", *SKU])
     bills = numbered(staged_bills, "bill_id")
-    allocated = allocate(clean_usage, bills.select(*SKU, "total_emissions_kgco2", "bill_id"))
-    keys = ["project_id", "region", "is_admin_project", "bill_id"]
-    sums = checkpoint(sum_emissions(allocated, keys))
+    allocated = allocate(usage, bills.select(*SKU, "total_emissions_kgco2", "bill_id"))
+    total = F.expr("sum(co2_mg) AS co2_mg")
+    sums = checkpoint(plan.aggregate(allocated, [*site, "bill_id"], total))
     # The sums are few and narrow, so shuffling them spares a second broadcast of the bills.
     by_bill = LookupPlan(("bill_id",), hot_keys=find_hot_keys(sums, ["bill_id"]))
     labelled = with_region_metadata(by_bill.join(sums, bills), regions)

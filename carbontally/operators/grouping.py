@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.functions.names import unused_name
@@ -25,15 +25,52 @@ _PIECES_PER_TASK = 4
 _FEW_SAMPLED_ROWS = 10
 
 
+@dataclass(frozen=True)
+class GroupingPlan:
+    """The number of ``tasks`` needed, and the hashes of the hot ``keys``: a few for each task."""
+
+    keys: tuple[str, ...]
+    tasks: int
+    hot_hashes: list[int]
+
+    @classmethod
+    def measure(cls, df: DataFrame, keys: Sequence[str]) -> "GroupingPlan":
+        """Plan for ``df``, or for rows that follow from it and cost more to compute twice."""
+        spark = df.sparkSession
+        sample = df.sample(_SAMPLE_FRACTION, seed=0).select(
+            F.xxhash64(*keys).alias("hash"), row_bytes(df).alias("bytes")
+        )
+        sizes = checkpoint(
+            sample.groupBy("hash").agg(F.expr("sum(bytes) AS bytes"), F.expr("count(*) AS rows"))
+        )
+        sampled_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
+        tasks = tasks_for(spark, sampled_bytes / _SAMPLE_FRACTION)
+        pieces = _PIECES_PER_TASK * max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        hot = sizes.where(f"bytes > {sampled_bytes // pieces} AND rows > {_FEW_SAMPLED_ROWS}")
+        return cls(tuple(keys), tasks, [row.hash for row in hot.collect()])
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(self.hot_hashes)
+
+    def aggregate(self, df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Group by ``keys``. Rows that agree on those must agree on the plan's keys too."""
+        if not self.hot_hashes:
+            return df.repartition(self.tasks, *keys).groupBy(*keys).agg(*aggregates)
+        # Hot keys are few, so their rows are best merged before the shuffle.
+        hot = df.where(self.is_hot())
+        others = df.where(~self.is_hot()).repartition(self.tasks, *keys)
+        return others.groupBy(*keys).agg(*aggregates).union(hot.groupBy(*keys).agg(*aggregates))
+
+
+def tasks_for(spark: SparkSession, size_bytes: float) -> int:
+    """How many tasks share rows that take so much memory; at least one for each core."""
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return max(ceil(size_bytes / task_bytes), spark.sparkContext.defaultParallelism)
+
+
 def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The rows of ``df.groupBy(*keys).agg(*aggregates)``. ``df`` is read more than once."""
-    tasks, hot_hashes = _measure(df, keys)
-    if not hot_hashes:
-        return df.repartition(tasks, *keys).groupBy(*keys).agg(*aggregates)
-    # Hot keys are few, so their rows are best merged before the shuffle.
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    hot, others = df.where(is_hot), df.where(~is_hot).repartition(tasks, *keys)
-    return others.groupBy(*keys).agg(*aggregates).union(hot.groupBy(*keys).agg(*aggregates))
+    return GroupingPlan.measure(df, keys).aggregate(df, keys, *aggregates)
 
 
 def aggregate_in_pieces(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -41,23 +78,8 @@ def aggregate_in_pieces(df: DataFrame, keys: Sequence[str], *aggregates: Column)
 
     This suits aggregates that grow with their group, such as lists.
     """
-    tasks, hot_hashes = _measure(df, keys)
-    piece = unused_name("_piece", df)
-    if hot_hashes:
-        is_hot = F.xxhash64(*keys).isin(hot_hashes)
-        df, keys = df.withColumn(piece, F.when(is_hot, F.spark_partition_id())), [*keys, piece]
-    return df.repartition(tasks, *keys).groupBy(*keys).agg(*aggregates).drop(piece)
-
-
-def _measure(df: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
-    """The number of tasks needed, and the hashes of the hot keys: at most a few for each task."""
-    spark = df.sparkSession
-    sample = df.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash"))
-    sizes = checkpoint(sample.agg(F.sum(row_bytes(df)).alias("bytes"), F.expr("count(*) AS rows")))
-    sampled_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    needed = ceil(sampled_bytes / _SAMPLE_FRACTION / task_bytes)
-    tasks = max(needed, spark.sparkContext.defaultParallelism)
-    pieces = _PIECES_PER_TASK * max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot = sizes.where(f"bytes > {sampled_bytes // pieces} AND rows > {_FEW_SAMPLED_ROWS}")
-    return tasks, [row.hash for row in hot.collect()]
+    plan, piece = GroupingPlan.measure(df, keys), unused_name("_piece", df)
+    if plan.hot_hashes:
+        df = df.withColumn(piece, F.when(plan.is_hot(), F.spark_partition_id()))
+        keys = [*keys, piece]
+    return df.repartition(plan.tasks, *keys).groupBy(*keys).agg(*aggregates).drop(piece)

@@ -1,4 +1,4 @@
-"""A build sums usage under short keys, as a task holds one for nearly every row that it reads."""
+"""A build sums usage under short keys, in tasks whose size does not follow that of the input."""
 
 import uuid
 from collections.abc import Iterator
@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carbontally.models import allocation
 from carbontally.models.build import ModelBuild, build_in_catalog
 from carbontally.models.catalog import PROJECT_MART, REGION_MART
 from carbontally.models.ledger import SOURCES
@@ -29,6 +31,27 @@ def data_dir(tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def larger_dir(configure, tmp_path) -> str:
+    """Usage for some forty tasks. One project repeats a row a thousand times."""
+    configure({"spark.carbontally.groupingTaskBytes": 50_000})
+    usage = [use(f"p{n}", f"sku{n % 500}", 1.0) for n in range(12_000)]
+    return write_tables(
+        tmp_path / "larger",
+        raw_sku_bills=[bill(f"sku{n}", 100.0) for n in range(500)],
+        raw_project_usage=usage + [use("busy", "sku0", 1.0)] * 1000,
+        dim_regions=[region("eu")],
+    )
+
+
+def rows_of_largest_task(df: DataFrame) -> int:
+    return max(task["count"] for task in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def assert_all_usage_is_counted(project_mart: DataFrame) -> None:
+    assert_same_rows(project_mart.groupBy("total_co2_kg").count(), [(1, 12_000), (1000, 1)])
+
+
 @contextmanager
 def usage_is_summed_under_short_keys(spark: SparkSession) -> Iterator[None]:
     frames = type(spark.range(0))
@@ -65,3 +88,14 @@ def test_resuming_a_stopped_build(spark, warehouse, data_dir):
         written = ModelBuild.from_folder(warehouse, data_dir).run(resume=True)
     assert REGION_MART not in written
     assert_same_rows(warehouse.table(PROJECT_MART).read(), PROJECTS)
+
+
+def test_a_catalog_build_sums_more_usage_in_more_tasks(spark, larger_dir):
+    namespace = f"reports_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    for source in SOURCES:
+        source.read(spark, larger_dir).write.saveAsTable(f"{namespace}.source_{source.name}")
+    with patch.object(allocation, "checkpoint", wraps=allocation.checkpoint) as store_sums:
+        build_in_catalog(spark, *[f"{namespace}.source_{s.name}" for s in SOURCES], namespace)
+    assert rows_of_largest_task(store_sums.call_args.args[0]) < 600
+    assert_all_usage_is_counted(spark.table(f"{namespace}.{PROJECT_MART}"))
