@@ -9,23 +9,27 @@ from carbontally.functions.amounts import mg_sql, to_kg, to_mg
 from carbontally.functions.text import is_one_of
 from carbontally.models.staging import BILL_GRAIN, with_region_metadata
 from carbontally.operators.checkpoints import checkpoint, numbered
-from carbontally.operators.grouping import GroupingPlan, aggregate_in_pieces
-from carbontally.operators.joins import LookupPlan, find_hot_keys, lookup_join
+from carbontally.operators.grouping import GroupingPlan, aggregate_in_pieces, tasks_for
+from carbontally.operators.joins import LookupPlan, lookup_join
+from carbontally.operators.sizing import measured_bytes
 from carbontally.settings import SKU, Hosts
 
 # Who used something, and where.
 PLACEMENT = ("project_id", "region", "geographic_zone", "timezone", "is_admin_project")
 
 
-def allocate(staged_usage: DataFrame, staged_bills: DataFrame, how: str = "inner") -> DataFrame:
+def allocate(
+    staged_usage: DataFrame, staged_bills: DataFrame, how: str = "inner", tasks: int = 1
+) -> DataFrame:
     """Pair usage with its SKU's bills and add ``co2_mg``: the SKU's total times the row's share.
 
     Shares are fractions of *all* emissions, not of the one SKU, so allocated kilograms do not add
     up to billed ones; ``carbontally.analysis.reallocation`` has methods where they do. A SKU
     billed under two usage categories gives two rows per usage row. Usage without a bill is
-    dropped, or kept with a null amount if ``how`` is ``left``.
+    dropped, or kept with a null amount if ``how`` is ``left``. Bills that are too many to
+    broadcast are joined in at least so many ``tasks``.
     """
-    matched = lookup_join(staged_usage, staged_bills, SKU, how)
+    matched = lookup_join(staged_usage, staged_bills, SKU, how, tasks=tasks)
     return matched.withColumn("co2_mg", to_mg("total_emissions_kgco2 * usage_pct_of_total"))
 
 
@@ -57,11 +61,13 @@ def condense(clean_usage: DataFrame, staged_bills: DataFrame, regions: DataFrame
     usage = clean_usage.select(*site, *SKU, "usage_pct_of_total")
     plan = GroupingPlan.measure(usage, ["project_id", *SKU])
     bills = numbered(staged_bills, "bill_id")
-    allocated = allocate(usage, bills.select(*SKU, "total_emissions_kgco2", "bill_id"))
+    amounts = bills.select(*SKU, "total_emissions_kgco2", "bill_id")
+    allocated = allocate(usage, amounts, tasks=plan.tasks)
     total = F.expr("sum(co2_mg) AS co2_mg")
     sums = checkpoint(plan.aggregate(allocated, [*site, "bill_id"], total))
     # The sums are few and narrow, so shuffling them spares a second broadcast of the bills.
-    by_bill = LookupPlan(("bill_id",), hot_keys=find_hot_keys(sums, ["bill_id"]))
+    tasks = tasks_for(sums.sparkSession, measured_bytes(sums))
+    by_bill = LookupPlan.shuffled(sums, ["bill_id"], tasks)
     labelled = with_region_metadata(by_bill.join(sums, bills), regions)
     return labelled.select(*PLACEMENT, *BILL_GRAIN, "co2_mg", "is_uncategorized")
 

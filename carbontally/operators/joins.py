@@ -27,16 +27,25 @@ _PIECES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class LookupPlan:
-    """How to join on ``keys``. An iterative job makes one plan and uses it in every pass."""
+    """How to join on ``keys``. An iterative job makes one plan and uses it in every pass.
+
+    A shuffled join has at least so many ``tasks``, however few the session's setting gives it.
+    """
 
     keys: tuple[str, ...]
     broadcast: bool = False
     hot_keys: DataFrame | None = None
     stored_salt: str | None = None
+    tasks: int = 1
 
     @classmethod
     def measure(
-        cls, facts: DataFrame, lookup: DataFrame, keys: Sequence[str], passes: int = 1
+        cls,
+        facts: DataFrame,
+        lookup: DataFrame,
+        keys: Sequence[str],
+        passes: int = 1,
+        tasks: int = 1,
     ) -> "LookupPlan":
         """Broadcast if the lookup measures within the limit, or else salt the hot keys.
 
@@ -45,7 +54,12 @@ class LookupPlan:
         keys = tuple(keys)
         if fits_broadcast(lookup, passes):
             return cls(keys, broadcast=True)
-        return cls(keys, hot_keys=find_hot_keys(facts, keys))
+        return cls.shuffled(facts, keys, tasks)
+
+    @classmethod
+    def shuffled(cls, facts: DataFrame, keys: Sequence[str], tasks: int = 1) -> "LookupPlan":
+        """Shuffle both sides and salt the hot keys, whatever the size of the lookup."""
+        return cls(tuple(keys), hot_keys=find_hot_keys(facts, keys, tasks), tasks=tasks)
 
     def lay_out(self, facts: DataFrame) -> tuple["LookupPlan", DataFrame]:
         """A plan, and the facts to use with it, such that no join shuffles those again."""
@@ -72,8 +86,11 @@ class LookupPlan:
         elif self.hot_keys is not None:
             facts = facts if self.stored_salt else self._with_salt(facts, salt)
             lookup = _salted(lookup, keys, self.hot_keys, salt, _every_salt)
+            keys = (*keys, salt)
+            if self.tasks > _shuffle_partitions(facts):
+                facts, lookup = (side.repartition(self.tasks, *keys) for side in (facts, lookup))
             # Left to itself, Spark would broadcast a side whose compressed files are small.
-            keys, lookup = (*keys, salt), lookup.hint("merge")
+            lookup = lookup.hint("merge")
         renamed = {key: unused_name(f"_lookup_{key}", facts, lookup) for key in keys}
         equals = "<=>" if null_safe else "="
         on = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
@@ -102,15 +119,17 @@ def lookup_join(
     how: str = "inner",
     null_safe: bool = False,
     condition: Column | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional ``condition``, keeping the facts' key columns.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
     The lookup is computed right away, to be measured. If it is too large, the facts' keys are read
     once more to find the hot ones. Filter the facts first: Spark moves no filter below a salt.
+    The join then has at least so many ``tasks``.
     """
     lookup = _cheap_to_reread(lookup)
-    plan = LookupPlan.measure(facts, lookup, keys)
+    plan = LookupPlan.measure(facts, lookup, keys, tasks=tasks)
     return plan.join(facts, lookup, how, null_safe, condition)
 
 
@@ -135,15 +154,15 @@ def pairing_join(
     return plan.join(sides[0], sides[1].hint("merge"), condition=condition).drop(*salts)
 
 
-def find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def find_hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int = 1) -> DataFrame:
     """The ``_hash`` of each key that is too large for one piece, and the ``_salts`` it needs.
 
-    The facts make a fixed number of pieces per shuffle partition. No more keys than that can
-    exceed a piece, which bounds the result whatever the data holds.
+    The facts make a fixed number of pieces per shuffle partition, of which there are at least
+    ``tasks``. No more keys than that can exceed a piece, which bounds the result.
     """
     sample = facts.select(F.xxhash64(*keys).alias("_hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = checkpoint(sample.groupBy("_hash").count())
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(_shuffle_partitions(facts), tasks)
     sampled_rows = counts.agg(F.sum("count")).first()[0] or 0
     piece_rows = sampled_rows // (partitions * _PIECES_PER_PARTITION) + 1
     return counts.where(f"count > {piece_rows}").selectExpr(
@@ -161,6 +180,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _cheap_to_reread(df: DataFrame) -> DataFrame:
     return df if has_small_files(df) or is_plain_scan(df) else checkpoint(df)
 

@@ -13,8 +13,10 @@ from carbontally.models import allocation
 from carbontally.models.build import ModelBuild, build_in_catalog
 from carbontally.models.catalog import PROJECT_MART, REGION_MART
 from carbontally.models.ledger import SOURCES
+from carbontally.operators.joins import LookupPlan
 from tests.builders import bill, region, use, write_tables
 from tests.comparison import assert_same_rows
+from tests.conftest import LIKE_A_CLUSTER
 from tests.faults import Stopped, stop_before_publishing
 
 # Two usage rows meet two bills and a region that is listed twice.
@@ -99,3 +101,16 @@ def test_a_catalog_build_sums_more_usage_in_more_tasks(spark, larger_dir):
         build_in_catalog(spark, *[f"{namespace}.source_{s.name}" for s in SOURCES], namespace)
     assert rows_of_largest_task(store_sums.call_args.args[0]) < 600
     assert_all_usage_is_counted(spark.table(f"{namespace}.{PROJECT_MART}"))
+
+
+def test_a_resumed_build_joins_more_usage_in_more_tasks(spark, configure, warehouse, larger_dir):
+    with stop_before_publishing(PROJECT_MART), pytest.raises(Stopped):
+        ModelBuild.from_folder(warehouse, larger_dir).run()
+    configure(LIKE_A_CLUSTER)
+    with patch.object(LookupPlan, "join", autospec=True, side_effect=LookupPlan.join) as join:
+        ModelBuild.from_folder(warehouse, larger_dir).run(resume=True)
+    with_bills = [call.args for call in join.call_args_list if "bill_id" in call.args[2].columns]
+    usage, sums = (LookupPlan.join(*arguments) for arguments in with_bills)
+    assert rows_of_largest_task(usage.where("project_id <> 'busy'")) < 1000
+    assert rows_of_largest_task(sums) < 1000
+    assert_all_usage_is_counted(warehouse.table(PROJECT_MART).read())
