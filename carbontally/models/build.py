build_selected_layer: reuse work on unchanged sources

Symptom: Building layer by layer staged the bills and summed the three views again for every layer, although no source file had changed.
Evidence: With 5M usage rows it read 69,851,478 rows in 90 scans. Each description of the models read 11.3M rows, and the raw bills were staged nine times.
Fix: A build keeps its opened sources, staged bills and view sums until a file or a host setting changes. The size and time of every file now count as a change; catalog sources are still opened for each run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1836 -> 1159 s, shuffle 5.06 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 16.32 -> 10.34 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9181 -> 5983 s, shuffle 64.85 -> 45.79 GB, spill 0.00 -> 0.16 GB, read 145.48 -> 91.72 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1478 -> 1400 s, shuffle 4.75 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 18.12 -> 12.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,12 +1,14 @@
 """Building the models into a warehouse: all at once, layer by layer, or after a stop."""
 
 from collections.abc import Collection, Iterable, Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbontally.models.allocation import allocate, condense
 from carbontally.models.catalog import LAYERS, MARTS, VIEWS
 from carbontally.models.ledger import SOURCES, Ledger
+from carbontally.models.staging import STAGED_BILL_COLUMNS
 from carbontally.operators.checkpoints import checkpoint
 from carbontally.operators.concurrency import run_together
 from carbontally.operators.joins import union_all
@@ -22,6 +24,22 @@ _TABLES = (DIM_REGIONS.name, *MARTS)
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
+class _BuildLedger(Ledger):
+    """A ledger that stages the bills once for both the allocation view and the marts."""
+
+    @cached_property
+    def stored_bills(self) -> DataFrame:
+        return checkpoint(self.staged_bills.select(*STAGED_BILL_COLUMNS))
+
+    @cached_property
+    def allocated(self) -> DataFrame:
+        return allocate(self.staged_usage, self.stored_bills)
+
+    @cached_property
+    def condensed(self) -> DataFrame:
+        return condense(self.clean_usage, self.stored_bills, self.regions)
+
+
 class ModelBuild:
     """The models of one warehouse, over the sources that ``origins`` gives by name.
 
@@ -29,6 +47,8 @@ class ModelBuild:
     session can then :meth:`read` it, and each run renews it for the session's SQL. A run opens the
     sources once, so the views reflect the same files as the marts that it built. With
     ``parallel``, those are written side by side rather than in turn.
+
+    While the sources stay the same, the next layer carries on with them as they were opened.
     """
 
     def __init__(self, warehouse: Warehouse, origins: Mapping[str, Origin], parallel: bool = True):
@@ -36,7 +56,7 @@ class ModelBuild:
         self.warehouse = warehouse
         self.origins = origins
         self.parallel = parallel
-        self._ledger = self._open_sources()
+        self._open_sources()
 
     @classmethod
     def from_folder(cls, warehouse: Warehouse, data_dir: str, **others: Origin) -> "ModelBuild":
@@ -60,12 +80,11 @@ class ModelBuild:
         region list that was seeded or refreshed always is.
         """
         self._require_upstream(layers)
-        ledger = self._ledger = self._open_sources()
-        inputs = [*(self.origins[s.name].fingerprint() for s in SOURCES), repr(ledger.hosts)]
+        inputs = self._refresh_sources()
         views = [name for name in VIEWS if _LAYER_OF[name] in layers]
         for name, view in VIEWS.items():
             if (is_published := self.is_published(name)) or name in views:
-                publish_view(name, view.define(ledger))
+                publish_view(name, view.define(self._ledger))
                 if not is_published:
                     self.warehouse.view_record(name).create_text("")
         tables = list(_TABLES) if "marts" in layers else []
@@ -92,17 +111,23 @@ class ModelBuild:
         return {name: relation(name) for name in names}
 
     def describe(self, names: Iterable[str] = (*VIEWS, *_TABLES)) -> DataFrame:
-        """One row per relation as it is read back: its rows and the sum of its headline figure."""
-        measures = {name: model.measure for name, model in (VIEWS | MARTS).items()}
+        """One row per relation as it is read back: its rows and the sum of its headline figure.
+
+        Summing a view is a pass over the raw tables, so it is done once for the opened sources.
+        """
+        sizes = {name: _size(name, relation) for name, relation in self.read(names).items()}
+        due = [name for name in sizes if name in VIEWS and name not in self._view_sizes]
+        found = run_together(self.spark, *[partial(_evaluated, sizes[name]) for name in due])
+        self._view_sizes.update(zip(due, found))
         return union_all(
-            relation.selectExpr(
+            self._view_sizes.get(name, size).selectExpr(
                 f"'{name}' AS model",
                 f"'{_LAYER_OF.get(name, 'marts')}' AS layer",
                 f"'{'view' if name in VIEWS else 'table'}' AS materialization",
-                "count(*) AS row_count",
-                f"sum({measures.get(name, 'double(NULL)')}) AS measure_sum",
+                "row_count",
+                "measure_sum",
             )
-            for name, relation in self.read(names).items()
+            for name, size in sizes.items()
         )
 
     def register_marts(self, namespace: str) -> None:
@@ -125,9 +150,20 @@ class ModelBuild:
             for name in names:
                 store(name)
 
-    def _open_sources(self) -> Ledger:
+    def _refresh_sources(self) -> list[str]:
+        """Open the sources anew unless they are known to be unchanged. Returns their state."""
+        origins = [self.origins[s.name] for s in SOURCES]
+        inputs = [*(o.fingerprint() for o in origins), repr(Hosts.from_session(self.spark))]
+        # A view in the catalog can give other rows from the very same files.
+        if inputs != self._inputs or any(isinstance(o, CatalogTable) for o in origins):
+            self._open_sources(inputs)
+        return inputs
+
+    def _open_sources(self, inputs: list[str] | None = None) -> None:
         hosts = Hosts.from_session(self.spark)
-        return Ledger(lambda source: source.conform(self.origins[source.name].read()), hosts)
+        self._ledger = _BuildLedger(lambda s: s.conform(self.origins[s.name].read()), hosts)
+        self._inputs = inputs
+        self._view_sizes: dict[str, DataFrame] = {}
 
     def _require_upstream(self, layers: Collection[str]) -> None:
         order = list(LAYERS)
@@ -157,6 +193,18 @@ def build_in_catalog(
     build.register_marts(namespace)
 
 
+def _size(name: str, relation: DataFrame) -> DataFrame:
+    measure = (VIEWS | MARTS)[name].measure if name in MODELS else "double(NULL)"
+    return relation.selectExpr("count(*) AS row_count", f"sum({measure}) AS measure_sum")
+
+
+def _evaluated(size: DataFrame) -> DataFrame:
+    """The one row of :func:`_size` as constants, which cost nothing to read again."""
+    (row,) = size.collect()
+    constants = "VALUES (bigint(:row_count), double(:measure_sum)) AS size(row_count, measure_sum)"
+    return size.sparkSession.sql(constants, row.asDict())
+
+
 def _is_maintained(regions: Table) -> bool:
     """Whether the stored list is more than the copy that a build leaves of its input."""
     return regions.exists() and "inputs" not in regions.notes()

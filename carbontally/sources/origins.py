@@ -33,7 +33,10 @@ class Files:
         return self.source.read_location(self.spark, self.path)
 
     def fingerprint(self) -> str:
-        return Location(self.spark, self.path).fingerprint()
+        """Each file counts, as one can be rewritten without a change to its folder or size."""
+        location = Location(self.spark, self.path)
+        stamps = repr(sorted(location.data_files().items()))
+        return f"{location.fingerprint()}:{hashlib.sha256(stamps.encode()).hexdigest()}"
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,13 @@
 """Stopping a job at the worst moment, to test that it can be restarted."""
 
+import os
 from contextlib import AbstractContextManager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
 from carbontally.filesystem import Location
 
 
@@ -33,6 +37,16 @@ def stop_between_renames(done: int) -> AbstractContextManager:
     return patch.object(Location, "move_to", failing)
 
 
+def forbid_scans(data_dir: str, table: str) -> None:
+    """Make any scan of a table's rows fail. Its files keep their schema, size and time."""
+    for file in Path(data_dir, f"{table}.parquet").iterdir():
+        before = file.stat()
+        footer = file.read_bytes()[-pq.read_metadata(file).serialized_size - 8 :]
+        # The damage is made up for the test: zeros take the place of the rows.
+        file.write_bytes(footer.rjust(before.st_size, b"\0"))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _stop_at(table: str, published: bool) -> AbstractContextManager:
     create_text = Location.create_text
 
