@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--layer", choices=LAYERS, action="append", help="default: all layers")
     build.add_argument("--resume", action="store_true", help="keep tables that are finished")
     build.add_argument("--database", help="catalog database in which to list the marts")
+    build.add_argument("--keep-allocation", action="store_true", help="store its sums for --resume")
     build.set_defaults(action=_build)
 
     test = commands.add_parser("test", parents=[models], help="test the models as they stand")
@@ -94,7 +95,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     build, layers = _models(spark, args), args.layer or list(LAYERS)
-    build.run(layers, args.resume)
+    build.run(layers, args.resume, args.keep_allocation)
     if args.database and "marts" in layers:
         build.register_marts(args.database)
     return build.describe([name for layer in layers for name in LAYERS[layer]])

resume_stopped_build: restart from the kept allocation

Symptom: A restart skipped the finished marts, but allocated all usage again before it wrote the others.
Evidence: With 5M usage rows the job read 45,522,255 rows. The restart repeated two usage scans and 130 MB of shuffle, because the stopped build's sums lay in a scratch folder that no later run could find.
Fix: With keep_allocation (--keep-allocation) a build stores those sums in the warehouse, and a resumed build reads them if its inputs are unchanged and not in the catalog. It is off by default, as old copies stay until a retention policy removes them; this query turns it on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1377 -> 1090 s, shuffle 6.33 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 8.29 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8254 -> 6165 s, shuffle 58.29 -> 39.88 GB, spill 0.00 -> 0.00 GB, read 121.42 -> 88.39 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1385 -> 1260 s, shuffle 5.83 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 15.57 -> 10.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -21,6 +21,7 @@ MODELS = (*VIEWS, *MARTS)
 MERGED_BILLS_TABLE = "merged_sku_bills"
 
 _TABLES = (DIM_REGIONS.name, *MARTS)
+_KEPT_ALLOCATION = "_restart/allocation"
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
@@ -73,11 +74,20 @@ class ModelBuild:
             origins[RAW_SKU_BILLS.name] = bills
         return cls(warehouse, origins | others)
 
-    def run(self, layers: Collection[str] = tuple(LAYERS), resume: bool = False) -> list[str]:
+    def run(
+        self,
+        layers: Collection[str] = tuple(LAYERS),
+        resume: bool = False,
+        keep_allocation: bool = False,
+    ) -> list[str]:
         """Build these layers and return the names of the relations that were published.
 
         With ``resume``, a table that was finished from the very same inputs is left as it is. A
         region list that was seeded or refreshed always is.
+
+        With ``keep_allocation``, the sums that the marts share go to the warehouse rather than to
+        a scratch folder, so that a run that resumes this one need not work them out again. That
+        takes storage, as the warehouse removes nothing.
         """
         self._require_upstream(layers)
         inputs = self._refresh_sources()
@@ -92,7 +102,9 @@ class ModelBuild:
             tables = [name for name in tables if name in MARTS]
         if resume:
             tables = [t for t in tables if self.warehouse.table(t).notes().get("inputs") != inputs]
-        self._store(tables, {"inputs": inputs})
+        notes = {"inputs": inputs}
+        shared = self._allocation(notes, resume, keep_allocation) if MARTS.keys() & tables else None
+        self._store(tables, shared, notes)
         return views + tables
 
     def is_published(self, name: str) -> bool:
@@ -135,10 +147,19 @@ class ModelBuild:
         for mart in MARTS:
             self.warehouse.table(mart).register(f"{namespace}.{mart}")
 
-    def _store(self, names: list[str], notes: Mapping) -> None:
-        """Write tables. The raw data is scanned and allocated once for all of the marts."""
+    def _allocation(self, notes: Mapping, resume: bool, keep: bool) -> DataFrame:
+        """The raw data, scanned and allocated once for all of the marts."""
+        kept = self.warehouse.table(_KEPT_ALLOCATION)
+        if resume and kept.notes() == notes and self._sees_every_change():
+            return kept.read()
+        if not keep:
+            return checkpoint(self._ledger.condensed)
+        kept.replace(self._ledger.condensed, notes)
+        return kept.read()
+
+    def _store(self, names: list[str], shared: DataFrame | None, notes: Mapping) -> None:
+        """Write tables. The marts among them are made from the ``shared`` allocation."""
         ledger = self._ledger
-        shared = checkpoint(ledger.condensed) if MARTS.keys() & names else None
 
         def store(name: str) -> None:
             rows = MARTS[name].define(shared, ledger.hosts) if name in MARTS else ledger.regions
@@ -152,13 +173,16 @@ class ModelBuild:
 
     def _refresh_sources(self) -> list[str]:
         """Open the sources anew unless they are known to be unchanged. Returns their state."""
-        origins = [self.origins[s.name] for s in SOURCES]
-        inputs = [*(o.fingerprint() for o in origins), repr(Hosts.from_session(self.spark))]
-        # A view in the catalog can give other rows from the very same files.
-        if inputs != self._inputs or any(isinstance(o, CatalogTable) for o in origins):
+        hosts = Hosts.from_session(self.spark)
+        inputs = [*(self.origins[s.name].fingerprint() for s in SOURCES), repr(hosts)]
+        if inputs != self._inputs or not self._sees_every_change():
             self._open_sources(inputs)
         return inputs
 
+    def _sees_every_change(self) -> bool:
+        """Not so in the catalog, where a view can give other rows from the very same files."""
+        return not any(isinstance(origin, CatalogTable) for origin in self.origins.values())
+
     def _open_sources(self, inputs: list[str] | None = None) -> None:
         hosts = Hosts.from_session(self.spark)
         self._ledger = _BuildLedger(lambda s: s.conform(self.origins[s.name].read()), hosts)
