@@ -76,6 +76,7 @@ def pack_shares(staged_usage: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge months and repeats into a list of ``shares`` per key; a hot key has several lists.
 
     Shares cannot be summed before they are allocated, as each allocation is rounded on its own.
+    A list with ``is_whole`` is the only one of its key.
     """
     shares = F.expr("collect_list(usage_pct_of_total) AS shares")
     return aggregate_in_pieces(staged_usage.select(*keys, "usage_pct_of_total"), keys, shares)

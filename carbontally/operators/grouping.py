@@ -76,10 +76,12 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
 def aggregate_in_pieces(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Like :func:`aggregate_by`, but a hot key keeps a row per input partition.
 
-    This suits aggregates that grow with their group, such as lists.
+    This suits aggregates that grow with their group, such as lists. Adds ``is_whole``, which is
+    true for all other keys: each of those has just one row.
     """
     plan, piece = GroupingPlan.measure(df, keys), unused_name("_piece", df)
     if plan.hot_hashes:
         df = df.withColumn(piece, F.when(plan.is_hot(), F.spark_partition_id()))
         keys = [*keys, piece]
-    return df.repartition(plan.tasks, *keys).groupBy(*keys).agg(*aggregates).drop(piece)
+    pieces = df.repartition(plan.tasks, *keys).groupBy(*keys).agg(*aggregates)
+    return pieces.drop(piece).withColumn("is_whole", ~plan.is_hot())

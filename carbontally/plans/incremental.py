@@ -28,7 +28,7 @@ _PROJECT_SKU = (*PROJECT_GRAIN, "sku_description")
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 # The form of the stored sums. Sums in an earlier form are built afresh.
-_LAYOUT = 2
+_LAYOUT = 3
 
 
 @dataclass(frozen=True)
@@ -150,6 +150,8 @@ class _ProjectSums:
     load, and that of re-billed SKUs alone is allocated again to give corrections.
 
     A project's SKU counts from the load that brings its first use or, if later, its first bill.
+    All use in the opening load is new, so its lists stand for their own first uses. ``first_uses``
+    holds the rest: those of later loads, and those of hot keys, which have several lists.
     """
 
     def __init__(self, state: Warehouse):
@@ -171,11 +173,15 @@ class _ProjectSums:
 
     def _add_usage(self, load: int, new: DataFrame) -> None:
         if self.usage.awaits(load):
-            self.usage.append(load, pack_shares(new, _PROJECT_SKU).withColumn("load", F.lit(load)))
+            lists = pack_shares(new, _PROJECT_SKU).withColumn("load", F.lit(load))
+            lists = lists.withColumn("is_first_use", F.expr("is_whole AND load = 0"))
+            self.usage.append(load, lists.drop("is_whole"))
         if self.first_uses.awaits(load):
-            used = self.usage.read().where(f"load = {load}").select(*_PROJECT_SKU, "load")
+            stored = self.usage.read()
+            used = stored.where(f"load = {load} AND NOT is_first_use").select(*_PROJECT_SKU, "load")
             if load:
-                used = unseen(used, self.first_uses.read(), _PROJECT_SKU)
+                known = union_all([stored.where("is_first_use"), self.first_uses.read()])
+                used = unseen(used, known, _PROJECT_SKU)
             self.first_uses.append(load, used.distinct())
 
     def _add_bills(self, load: int, new: DataFrame) -> None:
@@ -209,7 +215,7 @@ class _ProjectSums:
         )
 
     def _uncounted_uses(self, load: int, bills: DataFrame) -> DataFrame:
-        """The projects' SKUs that count from this load on, provided that they have a bill."""
+        """The rows of ``first_uses`` that count from this load on, if they have a bill."""
         uses = self.first_uses.read()
         new = uses.where(f"load = {load}")
         if load:
@@ -223,6 +229,7 @@ class _ProjectSums:
         rows = union_all([self.usage.read(), self._uncounted_uses(load, bills)])
         changed = F.expr(f"load = {load} OR replaced_kg IS NOT NULL")
         before_mg = F.when(F.col("load") < load, allocated_mg("replaced_kg")).otherwise(0)
+        is_new = f"IF(shares IS NULL, first_load IS NOT NULL, is_first_use AND first_load = {load})"
         return (
             lookup_join(rows, bills, SKU, condition=changed)
             .withColumn("co2_mg", allocated_mg("total_emissions_kgco2") - before_mg)
@@ -230,6 +237,6 @@ class _ProjectSums:
             .agg(
                 F.expr("sum(co2_mg) AS co2_mg"),
                 F.expr("bool_or(is_uncategorized) AS is_uncategorized"),
-                F.expr("count_if(shares IS NULL AND first_load IS NOT NULL) AS new_skus"),
+                F.expr(f"count_if({is_new}) AS new_skus"),
             )
         )

@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from carbontally.plans.jobs import incremental_project_mart
 from tests.builders import bill, use, write_tables
 from tests.comparison import assert_same_rows
+from tests.conftest import LIKE_A_CLUSTER
 
 DECEMBER, JANUARY = datetime(2025, 12, 5, tzinfo=UTC), datetime(2026, 1, 5, tzinfo=UTC)
 
@@ -32,6 +34,34 @@ def test_usage_is_kept_per_project_and_sku_and_still_rounded_row_by_row(spark, w
     assert sum(pq.read_metadata(file).num_rows for file in stored) < 100
 
 
+@pytest.mark.parametrize("settings", [{}, LIKE_A_CLUSTER], ids=["broadcast", "shuffled"])
+def test_the_opening_load_is_not_copied_to_count_skus(
+    spark, configure, warehouse, tmp_path, settings
+):
+    configure(settings)
+    skus = ["vm", "late", "unbilled", None]
+    usage = [use("p", sku, 1.0, host=None) for sku in skus] * 2
+    usage += [use("p", sku, 1.0, host=None, loaded=JANUARY) for sku in [*skus, "disk"]]
+    bills = [bill("vm", 100.0), bill("disk", 100.0), bill(None, 100.0)]
+    bills += [bill("vm", 100.0, None, loaded=JANUARY)]
+    bills += [bill("late", 100.0, category, loaded=JANUARY) for category in ("Storage", None)]
+    data = tmp_path / "data"
+    write_tables(data, raw_project_usage=usage, raw_sku_bills=bills, dim_regions=[])
+    for _ in range(3):
+        write_tables(data, raw_project_usage=[use("hot", sku, 1.0) for sku in skus[:2]] * 2000)
+
+    mart = incremental_project_mart(spark, str(data), warehouse.root, cutoffs=[DECEMBER])
+    assert_same_rows(
+        mart.select("project_id", "region", "sku_count", "total_co2_kg", "previous_total_co2_kg"),
+        [("p", None, 3, 13, 2), ("hot", "eu", 2, 24_000, 6000)],
+    )
+    listed = warehouse.table("_incremental/since-load-0/first_uses").read()
+    assert_same_rows(
+        listed.select("project_id", "sku_description"),
+        [("hot", "vm"), ("hot", "late"), ("p", "disk")],
+    )
+
+
 def test_sums_that_were_stored_in_an_earlier_form_are_built_afresh(spark, warehouse, tmp_path):
     usage = {"raw_project_usage": [use("p", "vm", 5.0)]}
     data_dir = write_tables(
